@@ -1,0 +1,50 @@
+"""Loading each catch file exactly once, over any number of runs."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoalbook.functions.numbers import total
+from shoalbook.loads.captures import CAPTURE_DIMENSIONS, resolve_captures
+from shoalbook.operators.joins import broadcast_if_small
+from shoalbook.sources.store import Store
+
+LEDGER = "loaded_capture_files"
+
+
+def loaded_files(store: Store) -> DataFrame:
+    """The files whose rows are in the catch table.
+
+    The ledger is written ahead of the rows, and an entry counts only once the write that it
+    names has finished. So the rows and the record of them appear in the same instant.
+    """
+    finished = [write.run_id for write in store.writes("capture_fact")]
+    return store.read(LEDGER).where(F.col("load_label").isin(finished))
+
+
+def load_pending_files(store: Store, max_files: int) -> int:
+    """Load the oldest files not loaded yet, all of them or none, and return their number."""
+    feed = store.read("capture_feed")
+    pending = (
+        feed.groupBy("file_name")
+        .agg(F.min("row_id").alias("first_row"))
+        .join(loaded_files(store), "file_name", "left")
+        .where(F.col("load_label").isNull())
+        .orderBy("first_row")
+        .limit(max_files)
+    )
+    files = store.append(LEDGER, pending.withColumn("load_label", F.lit(store.run_id)))
+    count = files.count()
+    if count:
+        rows = feed.join(broadcast_if_small(files), "file_name", "left_semi")
+        store.insert("capture_fact", resolve_captures(rows, *store.read_all(*CAPTURE_DIMENSIONS)))
+    return count
+
+
+def rows_per_file(captures: DataFrame) -> DataFrame:
+    """What each file contributed to the catch table."""
+    return captures.groupBy("file_name").agg(
+        F.count("*").alias("stored_rows"),
+        F.count_if(F.col("species_id").isNull()).alias("no_species_rows"),
+        F.count_if(F.col("area_id").isNull()).alias("no_area_rows"),
+        total("quantity").alias("quantity"),
+    )

@@ -1,0 +1,40 @@
+"""The job that turns dropped CSV files into delivery tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoalbook.operators.rows import union_all
+from shoalbook.sources.csv_files import DELIVERY_TABLES, read_delivered_files
+from shoalbook.sources.folders import exists
+from shoalbook.sources.schemas import SCHEMAS, ddl
+from shoalbook.sources.shapes import empty_table
+
+
+def land_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Append a folder of CSV files to the Parquet delivery tables, skipping files already there.
+
+    Batch jobs can read the CSV files directly. Landing them pays when several jobs read the same
+    files, and it feeds the streams, which watch the delivery tables. Returns the rows landed
+    per file.
+    """
+
+    def landed(table: str) -> DataFrame:
+        path = f"{output_dir}/{table}.parquet"
+        if not exists(spark, path):
+            return empty_table(spark, SCHEMAS[table])
+        return spark.read.schema(ddl(SCHEMAS[table])).parquet(path)
+
+    summaries = []
+    for table in DELIVERY_TABLES:
+        known = landed(table)
+        last_row_id = known.agg(F.max("row_id")).first()[0] or 0
+        dropped = read_delivered_files(spark, str(input_dir), table, last_row_id)
+        new = dropped.join(known.select("file_name").distinct(), "file_name", "left_anti")
+        new.select(*dropped.columns).write.mode("append").parquet(f"{output_dir}/{table}.parquet")
+        summaries.append(
+            landed(table)
+            .where(F.col("row_id") > last_row_id)
+            .groupBy(F.lit(table).alias("table_name"), "file_name")
+            .agg(F.count("*").alias("row_count"))
+        )
+    return union_all(summaries)
