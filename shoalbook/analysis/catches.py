@@ -4,11 +4,11 @@ Every analysis sums the rows per stock or stock and year first. Hot species and
 combined inside the tasks, and joins and windows see only those sums.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalbook.defaults import EXCLUDED_SPECIES_ID, TONNES
-from shoalbook.functions.numbers import decade, total
+from shoalbook.functions.numbers import decade, share_within, total
 from shoalbook.operators.joins import broadcast_if_small
 from shoalbook.operators.rows import filled
 
@@ -17,7 +17,9 @@ _STOCK = ["area_id", "species_id"]
 
 def rollup_by_area_and_group(captures: DataFrame, species: DataFrame) -> DataFrame:
     """Yearly totals per area and species group, with subtotals for each and overall."""
-    yearly = _weighed(captures, "year").groupBy(*_STOCK, "year").agg(_tonnes(), F.count("*").alias("n"))
+    yearly = (
+        _weighed(captures, "year").groupBy(*_STOCK, "year").agg(_tonnes(), F.count("*").alias("n"))
+    )
     levels = F.lit(["area_group", "area", "group", "all"])
     return (
         yearly.join(broadcast_if_small(species), "species_id", "left")
@@ -44,7 +46,7 @@ def top_species(captures: DataFrame, species: DataFrame, top: int) -> DataFrame:
         _weighed(captures, *_STOCK, "year")
         .groupBy(*_STOCK, decade("year").alias("decade"))
         .agg(_tonnes())
-        .withColumn("share", F.try_divide("tonnes", F.sum("tonnes").over(Window.partitionBy(period))))
+        .withColumn("share", share_within("tonnes", *period))
     )
     return _largest(totals, period, top, species, "share")
 
@@ -81,13 +83,13 @@ def monitored_shares(captures: DataFrame, bridge: DataFrame) -> DataFrame:
         .agg(_tonnes(), F.sum(estimated).alias("estimated"))
     )
     watched = bridge.where(F.col("monitoring") == 1).select(*_STOCK, "monitoring").distinct()
-    tonnes = F.sum("tonnes")
+    tonnes, monitored = F.sum("tonnes"), total(F.col("tonnes") * F.col("monitoring"))
     return (
         yearly.join(broadcast_if_small(watched), _STOCK, "left")
         .groupBy("area_id", "year")
         .agg(
             tonnes.alias("tonnes"),
-            F.try_divide(total(F.col("tonnes") * F.col("monitoring")), tonnes).alias("monitored_share"),
+            F.try_divide(monitored, tonnes).alias("monitored_share"),
             F.try_divide(total("estimated"), tonnes).alias("estimated_share"),
             F.count("monitoring").alias("monitored_species"),
         )
@@ -98,13 +100,14 @@ def yearly_trends(captures: DataFrame) -> DataFrame:
     """Each stock's yearly catch against the year before, the last five years and its peak."""
     in_time = Window.partitionBy(_STOCK).orderBy(F.col("year").cast("bigint"))
     follows = F.lag("year").over(in_time) + 1 == F.col("year")
+    year_before = F.when(follows, F.lag("tonnes").over(in_time))
     return (
         _weighed(captures, *_STOCK, "year")
         .groupBy(*_STOCK, "year")
         .agg(_tonnes())
         .withColumns(
             {
-                "growth_factor": F.when(follows, F.try_divide("tonnes", F.lag("tonnes").over(in_time))),
+                "growth_factor": F.try_divide("tonnes", year_before),
                 "mean_5y": F.avg("tonnes").over(in_time.rangeBetween(-4, 0)),
                 "peak_tonnes": F.max("tonnes").over(in_time),
             }
@@ -134,7 +137,7 @@ def _weighed(captures: DataFrame, *required: str) -> DataFrame:
     return captures.where((F.col("unit") == TONNES) & filled("quantity", *required))
 
 
-def _tonnes():
+def _tonnes() -> Column:
     return F.sum("quantity").alias("tonnes")
 
 

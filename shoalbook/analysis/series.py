@@ -1,4 +1,4 @@
-"""Local series. All functions take the points of :func:`shoalbook.analysis.points.series_points`."""
+"""Local series. All functions take the points that :mod:`shoalbook.analysis.points` defines."""
 
 from collections.abc import Sequence
 
@@ -88,11 +88,13 @@ def mark_outliers(
     caught = F.when(F.col("quantity") > 0, F.col("quantity"))
     by_size = Window.partitionBy(*SERIES_KEY).orderBy(caught.asc_nulls_last())
     series = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {"_rank": F.row_number().over(by_size), "_size": F.count(caught).over(series)}
+    middle = F.when(F.expr("_rank = (_size + 1) div 2"), caught)
     median = F.col("median")
     far = (caught > median * factor) | (caught < median / factor)
     return (
-        points.withColumns({"_rank": F.row_number().over(by_size), "_size": F.count(caught).over(series)})
-        .withColumn("median", F.max(F.when(F.expr("_rank = (_size + 1) div 2"), caught)).over(series))
+        points.withColumns(ranks)
+        .withColumn("median", F.max(middle).over(series))
         .withColumn("outlier", F.coalesce(far & (F.col("_size") >= min_points), F.lit(False)))
         .drop("_rank", "_size")
     )

@@ -34,12 +34,10 @@ def distinct_reporters(captures: DataFrame, precision_bits: int) -> DataFrame:
     # A sketch that was never merged estimates from the order in which it saw its values.
     # Merging it with itself makes the estimate depend on the set of values alone.
     merged = F.hll_union_agg("sketch")
-    return (
-        decades.groupingSets([["area_code", "decade"], ["area_code"]], "area_code", "decade")
-        .agg(
-            F.sum("n").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("reporters"),
-        )
+    levels = decades.groupingSets([["area_code", "decade"], ["area_code"]], "area_code", "decade")
+    return levels.agg(
+        F.sum("n").alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("reporters"),
     )
 
 

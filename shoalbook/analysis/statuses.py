@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalbook.analysis.points import POINT_KEY, SERIES_KEY, last_status, plain_ratings
-from shoalbook.functions.numbers import total
+from shoalbook.functions.numbers import share_within, total
 from shoalbook.functions.status import STATUS_COLUMNS, quadrant
 from shoalbook.operators.joins import broadcast_if_small
 from shoalbook.operators.rows import filled
@@ -24,14 +24,13 @@ def stocks_by_latest_status(assessments: DataFrame, areas: DataFrame) -> DataFra
         .agg(F.max_by("status", F.struct("year", "assessment_id")).alias("status"))
     )
     level = F.when(F.grouping("region") == 1, "all").when(F.grouping("area_code") == 1, "region")
+    by_status = (
+        F.count_if(F.col("status") == letter).alias(name) for letter, name in STATUS_COLUMNS.items()
+    )
     counts = (
         stocks.join(broadcast_if_small(areas), "area_id")
         .rollup("region", "area_code")
-        .agg(
-            level.otherwise("area").alias("level"),
-            F.count("*").alias("stocks"),
-            *(F.count_if(F.col("status") == letter).alias(name) for letter, name in STATUS_COLUMNS.items()),
-        )
+        .agg(level.otherwise("area").alias("level"), F.count("*").alias("stocks"), *by_status)
     )
     sustainable = 100 * (F.col("underfished") + F.col("fullyfished")) / F.col("stocks")
     return counts.select(
@@ -48,7 +47,6 @@ def transitions(assessments: DataFrame) -> DataFrame:
     """How often each status follows each other from one rated year of a stock to the next."""
     rated = last_status(plain_ratings(assessments).where(filled("area_id")), [*_STOCK, "year"])
     in_time = Window.partitionBy(_STOCK).orderBy("year")
-    leaving = F.sum("transitions").over(Window.partitionBy("area_id", "from_status"))
     return (
         rated.select(
             "area_id",
@@ -59,7 +57,7 @@ def transitions(assessments: DataFrame) -> DataFrame:
         .where(filled("to_status"))
         .groupBy("area_id", "from_status", "to_status")
         .agg(F.count("*").alias("transitions"), F.avg("years").alias("mean_years"))
-        .withColumn("probability", F.col("transitions") / leaving)
+        .withColumn("probability", share_within("transitions", "area_id", "from_status"))
     )
 
 
@@ -99,15 +97,16 @@ def landings_by_status(points: DataFrame, ratings: DataFrame) -> DataFrame:
         .where(filled("capture_id"))
         .groupBy("year", "status")
         .agg(F.count("*").alias("points"), total("quantity").alias("quantity"))
-        .withColumn("share", F.try_divide("quantity", F.sum("quantity").over(Window.partitionBy("year"))))
+        .withColumn("share", share_within("quantity", "year"))
     )
 
 
 def paired_ratios(status_records: DataFrame) -> DataFrame:
     """The last biomass and pressure ratio of each stock and year in a file, and their quadrant."""
-    usable = status_records.where(filled("stock", "year", "mean") & (_reports("bmsy") | _reports("fmsy")))
     return (
-        usable.groupBy("file_name", "stock", "year")
+        status_records.where(filled("stock", "year", "mean"))
+        .where(_reports("bmsy") | _reports("fmsy"))
+        .groupBy("file_name", "stock", "year")
         .agg(
             F.max_by("mean", F.when(_reports("bmsy"), F.col("line_no"))).alias("bbmsy"),
             F.max_by("mean", F.when(_reports("fmsy"), F.col("line_no"))).alias("ffmsy"),
@@ -123,9 +122,8 @@ def best_graded(source_results: DataFrame) -> DataFrame:
         (F.col("result_flag") == "current") & _reports("bmsy") & filled(*stock, "year", "mean")
     )
     merit = F.coalesce(F.array_position(F.lit(list(reversed(GRADES))), F.lower("grade")), F.lit(0))
-    entry = F.struct(
-        -merit, -F.col("year").cast("bigint"), "source", "line_no", "grade", "year", "status", "mean"
-    )
+    precedence = [-merit, -F.col("year").cast("bigint"), "source", "line_no"]
+    entry = F.struct(*precedence, "grade", "year", "status", "mean")
     return (
         competing.groupBy(*stock)
         .agg(

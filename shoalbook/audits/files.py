@@ -62,7 +62,7 @@ def capture_file_profiles(capture_feed: DataFrame, areas: DataFrame) -> DataFram
 
 def faulty_lines(file_lines: DataFrame) -> DataFrame:
     """The lines that a load would skip or misread, with their text and their first problem."""
-    layouts = {name: fields for name, fields in LINE_LAYOUTS.items() if name not in OPEN_ENDED_LAYOUTS}
+    layouts = [name for name in LINE_LAYOUTS if name not in OPEN_ENDED_LAYOUTS]
     layout, line = F.col("layout"), F.col("line")
     checked = file_lines.where(
         layout.isin(*layouts) & is_body_line() & ~((layout == "sheet") & is_heading(line))
@@ -71,8 +71,8 @@ def faulty_lines(file_lines: DataFrame) -> DataFrame:
         ~is_damaged(line), split_fields(line)
     )
     problem = F.when(F.col("fields").isNull(), "damaged")
-    for name, expected in layouts.items():
-        problem = problem.when(layout == name, _field_problem(F.col("fields"), expected))
+    for name in layouts:
+        problem = problem.when(layout == name, _field_problem(F.col("fields"), LINE_LAYOUTS[name]))
     return (
         with_fields(checked, fields)
         .select(

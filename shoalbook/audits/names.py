@@ -23,7 +23,9 @@ def unmatched_names(series: DataFrame, species: DataFrame, aliases: DataFrame) -
     return _unmatched(series, ["scientific_name"], known, "feed_rows")
 
 
-def unmatched_name_pairs(sheet_rows: DataFrame, species: DataFrame, aliases: DataFrame) -> DataFrame:
+def unmatched_name_pairs(
+    sheet_rows: DataFrame, species: DataFrame, aliases: DataFrame
+) -> DataFrame:
     """The scientific names on sheets that lead to no species, each with its common names."""
     known = lookups.keyed_by(lookups.dictionary(species, aliases), "scientific_name")
     return _unmatched(sheet_rows, ["scientific_name", "common_name"], known, "sheet_rows")
@@ -37,20 +39,22 @@ def unmatched_labels(sheet_rows: DataFrame, species: DataFrame, aliases: DataFra
 
 def misfiled_records(results: DataFrame, species: DataFrame, aliases: DataFrame) -> DataFrame:
     """The resolved assessment records without a species. ``name_known`` blames only the group."""
-    known = lookups.by_group(species, aliases).select(loose_name_key("scientific_name").alias("key"))
+    key = loose_name_key("scientific_name")
+    known = lookups.by_group(species, aliases).withColumn("key", key)
     unresolved = results.where(F.col("species_id").isNull()).select(
         "row_id", "layout", "scientific_name", "group_label"
     )
-    return mark_listed(unresolved, known, "name_known", key=loose_name_key("scientific_name"))
+    return mark_listed(unresolved, known, "name_known", key=key)
 
 
 def hidden_names(series: DataFrame, species: DataFrame, aliases: DataFrame) -> DataFrame:
     """The species whose valid master name the series use, although an alias hides it."""
     resolvable = lookups.keyed_by(lookups.by_name(species, aliases), "scientific_name")
-    masters = species.select("species_id", "scientific_name", match_key("scientific_name").alias("key"))
+    masters = species.withColumn("key", match_key("scientific_name"))
+    hidden = masters.join(resolvable, "key", "left_anti")
     uses = series.groupBy(F.col("scientific_name").alias("spelling"), "file_name").count()
     return (
-        look_up(uses, masters.join(resolvable, "key", "left_anti"), "inner", key=match_key("spelling"))
+        look_up(uses, hidden, "inner", key=match_key("spelling"))
         .groupBy("species_id", "scientific_name")
         .agg(F.sum("count").alias("feed_rows"), F.countDistinct("file_name").alias("files"))
     )

@@ -140,7 +140,8 @@ CITATION_USE = """
     GROUP BY ALL"""
 
 PUBLISHED_AGAINST_STORED = f"""
-    WITH lines AS (SELECT *, {FIELDS} AS f FROM file_lines WHERE layout = 'matrix' AND NOT {DAMAGED}),
+    WITH lines AS (
+        SELECT *, {FIELDS} AS f FROM file_lines WHERE layout = 'matrix' AND NOT {DAMAGED}),
     fields AS (
         SELECT file_name, line_no, generate_subscripts(f, 1)::int AS field_no, unnest(f) AS text,
             {padded("f[1]")} AS area_code, nullif(f[5], '') AS scientific_name

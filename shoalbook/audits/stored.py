@@ -19,7 +19,7 @@ def broken_ids(facts: Mapping[str, DataFrame], dimensions: Mapping[str, DataFram
     columns = [id_column(name) for name in dimensions]
     ids = F.array(*columns)
     known = union_all(
-        rows.select(F.lit(position).alias("pos"), F.col(column).alias("id"), F.lit(True).alias("known"))
+        rows.select(F.lit(position), column, F.lit(True)).toDF("pos", "id", "known")
         for position, (column, rows) in enumerate(zip(columns, dimensions.values()))
     )
     used = union_all(
@@ -49,7 +49,9 @@ def broken_ids(facts: Mapping[str, DataFrame], dimensions: Mapping[str, DataFram
 def bridge_coverage(captures: DataFrame, bridge: DataFrame) -> DataFrame:
     """Per area, the catch that reports drop for want of a bridge row or repeat for several."""
     stock = ["area_id", "species_id"]
-    caught = captures.groupBy(*stock).agg(F.count("*").alias("n"), F.sum("quantity").alias("quantity"))
+    caught = captures.groupBy(*stock).agg(
+        F.count("*").alias("n"), F.sum("quantity").alias("quantity")
+    )
     listed = bridge.groupBy(*stock).agg(F.count("*").alias("copies"))
     rows, quantity, copies = F.col("n"), F.col("quantity"), F.col("copies")
     return (
@@ -84,5 +86,7 @@ def citation_use(citations: DataFrame, captures: DataFrame, assessments: DataFra
     return (
         citations.join(resting, "citation_id", "left")
         .groupBy("citation_id", "status")
-        .agg(*counts, F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"))
+        .agg(
+            *counts, F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")
+        )
     )

@@ -24,7 +24,7 @@ def is_damaged(line: Column) -> Column:
 
 
 def split_fields(line: Column, quoted: bool = True) -> Column:
-    """The fields of a sound line, for :func:`field_value`. Unless ``quoted``, every comma splits."""
+    """A sound line's fields, for :func:`field_value`. Unless ``quoted``, every comma splits."""
     at_commas = F.split(line, ",")
     if not quoted:
         return at_commas

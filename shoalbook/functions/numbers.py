@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from shoalbook.functions.text import as_column
@@ -35,6 +35,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def share_within(value: Column | str, *group: str) -> Column:
+    """A row's part of its group's sum; null if that is 0. For rows that are already totals."""
+    return F.try_divide(value, F.sum(value).over(Window.partitionBy(*group)))
+
+
 def clamp(value: Column, limit: float) -> Column:
     """The value held between ``-limit`` and ``limit``. Null stays null."""
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)

@@ -89,14 +89,9 @@ def _resolve_in_group(
     results: DataFrame, entries: DataFrame, groups: DataFrame, group_name: str
 ) -> DataFrame:
     """Add species, alias and group ids. All three stay null unless name and group both match."""
+    name_key = loose_name_key("scientific_name")
     group_keys = groups.select("group_id", match_key(group_name).alias("group_key"))
     keyed = entries.join(group_keys, "group_id").select(
-        "species_id",
-        "alias_id",
-        "group_id",
-        "group_key",
-        loose_name_key("scientific_name").alias("name_key"),
-    )
-    return look_up(
-        results, keyed, name_key=loose_name_key("scientific_name"), group_key=match_key("group_label")
+        "species_id", "alias_id", "group_id", "group_key", name_key.alias("name_key")
     )
+    return look_up(results, keyed, name_key=name_key, group_key=match_key("group_label"))

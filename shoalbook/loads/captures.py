@@ -8,7 +8,6 @@ from shoalbook.defaults import CAPTURE_CITATION_GROUP
 from shoalbook.functions.text import match_key
 from shoalbook.operators.joins import look_up
 from shoalbook.operators.rows import filled
-from shoalbook.sources.deliveries import capture_rows
 from shoalbook.sources.store import Store
 from shoalbook.species import lookups
 
@@ -26,17 +25,17 @@ CAPTURE_COLUMNS = (
 
 
 def resolve_captures(
-    capture_feed: DataFrame,
+    captures: DataFrame,
     areas: DataFrame,
     species: DataFrame,
     aliases: DataFrame,
     citation_group_id: int = CAPTURE_CITATION_GROUP,
 ) -> DataFrame:
-    """The feed's rows, typed and with area and species ids. The feed is not shuffled.
+    """Delivered catches with their area and species ids. The catches are not shuffled.
 
     A code with several entries gives a row for each. Works on batches and streams.
     """
-    rows = resolve_area(capture_rows(capture_feed), areas)
+    rows = resolve_area(captures, areas)
     codes = lookups.keyed_by(lookups.by_code(species, aliases), "code")
     return look_up(rows, codes, key=match_key("species_code")).withColumn(
         "citation_group_id", F.lit(citation_group_id).cast("bigint")

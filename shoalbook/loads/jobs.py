@@ -35,7 +35,8 @@ def initialize_dimensions(
     initial = Store(spark, input_dir)
     tables = {name: initial.read(name) for name in ("species_group", "species_alias", "citation")}
     dimensions.require_unique_ids(tables)
-    return dimensions.describe_ids({name: store.replace(name, rows) for name, rows in tables.items()})
+    stored = {name: store.replace(name, rows) for name, rows in tables.items()}
+    return dimensions.describe_ids(stored)
 
 
 def build_year_dimension(
@@ -96,10 +97,12 @@ def import_captures(
     store = Store(spark, input_dir, output_dir, run_id)
     feed, areas, species, aliases = store.read_all("capture_feed", *CAPTURE_DIMENSIONS)
     staged = capture_rows(feed)
-    store.replace("staged_capture_areas", rows_per_area_code(staged))
-    store.replace("unmatched_capture_codes", names.unmatched_codes(staged, species, aliases))
-    rows = resolve_captures(feed, areas, species, aliases, citation_group_id)
-    return store.insert("capture_fact", rows).select(*CAPTURE_COLUMNS)
+    with store.alongside(
+        staged_capture_areas=rows_per_area_code(staged),
+        unmatched_capture_codes=names.unmatched_codes(staged, species, aliases),
+    ):
+        rows = resolve_captures(staged, areas, species, aliases, citation_group_id)
+        return store.insert("capture_fact", rows).select(*CAPTURE_COLUMNS)
 
 
 def stage_catch_series(
@@ -210,10 +213,13 @@ def import_published_results(
     """
     store = Store(spark, input_dir, output_dir, run_id)
     results = assessments.published_results(*store.read_all("file_lines", *_SPECIES_TABLES))
-    with cached(resolve_area(results, store.read("fishing_area"))) as rows:
-        store.replace("staged_result_areas", rows_per_area_code(rows))
-        store.replace("unmatched_results", _misfiled(store, rows))
-        rows = rows.withColumn("result_flag", F.lit("current"))
+    with (
+        cached(resolve_area(results, store.read("fishing_area"))) as rows,
+        store.alongside(
+            staged_result_areas=rows_per_area_code(rows), unmatched_results=_misfiled(store, rows)
+        ),
+    ):
+        rows = _stamp(rows, result_flag="current")
         return store.insert("assessment_history", rows, ["row_id"]).drop(*_UNUSED_BY_RESULTS)
 
 
@@ -232,8 +238,10 @@ def import_current_status(
     """
     store = Store(spark, input_dir, output_dir, run_id)
     results = assessments.current_status(*store.read_all("file_lines", *_SPECIES_TABLES))
-    with cached(resolve_area(results, store.read("fishing_area"))) as rows:
-        store.replace("unmatched_status", _misfiled(store, rows))
+    with (
+        cached(resolve_area(results, store.read("fishing_area"))) as rows,
+        store.alongside(unmatched_status=_misfiled(store, rows)),
+    ):
         rows = _stamp(rows, tier=2, result_flag="current", citation_id=citation_id)
         stored = store.insert("assessment_current", rows, ["row_id"], mode="replace")
         return stored.drop(*_UNUSED_BY_RESULTS)
@@ -261,9 +269,10 @@ def import_tier1_status(
     store = Store(spark, input_dir, output_dir, run_id)
     sheet_rows = _stage_sheets(store)
     species = store.read_all("species", "species_alias")
-    store.replace("unmatched_sheet_labels", names.unmatched_labels(sheet_rows, *species))
-    rows = sheets.current_ratings(sheet_rows, *store.read_all("stock_location", "citation"), *species)
-    stored = store.insert("assessment_current", _stamp(rows, area_id=area_id, tier=1), ["row_id"])
+    with store.alongside(unmatched_sheet_labels=names.unmatched_labels(sheet_rows, *species)):
+        known = store.read_all("stock_location", "citation")
+        rows = _stamp(sheets.current_ratings(sheet_rows, *known, *species), area_id=area_id, tier=1)
+        stored = store.insert("assessment_current", rows, ["row_id"])
     return stored.drop(
         "assessment_id", "kind", "bbmsy", "ffmsy", "uncertainty", "result_flag", "citation_id"
     )
@@ -286,18 +295,18 @@ def import_tier1_history(
     store = Store(spark, input_dir, output_dir, run_id)
     sheet_rows = _stage_sheets(store)
     species = store.read_all("species", "species_alias")
-    store.replace("unmatched_sheet_names", names.unmatched_name_pairs(sheet_rows, *species))
-
-    known = store.read("stock_location")
-    unseen = locations.unseen_by_place(sheet_rows, known, area_code, location_area_id)
-    known = known.union(store.insert("stock_location", unseen, ["common_name", "location_name"]))
-
-    rows = _stamp(
-        sheets.historic_ratings(sheet_rows, known, *species),
-        area_id=find_area_id(store.read("fishing_area"), area_code),
-        citation_id=citation_id,
-    )
-    stored = store.insert("assessment_history", rows, ["row_id"])
+    with store.alongside(unmatched_sheet_names=names.unmatched_name_pairs(sheet_rows, *species)):
+        known = store.read("stock_location")
+        unseen = locations.unseen_by_place(sheet_rows, known, area_code, location_area_id)
+        store.insert("stock_location", unseen, ["common_name", "location_name"])
+
+        known = store.read("stock_location")
+        rows = _stamp(
+            sheets.historic_ratings(sheet_rows, known, *species),
+            area_id=find_area_id(store.read("fishing_area"), area_code),
+            citation_id=citation_id,
+        )
+        stored = store.insert("assessment_history", rows, ["row_id"])
     return stored.join(known.select("location_id", "location_code"), "location_id").select(
         *_LOCAL_STOCK_YEAR, "tier", "status", "citation_id"
     )
@@ -321,7 +330,8 @@ def import_source_series(
     """
     store = Store(spark, input_dir, output_dir, run_id)
     lines = store.read("file_lines")
-    files = store.replace("staged_sources", assessments.newest_source_files(lines, _catalogue(store)))
+    newest = assessments.newest_source_files(lines, _catalogue(store))
+    files = store.replace("staged_sources", newest)
     results = _stamp(assessments.source_results(lines, files), import_label=store.run_id)
     store.append("source_results", results.sortWithinPartitions("source", "line_no"))
 
@@ -350,7 +360,7 @@ def _add_unseen_codes(
 
 
 def _import_series(store: Store, layout: str, area_code: str, citation_id: int) -> DataFrame:
-    stored = SeriesLoad((layout,), area_code, citation_id).run(store)
+    stored = SeriesLoad(store, [layout], area_code, citation_id).run()
     measures = [name for name, data_type in SERIES_LAYOUTS[layout].items() if data_type == "double"]
     return stored.select(*_LOCAL_STOCK_YEAR, *measures, "unit", "tier", "citation_id")
 

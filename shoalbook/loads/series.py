@@ -1,6 +1,6 @@
 """Local series of catch, effort and abundance index."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,6 @@ def not_stored(rows: DataFrame, stored: DataFrame, null_safe: bool) -> DataFrame
     return join_null_safe(rows, keys.distinct(), STORED_KEY, "left_anti")
 
 
-@dataclass(frozen=True)
 class SeriesLoad:
     """The load of some series layouts, in two steps that can each be repeated.
 
@@ -50,48 +49,47 @@ class SeriesLoad:
     again by every run.
     """
 
-    layouts: tuple[str, ...]
-    area_code: str = LOCAL_AREA_CODE
-    citation_id: int = SERIES_CITATION
-    null_safe: bool = False
-
-    def run(self, store: Store) -> DataFrame:
-        """Report unknown names, take both steps, and return the appended rows."""
-        self.report_unknown_names(store)
-        self.register_locations(store)
-        return self.append_rows(store)
-
-    def report_unknown_names(self, store: Store) -> DataFrame:
-        """Replace the table ``unmatched_series_names``."""
-        names = unmatched_names(self._rows(store), *store.read_all("species", "species_alias"))
-        return store.replace("unmatched_series_names", names)
-
-    def register_locations(self, store: Store) -> DataFrame:
+    def __init__(
+        self,
+        store: Store,
+        layouts: Sequence[str],
+        area_code: str = LOCAL_AREA_CODE,
+        citation_id: int = SERIES_CITATION,
+        null_safe: bool = False,
+    ):
+        self.store = store
+        self.area_code = area_code
+        self.citation_id = citation_id
+        self.null_safe = null_safe
+        self.rows = series_rows(store.read("series_feed"), *layouts)
+        self.species = store.read_all("species", "species_alias")
+
+    def run(self) -> DataFrame:
+        """Take both steps and return the appended rows, reporting ``unmatched_series_names``."""
+        with self.store.alongside(unmatched_series_names=unmatched_names(self.rows, *self.species)):
+            self.register_locations()
+            return self.append_rows()
+
+    def register_locations(self) -> DataFrame:
         """Store the new locations, which fixes their ids before any row refers to them."""
+        known = self.store.read("stock_location")
         tidy = F.col("layout") != "effort_index"
-        unseen = locations.unseen_by_code(
-            self._rows(store), store.read("stock_location"), self.area_code, tidy
-        )
-        return store.insert("stock_location", unseen, order_by=["location_code"])
+        unseen = locations.unseen_by_code(self.rows, known, self.area_code, tidy)
+        return self.store.insert("stock_location", unseen, order_by=["location_code"])
 
-    def append_rows(self, store: Store) -> DataFrame:
+    def append_rows(self) -> DataFrame:
         """Append the rows not stored yet, in delivery order so that a revision comes last."""
-        area_id = find_area_id(store.read("fishing_area"), self.area_code)
-        rows = resolve_series(
-            self._rows(store), *store.read_all("stock_location", "species", "species_alias")
-        ).withColumns(
+        areas, known, captures = self.store.read_all(
+            "fishing_area", "stock_location", "capture_fact"
+        )
+        rows = resolve_series(self.rows, known, *self.species).withColumns(
             {
-                "area_id": F.lit(area_id).cast("bigint"),
+                "area_id": F.lit(find_area_id(areas, self.area_code)).cast("bigint"),
                 "unit": F.lit(SERIES_UNIT),
                 "tier": F.when(F.col("layout") != "effort_index", 2),
                 "citation_id": F.lit(self.citation_id),
             }
         )
-        stored = store.read("capture_fact").where(
-            (F.col("citation_id") == self.citation_id) & filled("location_id")
-        )
+        stored = captures.where((F.col("citation_id") == self.citation_id) & filled("location_id"))
         unseen = not_stored(rows, stored, self.null_safe)
-        return store.insert("capture_fact", unseen, order_by=["row_id"])
-
-    def _rows(self, store: Store) -> DataFrame:
-        return series_rows(store.read("series_feed"), *self.layouts)
+        return self.store.insert("capture_fact", unseen, order_by=["row_id"])

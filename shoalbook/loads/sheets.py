@@ -61,7 +61,8 @@ def current_ratings(
 
     A label may be a scientific or a common name, and it gives a row for each entry that it matches.
     """
-    entries = lookups.keyed_by(lookups.dictionary(species, aliases), "scientific_name", "common_name")
+    dictionary = lookups.dictionary(species, aliases)
+    entries = lookups.keyed_by(dictionary, "scientific_name", "common_name")
     citation_groups = broadcast_if_small(citations.select("citation_group_id"))
     known = sheet_rows.join(citation_groups, "citation_group_id", "left_semi").join(
         stock_locations, "location_id", "left_semi"

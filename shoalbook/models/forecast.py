@@ -24,7 +24,7 @@ def forecast_latest(points: DataFrame, min_points: int) -> DataFrame:
     other points, how the next catch deviates from the anchor given how the recent ones did.
     """
     if min_points < LAGS + 2:
-        raise ValueError(f"A series needs at least {LAGS + 2} points to be learned from and tested.")
+        raise ValueError(f"A series needs at least {LAGS + 2} points to learn and test on.")
     examples = checkpoint(_examples(points))
     held_out = examples.where(F.col("is_latest") & (F.col("position") >= min_points))
     deviation = F.lit(0.0)
@@ -39,19 +39,21 @@ def forecast_latest(points: DataFrame, min_points: int) -> DataFrame:
 
 def _examples(points: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(*SERIES_KEY).orderBy("year")
+    level = F.log("quantity")
     lagged = points.where(F.col("quantity") > 0).select(
         *POINT_KEY,
         F.col("quantity").alias("actual"),
         F.lag("quantity").over(in_time).alias("previous"),
         F.row_number().over(in_time).alias("position"),
         F.lead("year").over(in_time).isNull().alias("is_latest"),
-        F.log("quantity").alias("deviation"),
-        *(F.log(F.lag("quantity", lag).over(in_time)).alias(name) for lag, name in enumerate(_FEATURES, 1)),
+        level.alias("deviation"),
+        *(F.lag(level, lag).over(in_time).alias(name) for lag, name in enumerate(_FEATURES, 1)),
     )
+    anchored = {
+        name: clamp(F.col(name) - F.col("anchor"), _LOG_LIMIT) for name in ("deviation", *_FEATURES)
+    }
     return (
         lagged.where(F.col("position") > LAGS)
         .withColumn("anchor", F.sort_array(F.array(*_FEATURES[:3]))[1])
-        .withColumns(
-            {name: clamp(F.col(name) - F.col("anchor"), _LOG_LIMIT) for name in ("deviation", *_FEATURES)}
-        )
+        .withColumns(anchored)
     )

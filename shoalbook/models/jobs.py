@@ -63,7 +63,8 @@ def score_unassessed_stocks(
         model = overfishing.train(histories.where(filled("overfished")))
     else:
         model = PipelineModel.load(model_dir)
-    return model.transform(overfishing.latest_unrated(histories, ratings)).select(*POINT_KEY, "score")
+    unrated = overfishing.latest_unrated(histories, ratings)
+    return model.transform(unrated).select(*POINT_KEY, "score")
 
 
 def forecast_series_catch(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shoalbook.analysis.points import POINT_KEY, SERIES_KEY
 from shoalbook.functions.numbers import clamp
+from shoalbook.operators.rows import filled
 
 MIN_CATCHES = 5
 
@@ -26,8 +27,8 @@ def stock_histories(points: DataFrame, ratings: DataFrame) -> DataFrame:
     ahead, and none depends on units or on which years are rated.
     """
     in_time = Window.partitionBy(*SERIES_KEY).orderBy(F.col("year").cast("bigint"))
-    catch, effort = F.log("quantity"), F.log("effort")
-    signals = {"catch": catch, "effort": effort, "index": F.log("index_value"), "rate": catch - effort}
+    catch, effort, index = F.log("quantity"), F.log("effort"), F.log("index_value")
+    signals = {"catch": catch, "effort": effort, "index": index, "rate": catch - effort}
     timeline = points.join(ratings, list(POINT_KEY), "full").withColumn(
         "catches", F.count(catch).over(in_time)
     )
@@ -40,9 +41,10 @@ def stock_histories(points: DataFrame, ratings: DataFrame) -> DataFrame:
         ratios[f"{name}_level"] = recent - F.avg(signal).over(in_time)
         ratios[f"{name}_change"] = recent - F.avg(early).over(in_time)
     abundance = {
-        f"abundance_{kind}": F.coalesce(f"index_{kind}", f"rate_{kind}") for kind in ("level", "change")
+        f"abundance_{kind}": F.coalesce(f"index_{kind}", f"rate_{kind}")
+        for kind in ("level", "change")
     }
-    known = {f"{name}_known": F.col(f"{name}_level").isNotNull().cast("double") for name in _SIGNALS}
+    known = {f"{name}_known": filled(f"{name}_level").cast("double") for name in _SIGNALS}
     return (
         timeline.withColumns(ratios)
         .where(F.col("catches") >= MIN_CATCHES)
@@ -51,8 +53,9 @@ def stock_histories(points: DataFrame, ratings: DataFrame) -> DataFrame:
         .select(
             *POINT_KEY,
             (F.col("status") == "O").alias("overfished"),
-            *(F.coalesce(clamp(F.col(name), _LOG_LIMIT), F.lit(0.0)).alias(name) for name in _FEATURES),
+            *(clamp(F.col(name), _LOG_LIMIT).alias(name) for name in _FEATURES),
         )
+        .fillna(0.0, _FEATURES)
     )
 
 

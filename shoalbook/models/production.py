@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shoalbook.analysis.points import SERIES_KEY
 from shoalbook.analysis.series import fill_gaps, mark_outliers
 from shoalbook.functions.status import biomass_status
+from shoalbook.operators.rows import update_where
 
 MIN_OBSERVATIONS = 3
 
@@ -66,7 +67,7 @@ def fit_production(points: DataFrame, min_catches: int) -> DataFrame:
 
 def _model_inputs(points: DataFrame, min_catches: int) -> DataFrame:
     """Per series, unbroken arrays of catch, log index and log catch rate. Slips count as gaps."""
-    clean = mark_outliers(points).withColumn("quantity", F.when(~F.col("outlier"), F.col("quantity")))
+    clean = update_where(mark_outliers(points), F.col("outlier"), quantity=None)
     evidence = clean.withColumns(
         {"index": F.log("index_value"), "rate": F.log("quantity") - F.log("effort")}
     )
@@ -105,7 +106,7 @@ def _fit(series: pd.DataFrame) -> pd.DataFrame:
     catches = np.stack(series["catches"]).clip(min=0)
     scale = catches.mean(axis=1)
     catches = catches / scale[:, None]
-    evidence = np.stack([np.stack(series[name]).astype(float) for name in ("index", "rate")], axis=1)
+    evidence = np.stack([np.stack(series[name]) for name in ("index", "rate")], axis=1)
     evidence[np.isfinite(evidence).sum(axis=2) < MIN_OBSERVATIONS] = np.nan
 
     def best_of(trials: np.ndarray) -> np.ndarray:

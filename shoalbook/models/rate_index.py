@@ -76,7 +76,8 @@ def _sum_locations(series: pa.RecordBatch) -> _Sums:
     present = np.zeros((len(sizes), len(years)))
     present[location, column] = 1
     excess = rate - (np.bincount(location, rate) / sizes)[location]
-    return _Sums(years, np.bincount(column), np.bincount(column, excess), present.T / sizes @ present)
+    overlap = present.T / sizes @ present
+    return _Sums(years, np.bincount(column), np.bincount(column, excess), overlap)
 
 
 def _add(*parts: _Sums) -> _Sums:

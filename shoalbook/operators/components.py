@@ -43,8 +43,8 @@ def _smallest_reachable(links: DataFrame, task_links: int, depth: int = 0) -> Da
 
     # Every node merges into the neighbour, or itself, that draws the lowest lot in this pass.
     ends = links.union(links.select("b", "a"))
-    lots = [F.struct(F.xxhash64(F.lit(depth), end).alias("lot"), F.col(end).alias("to")) for end in "ab"]
-    merges = checkpoint(ends.groupBy(F.col("a").alias("node")).agg(F.min(F.least(*lots)).to.alias("to")))
+    lots = (F.expr(f"struct(xxhash64({depth}, {end}) AS lot, {end} AS node)") for end in "ab")
+    merges = checkpoint(ends.groupBy("a").agg(F.min(F.least(*lots))["node"]).toDF("node", "to"))
     merged_links = (
         links.join(merges.toDF("a", "to_a"), "a")
         .join(merges.toDF("b", "to_b"), "b")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoalbook.functions.numbers import total
 from shoalbook.loads.captures import CAPTURE_DIMENSIONS, resolve_captures
 from shoalbook.operators.joins import broadcast_if_small
+from shoalbook.sources.deliveries import capture_rows
 from shoalbook.sources.store import Store
 
 LEDGER = "loaded_capture_files"
@@ -35,7 +36,7 @@ def load_pending_files(store: Store, max_files: int) -> int:
     files = store.append(LEDGER, pending.withColumn("load_label", F.lit(store.run_id)))
     count = files.count()
     if count:
-        rows = feed.join(broadcast_if_small(files), "file_name", "left_semi")
+        rows = capture_rows(feed.join(broadcast_if_small(files), "file_name", "left_semi"))
         store.insert("capture_fact", resolve_captures(rows, *store.read_all(*CAPTURE_DIMENSIONS)))
     return count
 

@@ -34,7 +34,8 @@ def refresh_catch_reports(
     Returns a balance per area: its catch rows, its bridge rows and its total in the matrix.
     """
     store = Store(spark, input_dir, output_dir, run_id)
-    for job in (loads.import_areas, loads.import_species, loads.import_captures, rebuild_area_species):
+    jobs = (loads.import_areas, loads.import_species, loads.import_captures, rebuild_area_species)
+    for job in jobs:
         job(spark, input_dir, store.output_dir, run_id=run_id)
     matrix = export_capture_matrix(spark, input_dir, store.output_dir)
 
@@ -80,8 +81,8 @@ def refresh_status_reports(
     summaries = []
     for report, label in SUMMARY_LABELS.items():
         summary = summaries_by_area(reported_ratings(assessments, report), areas)
-        exported = export(store, label + ALL_AREAS, summary)
-        summaries.append(exported.select("area_code", F.lit(report).alias("report"), *summary.columns[1:]))
+        exported = export(store, label + ALL_AREAS, summary).withColumn("report", F.lit(report))
+        summaries.append(exported.select("area_code", "report", *summary.columns[1:]))
     return union_all(summaries)
 
 
@@ -115,13 +116,16 @@ def resume_series_import(
     ``verify`` it then runs once more, and fails if that adds anything. Returns what the loads
     into this output folder have appended, per layout and year.
     """
-    load = SeriesLoad(MEASURED_LAYOUTS, null_safe=True)
     store = Store(spark, input_dir, output_dir)
-    load.register_locations(store.step("locations"))
-    load.run(store.step("rows"))
+
+    def start(step: str) -> SeriesLoad:
+        return SeriesLoad(store.step(step), MEASURED_LAYOUTS, null_safe=True)
+
+    start("locations").register_locations()
+    start("rows").run()
     if verify:
-        repeat = store.step("repeat")
-        if not (load.register_locations(repeat).isEmpty() and load.append_rows(repeat).isEmpty()):
+        repeat = start("repeat")
+        if not (repeat.register_locations().isEmpty() and repeat.append_rows().isEmpty()):
             raise RuntimeError("The series files changed while they were being loaded.")
 
     original = Store(spark, input_dir).read("stock_location")

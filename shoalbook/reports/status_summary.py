@@ -6,7 +6,7 @@ total, so the three shares need not add up to 100.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalbook.defaults import EXCLUDED_SPECIES_ID
@@ -41,22 +41,26 @@ def status_shares(
     An adjustment scales the credit of its tier; None means 1. Rows are counted per status text
     first, so each distinct text is weighed only once.
     """
-    adjustments = (1.0 if given is None else given for given in (tier1_adjustment, tier2_adjustment))
-    adjusted = dict(enumerate(map(float, adjustments), start=1))
+    factors = {
+        tier: 1.0 if adjustment is None else float(adjustment)
+        for tier, adjustment in ((1, tier1_adjustment), (2, tier2_adjustment))
+    }
     rated = total("rated")
 
-    def share(letter: str):
+    def share(letter: str) -> Column:
         credit = status_credit("status", letter) * F.col("rated")
         earned = sum(
-            total(F.when(F.col("tier") == tier, credit)) * factor for tier, factor in adjusted.items()
+            total(F.when(F.col("tier") == tier, credit)) * factor
+            for tier, factor in factors.items()
         )
         return F.try_divide(earned * 100, rated.cast("double") * FULL_CREDIT)
 
+    shares = (share(letter).alias(name) for letter, name in STATUS_COLUMNS.items())
     return (
         ratings.groupBy(*by, "tier", "status")
         .agg(F.count("status").alias("rated"))
         .groupBy(*by)
-        .agg(*(share(letter).alias(name) for letter, name in STATUS_COLUMNS.items()), rated.alias("totals"))
+        .agg(*shares, rated.alias("totals"))
     )
 
 

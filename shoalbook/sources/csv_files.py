@@ -55,7 +55,7 @@ def read_delivered_files(
 def _scan(
     spark: SparkSession, pattern: str, layout: str, fields: Schema | None = None
 ) -> DataFrame | None:
-    """Read files by field position, or as whole lines without ``fields``; None if there are none."""
+    """Read files by field position, or without ``fields`` as lines; None if there are none."""
     if not glob(spark, pattern):
         return None
     reader = spark.read.option("recursiveFileLookup", True)

@@ -9,10 +9,13 @@ as it was, and nothing is ever deleted. One job at a time may write to a table.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Literal, NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +63,7 @@ class Store:
         self.input_dir = str(input_dir)
         self.run_id = run_id or uuid.uuid4().hex
         self._output_dir = None if output_dir is None else str(output_dir)
+        self._inputs: dict[str, DataFrame] = {}
 
     @cached_property
     def output_dir(self) -> str:
@@ -116,6 +120,19 @@ class Store:
             table, number(rows, id_column(table), self._highest_id(table) + 1, order_by), mode
         )
 
+    @contextmanager
+    def alongside(self, **reports: DataFrame) -> Iterator[None]:
+        """Replace the named tables while the block runs, so that reports do not hold up a load."""
+        same_run = Store(self.spark, self.input_dir, self.output_dir, self.run_id)
+        with ThreadPoolExecutor() as pool:
+            started = [
+                pool.submit(inheritable_thread_target(self.spark)(same_run.replace), table, rows)
+                for table, rows in reports.items()
+            ]
+            yield
+            for write in started:
+                write.result()
+
     def writes(self, table: str) -> list[Write]:
         """All finished writes to the table, oldest first."""
         if self._output_dir is None:
@@ -134,6 +151,12 @@ class Store:
         return writes[max(replacements, default=0) :]
 
     def _input(self, table: str) -> DataFrame:
+        """An input is listed once, so all steps of a job see the same files while more arrive."""
+        if table not in self._inputs:
+            self._inputs[table] = self._open_input(table)
+        return self._inputs[table]
+
+    def _open_input(self, table: str) -> DataFrame:
         if table not in SCHEMAS:
             raise LookupError(f"No job has written the table {table!r}.")
         if table in ASSESSMENT_KINDS:

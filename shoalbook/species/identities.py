@@ -26,7 +26,8 @@ def closest_species(
         match_key("scientific_name").alias("known"),
     )
     # Only the winner among entries of the same name can ever be suggested.
-    known = known.groupBy("known").agg(F.min(F.struct("species_id", "suggested_name")).alias("entry"))
+    entry = F.struct("species_id", "suggested_name")
+    known = known.groupBy("known").agg(F.min(entry).alias("entry"))
     nearest = (
         join_similar(wanted, "wanted", known, "known", max_distance)
         .groupBy("scientific_name")
@@ -42,13 +43,12 @@ def synonym_clusters(species: DataFrame, aliases: DataFrame) -> DataFrame:
     entries = lookups.dictionary(species, aliases.join(species, "species_id", "left_semi"))
     code = match_key(blank_to_null("code"))
     name = F.nullif(match_key(blank_to_null("scientific_name")), F.lit("na"))
-    spellings = entries.select(
-        "species_id",
-        F.explode(F.array(F.concat(F.lit("code "), code), F.concat(F.lit("name "), name))).alias("key"),
-    )
+    keys = F.array(F.concat(F.lit("code "), code), F.concat(F.lit("name "), name))
+    spellings = entries.select("species_id", F.explode(keys).alias("key"))
     clusters = connected_groups(spellings, "species_id", "key", "cluster_id")
     sizes = clusters.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return species.join(join_null_safe(clusters, sizes, ["cluster_id"]), "species_id", "left").select(
+    sized = join_null_safe(clusters, sizes, ["cluster_id"])
+    return species.join(sized, "species_id", "left").select(
         "species_id",
         F.coalesce("cluster_id", "species_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
@@ -57,7 +57,8 @@ def synonym_clusters(species: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def stock_identities(series: DataFrame) -> DataFrame:
     """Each ``stock_ref`` with the stock that shared location codes tie it into."""
-    uses = checkpoint(series.where(filled("stock_ref")).groupBy("stock_ref", "location_code").count())
+    identified = series.where(filled("stock_ref"))
+    uses = checkpoint(identified.groupBy("stock_ref", "location_code").count())
     stocks = connected_groups(
         uses.withColumn("key", match_key("location_code")), "stock_ref", "key", "stock_key"
     )

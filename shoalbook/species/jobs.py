@@ -11,7 +11,11 @@ from shoalbook.species import identities, lookups
 
 
 def species_view(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, name: str = "species_view"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    name: str = "species_view",
 ) -> DataFrame:
     """Publish every species under its regional names and codes as a view for SQL users."""
     store = Store(spark, input_dir, output_dir)
@@ -19,31 +23,41 @@ def species_view(
     return spark.table(name)
 
 
-def species_dictionary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def species_dictionary(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """List every master and alias entry as it stands, which is what sheets and audits match."""
     store = Store(spark, input_dir, output_dir)
     return lookups.dictionary(*store.read_all("species", "species_alias"))
 
 
-def species_lookup_by_code(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def species_lookup_by_code(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """List the master and regional codes that the catch load resolves, with their ids."""
     store = Store(spark, input_dir, output_dir)
     return lookups.by_code(*store.read_all("species", "species_alias"))
 
 
-def species_lookup_by_name(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def species_lookup_by_name(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """List the scientific names that the series loads resolve, with their ids."""
     store = Store(spark, input_dir, output_dir)
     return lookups.by_name(*store.read_all("species", "species_alias"))
 
 
-def species_lookup_by_group(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def species_lookup_by_group(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """List the names and groups that the load of published results resolves, with their ids."""
     store = Store(spark, input_dir, output_dir)
     return lookups.by_group(*store.read_all("species", "species_alias"))
 
 
-def species_lookup_with_overrides(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def species_lookup_with_overrides(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """List the names and override groups that the current-status load resolves, with their ids."""
     store = Store(spark, input_dir, output_dir)
     return lookups.with_overrides(*store.read_all("species", "species_alias", "species_group"))
@@ -61,13 +75,17 @@ def suggest_species_matches(
     return identities.closest_species(unknown, species, aliases, max_distance)
 
 
-def species_synonym_clusters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def species_synonym_clusters(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Group the species that share codes or names, however long the chain of aliases."""
     store = Store(spark, input_dir, output_dir)
     return identities.synonym_clusters(*store.read_all("species", "species_alias"))
 
 
-def link_stock_identities(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def link_stock_identities(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find which of the senders' stock ids belong to one stock after renumbering."""
     store = Store(spark, input_dir, output_dir)
     return identities.stock_identities(series_rows(store.read("series_feed")))

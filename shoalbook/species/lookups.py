@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalbook.functions.text import match_key
-from shoalbook.operators.rows import filled
+from shoalbook.operators.rows import filled, union_all
 
 _SPELLINGS = ("code", "scientific_name", "common_name")
 _IDS = ("species_id", "alias_id")
@@ -17,18 +17,17 @@ _IDS = ("species_id", "alias_id")
 
 def by_code(species: DataFrame, aliases: DataFrame) -> DataFrame:
     """Codes to ids. The master code stays valid beside aliases that use another."""
-    return _entries(species, aliases, restored_by="code").select(*_IDS, "code")
+    return _entries(species, aliases, "code", restored_by="code").drop("group_id")
 
 
 def by_name(species: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Scientific names to ids. An alias that renames a species under its code hides the old name."""
-    return _entries(species, aliases, restored_by="code").select(*_IDS, "scientific_name")
+    """Scientific names to ids. An alias that only renames a species hides the master name."""
+    return _entries(species, aliases, "scientific_name", restored_by="code").drop("group_id")
 
 
 def by_group(species: DataFrame, aliases: DataFrame) -> DataFrame:
     """Scientific names within the master's group to ids. The master name always stays valid."""
-    entries = _entries(species, aliases, restored_by="scientific_name")
-    return entries.select(*_IDS, "group_id", "scientific_name")
+    return _entries(species, aliases, "scientific_name", restored_by="scientific_name")
 
 
 def with_overrides(species: DataFrame, aliases: DataFrame, groups: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def with_overrides(species: DataFrame, aliases: DataFrame, groups: DataFrame) ->
 
 def regional_view(species: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every species under its regional names, and the master name under each regional code."""
-    named = _with_aliases(species, aliases, "left")
+    named = species.join(_prefixed(aliases), F.expr("species_id = alias_species_id"), "left")
     regional = named.select(
         *_IDS,
         _preferred("scientific_name").alias("species_name"),
@@ -60,14 +59,13 @@ def regional_view(species: DataFrame, aliases: DataFrame) -> DataFrame:
         F.col("alias_common_name").alias("common_name"),
         F.col("alias_code").alias("code"),
     )
-    return regional.unionByName(recoded.distinct(), allowMissingColumns=True)
+    return union_all([regional, recoded.distinct()])
 
 
 def dictionary(species: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every master row and every alias row as it stands, aliases without a species included."""
-    return aliases.select(*_IDS, "group_id", *_SPELLINGS).unionByName(
-        species.select("species_id", "group_id", *_SPELLINGS), allowMissingColumns=True
-    )
+    described = ("group_id", *_SPELLINGS)
+    return union_all([aliases.select(*_IDS, *described), species.select("species_id", *described)])
 
 
 def keyed_by(entries: DataFrame, *spellings: str) -> DataFrame:
@@ -80,23 +78,20 @@ def keyed_by(entries: DataFrame, *spellings: str) -> DataFrame:
     return entries.withColumn("key", F.explode(keys)).where(filled("key")).drop(*_SPELLINGS)
 
 
-def _entries(species: DataFrame, aliases: DataFrame, restored_by: str) -> DataFrame:
+def _entries(species: DataFrame, aliases: DataFrame, spelling: str, restored_by: str) -> DataFrame:
     """All aliases, and the masters that have none or one that differs in ``restored_by``."""
-    regional = _with_aliases(species, aliases, "inner").select(
-        *_IDS, "group_id", *map(_preferred, _SPELLINGS)
-    )
-    masters = (
-        _with_aliases(species, aliases, "left")
-        .where(F.col("alias_id").isNull() | _differs(restored_by))
-        .select("species_id", "group_id", *_SPELLINGS)
-        .distinct()
+    aliases = _prefixed(aliases)
+    same_species = F.expr("species_id = alias_species_id")
+    named = species.join(aliases, same_species, "left").select(
+        *_IDS, "group_id", _preferred(spelling)
     )
-    return regional.unionByName(masters, allowMissingColumns=True)
+    restored = species.join(aliases, same_species & _differs(restored_by), "left_semi")
+    return union_all([named, restored.select("species_id", "group_id", spelling)])
 
 
-def _with_aliases(species: DataFrame, aliases: DataFrame, how: str) -> DataFrame:
-    spellings = (F.col(column).alias(f"alias_{column}") for column in _SPELLINGS)
-    return species.join(aliases.select(*_IDS, *spellings), "species_id", how)
+def _prefixed(aliases: DataFrame) -> DataFrame:
+    renamed = (f"{column} AS alias_{column}" for column in ("species_id", *_SPELLINGS))
+    return aliases.selectExpr("alias_id", *renamed)
 
 
 def _preferred(column: str) -> Column:

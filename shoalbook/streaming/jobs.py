@@ -34,8 +34,8 @@ def stream_capture_import(
 ) -> DataFrame:
     """Append arriving catch files to the catch table, each row exactly once."""
     store = Store(spark, input_dir, output_dir)
-    feed = arriving(store, "capture_feed", files_per_batch)
-    rows = resolve_captures(feed, *store.read_all(*CAPTURE_DIMENSIONS))
+    captures = capture_rows(arriving(store, "capture_feed", files_per_batch))
+    rows = resolve_captures(captures, *store.read_all(*CAPTURE_DIMENSIONS))
 
     def append(step: Store, batch: DataFrame) -> None:
         step.insert("capture_fact", batch)
@@ -54,9 +54,9 @@ def stream_catch_totals(
 ) -> DataFrame:
     """Keep the table ``catch_totals`` current, per area, species, unit and year."""
     store = Store(spark, input_dir, output_dir)
-    feed = arriving(store, "capture_feed", files_per_batch)
-    totals = summaries.catch_totals(resolve_captures(feed, *store.read_all(*CAPTURE_DIMENSIONS)))
-    run(store, CATCH_TOTALS.name, totals, CATCH_TOTALS.upsert, interval)
+    captures = capture_rows(arriving(store, "capture_feed", files_per_batch))
+    rows = resolve_captures(captures, *store.read_all(*CAPTURE_DIMENSIONS))
+    run(store, CATCH_TOTALS.name, summaries.catch_totals(rows), CATCH_TOTALS.upsert, interval)
     return CATCH_TOTALS.read(store)
 
 
@@ -95,8 +95,8 @@ def stream_capture_upsert(
         rows = capture_rows(batch.withColumn("delivered", F.struct("*")))
         keyed = filled(*CATCH_KEY)
         step.append("unkeyed_catches", rows.where(~keyed).select("delivered.*"))
-        latest = latest_per_key(rows.where(keyed).drop("delivered", "file_name"), CATCH_KEY, SENT_ORDER)
-        LATEST_CATCHES.upsert(step, latest)
+        figures = rows.where(keyed).drop("delivered", "file_name")
+        LATEST_CATCHES.upsert(step, latest_per_key(figures, CATCH_KEY, SENT_ORDER))
 
     feed = arriving(store, "capture_feed", files_per_batch)
     run(store, LATEST_CATCHES.name, feed, upsert, interval)
@@ -123,7 +123,8 @@ def stream_new_series_rows(
             "passed_observations", "capture_fact", "stock_location"
         )
         series = captures.where(F.col("citation_id") == citation_id)
-        step.append("passed_observations", summaries.new_observations(batch, passed, series, locations))
+        new = summaries.new_observations(batch, passed, series, locations)
+        step.append("passed_observations", new)
 
     delivered = summaries.observations(series_rows(arriving(store, "series_feed", files_per_batch)))
     run(store, "passed_observations", delivered, pass_on, interval)

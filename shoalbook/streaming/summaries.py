@@ -59,9 +59,10 @@ def status_counts_per_file(file_lines: DataFrame) -> DataFrame:
         F.count_if(F.col("label").isin(letter.lower(), label.lower())).alias(STATUS_COLUMNS[letter])
         for letter, label in STATUS_LABELS.items()
     )
+    last_line = F.max(F.struct(*SENT_ORDER))
     return (
         lines.groupBy("file_name")
-        .agg(F.max(F.struct(*SENT_ORDER)).alias("last"), F.count("fields").alias("records"), *by_status)
+        .agg(last_line.alias("last"), F.count("fields").alias("records"), *by_status)
         .select(source_name("file_name").alias("source"), "*", "last.*")
         .drop("last")
         .where(filled("source"))

@@ -24,7 +24,7 @@ def rebuild_area_species(
     *,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Rebuild the bridge with a row per regional alias that has catches, and flag watched stocks."""
+    """Rebuild the bridge from the regional aliases that have catches, and flag watched stocks."""
     return _rebuild_bridge(Store(spark, input_dir, output_dir, run_id), require_alias=True)
 
 

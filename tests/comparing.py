@@ -28,7 +28,7 @@ def ordered(rows) -> list[tuple]:
     """Rows sorted by their exact values first, so that rounding cannot change the order."""
 
     def sort_key(row):
-        exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
+        exact = [(value is None, 0 if isinstance(value, float | None) else value) for value in row]
         return exact, [value for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows), key=sort_key)
@@ -36,10 +36,13 @@ def ordered(rows) -> list[tuple]:
 
 def assert_same_rows(actual, expected) -> None:
     """Both hold the same rows equally often, with floats equal up to the order of addition."""
-    actual, expected = (rows_of(r) if isinstance(r, DataFrame) else ordered(r) for r in (actual, expected))
+    actual, expected = (
+        rows_of(rows) if isinstance(rows, DataFrame) else ordered(rows)
+        for rows in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
-        assert got == wanted or (len(got) == len(wanted) and all(map(_close, got, wanted))), (got, wanted)
-    assert len(actual) == len(expected)
+        assert len(got) == len(wanted) and all(map(_close, got, wanted)), (got, wanted)
+    assert len(actual) == len(expected), (len(actual), len(expected))
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder) -> None:
