@@ -1,10 +1,9 @@
 """Jobs that answer questions about the store. They write nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoalbook.analysis import catches, series, sketches, statuses
-from shoalbook.analysis.points import POINT_KEY, local_ratings, series_points
+from shoalbook.analysis.points import local_ratings, series_points
 from shoalbook.loads.assessments import newest_source_files, source_catalogue, source_results
 from shoalbook.operators.rows import filled
 from shoalbook.reports.status_summary import reported_ratings, status_shares
@@ -88,14 +87,10 @@ def flag_catch_outliers(
     output_dir: str | None = None,
     *,
     factor: float = series.OUTLIER_FACTOR,
-    min_points: int = series.OUTLIER_MIN_POINTS,
+    min_points: int = 8,
 ) -> DataFrame:
     """Find likely unit or typing slips: catches far from the median of their own series."""
-    marked = series.mark_outliers(_points(Store(spark, input_dir, output_dir)), factor, min_points)
-    ratio = F.col("quantity") / F.col("median")
-    return marked.where("outlier").select(
-        "capture_id", *POINT_KEY, "quantity", "median", ratio.alias("ratio")
-    )
+    return series.outliers(_points(Store(spark, input_dir, output_dir)), factor, min_points)
 
 
 def status_shares_by_area_year(

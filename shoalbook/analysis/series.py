@@ -9,8 +9,8 @@ from shoalbook.analysis.points import POINT_KEY, SERIES_KEY
 from shoalbook.defaults import FIRST_YEAR, LAST_YEAR
 from shoalbook.operators.rows import filled
 
+# A value this many times off its series' level is taken for a slip of the unit or the keyboard.
 OUTLIER_FACTOR = 64.0
-OUTLIER_MIN_POINTS = 8
 
 
 def catch_rates(points: DataFrame) -> DataFrame:
@@ -78,23 +78,17 @@ def abundance_trends(points: DataFrame, min_points: int) -> DataFrame:
     )
 
 
-def mark_outliers(
-    points: DataFrame, factor: float = OUTLIER_FACTOR, min_points: int = OUTLIER_MIN_POINTS
-) -> DataFrame:
-    """Add the lower ``median`` of each series' positive catches, and mark each ``outlier``.
-
-    An outlier lies over ``factor`` times above or below the median of a long enough series.
-    """
-    caught = F.when(F.col("quantity") > 0, F.col("quantity"))
-    by_size = Window.partitionBy(*SERIES_KEY).orderBy(caught.asc_nulls_last())
+def outliers(points: DataFrame, factor: float, min_points: int) -> DataFrame:
+    """The catches over ``factor`` times above or below the lower median of a long enough series."""
+    by_size = Window.partitionBy(*SERIES_KEY).orderBy("quantity")
     series = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranks = {"_rank": F.row_number().over(by_size), "_size": F.count(caught).over(series)}
-    middle = F.when(F.expr("_rank = (_size + 1) div 2"), caught)
-    median = F.col("median")
-    far = (caught > median * factor) | (caught < median / factor)
+    quantity, median = F.col("quantity"), F.col("median")
+    middle = F.when(F.expr("rank = (size + 1) div 2"), quantity)
     return (
-        points.withColumns(ranks)
+        points.where(quantity > 0)
+        .withColumns({"rank": F.row_number().over(by_size), "size": F.count("*").over(series)})
         .withColumn("median", F.max(middle).over(series))
-        .withColumn("outlier", F.coalesce(far & (F.col("_size") >= min_points), F.lit(False)))
-        .drop("_rank", "_size")
+        .where(F.col("size") >= min_points)
+        .where((quantity > median * factor) | (quantity < median / factor))
+        .select("capture_id", *POINT_KEY, "quantity", "median", (quantity / median).alias("ratio"))
     )

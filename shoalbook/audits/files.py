@@ -22,8 +22,11 @@ from shoalbook.sources.schemas import Schema
 
 
 def rows_per_area_code(staged: DataFrame) -> DataFrame:
-    """The distinct area codes of staged rows. Their ``staged_rows`` add up to the whole load."""
-    return staged.groupBy("area_code").agg(F.count("*").alias("staged_rows"))
+    """The number of staged rows under each distinct area code, and in one total row."""
+    per_code = staged.groupBy("area_code").count()
+    return per_code.rollup("area_code").agg(
+        (F.grouping("area_code") == 1).alias("is_total"), F.sum("count").alias("staged_rows")
+    )
 
 
 def capture_file_profiles(capture_feed: DataFrame, areas: DataFrame) -> DataFrame:

@@ -78,11 +78,11 @@ def citation_use(citations: DataFrame, captures: DataFrame, assessments: DataFra
     cited = facts.groupBy(F.col("citation_id").alias("cited_id"), "citation_group_id").agg(
         *counts, F.min("year").alias("first_year"), F.max("year").alias("last_year")
     )
-    members = broadcast_if_small(citations.select("citation_id", "citation_group_id"))
-    through_group = cited.join(members, "citation_group_id").where(
-        ~F.col("cited_id").eqNullSafe(F.col("citation_id"))
+    groups = citations.groupBy("citation_group_id").agg(F.collect_list("citation_id").alias("ids"))
+    direct = F.array("cited_id")
+    resting = cited.join(broadcast_if_small(groups), "citation_group_id", "left").withColumn(
+        "citation_id", F.explode(F.array_union(direct, F.coalesce("ids", direct)))
     )
-    resting = through_group.unionByName(cited.withColumn("citation_id", F.col("cited_id")))
     return (
         citations.join(resting, "citation_id", "left")
         .groupBy("citation_id", "status")

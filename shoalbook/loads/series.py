@@ -10,7 +10,7 @@ from shoalbook.audits.names import unmatched_names
 from shoalbook.defaults import LOCAL_AREA_CODE, SERIES_CITATION, SERIES_UNIT
 from shoalbook.functions.text import match_key
 from shoalbook.loads import locations
-from shoalbook.operators.joins import join_null_safe, look_up
+from shoalbook.operators.joins import broadcast_if_few, input_bytes, join_null_safe, look_up
 from shoalbook.operators.rows import filled
 from shoalbook.sources.deliveries import series_rows
 from shoalbook.sources.store import Store
@@ -19,6 +19,9 @@ from shoalbook.species import lookups
 # What makes a delivered row the same as a stored one. Effort and index are not part of it.
 STORED_KEY = ("area_id", "location_id", "species_id", "year", "quantity")
 
+# A delivery counts as small below this share of the catch table's size.
+SMALL_DELIVERY = 0.05
+
 
 def resolve_series(
     series: DataFrame, stock_locations: DataFrame, species: DataFrame, aliases: DataFrame
@@ -91,5 +94,9 @@ class SeriesLoad:
             }
         )
         stored = captures.where((F.col("citation_id") == self.citation_id) & filled("location_id"))
+        if input_bytes(self.rows) < SMALL_DELIVERY * input_bytes(captures):
+            # Only the stored series that the delivery touches need to be shuffled.
+            touched = broadcast_if_few(rows.select("location_id").distinct())
+            stored = stored.join(touched, "location_id", "left_semi")
         unseen = not_stored(rows, stored, self.null_safe)
         return self.store.insert("capture_fact", unseen, order_by=["row_id"])

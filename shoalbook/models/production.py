@@ -1,41 +1,42 @@
 """A Schaefer surplus-production model for every local series.
 
-Biomass, as a share ``p`` of the carrying capacity ``K``, grows by ``r p (1 - p)`` a year and
-loses the catch. The abundance index and the catch per effort are each taken to be proportional
-to it. Weak priors settle what the data leave open. A series with neither leans on how far its
-catch has fallen, as in Martell and Froese, "A simple method for estimating MSY from catch and
-resilience" (2013), and its ratios are accordingly rough.
-
-Spark cleans the points and gathers one row per series. Each task then fits a few hundred series
-at a time, with arrays indexed by series, trial and year.
+Biomass, as a share ``p`` of the carrying capacity, grows by ``r p (1 - p)`` a year and loses a
+fraction that is proportional to the effective effort, which is catch over abundance. Driving the
+model by effort rather than by catch (Prager, "A suite of extensions to a nonequilibrium
+surplus-production model", 1994) keeps it stable for collapsed stocks. Weak priors settle what
+the data leave open.
+
+Spark cleans the points, builds one abundance signal and gathers a row per series. Each task then
+fits a few hundred series at a time, with arrays indexed by series, trial and year.
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalbook.analysis.points import SERIES_KEY
-from shoalbook.analysis.series import fill_gaps, mark_outliers
+from shoalbook.analysis.points import MEASURES, SERIES_KEY
+from shoalbook.analysis.series import OUTLIER_FACTOR, fill_gaps
+from shoalbook.defaults import FIRST_YEAR, LAST_YEAR
 from shoalbook.functions.status import biomass_status
-from shoalbook.operators.rows import update_where
 
 MIN_OBSERVATIONS = 3
 
-# The parameters are the logs of r, of the sustainable yield over the mean catch, and of the
-# first year's p. These are their priors, and the grid whose best point the search starts from.
-_PRIOR_MEAN = np.log([0.4, 1.2, 0.8])
-_PRIOR_SD = np.array([0.5, 0.8, 0.25])
-_GRID = np.log(list(itertools.product([0.2, 0.4, 0.7], np.geomspace(0.5, 4, 16), [0.55, 0.9])))
+# The parameters are the logs of r, of the mean ffmsy and of the first year's p. These are their
+# priors, their limits, and the grid that the search starts from.
+_PRIOR_MEAN = np.log([0.4, 1.0, 0.8])
+_PRIOR_SD = np.array([0.5, 0.5, 0.25])
+_LIMITS = np.log([[0.05, 0.02, 0.1], [1.2, 10, 1]])
+_GRID = np.log(list(itertools.product([0.25, 0.5], [0.5, 1, 1.5, 2.2], [0.8])))
 
 _OBSERVATION_SD = 0.25
-_FINAL_SHARE_SD = 0.4
-_LOWEST_SHARE = 0.005
-_SEARCH_STEPS = 15
-_SERIES_AT_ONCE = 256
+_HIGHEST_HARVEST = 0.9
+_SEARCH_STEPS = 8
+_SERIES_AT_ONCE = 512
 
 _FIT_SCHEMA = """location_id bigint, species_id bigint, method string, first_year int,
     catches array<double>, shares array<double>, growth_rate double, msy double, fit_error double"""
@@ -47,7 +48,7 @@ def fit_production(points: DataFrame, min_catches: int) -> DataFrame:
     ``method`` names the best evidence of the series: ``index``, ``effort`` or only ``catch``.
     ``fit_error`` is the typical log distance between that evidence and the model.
     """
-    fits = _model_inputs(points, min_catches).mapInPandas(_fit_batches, _FIT_SCHEMA)
+    fits = _series_rows(_with_abundance(points), min_catches).mapInPandas(_fit_batches, _FIT_SCHEMA)
     share, msy = F.col("share"), F.col("msy")
     quantity = F.get("catches", "pos")
     return fits.select("*", F.posexplode("shares").alias("pos", "share")).select(
@@ -65,29 +66,56 @@ def fit_production(points: DataFrame, min_catches: int) -> DataFrame:
     )
 
 
-def _model_inputs(points: DataFrame, min_catches: int) -> DataFrame:
-    """Per series, unbroken arrays of catch, log index and log catch rate. Slips count as gaps."""
-    clean = update_where(mark_outliers(points), F.col("outlier"), quantity=None)
-    evidence = clean.withColumns(
-        {"index": F.log("index_value"), "rate": F.log("quantity") - F.log("effort")}
+def _with_abundance(points: DataFrame) -> DataFrame:
+    """Blank out slips and negative values, then add the ``method`` and the log ``abundance``.
+
+    Index and catch per effort are brought to one scale and averaged. A series with neither is
+    taken to have kept the effort behind its best years so far, so that falling catches mean a
+    falling stock. That is a rough guess, and wrong for a fishery that was cut back on purpose.
+    """
+    series = Window.partitionBy(*SERIES_KEY)
+    in_time = series.orderBy("year")
+
+    def plausible(measure: str) -> Column:
+        nearby = F.sort_array(F.collect_list(F.log(measure)).over(in_time.rowsBetween(-2, 2)))
+        typical = F.get(nearby, F.shiftright(F.size(nearby) - 1, 1))
+        close = F.abs(F.log(measure) - typical) <= math.log(OUTLIER_FACTOR)
+        return F.when(close | (F.col(measure) == 0), F.col(measure))
+
+    index, rate = F.log("index_value"), F.log("quantity") - F.log("effort")
+    evidence = {
+        "method": F.when(F.count(index).over(series) >= MIN_OBSERVATIONS, "index")
+        .when(F.count(rate).over(series) >= MIN_OBSERVATIONS, "effort")
+        .otherwise("catch"),
+        "scaled_rate": rate + F.avg(index - rate).over(series),
+        "smooth_catch": F.log(F.avg("quantity").over(in_time.rowsBetween(-2, 2))),
+    }
+    method, scaled_rate = F.col("method"), F.col("scaled_rate")
+    abundance = (
+        F.when(method == "index", F.coalesce((index + scaled_rate) / 2, index, scaled_rate))
+        .when(method == "effort", rate)
+        .otherwise(F.col("smooth_catch") - F.max("smooth_catch").over(in_time))
     )
-    years = F.sort_array(F.collect_list(F.struct("year", "quantity", "index", "rate")))
-    method = (
-        F.when(F.count("index") >= MIN_OBSERVATIONS, "index")
-        .when(F.count("rate") >= MIN_OBSERVATIONS, "effort")
-        .otherwise("catch")
+    return (
+        points.where(F.col("year").between(FIRST_YEAR, LAST_YEAR))
+        .withColumns({measure: plausible(measure) for measure in MEASURES})
+        .withColumns(evidence)
+        .withColumn("abundance", abundance)
     )
-    caught = F.count_if(~F.col("filled") & (F.col("quantity") > 0))
+
+
+def _series_rows(points: DataFrame, min_catches: int) -> DataFrame:
+    """One row per series, with arrays over the unbroken run of its years."""
+    years = F.sort_array(F.collect_list(F.struct("year", "quantity", "abundance")))
     return (
-        fill_gaps(evidence, keep=["index", "rate"])
+        fill_gaps(points, keep=["method", "abundance"])
         .groupBy(*SERIES_KEY)
         .agg(
-            caught.alias("caught"),
-            method.alias("method"),
+            F.count_if(~F.col("filled") & (F.col("quantity") > 0)).alias("caught"),
+            F.max("method").alias("method"),
             F.min("year").alias("first_year"),
             years["quantity"].alias("catches"),
-            years["index"].alias("index"),
-            years["rate"].alias("rate"),
+            years["abundance"].alias("abundance"),
         )
         .where(F.col("caught") >= max(min_catches, 1))
     )
@@ -103,70 +131,55 @@ def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _fit(series: pd.DataFrame) -> pd.DataFrame:
     """Start from the best grid point and improve it by Levenberg-Marquardt steps."""
-    catches = np.stack(series["catches"]).clip(min=0)
-    scale = catches.mean(axis=1)
-    catches = catches / scale[:, None]
-    evidence = np.stack([np.stack(series[name]) for name in ("index", "rate")], axis=1)
-    evidence[np.isfinite(evidence).sum(axis=2) < MIN_OBSERVATIONS] = np.nan
+    catches, abundance = np.stack(series["catches"]), np.stack(series["abundance"])
+    gapless = pd.DataFrame(abundance.T).interpolate(limit_direction="both").fillna(0).to_numpy().T
+    effort = catches / np.exp(gapless)
+    effort /= effort.mean(axis=1, keepdims=True)
+
+    def residuals(trials: np.ndarray) -> np.ndarray:
+        misfit = _misfit(_project(trials, effort)[0], abundance) / _OBSERVATION_SD
+        return np.concatenate([misfit, (trials - _PRIOR_MEAN) / _PRIOR_SD], axis=2)
 
     def best_of(trials: np.ndarray) -> np.ndarray:
-        cost = np.square(_residuals(trials, catches, evidence)).sum(axis=2)
+        cost = np.square(residuals(trials)).sum(axis=2)
         return np.take_along_axis(trials, cost.argmin(axis=1)[:, None, None], axis=1)
 
     best = best_of(np.broadcast_to(_GRID, (len(series), *_GRID.shape)))
     nudge = 1e-6
-    nudges = np.vstack([np.zeros(3), nudge * np.eye(3)])
-    dampings = np.geomspace(0.1, 1e5, 7)[:, None, None] * np.eye(3)
+    dampings = np.geomspace(0.1, 1e4, 4)[:, None, None] * np.eye(3)
     for _ in range(_SEARCH_STEPS):
-        residuals = _residuals(best + nudges, catches, evidence)
-        slopes = (residuals[:, 1:] - residuals[:, :1]) / nudge
-        curvature, gradient = slopes @ slopes.mT, slopes @ residuals[:, :1].mT
+        here = residuals(best)
+        slopes = (residuals(best + nudge * np.eye(3)) - here) / nudge
+        curvature, gradient = slopes @ slopes.mT, slopes @ here.mT
         steps = np.linalg.solve(curvature[:, None] + dampings, gradient[:, None])[..., 0]
-        best = best_of(np.concatenate([best, best - steps.clip(-1, 1)], axis=1))
+        best = best_of(np.concatenate([best, (best - steps).clip(*_LIMITS)], axis=1))
 
-    shares, _ = _project(best, catches)
-    observations = np.isfinite(evidence).sum(axis=(1, 2))
-    squares = np.square(_misfit(shares, evidence)).sum(axis=(1, 2))
+    shares, harvest = _project(best, effort)
+    rate = np.exp(best[:, 0, 0])
+    capacity = catches.sum(axis=1) / (shares * harvest).sum(axis=(1, 2))
+    squares = np.square(_misfit(shares, abundance)).sum(axis=(1, 2))
     return series[[*SERIES_KEY, "method", "first_year", "catches"]].assign(
         shares=list(shares[:, 0]),
-        growth_rate=np.exp(best[:, 0, 0]),
-        msy=np.exp(best[:, 0, 1]) * scale,
-        fit_error=np.sqrt(squares / np.where(observations > 0, observations, np.nan)),
+        growth_rate=rate,
+        msy=rate * capacity / 4,
+        fit_error=np.sqrt(squares / np.isfinite(abundance).sum(axis=1).clip(min=1)),
     )
 
 
-def _project(trials: np.ndarray, catches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The yearly share of the carrying capacity, and the catch that the stock could not supply."""
-    rate, msy, share = np.exp(np.moveaxis(trials, 2, 0))
-    capacity = 4 * msy / rate
-    shares, shortfall = [], 0
-    for catch in catches.T:
-        shares.append(share)
-        left = share + rate * share * (1 - share) - catch[:, None] / capacity
-        share = np.maximum(left, _LOWEST_SHARE)
-        shortfall = shortfall + (share - left) * capacity
-    return np.stack(shares, axis=2), shortfall
-
-
-def _misfit(shares: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    """Log evidence less log biomass, each kind at its best-fitting scale; 0 where unobserved."""
-    seen = np.isfinite(evidence)[:, None]
-    gaps = (np.nan_to_num(evidence)[:, None] - np.log(shares)[:, :, None]) * seen
-    level = gaps.sum(axis=3, keepdims=True) / seen.sum(axis=3, keepdims=True).clip(min=1)
-    return (gaps - level * seen).reshape(*shares.shape[:2], -1)
-
-
-def _residuals(trials: np.ndarray, catches: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    """Everything that speaks against each trial, in standard deviations."""
-    shares, shortfall = _project(trials, catches)
-    catch_only = ~np.isfinite(evidence).any(axis=(1, 2))
-    expected_share = 0.15 + 0.45 * catches[:, -3:].mean(axis=1) / catches.max(axis=1)
-    final_gap = np.log(shares[..., -1] / expected_share[:, None]) * catch_only[:, None]
-    return np.concatenate(
-        [
-            _misfit(shares, evidence) / _OBSERVATION_SD,
-            (trials - _PRIOR_MEAN) / _PRIOR_SD,
-            np.stack([final_gap / _FINAL_SHARE_SD, shortfall / _OBSERVATION_SD], axis=2),
-        ],
-        axis=2,
-    )
+def _project(trials: np.ndarray, effort: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each year's share of the carrying capacity, and the fraction of it that is caught."""
+    rate, pressure, share = np.exp(np.moveaxis(trials, 2, 0))
+    harvest = ((pressure * rate / 2)[..., None] * effort[:, None]).clip(max=_HIGHEST_HARVEST)
+    shares = np.empty_like(harvest)
+    for year in range(effort.shape[1]):
+        shares[..., year] = share
+        share = share * (1 + rate * (1 - share) - harvest[..., year])
+    return shares, harvest
+
+
+def _misfit(shares: np.ndarray, abundance: np.ndarray) -> np.ndarray:
+    """Log abundance less log biomass at the best-fitting scale; 0 in unobserved years."""
+    seen = np.isfinite(abundance)[:, None]
+    gaps = (np.nan_to_num(abundance)[:, None] - np.log(shares)) * seen
+    level = gaps.sum(axis=2, keepdims=True) / seen.sum(axis=2, keepdims=True).clip(min=1)
+    return gaps - level * seen

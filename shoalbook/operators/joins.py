@@ -5,19 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_SOURCE_BYTES = 16 * 2**20
+from shoalbook.operators.lineage import checkpoint
+
+BROADCAST_INPUT_BYTES = 16 * 2**20
+BROADCAST_ROWS = 500_000
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all stored tables that the rows are computed from. This runs no job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Broadcast a lookup table if the stored tables that it is built from are small.
 
     Spark estimates a join at the product of its sides, so it would shuffle the facts to meet a
-    lookup of a few thousand rows. This checks the size of the lookup's inputs instead, which
-    runs no job. Beyond the limit the join shuffles, and adaptive execution splits hot keys.
+    lookup of a few thousand rows. Beyond the limit the join does shuffle, and adaptive
+    execution splits its hot keys.
     """
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
-    return F.broadcast(table) if size <= BROADCAST_SOURCE_BYTES else table
+    return F.broadcast(table) if input_bytes(table) <= BROADCAST_INPUT_BYTES else table
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Compute a list of keys drawn from growing tables, and broadcast it if it turns out short."""
+    keys = checkpoint(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
 def look_up(rows: DataFrame, table: DataFrame, how: str = "left", **keys: Column) -> DataFrame:

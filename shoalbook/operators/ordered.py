@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoalbook.operators.joins import join_null_safe
 from shoalbook.operators.skew import HOT_KEY_ROWS, find_hot_keys
 
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 2048
 
 
 def fill_down(
@@ -53,7 +53,8 @@ def value_versions(
     values: Sequence[str],
     time: str,
     sequence: str,
-    block_rows: int = HOT_KEY_ROWS,
+    hot_rows: int = HOT_KEY_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Turn each key's observations into numbered versions with ``valid_from`` and ``valid_to``.
 
@@ -67,7 +68,7 @@ def value_versions(
         F.col(time).alias("valid_from"),
         F.col(sequence).alias("_sequence"),
     )
-    hot = find_hot_keys(observed, keys, block_rows)
+    hot = find_hot_keys(observed, keys, hot_rows)
     if hot is None:
         versions = _versions_within(observed, keys)
     else:

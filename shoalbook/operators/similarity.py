@@ -13,17 +13,20 @@ from shoalbook.operators.joins import broadcast_if_small
 _SIGNATURE = ["_length", "_segment", "_piece"]
 
 
-def join_similar(
+def join_nearest(
     rows: DataFrame, text: str, dictionary: DataFrame, entry: str, max_distance: int
 ) -> DataFrame:
-    """Pair each row with every dictionary entry within ``max_distance`` edits of its text.
+    """Give each distinct row the dictionary row whose ``entry`` is nearest to its ``text``.
 
-    Adds the column ``distance``. A pair comes once for each segment that it shares, so follow
-    this with an aggregate or ``distinct``.
+    Adds the dictionary's other columns, whose order settles ties, and ``distance``. They are
+    null if no entry lies within ``max_distance`` edits.
     """
     segments = max_distance + 1
+    details = F.struct(*(column for column in dictionary.columns if column != entry))
     index = (
-        dictionary.withColumn("_length", F.length(entry))
+        dictionary.groupBy(entry)
+        .agg(F.min(details).alias("_details"))
+        .withColumn("_length", F.length(entry))
         .withColumn("_segment", F.explode(F.lit(list(range(segments)))))
         .withColumn("_piece", _piece(entry, segments, F.lit(0)))
     )
@@ -32,11 +35,13 @@ def join_similar(
         .withColumn("_length", F.length(text) - F.col("_growth"))
         .withColumn("_piece", _piece(text, segments, F.col("_shift")))
     )
+    near = F.when(F.col("distance") >= 0, F.struct("distance", "_details"))
     return (
-        probes.join(broadcast_if_small(index), _SIGNATURE)
+        probes.join(broadcast_if_small(index), _SIGNATURE, "left")
         .withColumn("distance", F.levenshtein(text, entry, max_distance))
-        .where(F.col("distance") >= 0)
-        .drop(*_SIGNATURE, "_growth", "_shift")
+        .groupBy(*rows.columns)
+        .agg(F.min(near).alias("_nearest"))
+        .select(*rows.columns, "_nearest._details.*", "_nearest.distance")
     )
 
 

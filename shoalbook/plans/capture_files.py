@@ -27,16 +27,18 @@ def load_pending_files(store: Store, max_files: int) -> int:
     feed = store.read("capture_feed")
     pending = (
         feed.groupBy("file_name")
-        .agg(F.min("row_id").alias("first_row"))
-        .join(loaded_files(store), "file_name", "left")
+        .agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
+        .join(loaded_files(store).select("file_name", "load_label"), "file_name", "left")
         .where(F.col("load_label").isNull())
         .orderBy("first_row")
         .limit(max_files)
     )
     files = store.append(LEDGER, pending.withColumn("load_label", F.lit(store.run_id)))
-    count = files.count()
+    count, first, last = files.agg(F.count("*"), F.min("first_row"), F.max("last_row")).first()
     if count:
-        rows = capture_rows(feed.join(broadcast_if_small(files), "file_name", "left_semi"))
+        # The range holds all rows of these files, and lets the scan skip the files loaded before.
+        in_range = feed.where(F.col("row_id").between(first, last))
+        rows = capture_rows(in_range.join(broadcast_if_small(files), "file_name", "left_semi"))
         store.insert("capture_fact", resolve_captures(rows, *store.read_all(*CAPTURE_DIMENSIONS)))
     return count
 

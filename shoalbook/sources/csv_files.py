@@ -16,6 +16,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoalbook.operators.joins import broadcast_if_few
 from shoalbook.operators.numbering import consecutive_ids
 from shoalbook.operators.rows import union_all
 from shoalbook.sources.folders import glob
@@ -25,7 +26,6 @@ from shoalbook.sources.shapes import conform, empty_table
 
 DELIVERY_TABLES = ("capture_feed", "series_feed", "file_lines")
 
-BROADCAST_SPLITS = 1_000_000
 _ROWS_PER_SPLIT = 2**31
 
 
@@ -95,11 +95,9 @@ def _number_rows(rows: DataFrame, root: str, after_row_id: int) -> DataFrame:
         }
     )
     splits = consecutive_ids(splits, "_rank", 0, ["sent_at", "file_name", "_split"]).drop("sent_at")
-    if splits.count() <= BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
 
     in_split = F.col("_position") - F.col("_first") + 1
-    return rows.join(splits, ["_path", "_split"], "left").withColumns(
+    return rows.join(broadcast_if_few(splits), ["_path", "_split"], "left").withColumns(
         {
             "line_no": F.col("_above") + in_split,
             "row_id": F.col("_rank") * _ROWS_PER_SPLIT + in_split + after_row_id,

@@ -56,7 +56,7 @@ SCHEMAS: dict[str, Schema] = {
     "assessment": _ASSESSMENT,
     "assessment_history": _ASSESSMENT,
     "assessment_current": _ASSESSMENT,
-    "loaded_capture_files": schema("file_name, load_label"),
+    "loaded_capture_files": schema("file_name, first_row bigint, last_row bigint, load_label"),
     "merged_series": schema(
         """location_id bigint, species_id bigint, year int, quantity double, effort double,
         index_value double, action"""

@@ -8,7 +8,7 @@ from shoalbook.operators.components import connected_groups
 from shoalbook.operators.joins import join_null_safe
 from shoalbook.operators.lineage import checkpoint
 from shoalbook.operators.rows import filled
-from shoalbook.operators.similarity import join_similar
+from shoalbook.operators.similarity import join_nearest
 from shoalbook.species import lookups
 
 
@@ -25,17 +25,7 @@ def closest_species(
         F.col("scientific_name").alias("suggested_name"),
         match_key("scientific_name").alias("known"),
     )
-    # Only the winner among entries of the same name can ever be suggested.
-    entry = F.struct("species_id", "suggested_name")
-    known = known.groupBy("known").agg(F.min(entry).alias("entry"))
-    nearest = (
-        join_similar(wanted, "wanted", known, "known", max_distance)
-        .groupBy("scientific_name")
-        .agg(F.min(F.struct("distance", "entry")).alias("best"))
-    )
-    return wanted.join(nearest, "scientific_name", "left").select(
-        "scientific_name", "best.entry.species_id", "best.entry.suggested_name", "best.distance"
-    )
+    return join_nearest(wanted, "wanted", known, "known", max_distance).drop("wanted")
 
 
 def synonym_clusters(species: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoalbook.defaults import SERIES_CITATION
 from shoalbook.loads.captures import CAPTURE_DIMENSIONS, loaded_captures, resolve_captures
+from shoalbook.operators.lineage import cached
 from shoalbook.operators.rows import filled, latest_per_key
 from shoalbook.sources.deliveries import SENT_ORDER, capture_rows, series_rows
 from shoalbook.sources.store import Store
@@ -123,8 +124,9 @@ def stream_new_series_rows(
             "passed_observations", "capture_fact", "stock_location"
         )
         series = captures.where(F.col("citation_id") == citation_id)
-        new = summaries.new_observations(batch, passed, series, locations)
-        step.append("passed_observations", new)
+        with cached(batch):
+            new = summaries.new_observations(batch, passed, series, locations)
+            step.append("passed_observations", new)
 
     delivered = summaries.observations(series_rows(arriving(store, "series_feed", files_per_batch)))
     run(store, "passed_observations", delivered, pass_on, interval)

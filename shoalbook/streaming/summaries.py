@@ -14,7 +14,7 @@ from shoalbook.functions.numbers import total
 from shoalbook.functions.status import STATUS_COLUMNS, STATUS_LABELS
 from shoalbook.functions.text import match_key
 from shoalbook.loads.locations import ids_by_code
-from shoalbook.operators.joins import mark_listed
+from shoalbook.operators.joins import broadcast_if_few, mark_listed
 from shoalbook.operators.rows import filled
 from shoalbook.sources.deliveries import SENT_ORDER, is_body_line, layout_field, with_fields
 from shoalbook.species import lookups
@@ -80,10 +80,13 @@ def new_observations(
 ) -> DataFrame:
     """The distinct delivered observations that were neither passed on before nor are stored.
 
-    One aggregation over all three takes the place of two anti joins and a ``distinct``, and it
-    combines repeats on any side before they are shuffled.
+    Only the history of the delivered places is shuffled. One aggregation then takes the place of
+    two anti joins and a ``distinct``, and it combines repeats on any side beforehand.
     """
-    stored = captures.join(ids_by_code(locations), "location_id").select(*OBSERVATION)
+    places = delivered.select("location_key").distinct()
+    places = broadcast_if_few(places.join(ids_by_code(locations), "location_key", "left"))
+    stored = captures.join(places, "location_id").select(*OBSERVATION)
+    passed = passed.join(places, "location_key", "left_semi")
     seen = stored.unionByName(passed).withColumn("is_new", F.lit(False))
     return (
         delivered.withColumn("is_new", F.lit(True))

@@ -12,6 +12,7 @@ from shoalbook.loads.dimensions import species_records
 from shoalbook.operators.lineage import checkpoint
 from shoalbook.operators.rows import filled, union_all
 from shoalbook.sources.deliveries import capture_rows, series_rows
+from shoalbook.sources.schemas import DELIVERY_NOTES
 from shoalbook.sources.store import Store
 from shoalbook.upkeep import bridge, corrections, revisions
 from shoalbook.upkeep.citations import with_new_edition
@@ -89,6 +90,19 @@ def remove_reloaded_series_rows(
     return removed
 
 
+def compact_catch_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the catch table and all its appends as evenly sized files, ordered by stock.
+
+    Reports on one area then skip the data of the others. The id is part of the order, so even a
+    single hot stock is spread over many files.
+    """
+    store = Store(spark, input_dir, output_dir)
+    ordered = store.read("capture_fact").orderBy("area_id", "species_id", "capture_id")
+    return store.replace("capture_fact", ordered).drop(*DELIVERY_NOTES)
+
+
 def supersede_old_assessments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -52,6 +52,11 @@ RELOADED_SERIES_ROWS = """
         ) AS kept_id, location_id, year
     FROM capture_fact WHERE location_id IS NOT NULL QUALIFY capture_id <> kept_id"""
 
+ALL_CAPTURES = """
+    SELECT capture_id, area_id, location_id, species_id, alias_id, year, quantity, unit, qualifier,
+        index_value, effort, tier, citation_id, citation_group_id
+    FROM capture_fact"""
+
 SUPERSEDED_ASSESSMENTS = """
     SELECT assessment_id, year,
         max(year) OVER (PARTITION BY area_id, location_id, species_id, tier) AS latest_year
