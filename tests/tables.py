@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from shoalbook.sources.schemas import SCHEMAS, Schema, schema
+from shoalbook.sources.schemas import SCHEMAS, Schema, ddl, schema
 
 INPUT_TABLES = (
     "fishing_area",
@@ -69,12 +69,13 @@ def arrow_table(columns: Schema, rows: list[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
     """A DataFrame from text such as ``"year int, unit"`` and tuples."""
-    return spark.createDataFrame(arrow_table(schema(columns), named(columns, *rows)))
+    declared = schema(columns)
+    return spark.createDataFrame(arrow_table(declared, named(columns, *rows)), ddl(declared))
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """A DataFrame with the schema of a stored table."""
-    return spark.createDataFrame(arrow_table(SCHEMAS[name], rows))
+    return spark.createDataFrame(arrow_table(SCHEMAS[name], rows), ddl(SCHEMAS[name]))
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
