@@ -141,8 +141,8 @@ def best_graded_status(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Pick one biomass result per area and species, preferring the best-graded source."""
-    lines = Store(spark, input_dir, output_dir).read("file_lines")
-    files = newest_source_files(lines, source_catalogue(lines))
+    lines, stored = Store(spark, input_dir, output_dir).read_all("file_lines", "source_catalogue")
+    files = newest_source_files(lines, source_catalogue(lines, stored))
     return statuses.best_graded(source_results(lines, files))
 
 

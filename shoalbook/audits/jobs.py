@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoalbook.audits import files, names, published, stored
-from shoalbook.loads.assessments import current_status, published_results
+from shoalbook.audits import files, names, published, registers, stored
+from shoalbook.loads.assessments import current_status, published_results, source_catalogue
 from shoalbook.loads.sheets import flatten_sheets
 from shoalbook.operators.lineage import checkpoint
 from shoalbook.operators.rows import union_all
@@ -80,6 +80,33 @@ def audit_assessment_names(
     return names.misfiled_records(results, species, aliases)
 
 
+def audit_watchlists(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List the watchlist entries that get no stock monitored, and say why."""
+    store = Store(spark, input_dir, output_dir)
+    return registers.idle_watchlist_entries(
+        *store.read_all("file_lines", "area_species", "fishing_area", "species", "species_alias")
+    )
+
+
+def audit_sources(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show which analysis sources deliver, are registered, and name a known area and group."""
+    store = Store(spark, input_dir, output_dir)
+    lines, areas, groups = store.read_all("file_lines", "fishing_area", "species_group")
+    catalogue = source_catalogue(lines, store.read("source_catalogue"))
+    return registers.source_standing(lines, catalogue, areas, groups)
+
+
+def audit_duplicate_locations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List the locations registered a second time, which makes series loads store rows twice."""
+    store = Store(spark, input_dir, output_dir)
+    tables = store.read_all("stock_location", "capture_fact", "assessment")
+    return registers.duplicate_locations(*tables)
+
+
 def profile_capture_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,9 +1,9 @@
 """What the audits return, in DuckDB SQL. Tests compare the jobs with these statements."""
 
 from shoalbook.functions.sql import key, loose_key, number, padded
-from shoalbook.loads.sql import FLAT_SHEETS, RESOLVED_RESULTS, RESOLVED_STATUS
+from shoalbook.loads.sql import FLAT_SHEETS, RESOLVED_RESULTS, RESOLVED_STATUS, SOURCE_CATALOGUE
 from shoalbook.reports.sql import MATRIX_CELLS
-from shoalbook.sources.sql import CAPTURE_ROWS, DAMAGED, FIELDS, SERIES_ROWS
+from shoalbook.sources.sql import CAPTURE_ROWS, DAMAGED, FIELDS, SERIES_ROWS, SOURCE, records
 from shoalbook.species.sql import DICTIONARY, LOOKUP_BY_CODE, LOOKUP_BY_GROUP, LOOKUP_BY_NAME
 
 
@@ -61,6 +61,44 @@ AMBIGUOUS_CODES = f"""
     JOIN ({LOOKUP_BY_CODE}) ON {key("code")} = {key("species_code")}
     GROUP BY species_code, feed_rows HAVING count(*) > 1"""
 
+_SAME_AREA = f"{key('a.area_code')} = {key('w.area_code')}"
+_SAME_NAME = f"{key('s.scientific_name')} = {key('w.scientific_name')}"
+
+IDLE_WATCHLIST_ENTRIES = f"""
+    SELECT area_code, scientific_name,
+        CASE WHEN NOT EXISTS (FROM fishing_area a WHERE {_SAME_AREA}) THEN if(
+                EXISTS (FROM fishing_area a
+                        WHERE {key("a.area_code")} = {key(padded("w.area_code"))}),
+                'unpadded_area', 'unknown_area')
+            WHEN NOT EXISTS (FROM species s WHERE {_SAME_NAME}) THEN if(
+                EXISTS (FROM species_alias s WHERE {_SAME_NAME}), 'alias_name', 'unknown_name')
+            ELSE 'not_in_bridge' END AS reason,
+        records
+    FROM (SELECT area_code, scientific_name, count(*) AS records
+          FROM {records("watchlist", area_code=1, scientific_name=2)} GROUP BY ALL) w
+    WHERE NOT EXISTS (
+        FROM area_species JOIN fishing_area a USING (area_id) JOIN species s USING (species_id)
+        WHERE {_SAME_AREA} AND {_SAME_NAME})"""
+
+SOURCE_STANDING = f"""
+    WITH sources AS (
+        SELECT source, coalesce(files, 0) AS files, registrations IS NOT NULL AS registered,
+            {padded("regexp_split_to_array(source, '[^0-9]+')[2]")} AS area_code,
+            nullif(regexp_split_to_array(source, '[0-9]+')[3], '') AS group_label
+        FROM (SELECT {SOURCE} AS source, count(DISTINCT file_name) AS files
+              FROM file_lines WHERE layout = 'status' GROUP BY ALL)
+        FULL JOIN ({SOURCE_CATALOGUE}) USING (source))
+    SELECT *, EXISTS (FROM fishing_area a WHERE {_SAME_AREA}) AS area_known,
+        EXISTS (FROM species_group WHERE {key("short_name")} = {key("group_label")}) AS group_known
+    FROM sources w"""
+
+DUPLICATE_LOCATIONS = f"""
+    SELECT *, (SELECT count(*) FROM capture_fact WHERE location_id = p.location_id) AS capture_rows,
+        (SELECT count(*) FROM assessment WHERE location_id = p.location_id) AS assessment_rows
+    FROM (SELECT location_id, {key("location_code")} AS location_key,
+              min(location_id) OVER (PARTITION BY location_key) AS first_id
+          FROM stock_location WHERE location_code IS NOT NULL QUALIFY location_id > first_id) p"""
+
 CAPTURE_FILE_PROFILES = f"""
     SELECT file_name, count(*) AS row_count,
         string_agg(DISTINCT code, ',' ORDER BY code) AS area_codes,

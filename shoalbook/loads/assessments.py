@@ -53,10 +53,10 @@ def current_status(
     return _resolve_in_group(results, entries, groups, "short_name")
 
 
-def source_catalogue(file_lines: DataFrame) -> DataFrame:
-    """Each analysis source as last registered, and how often it was."""
+def source_catalogue(file_lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each analysis source as last registered. A delivered registration replaces a stored one."""
     registrations = records(file_lines, "sources").where(filled("source"))
-    return (
+    delivered = (
         registrations.withColumn("area_code", pad_area_code("area_code"))
         .groupBy("source")
         .agg(
@@ -65,6 +65,7 @@ def source_catalogue(file_lines: DataFrame) -> DataFrame:
         )
         .select("source", "latest.*", "registrations")
     )
+    return delivered.unionByName(stored.join(delivered, "source", "left_anti"))
 
 
 def newest_source_files(file_lines: DataFrame, catalogue: DataFrame) -> DataFrame:

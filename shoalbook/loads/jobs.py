@@ -1,5 +1,8 @@
 """Jobs that load deliveries into the store.
 
+A delivery is read from its Parquet table in the input folder or, where there is none, straight
+from the CSV files there; see :mod:`shoalbook.sources.csv_files`.
+
 Appending jobs take a ``run_id``. Started again under the same id they finish what is missing
 and store nothing twice; see :class:`shoalbook.sources.store.Store`.
 """
@@ -374,6 +377,4 @@ def _stage_sheets(store: Store) -> DataFrame:
 
 
 def _catalogue(store: Store) -> DataFrame:
-    """The delivered registrations, and the stored ones that they do not replace."""
-    delivered = assessments.source_catalogue(store.read("file_lines"))
-    return delivered.union(store.read("source_catalogue").join(delivered, "source", "left_anti"))
+    return assessments.source_catalogue(*store.read_all("file_lines", "source_catalogue"))

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalbook.analysis.points import POINT_KEY, local_ratings, series_points
+from shoalbook.defaults import SERIES_CITATION
 from shoalbook.models import overfishing
 from shoalbook.models.forecast import forecast_latest
 from shoalbook.models.histories import catch_profiles, cluster_profiles
-from shoalbook.models.production import fit_production
+from shoalbook.models.production import as_assessments, fit_production
 from shoalbook.models.rate_index import standardized_rates
 from shoalbook.operators.lineage import checkpoint
 from shoalbook.operators.rows import filled
@@ -95,5 +96,22 @@ def fit_production_models(
     return fit_production(_points(Store(spark, input_dir, output_dir)), min_catches)
 
 
+def import_model_results(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_catches: int = 10,
+    citation_id: int = SERIES_CITATION,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Append the biomass models' yearly results to the history as tier 2, and return them."""
+    store = Store(spark, input_dir, output_dir, run_id)
+    captures, species = store.read_all("capture_fact", "species")
+    fits = fit_production(series_points(captures), min_catches)
+    results = as_assessments(fits, captures, species).withColumn("citation_id", F.lit(citation_id))
+    return store.insert("assessment_history", results).select(*results.columns)
+
+
 def _points(store: Store) -> DataFrame:
     return series_points(store.read("capture_fact"))

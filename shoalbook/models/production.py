@@ -23,6 +23,8 @@ from shoalbook.analysis.points import MEASURES, SERIES_KEY
 from shoalbook.analysis.series import OUTLIER_FACTOR, fill_gaps
 from shoalbook.defaults import FIRST_YEAR, LAST_YEAR
 from shoalbook.functions.status import biomass_status
+from shoalbook.operators.joins import broadcast_if_small
+from shoalbook.operators.rows import filled
 
 MIN_OBSERVATIONS = 3
 
@@ -66,6 +68,34 @@ def fit_production(points: DataFrame, min_catches: int) -> DataFrame:
     )
 
 
+def as_assessments(fits: DataFrame, captures: DataFrame, species: DataFrame) -> DataFrame:
+    """Fitted years as current tier-2 results, in the area that their series last named.
+
+    The uncertainty is the fit's error. It stays null where there were only catches to go by.
+    """
+    areas = (
+        captures.where(filled("area_id", *SERIES_KEY))
+        .groupBy(*SERIES_KEY)
+        .agg(F.max_by("area_id", "capture_id").alias("area_id"))
+    )
+    return (
+        fits.join(areas, list(SERIES_KEY), "left")
+        .join(broadcast_if_small(species), "species_id", "left")
+        .select(
+            "area_id",
+            *SERIES_KEY,
+            "group_id",
+            "year",
+            F.lit(2).alias("tier"),
+            "status",
+            "bbmsy",
+            "ffmsy",
+            F.when(F.col("method") != "catch", F.col("fit_error")).alias("uncertainty"),
+            F.lit("current").alias("result_flag"),
+        )
+    )
+
+
 def _with_abundance(points: DataFrame) -> DataFrame:
     """Blank out slips and negative values, then add the ``method`` and the log ``abundance``.
 

@@ -21,7 +21,8 @@ def find_hot_keys(
     hot bucket: use it to choose between two exact ways, never to drop rows.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(min_rows, _TIMES_AVERAGE * sum(sizes.values()) / _BUCKETS)
-    hot = [number for number, size in sizes.items() if size > limit]
+    sizes = rows.groupBy(bucket).count()
+    average = sizes.select(F.sum("count") / _BUCKETS).scalar()
+    large = sizes.where(F.col("count") > F.greatest(F.lit(min_rows), _TIMES_AVERAGE * average))
+    hot = [number for number, _ in large.collect()]
     return bucket.isin(hot) if hot else None

@@ -91,6 +91,11 @@ class Store:
         """Several tables, in the order asked for."""
         return [self.read(table) for table in tables]
 
+    def create_views(self, *tables: str) -> None:
+        """Let the session's SQL query the tables by name, as they are now."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table)
+
     def read_written(self, table: str) -> DataFrame:
         """The rows of the table that lie in the output folder."""
         return self.read_writes(table, self.live_writes(table))

@@ -18,6 +18,9 @@ from shoalbook.streaming import summaries
 from shoalbook.streaming.runner import UpsertTable, arriving, run
 from shoalbook.upkeep.revisions import CATCH_KEY
 
+# A backlog is taken in batches of this size, so a stop never costs more than one of them.
+FILES_PER_BATCH = 2000
+
 # A running count only ever grows, so it tells which version of a group's row is the newest.
 CATCH_TOTALS = UpsertTable("catch_totals", ("area_id", "species_id", "unit", "year"), ["row_count"])
 WEEKLY_UNMATCHED = UpsertTable("weekly_unmatched", ["week_start"], ["feed_rows"])
@@ -30,7 +33,7 @@ def stream_capture_import(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Append arriving catch files to the catch table, each row exactly once."""
@@ -50,7 +53,7 @@ def stream_catch_totals(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the table ``catch_totals`` current, per area, species, unit and year."""
@@ -66,7 +69,7 @@ def stream_unmatched_by_week(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Count in ``weekly_unmatched`` the arriving catches with unknown species or area codes."""
@@ -82,7 +85,7 @@ def stream_capture_upsert(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep in ``latest_catches`` the last figure sent for each catch, so that revisions replace.
@@ -110,7 +113,7 @@ def stream_new_series_rows(
     output_dir: str | None = None,
     *,
     citation_id: int = SERIES_CITATION,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Append to ``passed_observations`` each delivered observation that the store lacks, once.
@@ -138,7 +141,7 @@ def stream_source_refresh(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep in ``source_counts`` the status counts of each analysis source's newest file."""

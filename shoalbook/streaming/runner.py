@@ -10,13 +10,11 @@ from shoalbook.sources.schemas import SCHEMAS, ddl
 from shoalbook.sources.store import Store
 
 
-def arriving(store: Store, table: str, files_per_batch: int | None) -> DataFrame:
+def arriving(store: Store, table: str, files_per_batch: int) -> DataFrame:
     """The rows of a delivery table as a stream of its Parquet files."""
     reader = store.spark.readStream.schema(ddl(SCHEMAS[table]))
     # Unless told otherwise, the file source ignores a file that is a week older than the newest.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
     # As a pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{store.input_dir}/{{{table}.parquet}}")
 

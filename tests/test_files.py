@@ -1,20 +1,25 @@
 """Reading delivered CSV files, and writing exports."""
 
 import os
+import shutil
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from shoalbook.loads.jobs import flatten_tier1_sheets
-from shoalbook.sources.csv_files import read_delivered_files
+from shoalbook.loads import jobs as loads
+from shoalbook.loads import sql as loads_sql
+from shoalbook.plans.jobs import refresh_catch_reports
+from shoalbook.plans.sql import CATCH_CYCLE_BALANCE
+from shoalbook.sources.csv_files import DELIVERY_TABLES, read_delivered_files
 from shoalbook.sources.deliveries import capture_rows, series_rows
 from shoalbook.sources.exports import export_name, read_csv, write_csv
 from shoalbook.sources.jobs import land_deliveries
-from shoalbook.sources.layouts import CAPTURE_LAYOUT
+from shoalbook.sources.layouts import CAPTURE_LAYOUT, SERIES_LAYOUTS
 from shoalbook.sources.store import Store
-from tests.comparing import assert_same_rows, connect, rows_of
-from tests.tables import frame
+from tests.comparing import assert_matches_sql, rows_of
+from tests.tables import INPUT_TABLES, frame
 
 
 def drop(folder: Path, name: str, text: str, modified: int = 1_704_067_200) -> None:
@@ -66,14 +71,38 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
     ]
 
 
-def test_a_job_gives_the_same_on_files_as_on_the_landed_table(spark, folders, tmp_path):
-    with connect(folders["awkward"]) as database:
-        contents = "string_agg(line, chr(10) ORDER BY line_no)"
-        files = database.sql(f"SELECT file_name, {contents} FROM file_lines GROUP BY 1").fetchall()
-    for name, text in files:
-        drop(tmp_path, name, text)
-    from_files = flatten_tier1_sheets(spark, str(tmp_path))
-    assert_same_rows(from_files, flatten_tier1_sheets(spark, folders["awkward"]))
+@pytest.fixture(scope="module")
+def as_files(folders, tmp_path_factory) -> str:
+    """The awkward store with CSV files in place of its delivery tables."""
+    folder = tmp_path_factory.mktemp("files")
+    for name in set(INPUT_TABLES) - set(DELIVERY_TABLES):
+        shutil.copytree(f"{folders['awkward']}/{name}.parquet", folder / f"{name}.parquet")
+
+    for name in DELIVERY_TABLES:
+        rows = pq.read_table(f"{folders['awkward']}/{name}.parquet").sort_by("row_id").to_pandas()
+        for file_name, file in rows.groupby("file_name"):
+            if name == "file_lines":
+                text = "\n".join(file.line)
+            elif name == "series_feed":
+                text = file[list(SERIES_LAYOUTS[file.layout.iloc[0]])].to_csv(index=False)
+            else:
+                text = file[list(CAPTURE_LAYOUT)].to_csv(index=False, lineterminator="\r\n")
+            drop(folder, file_name, text, modified=file.row_id.min())
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (refresh_catch_reports, CATCH_CYCLE_BALANCE),
+        (loads.import_effort_index_series, loads_sql.IMPORTED_EFFORT_INDEX_SERIES),
+        (loads.import_current_status, loads_sql.IMPORTED_CURRENT_STATUS),
+        (loads.flatten_tier1_sheets, loads_sql.FLAT_SHEETS),
+    ],
+    ids=["catches", "series", "sources", "sheets"],
+)
+def test_loads_give_the_same_on_files_as_on_tables(spark, folders, as_files, job, statement):
+    assert_matches_sql(job(spark, as_files), statement, folders["awkward"])
 
 
 def test_landing_takes_each_file_once(spark, tmp_path):

@@ -12,9 +12,10 @@ from shoalbook.models.histories import PERIODS
 from shoalbook.models.production import fit_production
 from shoalbook.models.rate_index import standardized_rates
 from shoalbook.operators.rows import update_where
+from shoalbook.reports.jobs import export_status_summary
 from shoalbook.sources.store import Store
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.tables import numbered, table
+from tests.tables import numbered, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -164,6 +165,23 @@ def test_production_models_agree_with_stored_assessments(spark, sample):
         assert rows.bbmsy.corr(rows.rated) > (0.6 if method == "catch" else 0.8)
 
 
+def test_model_results_reach_the_status_summary(spark, tmp_path):
+    stock = numbered("capture_id", fished_stock(1, 0.3, 1e3, 2.0), species_id=1, area_id=3)
+    short = [row | {"capture_id": 100 + at, "location_id": 2} for at, row in enumerate(stock[:9])]
+    folder = write_tables(
+        tmp_path / "in",
+        capture_fact=[*stock[:-1], stock[-1] | {"area_id": None}, *short],
+        fishing_area=[{"area_id": 3, "area_code": "37"}],
+        species=[{"species_id": 1, "group_id": 32}],
+    )
+    added = jobs.import_model_results(spark, folder, tmp_path / "out")
+    assert rows_of(added, "area_id", "location_id", "group_id", "tier") == [(3, 1, 32, 2)] * 40
+
+    summary = export_status_summary(spark, folder, tmp_path / "out").first()
+    truly_overfished = 100 * np.mean([row["true_bbmsy"] < 0.8 for row in stock])
+    assert summary.totals == 40 and summary.overfished == pytest.approx(truly_overfished, abs=5)
+
+
 def test_production_models_stay_finite_on_nonsense(spark, folders):
     fits = jobs.fit_production_models(spark, folders["awkward"]).toPandas()
     assert len(fits) and np.isfinite(fits[["biomass", "ffmsy", "msy"]]).all(axis=None)

@@ -76,6 +76,12 @@ def test_replacing_current_assessments_leaves_the_history(spark, store):
     assert not store.writes("assessment_history")
 
 
+def test_sql_sees_the_input_and_the_appends(spark, store):
+    store.append("fishing_area", frame(spark, "area_code", ("05",)))
+    store.create_views("fishing_area")
+    assert rows_of(spark.sql("SELECT area_code FROM fishing_area")) == [("04",), ("05",)]
+
+
 def test_mistakes_are_named(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store(spark, tmp_path / "missing")
