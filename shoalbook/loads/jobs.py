@@ -3,8 +3,9 @@
 A delivery is read from its Parquet table in the input folder or, where there is none, straight
 from the CSV files there; see :mod:`shoalbook.sources.csv_files`.
 
-Appending jobs take a ``run_id``. Started again under the same id they finish what is missing
-and store nothing twice; see :class:`shoalbook.sources.store.Store`.
+Appending jobs take a ``run_id``, which several jobs may share. Started again under the same id, a
+job finishes what is missing and stores nothing twice. Those that would append the same file on
+every new run also take ``new_files_only``; see :mod:`shoalbook.loads.ledger`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from shoalbook.audits import names
 from shoalbook.audits.files import rows_per_area_code
 from shoalbook.loads import assessments, dimensions, locations, sheets
 from shoalbook.loads.captures import CAPTURE_COLUMNS, CAPTURE_DIMENSIONS, resolve_captures
+from shoalbook.loads.ledger import claim_new_files
 from shoalbook.loads.series import SeriesLoad
 from shoalbook.operators.lineage import cached
 from shoalbook.sources.deliveries import capture_rows, series_rows
@@ -65,7 +67,7 @@ def import_areas(
     run_id: str | None = None,
 ) -> DataFrame:
     """Add the delivered areas whose codes are new, and return the whole area table."""
-    store = Store(spark, input_dir, output_dir, run_id)
+    store = Store(spark, input_dir, output_dir, run_id).step("import_areas")
     delivered = dimensions.area_records(store.read("file_lines"))
     return _add_unseen_codes(store, "fishing_area", "area_code", delivered, citation_id)
 
@@ -79,7 +81,7 @@ def import_species(
     run_id: str | None = None,
 ) -> DataFrame:
     """Add the delivered species whose codes are new, and return the whole master list."""
-    store = Store(spark, input_dir, output_dir, run_id)
+    store = Store(spark, input_dir, output_dir, run_id).step("import_species")
     delivered = dimensions.species_records(store.read("file_lines"))
     return _add_unseen_codes(store, "species", "code", delivered, citation_id)
 
@@ -90,6 +92,7 @@ def import_captures(
     output_dir: str | None = None,
     *,
     citation_group_id: int = defaults.CAPTURE_CITATION_GROUP,
+    new_files_only: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """Append every row of the official catch files to the catch table, and return the new rows.
@@ -97,13 +100,15 @@ def import_captures(
     The tables ``staged_capture_areas`` and ``unmatched_capture_codes`` report what came in and
     which species codes led nowhere.
     """
-    store = Store(spark, input_dir, output_dir, run_id)
+    store = Store(spark, input_dir, output_dir, run_id).step("import_captures")
     feed, areas, species, aliases = store.read_all("capture_feed", *CAPTURE_DIMENSIONS)
     staged = capture_rows(feed)
     with store.alongside(
         staged_capture_areas=rows_per_area_code(staged),
         unmatched_capture_codes=names.unmatched_codes(staged, species, aliases),
     ):
+        if new_files_only:
+            staged = claim_new_files(store, "capture_fact", staged)
         rows = resolve_captures(staged, areas, species, aliases, citation_group_id)
         return store.insert("capture_fact", rows).select(*CAPTURE_COLUMNS)
 
@@ -160,7 +165,7 @@ def import_catch_series(
     run_id: str | None = None,
 ) -> DataFrame:
     """Load catch-only series: register new locations, then append and return the unseen rows."""
-    store = Store(spark, input_dir, output_dir, run_id)
+    store = Store(spark, input_dir, output_dir, run_id).step("import_catch_series")
     return _import_series(store, "catch", area_code, citation_id)
 
 
@@ -174,7 +179,7 @@ def import_effort_series(
     run_id: str | None = None,
 ) -> DataFrame:
     """Load effort series: register new locations, then append and return the unseen rows."""
-    store = Store(spark, input_dir, output_dir, run_id)
+    store = Store(spark, input_dir, output_dir, run_id).step("import_effort_series")
     return _import_series(store, "effort", area_code, citation_id)
 
 
@@ -188,7 +193,7 @@ def import_index_series(
     run_id: str | None = None,
 ) -> DataFrame:
     """Load index series: register new locations, then append and return the unseen rows."""
-    store = Store(spark, input_dir, output_dir, run_id)
+    store = Store(spark, input_dir, output_dir, run_id).step("import_index_series")
     return _import_series(store, "index", area_code, citation_id)
 
 
@@ -202,19 +207,24 @@ def import_effort_index_series(
     run_id: str | None = None,
 ) -> DataFrame:
     """Load series with both effort and index like the others, but without a tier."""
-    store = Store(spark, input_dir, output_dir, run_id)
+    store = Store(spark, input_dir, output_dir, run_id).step("import_effort_index_series")
     return _import_series(store, "effort_index", area_code, citation_id)
 
 
 def import_published_results(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, run_id: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    new_files_only: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Append the published assessments to the history, and return the new rows.
 
     The tables ``staged_result_areas`` and ``unmatched_results`` report what came in and which
     records name a species that is not in their group.
     """
-    store = Store(spark, input_dir, output_dir, run_id)
+    store = Store(spark, input_dir, output_dir, run_id).step("import_published_results")
     results = assessments.published_results(*store.read_all("file_lines", *_SPECIES_TABLES))
     with (
         cached(resolve_area(results, store.read("fishing_area"))) as rows,
@@ -222,6 +232,8 @@ def import_published_results(
             staged_result_areas=rows_per_area_code(rows), unmatched_results=_misfiled(store, rows)
         ),
     ):
+        if new_files_only:
+            rows = claim_new_files(store, "assessment_history", rows)
         rows = _stamp(rows, result_flag="current")
         return store.insert("assessment_history", rows, ["row_id"]).drop(*_UNUSED_BY_RESULTS)
 
@@ -239,7 +251,7 @@ def import_current_status(
     The history is not rewritten. The table ``unmatched_status`` reports the records that name a
     species outside their source's group.
     """
-    store = Store(spark, input_dir, output_dir, run_id)
+    store = Store(spark, input_dir, output_dir, run_id).step("import_current_status")
     results = assessments.current_status(*store.read_all("file_lines", *_SPECIES_TABLES))
     with (
         cached(resolve_area(results, store.read("fishing_area"))) as rows,
@@ -269,8 +281,8 @@ def import_tier1_status(
 
     The table ``unmatched_sheet_labels`` reports the labels that match neither kind of name.
     """
-    store = Store(spark, input_dir, output_dir, run_id)
-    sheet_rows = _stage_sheets(store)
+    run = Store(spark, input_dir, output_dir, run_id)
+    store, sheet_rows = run.step("import_tier1_status"), _stage_sheets(run)
     species = store.read_all("species", "species_alias")
     with store.alongside(unmatched_sheet_labels=names.unmatched_labels(sheet_rows, *species)):
         known = store.read_all("stock_location", "citation")
@@ -289,16 +301,19 @@ def import_tier1_history(
     area_code: str = defaults.LOCAL_AREA_CODE,
     location_area_id: int = defaults.LOCAL_AREA_ID,
     citation_id: int = defaults.SERIES_CITATION,
+    new_files_only: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """Append the status sheets to the history, registering their places, and return the new rows.
 
     The table ``unmatched_sheet_names`` reports unknown scientific names with their common names.
     """
-    store = Store(spark, input_dir, output_dir, run_id)
-    sheet_rows = _stage_sheets(store)
+    run = Store(spark, input_dir, output_dir, run_id)
+    store, sheet_rows = run.step("import_tier1_history"), _stage_sheets(run)
     species = store.read_all("species", "species_alias")
     with store.alongside(unmatched_sheet_names=names.unmatched_name_pairs(sheet_rows, *species)):
+        if new_files_only:
+            sheet_rows = claim_new_files(store, "assessment_history", sheet_rows)
         known = store.read("stock_location")
         unseen = locations.unseen_by_place(sheet_rows, known, area_code, location_area_id)
         store.insert("stock_location", unseen, ["common_name", "location_name"])
@@ -331,14 +346,14 @@ def import_source_series(
     Rows are appended, clustered by source. Then the small table ``source_imports`` points each
     imported source to its new rows, so the rows of other sources are neither read nor rewritten.
     """
-    store = Store(spark, input_dir, output_dir, run_id)
+    store = Store(spark, input_dir, output_dir, run_id).step("import_source_series")
     lines = store.read("file_lines")
     newest = assessments.newest_source_files(lines, _catalogue(store))
     files = store.replace("staged_sources", newest)
-    results = _stamp(assessments.source_results(lines, files), import_label=store.run_id)
+    results = _stamp(assessments.source_results(lines, files), run_id=store.run_id)
     store.append("source_results", results.sortWithinPartitions("source", "line_no"))
 
-    imported = _stamp(files.select("source"), import_label=store.run_id)
+    imported = _stamp(files.select("source"), run_id=store.run_id)
     others = store.read("source_imports").join(imported, "source", "left_anti")
     store.replace("source_imports", others.union(imported))
     return read_source_results(store)
@@ -346,8 +361,11 @@ def import_source_series(
 
 def read_source_results(store: Store) -> DataFrame:
     """The results that the latest import of each source left in the store."""
-    results, imports = store.read_all("source_results", "source_imports")
-    return results.join(imports, ["source", "import_label"], "left_semi").drop("import_label")
+    imports = store.read("source_imports")
+    in_force = {row.run_id for row in imports.select("run_id").distinct().collect()}
+    writes = [write for write in store.writes("source_results") if write.run_id in in_force]
+    results = store.read_writes("source_results", writes)
+    return results.join(imports, ["source", "run_id"], "left_semi").drop("run_id")
 
 
 def _stamp(rows: DataFrame, **values) -> DataFrame:
@@ -372,8 +390,9 @@ def _misfiled(store: Store, rows: DataFrame) -> DataFrame:
     return names.misfiled_records(rows, *store.read_all("species", "species_alias"))
 
 
-def _stage_sheets(store: Store) -> DataFrame:
-    return store.replace("staged_sheets", sheets.flatten_sheets(store.read("file_lines")))
+def _stage_sheets(run: Store) -> DataFrame:
+    """Flatten the sheets, once for all the loads of a run."""
+    return run.replace("staged_sheets", sheets.flatten_sheets(run.read("file_lines")))
 
 
 def _catalogue(store: Store) -> DataFrame:

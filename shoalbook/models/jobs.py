@@ -106,7 +106,7 @@ def import_model_results(
     run_id: str | None = None,
 ) -> DataFrame:
     """Append the biomass models' yearly results to the history as tier 2, and return them."""
-    store = Store(spark, input_dir, output_dir, run_id)
+    store = Store(spark, input_dir, output_dir, run_id).step("import_model_results")
     captures, species = store.read_all("capture_fact", "species")
     fits = fit_production(series_points(captures), min_catches)
     results = as_assessments(fits, captures, species).withColumn("citation_id", F.lit(citation_id))

@@ -1,7 +1,8 @@
 """Entry points for the whole cycles and the resumable loads.
 
-After a stop, call the same function with the same folders. A cycle that has finished only
-exports again; give the next cycle in the same output folder a new ``run_id``.
+After a stop, or when more files have arrived, call the same function with the same folders.
+None of them appends a file twice. A cycle that is restarted under its ``run_id`` also saves
+itself the steps that it had finished.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from shoalbook.functions.numbers import total
 from shoalbook.loads import jobs as loads
-from shoalbook.loads.captures import loaded_captures
+from shoalbook.loads.captures import CAPTURE_DIMENSIONS, loaded_captures, resolve_captures
+from shoalbook.loads.ledger import claim_new_files
 from shoalbook.loads.series import SeriesLoad
 from shoalbook.operators.rows import union_all
-from shoalbook.plans.capture_files import load_pending_files, rows_per_file
 from shoalbook.reports.jobs import ALL_AREAS, export_capture_matrix
 from shoalbook.reports.status_summary import SUMMARY_LABELS, reported_ratings, summaries_by_area
+from shoalbook.sources.deliveries import capture_rows
 from shoalbook.sources.exports import export
 from shoalbook.sources.store import Store
 from shoalbook.upkeep.jobs import rebuild_area_species
@@ -27,17 +29,19 @@ def refresh_catch_reports(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    run_id: str = "catch-cycle",
+    run_id: str | None = None,
 ) -> DataFrame:
     """Load areas, species and catches, rebuild the bridge and export the matrix.
 
     Returns a balance per area: its catch rows, its bridge rows and its total in the matrix.
     """
     store = Store(spark, input_dir, output_dir, run_id)
-    jobs = (loads.import_areas, loads.import_species, loads.import_captures, rebuild_area_species)
-    for job in jobs:
-        job(spark, input_dir, store.output_dir, run_id=run_id)
-    matrix = export_capture_matrix(spark, input_dir, store.output_dir)
+    folders = (spark, input_dir, store.output_dir)
+    loads.import_areas(*folders, run_id=store.run_id)
+    loads.import_species(*folders, run_id=store.run_id)
+    loads.import_captures(*folders, new_files_only=True, run_id=store.run_id)
+    rebuild_area_species(*folders, run_id=store.run_id)
+    matrix = export_capture_matrix(*folders)
 
     areas, captures, bridge = store.read_all("fishing_area", "capture_fact", "area_species")
     caught = captures.groupBy("area_id").agg(
@@ -64,18 +68,15 @@ def refresh_status_reports(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    run_id: str = "status-cycle",
+    run_id: str | None = None,
 ) -> DataFrame:
     """Load all assessment files, then export and return both status summaries for every area."""
     store = Store(spark, input_dir, output_dir, run_id)
-    # The two sheet loads share a step, so the sheets are flattened only once.
-    for step, job in (
-        ("results", loads.import_published_results),
-        ("sheets", loads.import_tier1_history),
-        ("sources", loads.import_current_status),
-        ("sheets", loads.import_tier1_status),
-    ):
-        job(spark, input_dir, store.output_dir, run_id=store.step(step).run_id)
+    folders = (spark, input_dir, store.output_dir)
+    loads.import_published_results(*folders, new_files_only=True, run_id=store.run_id)
+    loads.import_tier1_history(*folders, new_files_only=True, run_id=store.run_id)
+    loads.import_current_status(*folders, run_id=store.run_id)
+    loads.import_tier1_status(*folders, run_id=store.run_id)
 
     assessments, areas = store.read_all("assessment", "fishing_area")
     summaries = []
@@ -102,9 +103,18 @@ def resume_capture_import(
     """
     store = Store(spark, input_dir, output_dir)
     max_files = trial_files
-    while load_pending_files(Store(spark, input_dir, store.output_dir), max_files):
+    while _load_instalment(Store(spark, input_dir, store.output_dir), max_files):
         max_files = files_per_instalment
-    return rows_per_file(loaded_captures(store))
+    return (
+        loaded_captures(store)
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.count_if(F.col("species_id").isNull()).alias("no_species_rows"),
+            F.count_if(F.col("area_id").isNull()).alias("no_area_rows"),
+            total("quantity").alias("quantity"),
+        )
+    )
 
 
 def resume_series_import(
@@ -141,3 +151,13 @@ def resume_series_import(
             total("quantity").alias("quantity"),
         )
     )
+
+
+def _load_instalment(store: Store, max_files: int) -> bool:
+    """Load some of the new catch files, all of them or none. False if there were none left."""
+    feed = claim_new_files(store, "capture_fact", store.read("capture_feed"), max_files)
+    if feed.isEmpty():
+        return False
+    dimensions = store.read_all(*CAPTURE_DIMENSIONS)
+    store.insert("capture_fact", resolve_captures(capture_rows(feed), *dimensions))
+    return True

@@ -56,7 +56,7 @@ SCHEMAS: dict[str, Schema] = {
     "assessment": _ASSESSMENT,
     "assessment_history": _ASSESSMENT,
     "assessment_current": _ASSESSMENT,
-    "loaded_capture_files": schema("file_name, first_row bigint, last_row bigint, load_label"),
+    "loaded_files": schema("table_name, file_name, run_id"),
     "merged_series": schema(
         """location_id bigint, species_id bigint, year int, quantity double, effort double,
         index_value double, action"""
@@ -65,7 +65,12 @@ SCHEMAS: dict[str, Schema] = {
         """source, area_code, method, grade, run_year int, tier int, citation_id bigint,
         result_flag, registrations bigint"""
     ),
-    "source_imports": schema("source, import_label"),
+    "source_imports": schema("source, run_id"),
+    "source_results": schema(
+        """source, line_no int, stock, scientific_name, variable, year int, mean double, sd double,
+        status, area_code, method, grade, run_year int, tier int, citation_id bigint, result_flag,
+        run_id"""
+    ),
     "passed_observations": schema("location_key, year int, quantity double"),
     "catch_totals": schema(
         """area_id bigint, species_id bigint, unit, year int, row_count bigint, quantity double,

@@ -196,16 +196,17 @@ class Store:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _highest_id(self, table: str) -> int:
-        """The highest id in use, dangling ones included, so that a new row adopts no old facts.
-
-        The ids of catches rise from write to write, so the newest write with rows is enough.
-        """
+        """The highest id in use, found with as little scanning as the table allows."""
         key = id_column(table)
+        holders = ["assessment" if table in ASSESSMENT_KINDS else table]
+        if table in ID_USERS and self.read_written(table).isEmpty():
+            # The first new rows of a dimension skip dangling ids, or they would adopt old facts.
+            holders += ID_USERS[table]
         if table == "capture_fact":
+            # Ids rise from write to write, so the newest write that has rows is enough.
             for write in reversed(self.live_writes(table)):
                 highest = self._parquet(table, write.path).agg(F.max(key)).first()[0]
                 if highest is not None:
                     return highest
-        holders = ["assessment" if table in ASSESSMENT_KINDS else table, *ID_USERS.get(table, ())]
         ids = union_all(self.read(holder).select(key) for holder in holders)
         return ids.agg(F.max(key)).first()[0] or 0

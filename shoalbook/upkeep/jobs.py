@@ -26,7 +26,8 @@ def rebuild_area_species(
     run_id: str | None = None,
 ) -> DataFrame:
     """Rebuild the bridge from the regional aliases that have catches, and flag watched stocks."""
-    return _rebuild_bridge(Store(spark, input_dir, output_dir, run_id), require_alias=True)
+    store = Store(spark, input_dir, output_dir, run_id).step("rebuild_area_species")
+    return _rebuild_bridge(store, require_alias=True)
 
 
 def rebuild_bridge_all_caught(
@@ -56,7 +57,7 @@ def supersede_citation(
     run_id: str | None = None,
 ) -> DataFrame:
     """Replace a citation with a new edition, keep the old one on record, and return the table."""
-    store = Store(spark, input_dir, output_dir, run_id)
+    store = Store(spark, input_dir, output_dir, run_id).step("supersede_citation")
     citations = with_new_edition(store.read("citation"), citation_id, text, url)
     return store.replace("citation", citations)
 

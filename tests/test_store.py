@@ -67,6 +67,8 @@ def test_a_restarted_run_does_not_append_twice(spark, store):
 def test_new_ids_avoid_dangling_ones(spark, store):
     added = store.insert("fishing_area", frame(spark, "area_code", ("b",), ("a",)), ["area_code"])
     assert rows_of(added, "area_id", "area_code") == [(8, "a"), (9, "b")]
+    more = store.step(2).insert("fishing_area", frame(spark, "area_code", ("c",)), ["area_code"])
+    assert rows_of(more, "area_id") == [(10,)]
 
 
 def test_replacing_current_assessments_leaves_the_history(spark, store):
