@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoalbook.areas import mark_known_area
 from shoalbook.functions.csv_lines import is_damaged, split_fields
 from shoalbook.functions.names import is_heading
-from shoalbook.functions.numbers import read_number, total
+from shoalbook.functions.numbers import NUMBER_TYPES, read_number, total
 from shoalbook.functions.text import blank_to_null, pad_area_code
 from shoalbook.sources.deliveries import is_body_line, with_fields
 from shoalbook.sources.layouts import (
@@ -18,7 +18,6 @@ from shoalbook.sources.layouts import (
     OPEN_ENDED_LAYOUTS,
     UNQUOTED_LAYOUTS,
 )
-from shoalbook.sources.schemas import Schema
 
 
 def rows_per_area_code(staged: DataFrame) -> DataFrame:
@@ -73,34 +72,30 @@ def faulty_lines(file_lines: DataFrame) -> DataFrame:
     fields = F.when(layout.isin(*UNQUOTED_LAYOUTS), split_fields(line, quoted=False)).when(
         ~is_damaged(line), split_fields(line)
     )
-    problem = F.when(F.col("fields").isNull(), "damaged")
-    for name in layouts:
-        problem = problem.when(layout == name, _field_problem(F.col("fields"), LINE_LAYOUTS[name]))
+    # The layouts are data here. Spelled out as code, they make a method too long for the JIT.
+    types = F.create_map(
+        *(F.lit(item) for name in layouts for item in (name, list(LINE_LAYOUTS[name].values())))
+    )[layout]
+    problem = (
+        F.when(F.col("fields").isNull(), "damaged")
+        .when(F.col("field_count") < F.array_size(types), "too_few_fields")
+        .when(F.col("field_count") > F.array_size(types), "too_many_fields")
+        .when(_has_bad_number(F.col("fields"), types), "bad_number")
+    )
     return (
         with_fields(checked, fields)
-        .select(
-            "file_name",
-            "line_no",
-            "layout",
-            problem.alias("problem"),
-            F.array_size("fields").alias("field_count"),
-            "line",
-        )
+        .withColumn("field_count", F.array_size("fields"))
+        .select("file_name", "line_no", "layout", problem.alias("problem"), "field_count", "line")
         .where(F.col("problem").isNotNull())
     )
 
 
-def _field_problem(fields: Column, expected: Schema) -> Column:
-    unreadable = (
-        _unreadable(F.get(fields, position), data_type)
-        for position, data_type in enumerate(expected.values())
-        if data_type != "string"
-    )
-    return (
-        F.when(F.array_size(fields) < len(expected), "too_few_fields")
-        .when(F.array_size(fields) > len(expected), "too_many_fields")
-        .when(reduce(or_, unreadable, F.lit(False)), "bad_number")
-    )
+def _has_bad_number(fields: Column, types: Column) -> Column:
+    def is_bad(text: Column, expected: Column) -> Column:
+        checks = ((expected == kind) & _unreadable(text, kind) for kind in NUMBER_TYPES)
+        return reduce(or_, checks)
+
+    return F.array_contains(F.zip_with(fields, types, is_bad), True)
 
 
 def _unreadable(text: Column, data_type: str) -> Column:

@@ -55,9 +55,9 @@ def source_name(file_name: Column | str) -> Column:
 
 def source_area_code(source: Column | str) -> Column:
     """The number after a source name's first word: ``37`` in ``2021Area37Deep5``."""
-    return blank_to_null(F.regexp_extract(source, r"\A\d*+\D++(\d*+)", 1))
+    return F.regexp_substr(source, F.lit(r"(?<=\D)\d+"))
 
 
 def source_group(source: Column | str) -> Column:
     """The word after a source name's second number: ``Deep`` in ``2021Area37Deep5``."""
-    return blank_to_null(F.regexp_extract(source, r"\A\D*+\d++\D++\d++(\D*+)", 1))
+    return F.nullif(F.regexp_extract(source, r"\A\D*+\d++\D++\d++(\D*+)", 1), F.lit(""))

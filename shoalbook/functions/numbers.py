@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shoalbook.functions.text import as_column
 
+NUMBER_TYPES = ("int", "bigint", "double")
+
 _WHOLE = r"\A *+[+-]?[0-9]++ *+\z"
 _DOUBLE = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 

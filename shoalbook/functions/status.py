@@ -13,7 +13,7 @@ from shoalbook.functions.text import as_column, match_key
 STATUS_LABELS = {"U": "Underfished", "F": "Fully fished", "O": "Overfished"}
 STATUS_COLUMNS = {"U": "underfished", "F": "fullyfished", "O": "overfished"}
 
-# What each letter earns in a status of one, two or three characters, in ten-thousandths.
+# A letter earns 1, 0.5 or 0.3333 in a status of one, two or three characters. In ten-thousandths:
 FULL_CREDIT = 10_000
 HALF_CREDIT = 5_000
 THIRD_CREDIT = 3_333

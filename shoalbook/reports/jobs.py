@@ -13,7 +13,9 @@ from shoalbook.reports.status_summary import SUMMARY_LABELS, reported_ratings, s
 from shoalbook.sources.exports import export
 from shoalbook.sources.store import Store
 
-# What stands for the area code in the name of an export that covers all areas.
+# How the names of matrix exports begin, and what stands for the code if all areas are covered.
+MATRIX_LABEL = "capall"
+MONITORED_MATRIX_LABEL = "capflagged"
 ALL_AREAS = "comp"
 
 
@@ -119,7 +121,7 @@ def _export_matrix(
         cells = checkpoint(cells)
         years = catch_matrix.years_of(cells)
     matrix = catch_matrix.widen(cells, years)
-    label = f"cap{'flagged' if monitoring == 1 else 'all'}{area_code or ALL_AREAS}"
+    label = (MONITORED_MATRIX_LABEL if monitoring == 1 else MATRIX_LABEL) + (area_code or ALL_AREAS)
     headed = matrix.withColumnsRenamed(catch_matrix.MATRIX_HEADINGS)
     return export(store, label, headed).toDF(*matrix.columns)
 

@@ -132,12 +132,11 @@ def merge_series_revisions(
         series_rows(store.read("series_feed")),
         *store.read_all("stock_location", "species", "species_alias"),
     )
-    store.replace("unmerged_series", delivered.where(~filled(*POINT_KEY)))
-
     merged = store.read("merged_series")
     loaded = series_points(store.read("capture_fact").where(F.col("citation_id") == citation_id))
     stored = union_all([merged, loaded.join(merged, list(POINT_KEY), "left_anti")])
-    return store.replace("merged_series", revisions.merge_points(stored, delivered))
+    with store.alongside(unmerged_series=delivered.where(~filled(*POINT_KEY))):
+        return store.replace("merged_series", revisions.merge_points(stored, delivered))
 
 
 def capture_revision_history(

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -51,6 +52,20 @@ def test_a_failed_write_is_invisible_and_can_be_retried(spark, store):
     assert rows_of(store.read("fishing_area"), "area_code") == [("05",)]
 
 
+def test_retried_tasks_store_each_row_once_under_its_own_id(spark, store):
+    def lose_first_attempt(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0 and task.partitionId() in (1, 2):
+            raise ConnectionError("executor lost")
+
+    years = spark.range(400, numPartitions=4).selectExpr("int(id) AS year")
+    added = store.insert("capture_fact", years.mapInArrow(lose_first_attempt, years.schema))
+    stored = rows_of(added, "year", "capture_id")
+    assert [year for year, _ in stored] == list(range(400))
+    assert len({capture_id for _, capture_id in stored}) == 400
+
+
 def test_a_failed_report_fails_the_job(spark, store):
     with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
         with store.alongside(report=failing(spark)):
