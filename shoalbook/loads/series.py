@@ -41,7 +41,8 @@ def not_stored(rows: DataFrame, stored: DataFrame, null_safe: bool) -> DataFrame
     keys = stored.select(*STORED_KEY)
     if not null_safe:
         keys = keys.where(filled(*STORED_KEY))
-    return join_null_safe(rows, keys.distinct(), STORED_KEY, "left_anti")
+    # The keys compress so well that Spark, going by file size, would broadcast millions of them.
+    return join_null_safe(rows, keys.distinct().hint("merge"), STORED_KEY, "left_anti")
 
 
 class SeriesLoad:

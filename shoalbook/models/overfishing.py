@@ -82,6 +82,6 @@ def latest_unrated(histories: DataFrame, ratings: DataFrame) -> DataFrame:
     return (
         histories.withColumn("is_last", F.col("year") == last_year)
         .where("is_last")
-        .join(ratings, list(SERIES_KEY), "left_anti")
+        .join(ratings.select(*SERIES_KEY).distinct(), list(SERIES_KEY), "left_anti")
         .drop("is_last")
     )

@@ -14,8 +14,8 @@ def land_deliveries(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
     """Append a folder of CSV files to the Parquet delivery tables, skipping files already there.
 
     Batch jobs can read the CSV files directly. Landing them pays when several jobs read the same
-    files, and it feeds the streams, which watch the delivery tables. Returns the rows landed
-    per file.
+    files, and it feeds the streams, which watch the delivery tables. Skipped files are still
+    read, so give each drop a folder of its own. Returns the rows landed per file.
     """
 
     def landed(table: str) -> DataFrame:
