@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalbook.defaults import EXCLUDED_SPECIES_ID
-from shoalbook.functions.status import STATUS_LABELS
+from shoalbook.functions.status import STATUS_COLUMNS
 from shoalbook.operators.rows import filled
 
 SERIES_KEY = ("location_id", "species_id")
@@ -32,7 +32,7 @@ def series_points(captures: DataFrame) -> DataFrame:
 
 def plain_ratings(assessments: DataFrame) -> DataFrame:
     """The dated history rows of reported species whose status is one letter, in upper case."""
-    letters = [*STATUS_LABELS, *map(str.lower, STATUS_LABELS)]
+    letters = [*STATUS_COLUMNS, *map(str.lower, STATUS_COLUMNS)]
     return assessments.where(
         (F.col("kind") == "history")
         & filled("year")

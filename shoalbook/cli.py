@@ -13,7 +13,6 @@ from shoalbook.session import build_session
 from shoalbook.sources.exports import write_csv
 
 JOB_PACKAGES = (
-    "sources",
     "loads",
     "species",
     "audits",

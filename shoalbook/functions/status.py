@@ -4,13 +4,15 @@
 sustainable yield.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shoalbook.functions.text import as_column, match_key
 
-# The status letters, with the labels that analysis sources use and the columns that reports use.
-STATUS_LABELS = {"U": "Underfished", "F": "Fully fished", "O": "Overfished"}
+# The letters for the labels that analysis sources use, and the report columns for the letters.
+STATUS_MAP = {"Underfished": "U", "Fully fished": "F", "Overfished": "O"}
 STATUS_COLUMNS = {"U": "underfished", "F": "fullyfished", "O": "overfished"}
 
 # A letter earns 1, 0.5 or 0.3333 in a status of one, two or three characters. In ten-thousandths:
@@ -35,11 +37,10 @@ def status_credit(status: Column | str, letter: str) -> Column:
     )
 
 
-def status_code(label: Column | str) -> Column:
+def status_code(label: Column | str, status_map: Mapping[str, str] = STATUS_MAP) -> Column:
     """The letter for a label such as ``Fully fished``. Other labels stay as they are."""
-    letters = F.create_map(
-        *(F.lit(item) for letter, text in STATUS_LABELS.items() for item in (text.lower(), letter))
-    )
+    keys = F.array(*(match_key(F.lit(known)) for known in status_map))
+    letters = F.map_from_arrays(keys, F.lit(list(status_map.values())))
     return F.coalesce(F.try_element_at(letters, match_key(label)), label)
 
 

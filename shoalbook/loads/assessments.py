@@ -1,10 +1,12 @@
 """Published results, and the result files of analysis sources."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalbook.functions.names import source_area_code, source_group, source_name
-from shoalbook.functions.status import status_code
+from shoalbook.functions.status import STATUS_MAP, status_code
 from shoalbook.functions.text import loose_name_key, match_key, pad_area_code
 from shoalbook.operators.joins import look_up
 from shoalbook.operators.rows import filled, latest_per_key
@@ -26,7 +28,11 @@ def published_results(
 
 
 def current_status(
-    file_lines: DataFrame, species: DataFrame, aliases: DataFrame, groups: DataFrame
+    file_lines: DataFrame,
+    species: DataFrame,
+    aliases: DataFrame,
+    groups: DataFrame,
+    status_map: Mapping[str, str] = STATUS_MAP,
 ) -> DataFrame:
     """The results of all sources whose name holds a group, with their species.
 
@@ -41,7 +47,7 @@ def current_status(
             {
                 "area_code": pad_area_code(source_area_code("source")),
                 "group_label": source_group("source"),
-                "status": status_code("status"),
+                "status": status_code("status", status_map),
                 "bbmsy": F.when(variable.contains("bmsy"), F.col("mean")),
                 "ffmsy": F.when(variable.contains("fmsy"), F.col("mean")),
                 "uncertainty": F.col("sd"),

@@ -5,9 +5,12 @@ from the CSV files there; see :mod:`shoalbook.sources.csv_files`.
 
 Appending jobs take a ``run_id``, which several jobs may share. Started again under the same id, a
 job finishes what is missing and stores nothing twice. Those that would append the same file on
-every new run also take ``new_files_only``; see :mod:`shoalbook.loads.ledger`.
+every new run also take ``new_files_only``; see :mod:`shoalbook.loads.ledger`. For the series loads'
+``null_safe``, see :class:`shoalbook.loads.series.SeriesLoad`.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from shoalbook import defaults
 from shoalbook.areas import find_area_id, resolve_area
 from shoalbook.audits import names
 from shoalbook.audits.files import rows_per_area_code
+from shoalbook.functions.status import STATUS_MAP
 from shoalbook.loads import assessments, dimensions, locations, sheets
 from shoalbook.loads.captures import CAPTURE_COLUMNS, CAPTURE_DIMENSIONS, resolve_captures
 from shoalbook.loads.ledger import claim_new_files
@@ -162,11 +166,12 @@ def import_catch_series(
     *,
     area_code: str = defaults.LOCAL_AREA_CODE,
     citation_id: int = defaults.SERIES_CITATION,
+    null_safe: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """Load catch-only series: register new locations, then append and return the unseen rows."""
     store = Store(spark, input_dir, output_dir, run_id).step("import_catch_series")
-    return _import_series(store, "catch", area_code, citation_id)
+    return _import_series(store, "catch", area_code, citation_id, null_safe)
 
 
 def import_effort_series(
@@ -176,11 +181,12 @@ def import_effort_series(
     *,
     area_code: str = defaults.LOCAL_AREA_CODE,
     citation_id: int = defaults.SERIES_CITATION,
+    null_safe: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """Load effort series: register new locations, then append and return the unseen rows."""
     store = Store(spark, input_dir, output_dir, run_id).step("import_effort_series")
-    return _import_series(store, "effort", area_code, citation_id)
+    return _import_series(store, "effort", area_code, citation_id, null_safe)
 
 
 def import_index_series(
@@ -190,11 +196,12 @@ def import_index_series(
     *,
     area_code: str = defaults.LOCAL_AREA_CODE,
     citation_id: int = defaults.SERIES_CITATION,
+    null_safe: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """Load index series: register new locations, then append and return the unseen rows."""
     store = Store(spark, input_dir, output_dir, run_id).step("import_index_series")
-    return _import_series(store, "index", area_code, citation_id)
+    return _import_series(store, "index", area_code, citation_id, null_safe)
 
 
 def import_effort_index_series(
@@ -204,11 +211,12 @@ def import_effort_index_series(
     *,
     area_code: str = defaults.LOCAL_AREA_CODE,
     citation_id: int = defaults.SERIES_CITATION,
+    null_safe: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """Load series with both effort and index like the others, but without a tier."""
     store = Store(spark, input_dir, output_dir, run_id).step("import_effort_index_series")
-    return _import_series(store, "effort_index", area_code, citation_id)
+    return _import_series(store, "effort_index", area_code, citation_id, null_safe)
 
 
 def import_published_results(
@@ -244,6 +252,7 @@ def import_current_status(
     output_dir: str | None = None,
     *,
     citation_id: int = defaults.CURRENT_STATUS_CITATION,
+    status_map: Mapping[str, str] = STATUS_MAP,
     run_id: str | None = None,
 ) -> DataFrame:
     """Replace the current assessments with the tier-2 results of all analysis sources.
@@ -252,7 +261,8 @@ def import_current_status(
     species outside their source's group.
     """
     store = Store(spark, input_dir, output_dir, run_id).step("import_current_status")
-    results = assessments.current_status(*store.read_all("file_lines", *_SPECIES_TABLES))
+    tables = store.read_all("file_lines", *_SPECIES_TABLES)
+    results = assessments.current_status(*tables, status_map)
     with (
         cached(resolve_area(results, store.read("fishing_area"))) as rows,
         store.alongside(unmatched_status=_misfiled(store, rows)),
@@ -380,8 +390,10 @@ def _add_unseen_codes(
     return store.read(table)
 
 
-def _import_series(store: Store, layout: str, area_code: str, citation_id: int) -> DataFrame:
-    stored = SeriesLoad(store, [layout], area_code, citation_id).run()
+def _import_series(
+    store: Store, layout: str, area_code: str, citation_id: int, null_safe: bool
+) -> DataFrame:
+    stored = SeriesLoad(store, [layout], area_code, citation_id, null_safe).run()
     measures = [name for name, data_type in SERIES_LAYOUTS[layout].items() if data_type == "double"]
     return stored.select(*_LOCAL_STOCK_YEAR, *measures, "unit", "tier", "citation_id")
 

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalbook.analysis.points import SERIES_KEY
@@ -17,7 +17,7 @@ def catch_profiles(points: DataFrame, first_year: int) -> DataFrame:
     """The median catch of each period relative to the best, for series with a catch in all."""
     starts = {name: first_year + index * PERIOD_YEARS for index, name in enumerate(PERIODS)}
 
-    def within(start: int, years: int):
+    def within(start: int, years: int) -> Column:
         return F.col("year").between(start, start + years - 1)
 
     return (
@@ -40,7 +40,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     vectors = VectorAssembler(inputCols=list(PERIODS), outputCol="features").transform(profiles)
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3).fit(vectors)
+    # The default solver fails when there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, solver="row").fit(vectors)
     rises = [(centre[-1] - centre[0], index) for index, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(rises).index(rise) for rise in rises])
     return model.transform(vectors).select(

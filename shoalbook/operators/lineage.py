@@ -36,8 +36,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows while several writes use them. Spark recomputes any block that gets lost."""
+    """Cache rows while several writes use them. Spark recomputes any block that gets lost.
+
+    The cache is filled first. Queries that filled it side by side could plan on each other's
+    unfinished row counts.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

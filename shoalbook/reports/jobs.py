@@ -1,4 +1,8 @@
-"""Jobs that export the reports as CSV. Each returns what its export holds."""
+"""Jobs that export the reports as CSV. Each returns what its export holds.
+
+Official catches and local series can describe the same fish. Given a ``citation_id``, a catch
+report counts only the rows that rest on that citation, so that the two do not add up.
+"""
 
 from collections.abc import Sequence
 
@@ -12,6 +16,7 @@ from shoalbook.reports import catch_matrix
 from shoalbook.reports.status_summary import SUMMARY_LABELS, reported_ratings, status_shares
 from shoalbook.sources.exports import export
 from shoalbook.sources.store import Store
+from shoalbook.upkeep.citations import resting_on
 
 # How the names of matrix exports begin, and what stands for the code if all areas are covered.
 MATRIX_LABEL = "capall"
@@ -26,12 +31,13 @@ def export_wide_matrix(
     *,
     area_code: str | None = None,
     monitoring: int | None = None,
+    citation_id: int | None = None,
 ) -> DataFrame:
     """Export the species-by-year catch matrix, with one column per year found in the data.
 
     Without ``area_code`` it covers all areas, and without ``monitoring`` all listed stocks.
     """
-    return _export_matrix(Store(spark, input_dir, output_dir), area_code, monitoring, years=None)
+    return _export_matrix(Store(spark, input_dir, output_dir), area_code, monitoring, citation_id)
 
 
 def export_capture_matrix(
@@ -41,10 +47,11 @@ def export_capture_matrix(
     *,
     area_code: str | None = None,
     monitoring: int | None = None,
+    citation_id: int | None = None,
 ) -> DataFrame:
     """Export the wide catch matrix, and return it cell by cell under a fixed schema."""
     store = Store(spark, input_dir, output_dir)
-    return catch_matrix.lengthen(_export_matrix(store, area_code, monitoring, years=None))
+    return catch_matrix.lengthen(_export_matrix(store, area_code, monitoring, citation_id))
 
 
 def export_monitored_matrix(
@@ -55,13 +62,14 @@ def export_monitored_matrix(
     area_code: str = LOCAL_AREA_CODE,
     first_year: int = 2014,
     last_year: int = 2023,
+    citation_id: int | None = None,
 ) -> DataFrame:
     """Export the matrix of one area's monitored stocks for a range of years.
 
     The returned year columns are named ``y2014`` and so on, which SQL can use without quoting.
     """
     years = range(first_year, last_year + 1)
-    matrix = _export_matrix(Store(spark, input_dir, output_dir), area_code, 1, years)
+    matrix = _export_matrix(Store(spark, input_dir, output_dir), area_code, 1, citation_id, years)
     return matrix.withColumnsRenamed({str(year): f"y{year}" for year in years})
 
 
@@ -72,11 +80,12 @@ def export_capture_extract(
     *,
     area_code: str = "37",
     monitoring: int = 1,
+    citation_id: int | None = None,
 ) -> DataFrame:
     """Export the unaggregated catches of one area's monitored stocks, for stock assessment."""
     store = Store(spark, input_dir, output_dir)
-    tables = store.read_all("capture_fact", "area_species", "fishing_area", "species")
-    extract = catch_matrix.capture_extract(*tables, area_code, monitoring)
+    captures, bridge, areas, species, _ = _catch_tables(store, citation_id)
+    extract = catch_matrix.capture_extract(captures, bridge, areas, species, area_code, monitoring)
     return export(store, f"capture_extract_{area_code}_", extract)
 
 
@@ -112,10 +121,21 @@ def export_current_status_summary(
     return _export_summary(store, "current", area_code, adjustments, excluded_species_id)
 
 
+def _catch_tables(store: Store, citation_id: int | None) -> list[DataFrame]:
+    captures, *dimensions = store.read_all(*catch_matrix.MATRIX_TABLES)
+    if citation_id is not None:
+        captures = resting_on(captures, store.read("citation"), citation_id)
+    return [captures, *dimensions]
+
+
 def _export_matrix(
-    store: Store, area_code: str | None, monitoring: int | None, years: Sequence[int] | None
+    store: Store,
+    area_code: str | None,
+    monitoring: int | None,
+    citation_id: int | None,
+    years: Sequence[int] | None = None,
 ) -> DataFrame:
-    tables = store.read_all(*catch_matrix.MATRIX_TABLES)
+    tables = _catch_tables(store, citation_id)
     cells = catch_matrix.matrix_cells(*tables, area_code, monitoring, years)
     if years is None:
         cells = checkpoint(cells)

@@ -11,6 +11,8 @@ The folder tells the layouts apart::
 by many tasks, and no row is shuffled to number it.
 """
 
+from collections.abc import Sequence
+from fnmatch import fnmatchcase
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,51 +21,59 @@ from pyspark.sql import functions as F
 from shoalbook.operators.joins import broadcast_if_few
 from shoalbook.operators.numbering import consecutive_ids
 from shoalbook.operators.rows import union_all
-from shoalbook.sources.folders import glob
+from shoalbook.sources.folders import glob, literal
 from shoalbook.sources.layouts import CAPTURE_LAYOUT, LINE_LAYOUTS, SERIES_LAYOUTS
 from shoalbook.sources.schemas import SCHEMAS, Schema, ddl
 from shoalbook.sources.shapes import conform, empty_table
 
-DELIVERY_TABLES = ("capture_feed", "series_feed", "file_lines")
+# Per delivery table and layout: where the files lie, and their fields unless they stay lines.
+_FILES: dict[str, dict[str, tuple[str, Schema | None]]] = {
+    "capture_feed": {"captures": ("captures/*", CAPTURE_LAYOUT)},
+    "series_feed": {
+        layout: (f"series/{layout}_[0-9]*", fields) for layout, fields in SERIES_LAYOUTS.items()
+    },
+    "file_lines": {layout: (f"{layout}/*", None) for layout in LINE_LAYOUTS},
+}
+DELIVERY_TABLES = tuple(_FILES)
 
 _ROWS_PER_SPLIT = 2**31
 
 
+def belongs_to(table: str, file_name: str) -> bool:
+    """Whether a file lies where the files of the delivery table do."""
+    return any(fnmatchcase(file_name, pattern) for pattern, _ in _FILES[table].values())
+
+
 def read_delivered_files(
-    spark: SparkSession, folder: str, table: str, after_row_id: int = 0
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    file_names: Sequence[str] | None = None,
+    after_row_id: int = 0,
 ) -> DataFrame:
-    """The files of one delivery table, with every field as untouched text."""
-    if table == "capture_feed":
-        scans = [_scan(spark, f"{folder}/captures", "captures", CAPTURE_LAYOUT)]
-    elif table == "series_feed":
-        scans = [
-            _scan(spark, f"{folder}/series/{layout}_[0-9]*", layout, fields)
-            for layout, fields in SERIES_LAYOUTS.items()
-        ]
-    elif table == "file_lines":
-        scans = [_scan(spark, f"{folder}/{layout}", layout) for layout in LINE_LAYOUTS]
-    else:
-        raise ValueError(f"{table!r} is not one of {', '.join(DELIVERY_TABLES)}.")
-
-    scans = [scan for scan in scans if scan is not None]
+    """The files of one delivery table, or those of them in ``file_names``, as untouched text."""
+    scans = []
+    for layout, (pattern, fields) in _FILES[table].items():
+        if file_names is None:
+            # Spark lists a folder in parallel, so it is given the folder and not each file.
+            paths = glob(spark, f"{folder}/{pattern.removesuffix('/*')}")
+        else:
+            paths = [f"{folder}/{name}" for name in file_names if fnmatchcase(name, pattern)]
+        if paths:
+            scans.append(_scan(spark, list(map(literal, paths)), layout, fields))
     if not scans:
         return empty_table(spark, SCHEMAS[table])
     root = urlsplit(glob(spark, folder)[0]).path
     return conform(_number_rows(union_all(scans), root, after_row_id), SCHEMAS[table])
 
 
-def _scan(
-    spark: SparkSession, pattern: str, layout: str, fields: Schema | None = None
-) -> DataFrame | None:
-    """Read files by field position, or without ``fields`` as lines; None if there are none."""
-    if not glob(spark, pattern):
-        return None
+def _scan(spark: SparkSession, paths: list[str], layout: str, fields: Schema | None) -> DataFrame:
     reader = spark.read.option("recursiveFileLookup", True)
     if fields is None:
-        rows = reader.schema("line string").text(pattern)
+        rows = reader.schema("line string").text(paths)
     else:
         as_text = ddl(dict.fromkeys(fields, "string"))
-        rows = reader.csv(pattern, schema=as_text, header=True, escape='"')
+        rows = reader.csv(paths, schema=as_text, header=True, escape='"')
     return rows.withColumns(
         {
             "layout": F.lit(layout),

@@ -1,4 +1,4 @@
-"""Jobs that follow the delivery tables.
+"""Jobs that follow arriving files.
 
 Each takes in the files that have arrived since its last run, at most ``files_per_batch`` at a
 time, and returns its table. With an ``interval`` such as ``"10 minutes"`` it keeps running
@@ -13,9 +13,10 @@ from shoalbook.loads.captures import CAPTURE_DIMENSIONS, loaded_captures, resolv
 from shoalbook.operators.lineage import cached
 from shoalbook.operators.rows import filled, latest_per_key
 from shoalbook.sources.deliveries import SENT_ORDER, capture_rows, series_rows
+from shoalbook.sources.landing import land_files, rows_per_landed_file
 from shoalbook.sources.store import Store
 from shoalbook.streaming import summaries
-from shoalbook.streaming.runner import UpsertTable, arriving, run
+from shoalbook.streaming.runner import UpsertTable, arriving, arriving_file_names, run
 from shoalbook.upkeep.revisions import CATCH_KEY
 
 # A backlog is taken in batches of this size, so a stop never costs more than one of them.
@@ -28,6 +29,29 @@ SOURCE_COUNTS = UpsertTable("source_counts", ["source"], [*SENT_ORDER, "records"
 LATEST_CATCHES = UpsertTable("latest_catches", CATCH_KEY, SENT_ORDER)
 
 
+def land_deliveries(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
+) -> DataFrame:
+    """Append arriving CSV files to the Parquet delivery tables, and count the rows of each file.
+
+    Here ``output_dir`` is the input folder of the other jobs. Batch jobs can read the CSV files
+    directly, but landing pays when several read the same files, and the streams need it.
+    """
+    store = Store(spark, input_dir, output_dir)
+
+    def land(step: Store, batch: DataFrame) -> None:
+        file_names = [row.file_name for row in batch.collect()]
+        land_files(step.spark, step.input_dir, file_names, step.output_dir)
+
+    run(store, "landing", arriving_file_names(store, files_per_batch), land, interval)
+    return rows_per_landed_file(Store(spark, output_dir))
+
+
 def stream_capture_import(
     spark: SparkSession,
     input_dir: str,

@@ -4,21 +4,39 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shoalbook.operators.rows import latest_per_key
+from shoalbook.sources.folders import glob
 from shoalbook.sources.schemas import SCHEMAS, ddl
 from shoalbook.sources.store import Store
 
 
 def arriving(store: Store, table: str, files_per_batch: int) -> DataFrame:
     """The rows of a delivery table as a stream of its Parquet files."""
-    reader = store.spark.readStream.schema(ddl(SCHEMAS[table]))
-    # Unless told otherwise, the file source ignores a file that is a week older than the newest.
-    reader = reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+    reader = _watcher(store, files_per_batch).schema(ddl(SCHEMAS[table]))
     # As a pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{store.input_dir}/{{{table}.parquet}}")
 
 
+def arriving_file_names(store: Store, files_per_batch: int) -> DataFrame:
+    """The paths of new files, below the input folder, as a stream. No file is opened."""
+    (root,) = glob(store.spark, store.input_dir)
+    files = _watcher(store, files_per_batch).load(
+        store.input_dir,
+        format="binaryFile",
+        schema="path string, modificationTime timestamp, length bigint, content binary",
+        recursiveFileLookup=True,
+    )
+    return files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_name"))
+
+
+def _watcher(store: Store, files_per_batch: int) -> DataStreamReader:
+    # Unless told otherwise, the file source ignores a file that is a week older than the newest.
+    return store.spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+
+
 def run(
     store: Store,
     name: str,

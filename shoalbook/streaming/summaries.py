@@ -11,7 +11,7 @@ from shoalbook.areas import mark_known_area
 from shoalbook.functions.csv_lines import is_damaged, split_fields
 from shoalbook.functions.names import source_name
 from shoalbook.functions.numbers import total
-from shoalbook.functions.status import STATUS_COLUMNS, STATUS_LABELS
+from shoalbook.functions.status import STATUS_COLUMNS, STATUS_MAP
 from shoalbook.functions.text import match_key
 from shoalbook.loads.locations import ids_by_code
 from shoalbook.operators.joins import broadcast_if_few, mark_listed
@@ -57,7 +57,7 @@ def status_counts_per_file(file_lines: DataFrame) -> DataFrame:
     ).withColumn("label", match_key(layout_field("status", "status")))
     by_status = (
         F.count_if(F.col("label").isin(letter.lower(), label.lower())).alias(STATUS_COLUMNS[letter])
-        for letter, label in STATUS_LABELS.items()
+        for label, letter in STATUS_MAP.items()
     )
     last_line = F.max(F.struct(*SENT_ORDER))
     return (

@@ -1,4 +1,4 @@
-"""Provenance."""
+"""Provenance: the citations that stored rows rest on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,3 +19,10 @@ def with_new_edition(citations: DataFrame, citation_id: int, text: str, url: str
         .withColumns({"citation_id": next_id, "text": F.lit(text), "url": F.lit(url)})
     )
     return union_all([update_where(citations, is_old, status="superseded"), edition])
+
+
+def resting_on(rows: DataFrame, citations: DataFrame, citation_id: int) -> DataFrame:
+    """The stored rows that name the citation or its group, as a filter that reaches the scan."""
+    is_cited = F.col("citation_id") == citation_id
+    group_id = citations.where(is_cited).agg(F.max("citation_group_id")).first()[0]
+    return rows.where(is_cited | (F.col("citation_group_id") == F.lit(group_id)))

@@ -4,9 +4,11 @@ import os
 import shutil
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shoalbook.loads import jobs as loads
 from shoalbook.loads import sql as loads_sql
@@ -15,9 +17,10 @@ from shoalbook.plans.sql import CATCH_CYCLE_BALANCE
 from shoalbook.sources.csv_files import DELIVERY_TABLES, read_delivered_files
 from shoalbook.sources.deliveries import capture_rows, series_rows
 from shoalbook.sources.exports import export_name, read_csv, write_csv
-from shoalbook.sources.jobs import land_deliveries
+from shoalbook.sources.landing import land_files
 from shoalbook.sources.layouts import CAPTURE_LAYOUT, SERIES_LAYOUTS
 from shoalbook.sources.store import Store
+from shoalbook.streaming import jobs as streaming
 from tests.comparing import assert_matches_sql, rows_of
 from tests.tables import INPUT_TABLES, frame
 
@@ -106,18 +109,30 @@ def test_loads_give_the_same_on_files_as_on_tables(spark, folders, as_files, job
 
 
 def test_landing_takes_each_file_once(spark, tmp_path):
-    dropped, landed = tmp_path / "drop", str(tmp_path / "landed")
-    drop(dropped, "captures/b.csv", "header\n1,AAA\n")
-    drop(dropped, "watchlist/w.csv", "header\n37,Beta nova\n")
-    assert rows_of(land_deliveries(spark, dropped, landed)) == [
-        ("capture_feed", "captures/b.csv", 1),
-        ("file_lines", "watchlist/w.csv", 2),
+    dropped, landed = tmp_path / "drop box", str(tmp_path / "landed")
+    drop(dropped, "captures/b [1]+%.csv", "header\n1,AAA\n")
+    drop(dropped, "series/effort_index_7.csv", "header\ns\n")
+    drop(dropped, "status/2021Area37Deep/s.csv", "header\ns1\n")
+    drop(dropped, "notes.txt", "belongs to no layout")
+
+    def land_then_stop(*arguments):
+        land_files(*arguments)
+        raise RuntimeError("stopped on purpose")
+
+    with mock.patch.object(streaming, "land_files", land_then_stop):
+        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            streaming.land_deliveries(spark, dropped, landed)
+
+    drop(dropped, "captures/a.csv", "header\n2,BBB\n", modified=1)
+    assert rows_of(streaming.land_deliveries(spark, dropped, landed)) == [
+        ("capture_feed", "captures/a.csv", 1),
+        ("capture_feed", "captures/b [1]+%.csv", 1),
+        ("file_lines", "status/2021Area37Deep/s.csv", 2),
+        ("series_feed", "series/effort_index_7.csv", 1),
     ]
-    drop(dropped, "captures/a.csv", "header\n2,BBB\n", modified=0)
-    second = land_deliveries(spark, dropped, landed)
-    assert rows_of(second) == [("capture_feed", "captures/a.csv", 1)]
     feed = rows_of(Store(spark, landed).read("capture_feed"), "row_id", "species_code")
     assert [code for _, code in feed] == ["AAA", "BBB"]
+    assert streaming.stream_capture_import(spark, landed).count() == 2
 
 
 def test_an_export_keeps_every_value(spark, tmp_path):

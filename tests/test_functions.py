@@ -152,3 +152,5 @@ def test_status_credit(evaluate):
 def test_status_labels_become_letters(evaluate):
     cases = {"FULLY fished": "F", "Óverfished": "O", "Underfished ": "Underfished ", None: None}
     assert evaluate(status.status_code, cases) == cases
+    own = evaluate(lambda label: status.status_code(label, {"Épuisé": "O"}), ["epuise", "F"])
+    assert own == {"epuise": "O", "F": "F"}

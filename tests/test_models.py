@@ -112,6 +112,18 @@ def test_learning_copes_with_poor_data(spark, folders, kind, job, column, limits
     assert all(limits[0] <= value <= limits[1] for (value,) in rows_of(result, column))
 
 
+def test_learning_copes_with_one_stock_that_never_changes(spark, tmp_path):
+    years = [{"location_id": 1, "species_id": 1, "year": year} for year in range(1995, 2024)]
+    folder = write_tables(
+        tmp_path,
+        capture_fact=numbered("capture_id", years, quantity=5.0),
+        assessment=numbered("assessment_id", years, kind="history", status="O"),
+    )
+    assert jobs.forecast_series_catch(spark, folder).first().forecast == pytest.approx(5)
+    assert jobs.cluster_catch_histories(spark, folder).first().cluster == 0
+    assert 0.9 < jobs.predict_stock_status(spark, folder).first().score <= 1
+
+
 def fished_stock(location_id: int, rate: float, capacity: float, peak: float) -> list[dict]:
     """Forty years of a stock whose fishing pressure rises to ``peak`` and then eases."""
     noise, biomass, rows = np.random.default_rng(location_id), 0.9 * capacity, []
