@@ -41,30 +41,30 @@ def standardized_rates(captures: DataFrame, sweeps: int, hot_rows: int = HOT_KEY
         .groupBy(*SERIES_KEY)
         .agg(F.collect_list(F.struct("year", F.log("quantity") - F.log("effort"))).alias("points"))
     )
+    hot = find_hot_keys(captures.where(filled(*SERIES_KEY, "effort")), ["species_id"], hot_rows)
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64("location_id"), F.lit(tasks))
+    share = F.lit(0) if hot is None else F.when(hot, salt)
 
-    def share_sums(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_share(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = reduce(_add, map(_sum_locations, batches))
         arrays = {name: [values.ravel()] for name, values in sums._asdict().items()}
         yield pa.record_batch({"species_id": [key[0]], **arrays})
 
-    def index_of_shares(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        shares = (_Sums(*(np.array(row[name]) for name in _Sums._fields)) for row in rows)
+    def fit_species(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = (
+            _Sums(*(array.values.to_numpy() for array in row))
+            for batch in batches
+            for row in zip(*batch.select(_Sums._fields).columns)
+        )
         yield _sweep(key[0], reduce(_add, shares), sweeps)
 
-    def index_of_series(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _sweep(key[0], reduce(_add, map(_sum_locations, batches)), sweeps)
-
-    hot = find_hot_keys(captures.where(filled(*SERIES_KEY, "effort")), ["species_id"], hot_rows)
-    if hot is None:
-        return series.groupBy("species_id").applyInArrow(index_of_series, _INDEX_SCHEMA)
-    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        series.withColumn("share", F.when(hot, F.pmod(F.xxhash64("location_id"), F.lit(tasks))))
+        series.withColumn("share", share)
         .groupBy("species_id", "share")
-        .applyInArrow(share_sums, _SUMS_SCHEMA)
+        .applyInArrow(sum_share, _SUMS_SCHEMA)
         .groupBy("species_id")
-        .applyInArrow(index_of_shares, _INDEX_SCHEMA)
+        .applyInArrow(fit_species, _INDEX_SCHEMA)
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoalbook.operators.joins import broadcast_if_few
+from shoalbook.operators.lineage import checkpoint
 from shoalbook.operators.numbering import consecutive_ids
 from shoalbook.operators.rows import union_all
 from shoalbook.sources.folders import glob, literal
@@ -86,11 +87,12 @@ def _scan(spark: SparkSession, paths: list[str], layout: str, fields: Schema | N
 
 
 def _number_rows(rows: DataFrame, root: str, after_row_id: int) -> DataFrame:
-    """Add file_name, line_no and row_id by counting the rows of each split in a first pass.
+    """Add file_name, line_no and row_id from the number of rows in each split.
 
-    ``_position`` is taken directly at the scan of a fixed list of files, so both passes, and
-    any retried task, see the same positions.
+    The files are scanned only once. Spark sizes splits by the cores that it has at the moment,
+    so a second scan could cut them elsewhere.
     """
+    rows = checkpoint(rows)
     splits = rows.groupBy("sent_at", "_path", "_split").agg(
         F.min("_position").alias("_first"), F.count("*").alias("_rows")
     )

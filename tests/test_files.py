@@ -67,6 +67,8 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
 
     lines = read_delivered_files(session, str(tmp_path), "file_lines")
     assert lines.rdd.getNumPartitions() > 10
+    # Spark also splits files differently once executors have come or gone.
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1100")
     assert [row[1:] for row in rows_of(lines, "row_id", "layout", "line_no", "line")] == [
         (layout, number, text)
         for layout in ("status", "sheet")
