@@ -68,9 +68,7 @@ def largest_unassessed(
         .groupBy(*_STOCK)
         .agg(_tonnes())
     )
-    # An outer join stays above the sums; an anti join would be pushed down to the raw rows.
-    marks = assessed.select(*_STOCK).distinct().withColumn("assessed", F.lit(True))
-    unassessed = totals.join(marks, _STOCK, "left").where(F.col("assessed").isNull())
+    unassessed = totals.join(assessed.select(*_STOCK).distinct(), _STOCK, "left_anti")
     return _largest(unassessed, ["area_id"], top, species)
 
 

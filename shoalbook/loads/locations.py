@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoalbook.functions.names import location_code, location_name
 from shoalbook.functions.text import match_key
+from shoalbook.operators.joins import join_null_safe
 from shoalbook.operators.rows import filled, first_per_key
 
 PLACE_KEYS = ["name_key", "place_key"]
@@ -54,8 +55,10 @@ def unseen_by_name(series: DataFrame, locations: DataFrame, area_code: str) -> D
         "location_code",
         location_name(area_code, "location_code", "common_name", tidy=False).alias("location_name"),
     )
-    known = locations.select(match_key("location_name").alias("known_name"))
-    return named.join(known, match_key("location_name") == known.known_name, "left_anti").distinct()
+    key = match_key("location_name").alias("key")
+    known = locations.select(key).distinct()
+    unseen = join_null_safe(named.select("*", key), known, ["key"], "left_anti")
+    return unseen.drop("key").distinct()
 
 
 def unseen_by_place(

@@ -28,6 +28,11 @@ SCORED_CASES = f"""
         SELECT count(*) FROM {POINTS} p WHERE p.location_id = r.location_id
             AND p.species_id = r.species_id AND p.year <= r.year AND p.quantity > 0)"""
 
+UNRATED_STOCKS = f"""
+    SELECT location_id, species_id, max(year) AS year
+    FROM {POINTS} ANTI JOIN {PLAIN_RATINGS} USING (location_id, species_id)
+    GROUP BY location_id, species_id HAVING count(*) FILTER (quantity > 0) >= 5"""
+
 HELD_OUT_CATCHES = f"""
     SELECT location_id, species_id, max(year) AS year, arg_max(quantity, year) AS actual,
         list(quantity ORDER BY year)[-2] AS previous

@@ -101,10 +101,11 @@ def test_clusters_are_tight_and_ordered_by_trend(spark, sample):
     "job, column, limits, statement",
     [
         (jobs.predict_stock_status, "score", (0, 1), sql.SCORED_CASES),
+        (jobs.score_unassessed_stocks, "score", (0, 1), sql.UNRATED_STOCKS),
         (jobs.forecast_series_catch, "forecast", (1e-9, 1e9), sql.HELD_OUT_CATCHES),
         (jobs.cluster_catch_histories, "cluster", (0, 4), sql.CATCH_PROFILES),
     ],
-    ids=["status", "forecast", "clusters"],
+    ids=["status", "unrated", "forecast", "clusters"],
 )
 def test_learning_copes_with_poor_data(spark, folders, kind, job, column, limits, statement):
     result = job(spark, folders[kind])
