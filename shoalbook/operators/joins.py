@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from shoalbook.operators.lineage import checkpoint
 
 BROADCAST_INPUT_BYTES = 16 * 2**20
 BROADCAST_ROWS = 500_000
+BROADCAST_TEXT_BYTES = 32 * 2**20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -28,9 +30,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Compute a list of keys drawn from growing tables, and broadcast it if it turns out short."""
+    """Compute a flat table drawn from growing ones, and broadcast it if it turns out small.
+
+    Both its rows and the bytes of its texts are counted. Beyond either limit the join shuffles.
+    """
     keys = checkpoint(keys)
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+    texts = (f.name for f in keys.schema if isinstance(f.dataType, StringType | BinaryType))
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(0).cast("long"))
+    rows, text_bytes = keys.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    is_small = rows <= BROADCAST_ROWS and text_bytes <= BROADCAST_TEXT_BYTES
+    return F.broadcast(keys) if is_small else keys.hint("merge")
 
 
 def look_up(rows: DataFrame, table: DataFrame, how: str = "left", **keys: Column) -> DataFrame:
