@@ -1,70 +1,75 @@
-"""Connected components of things that share keys.
+"""Connected components of links, and of things that share keys.
 
-The graph shrinks by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020), which needs a logarithmic number of passes however long the chains.
+The graph shrinks by randomised contraction (Bögeholz, Brand and Todor, 2020) until no link is
+left, which needs a logarithmic number of passes however long the chains.
 """
 
-import numpy as np
-import pandas as pd
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalbook.operators.joins import join_null_safe
 from shoalbook.operators.lineage import checkpoint
 
-TASK_LINKS = 200_000
-
 
-def connected_groups(
-    holders: DataFrame, node: str, key: str, label: str, task_links: int = TASK_LINKS
-) -> DataFrame:
+def connected_groups(holders: DataFrame, node: str, key: str, label: str) -> DataFrame:
     """Label nodes with the smallest node that they reach through any chain of shared keys.
 
     ``holders`` pairs nodes with their keys. Null keys link nothing, and nodes that are linked
-    to no other are left out of the result. The holders of a key are linked to the smallest of
-    them rather than to each other, so a hot key costs one link per holder. Contraction goes on
-    until at most ``task_links`` links are left, which one task can finish.
+    to no other are left out of the result.
     """
+    return smallest_reachable(links_by_key(holders, node, key)).toDF(node, label)
+
+
+def links_by_key(holders: DataFrame, node: str, key: str) -> DataFrame:
+    """Link the holders of each key to the smallest of them: a hot key costs a link per holder."""
     held = holders.select(F.col(node).alias("a"), key).where(F.col(key).isNotNull())
     hubs = (
         held.groupBy(key)
         .agg(F.min("a").alias("b"), F.max("a").alias("_largest"))
         .where(F.col("b") != F.col("_largest"))
     )
-    links = join_null_safe(held, hubs, [key]).select("a", "b")
-    return _smallest_reachable(links, task_links).toDF(node, label)
+    return join_null_safe(held, hubs, [key]).select("a", "b")
 
 
-def _smallest_reachable(links: DataFrame, task_links: int, depth: int = 0) -> DataFrame:
-    links = checkpoint(links.where(F.col("a") != F.col("b")).distinct())
-    if links.count() <= task_links:
-        schema = links.toDF("node", "root").schema
-        return checkpoint(links.groupBy(F.lit(True)).applyInPandas(_finish, schema))
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """Every ``node`` that the two columns link to another, with the smallest ``root`` it reaches."""
+    links = links.toDF("a", "b")
+    passes = []
+    for number in count():
+        links = checkpoint(links.where(F.col("a") != F.col("b")).distinct())
+        if links.isEmpty():
+            break
+        merges = checkpoint(_merges(links, number))
+        passes.append(merges)
+        links = (
+            links.join(merges.toDF("a", "to_a"), "a")
+            .join(merges.toDF("b", "to_b"), "b")
+            .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
+        )
+
+    members = passes.pop() if passes else links.toDF("node", "to")
+    for merges in reversed(passes):
+        members = merges.join(members.toDF("to", "later"), "to", "left").select(
+            "node", F.coalesce("later", "to").alias("to")
+        )
+    members = checkpoint(members)
+    roots = members.groupBy("to").agg(F.min("node").alias("root"))
+    return join_null_safe(members, roots, ["to"]).select("node", "root")
 
-    # Every node merges into the neighbour, or itself, that draws the lowest lot in this pass.
-    ends = links.union(links.select("b", "a"))
-    lots = (F.expr(f"struct(xxhash64({depth}, {end}) AS lot, {end} AS node)") for end in "ab")
-    merges = checkpoint(ends.groupBy("a").agg(F.min(F.least(*lots))["node"]).toDF("node", "to"))
-    merged_links = (
-        links.join(merges.toDF("a", "to_a"), "a")
-        .join(merges.toDF("b", "to_b"), "b")
-        .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
-    )
-    merged_roots = _smallest_reachable(merged_links, task_links, depth + 1).toDF("to", "group")
-    members = merges.join(merged_roots, "to", "left").select(
-        "node", F.coalesce("group", "to").alias("group")
-    )
-    roots = members.groupBy("group").agg(F.min("node").alias("root"))
-    return checkpoint(join_null_safe(members, roots, ["group"]).select("node", "root"))
 
+def _merges(links: DataFrame, number: int) -> DataFrame:
+    """Send every ``node`` ``to`` the neighbour, or itself, that draws the lowest lot.
 
-def _finish(links: pd.DataFrame) -> pd.DataFrame:
-    """Hook larger roots under smaller ones until every link lies within one tree."""
-    numbers, nodes = pd.factorize(pd.concat([links["a"], links["b"]]), sort=True)
-    a, b = np.split(numbers, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "root": nodes[root]})
+    Even passes draw no lots and take the smallest node, which folds a star at once.
+    """
+    lots = (
+        F.struct(
+            (F.xxhash64(F.lit(number), end) if number % 2 else F.lit(0)).alias("lot"),
+            F.col(end).alias("node"),
+        )
+        for end in "ab"
+    )
+    ends = links.union(links.select("b", "a"))
+    return ends.groupBy("a").agg(F.min(F.least(*lots))["node"]).toDF("node", "to")

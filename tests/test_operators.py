@@ -102,8 +102,7 @@ def test_versions_are_the_same_for_hot_and_ordinary_keys(spark, hot_rows, block_
     assert_same_rows(versions, expected)
 
 
-@pytest.mark.parametrize("task_links", [0, 40, 100_000])
-def test_components_of_a_chain_a_star_and_a_tangle(spark, task_links):
+def test_components_of_a_chain_a_star_and_a_tangle(spark):
     chance = random.Random(3)
     nodes = [f"n{number}" for number in chance.sample(range(1000), 200)]
     chain, star, tangle = nodes[:40], nodes[40:140], nodes[140:]
@@ -120,7 +119,7 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark, task_links):
         merged = set().union(*(group_of[node] for node in members))
         group_of.update(dict.fromkeys(merged, merged))
 
-    found = connected_groups(frame(spark, "node, key", *holders), "node", "key", "root", task_links)
+    found = connected_groups(frame(spark, "node, key", *holders), "node", "key", "root")
     linked = [(node, min(group)) for node, group in group_of.items() if len(group) > 1]
     assert_same_rows(found, linked)
 
