@@ -107,11 +107,11 @@ class Store:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
-        return self._finished(table, "replace") or self._write(table, rows, "replace")
+        return self.finished(table, "replace") or self._write(table, rows, "replace")
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add the rows to the table, and return them as stored. Missing columns are null."""
-        return self._finished(table, "append") or self._write(table, rows, "append")
+        return self.finished(table, "append") or self._write(table, rows, "append")
 
     def insert(
         self, table: str, rows: DataFrame, order_by: Sequence[str] = (), mode: Mode = "append"
@@ -121,7 +121,7 @@ class Store:
         Dimensions get consecutive ids. Facts get ids with gaps, which saves a pass over them.
         """
         number = consecutive_ids if table in ID_USERS else increasing_ids
-        return self._finished(table, mode) or self._write(
+        return self.finished(table, mode) or self._write(
             table, number(rows, id_column(table), self._highest_id(table) + 1, order_by), mode
         )
 
@@ -177,7 +177,7 @@ class Store:
         reader = self.spark.read
         return (reader.schema(ddl(SCHEMAS[table])) if table in SCHEMAS else reader).parquet(*paths)
 
-    def _finished(self, table: str, mode: Mode) -> DataFrame | None:
+    def finished(self, table: str, mode: Mode) -> DataFrame | None:
         for write in self.writes(table):
             if (write.run_id, write.mode) == (self.run_id, mode):
                 return self._parquet(table, write.path)
