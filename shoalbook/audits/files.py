@@ -18,6 +18,7 @@ from shoalbook.sources.layouts import (
     OPEN_ENDED_LAYOUTS,
     UNQUOTED_LAYOUTS,
 )
+from shoalbook.sources.store import Store
 
 
 def rows_per_area_code(staged: DataFrame) -> DataFrame:
@@ -90,6 +91,21 @@ def faulty_lines(file_lines: DataFrame) -> DataFrame:
     )
 
 
+def broken_records(damaged_lines: DataFrame) -> DataFrame:
+    """The catch and series lines that are no records, in the form of :func:`faulty_lines`."""
+    line = F.col("line")
+    problem = F.when(is_damaged(line), "damaged").otherwise("too_few_fields").alias("problem")
+    field_count = F.when(~is_damaged(line), F.array_size(split_fields(line))).alias("field_count")
+    return damaged_lines.select("file_name", "line_no", "layout", problem, field_count, "line")
+
+
+def quarantine_report(store: Store) -> dict[str, DataFrame]:
+    """The table ``quarantined_records`` for a load to write, if its input came as CSV files."""
+    if not store.has("damaged_lines"):
+        return {}
+    return {"quarantined_records": broken_records(store.read("damaged_lines"))}
+
+
 def _has_bad_number(fields: Column, types: Column) -> Column:
     def is_bad(text: Column, expected: Column) -> Column:
         checks = ((expected == kind) & _unreadable(text, kind) for kind in NUMBER_TYPES)

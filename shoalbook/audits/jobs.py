@@ -120,7 +120,10 @@ def validate_delivered_files(
 ) -> DataFrame:
     """List the lines that break their layout, and put their text in the ``quarantine`` folder."""
     store = Store(spark, input_dir, output_dir)
-    return store.replace("quarantine", files.faulty_lines(store.read("file_lines"))).drop("line")
+    faults = [files.broken_records(store.read("damaged_lines"))]
+    if store.has("file_lines") or not store.has("damaged_lines"):
+        faults.append(files.faulty_lines(store.read("file_lines")))
+    return store.replace("quarantine", union_all(faults)).drop("line")
 
 
 def audit_stored_references(

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from shoalbook.functions.numbers import read_number, total
 from shoalbook.functions.text import match_key, pad_area_code
-from shoalbook.operators.joins import join_null_safe
+from shoalbook.operators.joins import broadcast_if_few, join_null_safe
 from shoalbook.operators.rows import filled
-from shoalbook.reports.catch_matrix import years_of
 from shoalbook.sources.deliveries import is_body_line, layout_field, split_lines
 from shoalbook.sources.layouts import LINE_LAYOUTS
 
@@ -58,10 +57,12 @@ def compare_cells(published: DataFrame, matrix_cells: DataFrame) -> DataFrame:
     dated = F.when(filled("year"), F.struct("year", "quantity"))
     stocks = yearly.groupBy(*_STOCK).agg(F.map_from_entries(F.collect_list(dated)).alias("by_year"))
 
-    in_matrix = filled("by_year") & F.col("year").isin(years_of(matrix_cells))
+    years = broadcast_if_few(matrix_cells.select("year", F.lit(True).alias("has_year")).distinct())
+    in_matrix = filled("by_year", "has_year")
     stored = F.when(in_matrix, F.coalesce(F.try_element_at("by_year", "year"), F.lit(0.0)))
     return (
         join_null_safe(published.withColumns(keys), stocks, _STOCK, "left")
+        .join(years, "year", "left")
         .select(*published.columns, stored.alias("stored"))
         .withColumn("ratio", F.try_divide("published", "stored"))
     )

@@ -84,4 +84,5 @@ def _add_option(command: argparse.ArgumentParser, keyword: inspect.Parameter) ->
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
     elif kind in _OPTION_TYPES:
-        command.add_argument(flag, type=_OPTION_TYPES[kind], **shared)
+        count = "+" if typing.get_origin(keyword.annotation) is Sequence else None
+        command.add_argument(flag, type=_OPTION_TYPES[kind], nargs=count, **shared)

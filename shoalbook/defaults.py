@@ -8,6 +8,10 @@ SERIES_CITATION = 454
 SPECIES_LIST_CITATION = 556
 CAPTURE_CITATION_GROUP = 738
 
+# The next edition of that register.
+EDITION_TEXT = "Species register, revised edition"
+EDITION_URL = "https://register.invalid/species"
+
 # The area that sends local series and status sheets.
 LOCAL_AREA_CODE = "31"
 LOCAL_AREA_ID = 305

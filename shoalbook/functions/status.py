@@ -13,6 +13,7 @@ from shoalbook.functions.text import as_column, match_key
 
 # The letters for the labels that analysis sources use, and the report columns for the letters.
 STATUS_MAP = {"Underfished": "U", "Fully fished": "F", "Overfished": "O"}
+OTHER_SPELLINGS = {"U": "U", "F": "F", "O": "O", "F-O": "F-O", "F/O": "F-O", "FO": "F-O"}
 STATUS_COLUMNS = {"U": "underfished", "F": "fullyfished", "O": "overfished"}
 
 # A letter earns 1, 0.5 or 0.3333 in a status of one, two or three characters. In ten-thousandths:
@@ -39,6 +40,8 @@ def status_credit(status: Column | str, letter: str) -> Column:
 
 def status_code(label: Column | str, status_map: Mapping[str, str] = STATUS_MAP) -> Column:
     """The letter for a label such as ``Fully fished``. Other labels stay as they are."""
+    if not status_map:
+        return as_column(label)
     keys = F.array(*(match_key(F.lit(known)) for known in status_map))
     letters = F.map_from_arrays(keys, F.lit(list(status_map.values())))
     return F.coalesce(F.try_element_at(letters, match_key(label)), label)

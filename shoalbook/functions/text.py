@@ -38,6 +38,12 @@ def match_key(text: Column | str) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(unaccented)
 
 
+def match_key_in_sql(column: str) -> str:
+    """:func:`match_key` as Spark SQL text, for definitions that are stored."""
+    accented, plain = "".join(_PLAIN_LETTERS) + _ACCENTS, "".join(_PLAIN_LETTERS.values())
+    return f"translate(lower({column}), '{accented}', '{plain}')"
+
+
 def matches(text: Column | str, value: str | None) -> Column:
     """Whether the text matches a constant."""
     return match_key(text) == match_key(F.lit(value).cast("string"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoalbook.functions.names import source_area_code, source_group, source_name
 from shoalbook.functions.status import STATUS_MAP, status_code
 from shoalbook.functions.text import loose_name_key, match_key, pad_area_code
-from shoalbook.operators.joins import look_up
+from shoalbook.operators.joins import broadcast_if_small, look_up
 from shoalbook.operators.rows import filled, latest_per_key
 from shoalbook.sources.deliveries import SENT_ORDER, records
 from shoalbook.species import lookups
@@ -16,6 +16,8 @@ from shoalbook.species import lookups
 CATALOGUE_TAGS = ("area_code", "method", "grade", "run_year", "tier", "citation_id", "result_flag")
 RESULT_FIELDS = ("stock", "scientific_name", "variable", "year", "mean", "sd", "status")
 
+_DELIVERY = ["file_name", "sent_at"]
+
 
 def published_results(
     file_lines: DataFrame, species: DataFrame, aliases: DataFrame, groups: DataFrame
@@ -78,17 +80,18 @@ def newest_source_files(file_lines: DataFrame, catalogue: DataFrame) -> DataFram
     """The newest result file of each catalogued source that has one, with the source's tags."""
     files = (
         file_lines.where(F.col("layout") == "status")
-        .groupBy("file_name", "sent_at")
+        .groupBy(*_DELIVERY)
         .agg(F.max("row_id").alias("row_id"))
         .withColumn("source", source_name("file_name"))
     )
     newest = latest_per_key(files, ["source"], SENT_ORDER)
-    return newest.join(catalogue, "source").select("source", "file_name", *CATALOGUE_TAGS)
+    return newest.join(catalogue, "source").select("source", *_DELIVERY, *CATALOGUE_TAGS)
 
 
 def source_results(file_lines: DataFrame, source_files: DataFrame) -> DataFrame:
     """The records of the files that :func:`newest_source_files` chose, as written and tagged."""
-    results = records(file_lines, "status", *RESULT_FIELDS).join(source_files, "file_name")
+    results = records(file_lines, "status", *RESULT_FIELDS)
+    results = results.join(broadcast_if_small(source_files), _DELIVERY)
     return results.select("source", "line_no", *RESULT_FIELDS, *CATALOGUE_TAGS)
 
 

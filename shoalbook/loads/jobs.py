@@ -9,23 +9,23 @@ every new run also take ``new_files_only``; see :mod:`shoalbook.loads.ledger`. F
 ``null_safe``, see :class:`shoalbook.loads.series.SeriesLoad`.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalbook import defaults
 from shoalbook.areas import find_area_id, resolve_area
 from shoalbook.audits import names
-from shoalbook.audits.files import rows_per_area_code
-from shoalbook.functions.status import STATUS_MAP
+from shoalbook.audits.files import quarantine_report, rows_per_area_code
 from shoalbook.loads import assessments, dimensions, locations, sheets
 from shoalbook.loads.captures import CAPTURE_COLUMNS, CAPTURE_DIMENSIONS, resolve_captures
-from shoalbook.loads.ledger import claim_new_files
+from shoalbook.loads.ledger import claim_files
 from shoalbook.loads.series import SeriesLoad
+from shoalbook.loads.status_map import stored_status_map
 from shoalbook.operators.lineage import cached
 from shoalbook.sources.deliveries import capture_rows, series_rows
 from shoalbook.sources.layouts import SERIES_LAYOUTS
+from shoalbook.sources.schemas import ASSESSMENT_KINDS, SCHEMAS, STORED_TABLES
+from shoalbook.sources.shapes import empty_table
 from shoalbook.sources.store import Store
 
 _SPECIES_TABLES = ("species", "species_alias", "species_group")
@@ -38,13 +38,17 @@ def initialize_dimensions(
 ) -> DataFrame:
     """Set up the group, alias and citation tables of a new store, and describe what was stored.
 
-    Nothing is written if any of the three repeats an id.
+    Nothing is written if any of the three repeats an id. The other stored tables are created empty
+    where the store lacks them, since jobs take a missing table for a mistake.
     """
     store = Store(spark, input_dir, output_dir)
     initial = Store(spark, input_dir)
     tables = {name: initial.read(name) for name in ("species_group", "species_alias", "citation")}
     dimensions.require_unique_ids(tables)
     stored = {name: store.replace(name, rows) for name, rows in tables.items()}
+    for name in [name for name in (*STORED_TABLES, *ASSESSMENT_KINDS) if not store.has(name)]:
+        if name != "assessment":
+            store.replace(name, empty_table(spark, SCHEMAS[name]))
     return dimensions.describe_ids(stored)
 
 
@@ -110,9 +114,9 @@ def import_captures(
     with store.alongside(
         staged_capture_areas=rows_per_area_code(staged),
         unmatched_capture_codes=names.unmatched_codes(staged, species, aliases),
+        **quarantine_report(store),
     ):
-        if new_files_only:
-            staged = claim_new_files(store, "capture_fact", staged)
+        staged = claim_files(store, "capture_fact", staged, new_files_only)
         rows = resolve_captures(staged, areas, species, aliases, citation_group_id)
         return store.insert("capture_fact", rows).select(*CAPTURE_COLUMNS)
 
@@ -240,8 +244,7 @@ def import_published_results(
             staged_result_areas=rows_per_area_code(rows), unmatched_results=_misfiled(store, rows)
         ),
     ):
-        if new_files_only:
-            rows = claim_new_files(store, "assessment_history", rows)
+        rows = claim_files(store, "assessment_history", rows, new_files_only)
         rows = _stamp(rows, result_flag="current")
         return store.insert("assessment_history", rows, ["row_id"]).drop(*_UNUSED_BY_RESULTS)
 
@@ -252,17 +255,18 @@ def import_current_status(
     output_dir: str | None = None,
     *,
     citation_id: int = defaults.CURRENT_STATUS_CITATION,
-    status_map: Mapping[str, str] = STATUS_MAP,
     run_id: str | None = None,
 ) -> DataFrame:
     """Replace the current assessments with the tier-2 results of all analysis sources.
 
-    The history is not rewritten. The table ``unmatched_status`` reports the records that name a
-    species outside their source's group.
+    The history is not rewritten. Labels are recoded by the table ``status_map``, if there is one.
+    The table ``unmatched_status`` reports the records that name a species outside their group.
     """
     store = Store(spark, input_dir, output_dir, run_id).step("import_current_status")
+    if not store.has("file_lines", "status"):
+        raise FileNotFoundError(f"The input folder {input_dir} has no status files.")
     tables = store.read_all("file_lines", *_SPECIES_TABLES)
-    results = assessments.current_status(*tables, status_map)
+    results = assessments.current_status(*tables, stored_status_map(store))
     with (
         cached(resolve_area(results, store.read("fishing_area"))) as rows,
         store.alongside(unmatched_status=_misfiled(store, rows)),
@@ -322,8 +326,7 @@ def import_tier1_history(
     store, sheet_rows = run.step("import_tier1_history"), _stage_sheets(run)
     species = store.read_all("species", "species_alias")
     with store.alongside(unmatched_sheet_names=names.unmatched_name_pairs(sheet_rows, *species)):
-        if new_files_only:
-            sheet_rows = claim_new_files(store, "assessment_history", sheet_rows)
+        sheet_rows = claim_files(store, "assessment_history", sheet_rows, new_files_only)
         known = store.read("stock_location")
         unseen = locations.unseen_by_place(sheet_rows, known, area_code, location_area_id)
         store.insert("stock_location", unseen, ["common_name", "location_name"])
@@ -353,29 +356,16 @@ def import_source_series(
 ) -> DataFrame:
     """Import the newest results of each registered source, and return the results now in force.
 
-    Rows are appended, clustered by source. Then the small table ``source_imports`` points each
-    imported source to its new rows, so the rows of other sources are neither read nor rewritten.
+    The table ``source_results`` is stored by source. An import replaces the rows of the sources
+    that delivered, and neither reads nor writes those of the others.
     """
     store = Store(spark, input_dir, output_dir, run_id).step("import_source_series")
-    lines = store.read("file_lines")
+    lines, key = store.read("file_lines"), F.xxhash64("source").alias("source_key")
     newest = assessments.newest_source_files(lines, _catalogue(store))
     files = store.replace("staged_sources", newest)
-    results = _stamp(assessments.source_results(lines, files), run_id=store.run_id)
-    store.append("source_results", results.sortWithinPartitions("source", "line_no"))
-
-    imported = _stamp(files.select("source"), run_id=store.run_id)
-    others = store.read("source_imports").join(imported, "source", "left_anti")
-    store.replace("source_imports", others.union(imported))
-    return read_source_results(store)
-
-
-def read_source_results(store: Store) -> DataFrame:
-    """The results that the latest import of each source left in the store."""
-    imports = store.read("source_imports")
-    in_force = {row.run_id for row in imports.select("run_id").distinct().collect()}
-    writes = [write for write in store.writes("source_results") if write.run_id in in_force]
-    results = store.read_writes("source_results", writes)
-    return results.join(imports, ["source", "run_id"], "left_semi").drop("run_id")
+    results = assessments.source_results(lines, files).select("*", key)
+    store.rewrite("source_results", results.hint("rebalance", "source_key"), files.select(key))
+    return store.read("source_results").drop("source_key")
 
 
 def _stamp(rows: DataFrame, **values) -> DataFrame:

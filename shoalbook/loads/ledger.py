@@ -1,6 +1,7 @@
-"""The record of which delivered files have been appended to which table.
+"""The record of which deliveries have been appended to which table, by any job or stream.
 
-The ledger is written ahead of the rows, and an entry counts only once the run that made it has
+A delivery is a layout, a file name and a stamp, so a file that is sent again is a new one. The
+ledger is written ahead of the rows, and an entry counts only once the run that made it has
 finished its write to the table. So rows and the record of them appear in the same instant.
 """
 
@@ -8,37 +9,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalbook.operators.joins import broadcast_if_small
-from shoalbook.operators.lineage import checkpoint
+from shoalbook.sources.layouts import CAPTURE
 from shoalbook.sources.store import Store
 
 LEDGER = "loaded_files"
+DELIVERY = ["layout", "file_name", "sent_at"]
+
+
+def with_layout(delivered: DataFrame) -> DataFrame:
+    """Delivered rows with a ``layout``, which the catch feed has no column for."""
+    has_one = "layout" in delivered.columns
+    return delivered if has_one else delivered.withColumn("layout", F.lit(CAPTURE))
 
 
 def loaded_files(store: Store, table: str) -> DataFrame:
-    """The ledger entries of the files whose rows are in the table."""
+    """The ledger entries of the deliveries whose rows are in the table."""
     finished = [write.run_id for write in store.writes(table)]
     return store.read(LEDGER).where((F.col("table_name") == table) & F.col("run_id").isin(finished))
 
 
-def claim_new_files(
-    store: Store, table: str, delivered: DataFrame, max_files: int | None = None
-) -> DataFrame:
-    """Enter the files that the table lacks, oldest first, and return their delivered rows.
+def enter_files(store: Store, table: str, delivered: DataFrame, streamed: bool = False) -> DataFrame:
+    """Enter all deliveries that have rows here. The same run must then append to the table."""
+    entries = with_layout(delivered).select(*DELIVERY).distinct()
+    values = {"table_name": table, "run_id": store.run_id, "streamed": streamed}
+    return store.append(LEDGER, entries.withColumns({k: F.lit(v) for k, v in values.items()}))
 
-    The same run must then append those rows to the table, or the claim lapses.
-    """
-    span = (F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
-    files = checkpoint(delivered.groupBy("file_name").agg(*span))
-    pending = files.join(loaded_files(store, table), "file_name", "left_anti")
+
+def claim_files(
+    store: Store, table: str, delivered: DataFrame, new_only: bool, max_files: int | None = None
+) -> DataFrame:
+    """Enter all deliveries, or the oldest of those that the table lacks, and return their rows."""
+    if not new_only:
+        enter_files(store, table, delivered)
+        return delivered
+    rows = with_layout(delivered)
+    files = rows.groupBy(*DELIVERY).agg(F.min("row_id").alias("first_row"))
+    pending = files.join(loaded_files(store, table), DELIVERY, "left_anti")
     if max_files is not None:
         pending = pending.orderBy("first_row").limit(max_files)
-    entries = pending.withColumns({"table_name": F.lit(table), "run_id": F.lit(store.run_id)})
-    claimed = broadcast_if_small(store.append(LEDGER, entries))
+    claimed = enter_files(store, table, pending)
 
-    spans = files.join(claimed, "file_name", "left_semi")
-    first, last = spans.agg(F.min("first_row"), F.max("last_row")).first()
+    first, last = claimed.agg(F.min("sent_at"), F.max("sent_at")).first()
     if first is None:
         return delivered.limit(0)
-    # The range holds all rows of these files, and lets the scan skip the files loaded before.
-    in_range = delivered.where(F.col("row_id").between(first, last))
-    return in_range.join(claimed, "file_name", "left_semi")
+    # The range of their stamps lets the scan skip the files loaded before.
+    in_range = rows.where(f"sent_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
+    return in_range.join(broadcast_if_small(claimed), DELIVERY, "left_semi")
+
+
+def claim_streamed_rows(store: Store, table: str, batch: DataFrame) -> DataFrame:
+    """Enter a stream's batch, and return its rows without the deliveries that other jobs loaded.
+
+    The stream's own entries hold nothing back, as one delivery may span several batches.
+    """
+    by_others = broadcast_if_small(loaded_files(store, table).where("NOT streamed"))
+    rows = with_layout(batch).join(by_others, DELIVERY, "left_anti")
+    enter_files(store, table, rows, streamed=True)
+    return rows

@@ -1,27 +1,27 @@
 """Local series of catch, effort and abundance index."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalbook.areas import find_area_id
+from shoalbook.audits.files import quarantine_report
 from shoalbook.audits.names import unmatched_names
 from shoalbook.defaults import LOCAL_AREA_CODE, SERIES_CITATION, SERIES_UNIT
 from shoalbook.functions.text import match_key
 from shoalbook.loads import locations
-from shoalbook.operators.joins import broadcast_if_few, input_bytes, join_null_safe, look_up
+from shoalbook.operators.joins import join_null_safe, look_up, narrow_if_few
 from shoalbook.operators.rows import filled
 from shoalbook.sources.deliveries import series_rows
 from shoalbook.sources.store import Store
 from shoalbook.species import lookups
 
+MEASURED_LAYOUTS = ("effort", "index", "effort_index")
+
 # What makes a delivered row the same as a stored one. Effort and index are not part of it.
 STORED_KEY = ("area_id", "location_id", "species_id", "year", "quantity")
 
-# A delivery counts as small below this share of the catch table's size.
-SMALL_DELIVERY = 0.05
-
 
 def resolve_series(
     series: DataFrame, stock_locations: DataFrame, species: DataFrame, aliases: DataFrame
@@ -56,7 +56,7 @@ class SeriesLoad:
     def __init__(
         self,
         store: Store,
-        layouts: Sequence[str],
+        layouts: Collection[str],
         area_code: str = LOCAL_AREA_CODE,
         citation_id: int = SERIES_CITATION,
         null_safe: bool = False,
@@ -70,23 +70,27 @@ class SeriesLoad:
 
     def run(self) -> DataFrame:
         """Take both steps and return the appended rows, reporting ``unmatched_series_names``."""
-        with self.store.alongside(unmatched_series_names=unmatched_names(self.rows, *self.species)):
+        unmatched = unmatched_names(self.rows, *self.species)
+        with self.store.alongside(unmatched_series_names=unmatched, **quarantine_report(self.store)):
             self.register_locations()
             return self.append_rows()
 
-    def register_locations(self) -> DataFrame:
-        """Store the new locations, which fixes their ids before any row refers to them."""
+    def register_locations(self, rows: DataFrame | None = None) -> DataFrame:
+        """Store the new locations of all rows, or of some, before any catch refers to their ids."""
         known = self.store.read("stock_location")
         tidy = F.col("layout") != "effort_index"
-        unseen = locations.unseen_by_code(self.rows, known, self.area_code, tidy)
+        unseen = locations.unseen_by_code(rows or self.rows, known, self.area_code, tidy)
         return self.store.insert("stock_location", unseen, order_by=["location_code"])
 
     def append_rows(self) -> DataFrame:
         """Append the rows not stored yet, in delivery order so that a revision comes last."""
-        areas, known, captures = self.store.read_all(
-            "fishing_area", "stock_location", "capture_fact"
-        )
-        rows = resolve_series(self.rows, known, *self.species).withColumns(
+        unseen = self.unseen_rows(self.rows, self.store.read("stock_location"))
+        return self.store.insert("capture_fact", unseen, order_by=["row_id"])
+
+    def unseen_rows(self, delivered: DataFrame, known: DataFrame) -> DataFrame:
+        """Delivered rows as the catches, at the known locations, that the store lacks."""
+        areas, captures = self.store.read_all("fishing_area", "capture_fact")
+        rows = resolve_series(delivered, known, *self.species).withColumns(
             {
                 "area_id": F.lit(find_area_id(areas, self.area_code)).cast("bigint"),
                 "unit": F.lit(SERIES_UNIT),
@@ -95,9 +99,5 @@ class SeriesLoad:
             }
         )
         stored = captures.where((F.col("citation_id") == self.citation_id) & filled("location_id"))
-        if input_bytes(self.rows) < SMALL_DELIVERY * input_bytes(captures):
-            # Only the stored series that the delivery touches need to be shuffled.
-            touched = broadcast_if_few(rows.select("location_id").distinct())
-            stored = stored.join(touched, "location_id", "left_semi")
-        unseen = not_stored(rows, stored, self.null_safe)
-        return self.store.insert("capture_fact", unseen, order_by=["row_id"])
+        touched = narrow_if_few(stored, rows.select("location_id").distinct())
+        return not_stored(rows, touched, self.null_safe)

@@ -77,7 +77,8 @@ STAGED_CATCH_SERIES = f"""
 _PLACE = "replace(replace(replace(location_code, 'Area31', ''), '_', ' '), common_name, '')"
 
 
-def _new_locations(rows: str) -> str:
+def new_locations(rows: str) -> str:
+    """The locations that a load of some series rows registers."""
     return f"""
         SELECT {_fresh_id("location_id", "location_code", "stock_location")}, *
         FROM (SELECT location_code, min(trim(replace({_PLACE}, 'total landings', ''), ' '))
@@ -89,7 +90,7 @@ def _new_locations(rows: str) -> str:
                   = min(location_code) OVER (PARTITION BY {key("location_code")}))"""
 
 
-NEW_SERIES_LOCATIONS = _new_locations(SERIES_ROWS)
+NEW_SERIES_LOCATIONS = new_locations(SERIES_ROWS)
 
 NEW_LOCATIONS_BY_NAME = f"""
     SELECT {_fresh_id("location_id", "location_code, location_name", "stock_location")}, *,
@@ -105,7 +106,7 @@ def appended_series(layouts: str, equals: str = "=") -> str:
     return f"""(
         WITH delivered AS (FROM {SERIES_ROWS} WHERE layout IN ({layouts})),
         places AS (SELECT location_id, location_code FROM stock_location UNION ALL
-                   SELECT location_id, location_code FROM ({_new_locations("delivered")})),
+                   SELECT location_id, location_code FROM ({new_locations("delivered")})),
         resolved AS (
             SELECT layout, {_LOCAL_AREA_ID} AS area_id, location_id, r.location_code, species_id,
                 alias_id, year, quantity, effort, index_value, 'total landings' AS unit,

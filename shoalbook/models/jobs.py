@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalbook.analysis.points import POINT_KEY, local_ratings, series_points
-from shoalbook.defaults import SERIES_CITATION
 from shoalbook.models import overfishing
 from shoalbook.models.forecast import forecast_latest
 from shoalbook.models.histories import catch_profiles, cluster_profiles
-from shoalbook.models.production import as_assessments, fit_production
+from shoalbook.models.production import fit_production
 from shoalbook.models.rate_index import standardized_rates
+from shoalbook.models.results import refit_and_store
 from shoalbook.operators.lineage import checkpoint
-from shoalbook.operators.rows import filled
+from shoalbook.sources.folders import glob, mark
 from shoalbook.sources.store import Store
 
 
@@ -38,9 +38,12 @@ def predict_stock_status(
     """
     store = Store(spark, input_dir, output_dir)
     histories = overfishing.stock_histories(_points(store), local_ratings(store.read("assessment")))
-    cases = checkpoint(histories.where(filled("overfished")))
+    cases = checkpoint(overfishing.rated_cases(histories))
     model = overfishing.train(cases.where(F.col("year") <= last_training_year))
-    model.save(model_dir or f"{store.output_dir}/overfishing_models/{store.run_id}")
+    name = f"{len(_saved_models(store)):06}.{store.run_id}"
+    model_dir = model_dir or f"{store.output_dir}/overfishing_models/{name}"
+    model.save(model_dir)
+    mark(spark, f"{model_dir}/_SUCCESS")
     scored = model.transform(cases.where(F.col("year") > last_training_year))
     return scored.select(*POINT_KEY, "overfished", "score")
 
@@ -54,18 +57,24 @@ def score_unassessed_stocks(
 ) -> DataFrame:
     """Give each local stock that was never rated its chance of being overfished in its last year.
 
-    Uses the model saved in ``model_dir``, or else learns one from all ratings.
+    Uses the model in ``model_dir``, or the newest in the output folder, or else learns one from
+    all ratings. A stock with too few ``catches`` has a null score, and ``unscored`` says so.
     """
     store = Store(spark, input_dir, output_dir)
-    ratings = local_ratings(store.read("assessment"))
-    histories = overfishing.stock_histories(_points(store), ratings)
-    if model_dir is None:
-        histories = checkpoint(histories)
-        model = overfishing.train(histories.where(filled("overfished")))
+    assessments = store.read("assessment")
+    histories = overfishing.stock_histories(_points(store), local_ratings(assessments))
+    if saved := model_dir or max(_saved_models(store), default=None):
+        model = PipelineModel.load(saved)
     else:
-        model = PipelineModel.load(model_dir)
-    unrated = overfishing.latest_unrated(histories, ratings)
-    return model.transform(unrated).select(*POINT_KEY, "score")
+        histories = checkpoint(histories)
+        model = overfishing.train(overfishing.rated_cases(histories))
+    has_enough = F.col("catches") >= overfishing.MIN_CATCHES
+    return model.transform(overfishing.latest_unrated(histories, assessments)).select(
+        *POINT_KEY,
+        "catches",
+        F.when(has_enough, F.col("score")).alias("score"),
+        F.when(~has_enough, "too_few_catches").alias("unscored"),
+    )
 
 
 def forecast_series_catch(
@@ -90,27 +99,25 @@ def cluster_catch_histories(
 
 
 def fit_production_models(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, min_catches: int = 1
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit a biomass model to every local series, giving the yearly ratios of a tier-2 result."""
-    return fit_production(_points(Store(spark, input_dir, output_dir)), min_catches)
+    return fit_production(_points(Store(spark, input_dir, output_dir)))
 
 
 def import_model_results(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    min_catches: int = 10,
-    citation_id: int = SERIES_CITATION,
-    run_id: str | None = None,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, run_id: str | None = None
 ) -> DataFrame:
-    """Append the biomass models' yearly results to the history as tier 2, and return them."""
-    store = Store(spark, input_dir, output_dir, run_id).step("import_model_results")
-    captures, species = store.read_all("capture_fact", "species")
-    fits = fit_production(series_points(captures), min_catches)
-    results = as_assessments(fits, captures, species).withColumn("citation_id", F.lit(citation_id))
-    return store.insert("assessment_history", results).select(*results.columns)
+    """Store the biomass models' yearly estimates in the history as tier 2, and return them.
+
+    They rest on a citation of their own, and take the place of an earlier run's estimates.
+    """
+    return refit_and_store(Store(spark, input_dir, output_dir, run_id).step("import_model_results"))
+
+
+def _saved_models(store: Store) -> list[str]:
+    markers = glob(store.spark, f"{store.output_dir}/overfishing_models/*/_SUCCESS")
+    return [marker.rpartition("/")[0] for marker in markers]
 
 
 def _points(store: Store) -> DataFrame:

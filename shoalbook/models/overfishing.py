@@ -20,7 +20,7 @@ _LOG_LIMIT = 2.0
 
 
 def stock_histories(points: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Features for each year in which a stock has a point or a rating, once it has five catches.
+    """Features for each year in which a stock has a point or a rating, and its ``catches`` so far.
 
     Each signal is compared, on the log scale, with its own past: the last three years against
     all years so far (``level``) and against its first years (``change``). No feature looks
@@ -47,11 +47,11 @@ def stock_histories(points: DataFrame, ratings: DataFrame) -> DataFrame:
     known = {f"{name}_known": filled(f"{name}_level").cast("double") for name in _SIGNALS}
     return (
         timeline.withColumns(ratios)
-        .where(F.col("catches") >= MIN_CATCHES)
         .withColumns(abundance)
         .withColumns(known)
         .select(
             *POINT_KEY,
+            "catches",
             (F.col("status") == "O").alias("overfished"),
             *(clamp(F.col(name), _LOG_LIMIT).alias(name) for name in _FEATURES),
         )
@@ -59,6 +59,11 @@ def stock_histories(points: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def rated_cases(histories: DataFrame) -> DataFrame:
+    """The rated years of stocks that had enough catches by then to learn from."""
+    return histories.where(filled("overfished") & (F.col("catches") >= MIN_CATCHES))
+
+
 def train(cases: DataFrame) -> PipelineModel:
     """Fit a logistic model to rated histories. It adds the chance of overfishing as ``score``.
 
@@ -76,12 +81,13 @@ def train(cases: DataFrame) -> PipelineModel:
     return Pipeline(stages=[assembler, logistic]).fit(labelled.union(prior))
 
 
-def latest_unrated(histories: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The last year's history of each stock that was never rated."""
+def latest_unrated(histories: DataFrame, assessments: DataFrame) -> DataFrame:
+    """The last year's history of each stock that no assessment of either kind gives any status."""
+    rated = assessments.where(F.trim("status") != "").select(*SERIES_KEY).distinct()
     last_year = F.max("year").over(Window.partitionBy(*SERIES_KEY))
     return (
         histories.withColumn("is_last", F.col("year") == last_year)
         .where("is_last")
-        .join(ratings.select(*SERIES_KEY).distinct(), list(SERIES_KEY), "left_anti")
+        .join(rated, list(SERIES_KEY), "left_anti")
         .drop("is_last")
     )

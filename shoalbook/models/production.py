@@ -19,13 +19,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoalbook.analysis.points import MEASURES, SERIES_KEY
+from shoalbook.analysis.points import MEASURES, POINT_KEY, SERIES_KEY
 from shoalbook.analysis.series import OUTLIER_FACTOR, fill_gaps
 from shoalbook.defaults import FIRST_YEAR, LAST_YEAR
 from shoalbook.functions.status import biomass_status
 from shoalbook.operators.joins import broadcast_if_small
+from shoalbook.operators.lineage import checkpoint
 from shoalbook.operators.rows import filled
 
+# One for each parameter. With fewer, a fit would only repeat the priors.
 MIN_OBSERVATIONS = 3
 
 # The parameters are the logs of r, of the mean ffmsy and of the first year's p. These are their
@@ -40,23 +42,27 @@ _HIGHEST_HARVEST = 0.9
 _SEARCH_STEPS = 8
 _SERIES_AT_ONCE = 512
 
-_FIT_SCHEMA = """location_id bigint, species_id bigint, method string, first_year int,
+_FIT_SCHEMA = """location_id bigint, species_id bigint, method string, caught bigint, first_year int,
     catches array<double>, shares array<double>, growth_rate double, msy double, fit_error double"""
 
 
-def fit_production(points: DataFrame, min_catches: int) -> DataFrame:
-    """The yearly biomass, ``bbmsy``, ``ffmsy`` and status of every series with enough catches.
+def fit_production(points: DataFrame) -> DataFrame:
+    """The biomass, ``bbmsy``, ``ffmsy`` and status of every point, and of the years between.
 
     ``method`` names the best evidence of the series: ``index``, ``effort`` or only ``catch``.
-    ``fit_error`` is the typical log distance between that evidence and the model.
+    ``catches`` counts its usable catches, and ``fit_error`` is the typical log distance between
+    the evidence and the model. Where the data say nothing, the estimates are null and
+    ``unfitted`` says why.
     """
-    fits = _series_rows(_with_abundance(points), min_catches).mapInPandas(_fit_batches, _FIT_SCHEMA)
+    points = checkpoint(points)
+    fits = _series_rows(_with_abundance(points)).mapInPandas(_fit_batches, _FIT_SCHEMA)
     share, msy = F.col("share"), F.col("msy")
     quantity = F.get("catches", "pos")
-    return fits.select("*", F.posexplode("shares").alias("pos", "share")).select(
+    fitted = fits.select("*", F.posexplode("shares").alias("pos", "share")).select(
         *SERIES_KEY,
         (F.col("first_year") + F.col("pos")).alias("year"),
         "method",
+        F.col("caught").alias("catches"),
         quantity.alias("quantity"),
         (share * 4 * msy / F.col("growth_rate")).alias("biomass"),
         (2 * share).alias("bbmsy"),
@@ -66,6 +72,17 @@ def fit_production(points: DataFrame, min_catches: int) -> DataFrame:
         "growth_rate",
         "fit_error",
     )
+    unfitted = (
+        F.when(~F.col("year").between(FIRST_YEAR, LAST_YEAR), "year_out_of_range")
+        .when(F.count("method").over(Window.partitionBy(*SERIES_KEY)) == 0, "too_few_catches")
+        .when(F.col("method").isNull(), "beyond_the_catches")
+    )
+    stored = points.select(*POINT_KEY, F.col("quantity").alias("stored"))
+    return (
+        fitted.join(stored, list(POINT_KEY), "full")
+        .withColumns({"quantity": F.coalesce("quantity", "stored"), "unfitted": unfitted})
+        .drop("stored")
+    )
 
 
 def as_assessments(fits: DataFrame, captures: DataFrame, species: DataFrame) -> DataFrame:
@@ -79,7 +96,8 @@ def as_assessments(fits: DataFrame, captures: DataFrame, species: DataFrame) ->
         .agg(F.max_by("area_id", "capture_id").alias("area_id"))
     )
     return (
-        fits.join(areas, list(SERIES_KEY), "left")
+        fits.where(filled("bbmsy"))
+        .join(areas, list(SERIES_KEY), "left")
         .join(broadcast_if_small(species), "species_id", "left")
         .select(
             "area_id",
@@ -134,8 +152,8 @@ def _with_abundance(points: DataFrame) -> DataFrame:
     )
 
 
-def _series_rows(points: DataFrame, min_catches: int) -> DataFrame:
-    """One row per series, with arrays over the unbroken run of its years."""
+def _series_rows(points: DataFrame) -> DataFrame:
+    """One row per series that can be fitted, with arrays over the unbroken run of its years."""
     years = F.sort_array(F.collect_list(F.struct("year", "quantity", "abundance")))
     return (
         fill_gaps(points, keep=["method", "abundance"])
@@ -147,7 +165,7 @@ def _series_rows(points: DataFrame, min_catches: int) -> DataFrame:
             years["quantity"].alias("catches"),
             years["abundance"].alias("abundance"),
         )
-        .where(F.col("caught") >= max(min_catches, 1))
+        .where(F.col("caught") >= MIN_OBSERVATIONS)
     )
 
 
@@ -188,7 +206,7 @@ def _fit(series: pd.DataFrame) -> pd.DataFrame:
     rate = np.exp(best[:, 0, 0])
     capacity = catches.sum(axis=1) / (shares * harvest).sum(axis=(1, 2))
     squares = np.square(_misfit(shares, abundance)).sum(axis=(1, 2))
-    return series[[*SERIES_KEY, "method", "first_year", "catches"]].assign(
+    return series[[*SERIES_KEY, "method", "caught", "first_year", "catches"]].assign(
         shares=list(shares[:, 0]),
         growth_rate=rate,
         msy=rate * capacity / 4,

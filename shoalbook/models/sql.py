@@ -29,9 +29,11 @@ SCORED_CASES = f"""
             AND p.species_id = r.species_id AND p.year <= r.year AND p.quantity > 0)"""
 
 UNRATED_STOCKS = f"""
-    SELECT location_id, species_id, max(year) AS year
-    FROM {POINTS} ANTI JOIN {PLAIN_RATINGS} USING (location_id, species_id)
-    GROUP BY location_id, species_id HAVING count(*) FILTER (quantity > 0) >= 5"""
+    SELECT location_id, species_id, max(year) AS year, count(*) FILTER (quantity > 0) AS catches,
+        CASE WHEN catches < 5 THEN 'too_few_catches' END AS unscored
+    FROM {POINTS}
+    ANTI JOIN (FROM assessment WHERE trim(status, ' ') <> '') USING (location_id, species_id)
+    GROUP BY location_id, species_id"""
 
 HELD_OUT_CATCHES = f"""
     SELECT location_id, species_id, max(year) AS year, arg_max(quantity, year) AS actual,

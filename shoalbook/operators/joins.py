@@ -35,11 +35,13 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     Both its rows and the bytes of its texts are counted. Beyond either limit the join shuffles.
     """
     keys = checkpoint(keys)
-    texts = (f.name for f in keys.schema if isinstance(f.dataType, StringType | BinaryType))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(0).cast("long"))
-    rows, text_bytes = keys.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
-    is_small = rows <= BROADCAST_ROWS and text_bytes <= BROADCAST_TEXT_BYTES
-    return F.broadcast(keys) if is_small else keys.hint("merge")
+    return F.broadcast(keys) if are_few(keys) else keys.hint("merge")
+
+
+def narrow_if_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a later shuffle the rows without one of the keys, if that takes no shuffle itself."""
+    keys = checkpoint(keys)
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if are_few(keys) else rows
 
 
 def look_up(rows: DataFrame, table: DataFrame, how: str = "left", **keys: Column) -> DataFrame:
@@ -68,3 +70,11 @@ def join_null_safe(
     renamed = {key: f"_summary_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(summary.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def are_few(keys: DataFrame) -> bool:
+    """Whether a flat, stored table is small enough to broadcast."""
+    texts = (f.name for f in keys.schema if isinstance(f.dataType, StringType | BinaryType))
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(0).cast("long"))
+    rows, text_bytes = keys.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    return rows <= BROADCAST_ROWS and text_bytes <= BROADCAST_TEXT_BYTES

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalbook.operators.lineage import checkpoint
@@ -11,6 +11,11 @@ from shoalbook.operators.lineage import checkpoint
 _ROW_BITS = 33
 
 
+def place_in_partition() -> Column:
+    """The number of rows before this one in its partition."""
+    return F.monotonically_increasing_id() % 2**_ROW_BITS
+
+
 def increasing_ids(
     rows: DataFrame, name: str, first: int, order_by: Sequence[str] = ()
 ) -> DataFrame:

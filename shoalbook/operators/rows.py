@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def settings_in(table: DataFrame, name: str, limit: int = 10_000) -> list[Row]:
+    """All rows of a table that people write by hand. A longer one is refused, never cut."""
+    rows = table.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"The table {name} may have at most {limit} rows.")
+    return rows
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key. Every task reduces its rows first, so a hot key stays cheap."""
     return _extreme_per_key(rows, keys, order, F.max)

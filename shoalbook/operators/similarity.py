@@ -14,12 +14,18 @@ _SIGNATURE = ["_length", "_segment", "_piece"]
 
 
 def join_nearest(
-    rows: DataFrame, text: str, dictionary: DataFrame, entry: str, max_distance: int
+    rows: DataFrame,
+    text: str,
+    dictionary: DataFrame,
+    entry: str,
+    max_distance: int,
+    last_tied: str | None = None,
 ) -> DataFrame:
     """Give each distinct row the dictionary row whose ``entry`` is nearest to its ``text``.
 
     Adds the dictionary's other columns, whose order settles ties, and ``distance``. They are
-    null if no entry lies within ``max_distance`` edits.
+    null if no entry lies within ``max_distance`` edits. ``last_tied`` names one more column, for
+    those columns of the last entry that is equally near.
     """
     segments = max_distance + 1
     details = F.struct(*(column for column in dictionary.columns if column != entry))
@@ -36,12 +42,14 @@ def join_nearest(
         .withColumn("_piece", _piece(text, segments, F.col("_shift")))
     )
     near = F.when(F.col("distance") >= 0, F.struct("distance", "_details"))
+    tied = F.when(F.col("distance") >= 0, F.struct(-F.col("distance"), "_details"))
+    more = [F.col("_tied._details").alias(last_tied)] if last_tied else []
     return (
         probes.join(broadcast_if_small(index), _SIGNATURE, "left")
         .withColumn("distance", F.levenshtein(text, entry, max_distance))
         .groupBy(*rows.columns)
-        .agg(F.min(near).alias("_nearest"))
-        .select(*rows.columns, "_nearest._details.*", "_nearest.distance")
+        .agg(F.min(near).alias("_nearest"), F.max(tied).alias("_tied"))
+        .select(*rows.columns, "_nearest._details.*", "_nearest.distance", *more)
     )
 
 

@@ -5,24 +5,29 @@ None of them appends a file twice. A cycle that is restarted under its ``run_id`
 itself the steps that it had finished.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoalbook import catalog
+from shoalbook.analysis.points import series_points
 from shoalbook.functions.numbers import total
 from shoalbook.loads import jobs as loads
 from shoalbook.loads.captures import CAPTURE_DIMENSIONS, loaded_captures, resolve_captures
-from shoalbook.loads.ledger import claim_new_files
-from shoalbook.loads.series import SeriesLoad
+from shoalbook.loads.ledger import claim_files
+from shoalbook.loads.named import LOG, NamedLoad
+from shoalbook.loads.series import MEASURED_LAYOUTS, SeriesLoad
+from shoalbook.models.results import beside_stored, refit_and_store
 from shoalbook.operators.rows import union_all
 from shoalbook.reports.jobs import ALL_AREAS, export_capture_matrix
 from shoalbook.reports.status_summary import SUMMARY_LABELS, reported_ratings, summaries_by_area
 from shoalbook.sources.deliveries import capture_rows
 from shoalbook.sources.exports import export
+from shoalbook.sources.layouts import SERIES_LAYOUTS
 from shoalbook.sources.store import Store
 from shoalbook.upkeep.jobs import rebuild_area_species
 
-MEASURED_LAYOUTS = ("effort", "index", "effort_index")
-
 
 def refresh_catch_reports(
     spark: SparkSession,
@@ -153,9 +158,75 @@ def resume_series_import(
     )
 
 
+def refresh_series_assessments(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Load all series, fit their biomass models and store the estimates as tier-2 history.
+
+    Returns every point with its estimates, beside the ratios of the original assessments. A point
+    at a location that the input folder lacks is known by its ``new_location_code``.
+    """
+    store, original = Store(spark, input_dir, output_dir, run_id), Store(spark, input_dir)
+    SeriesLoad(store.step("series"), SERIES_LAYOUTS, null_safe=True).run()
+    estimates = refit_and_store(store.step("import_model_results"))
+
+    captures, locations = store.read_all("capture_fact", "stock_location")
+    points = beside_stored(series_points(captures), estimates, original.read("assessment"))
+    new = locations.join(original.read("stock_location"), "location_id", "left_anti")
+    return points.join(new.select("location_id", "location_code"), "location_id", "left").select(
+        F.when(F.col("location_code").isNull(), F.col("location_id")).alias("stored_location_id"),
+        F.col("location_code").alias("new_location_code"),
+        *points.columns[1:],
+    )
+
+
+def load_named_deliveries(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    file_names: Sequence[str] = (),
+) -> DataFrame:
+    """Load the named catch, series and result files, and return the log of all such loads.
+
+    Nothing is written if a name was not delivered, and a delivery already loaded is skipped.
+    Without names, one file of each layout is loaded as a trial, and then all the others.
+    """
+    store = Store(spark, input_dir, output_dir)
+    waiting = NamedLoad(store)
+    waiting.load("named", file_names or waiting.first_names())
+    if not file_names:
+        waiting.load("others", None)
+    return store.read(LOG)
+
+
+def publish_sql_catalog(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, load: bool = True
+) -> DataFrame:
+    """Publish the stored tables and the species view for the SQL users of later sessions.
+
+    With ``load`` the waiting species lists and catch files are loaded next. Returns the rows that
+    a new session finds under each name before and after.
+    """
+    store = Store(spark, input_dir, output_dir)
+    catalog.publish(store)
+    before = catalog.open_catalog(spark.newSession(), store.output_dir).toArrow()
+    if load:
+        loads.import_species(spark, input_dir, store.output_dir)
+        loads.import_captures(spark, input_dir, store.output_dir, new_files_only=True)
+    after = catalog.open_catalog(spark.newSession(), store.output_dir).toArrow()
+    names = ["object_name", "object_type"]
+    counts = spark.createDataFrame(before, [*names, "rows_before"])
+    return counts.join(spark.createDataFrame(after, [*names, "rows_after"]), names)
+
+
 def _load_instalment(store: Store, max_files: int) -> bool:
     """Load some of the new catch files, all of them or none. False if there were none left."""
-    feed = claim_new_files(store, "capture_fact", store.read("capture_feed"), max_files)
+    feed = claim_files(store, "capture_fact", store.read("capture_feed"), True, max_files)
     if feed.isEmpty():
         return False
     dimensions = store.read_all(*CAPTURE_DIMENSIONS)

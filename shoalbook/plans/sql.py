@@ -17,6 +17,8 @@ from shoalbook.reports.sql import (
     MATRIX_CELLS,
     share_columns,
 )
+from shoalbook.sources.schemas import STORED_TABLES
+from shoalbook.species.sql import REGIONAL_VIEW
 from shoalbook.upkeep.sql import BRIDGE_OF_ALIASES
 
 # Each step takes the name of the table that it changes, so the later steps read its result.
@@ -64,3 +66,17 @@ APPENDED_SERIES_PER_YEAR = f"""
         coalesce(sum(quantity), 0) AS quantity
     FROM {appended_series("'effort', 'index', 'effort_index'", "IS NOT DISTINCT FROM")}
     GROUP BY layout, year"""
+
+_OBJECT_SIZES = " UNION ALL ".join(
+    [
+        *(f"SELECT '{table}', 'table', count(*) FROM {table}" for table in STORED_TABLES),
+        f"SELECT 'species_view', 'view', count(*) FROM ({REGIONAL_VIEW})",
+    ]
+)
+
+PUBLISHED_ROW_COUNTS = f"""
+    FROM ({_OBJECT_SIZES}) earlier(object_name, object_type, rows_before)
+    NATURAL JOIN (
+        WITH species AS MATERIALIZED ({SPECIES_AFTER_IMPORT}),
+        capture_fact AS (FROM capture_fact UNION ALL BY NAME ({IMPORTED_CAPTURES}))
+        {_OBJECT_SIZES}) later(object_name, object_type, rows_after)"""

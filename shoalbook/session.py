@@ -1,4 +1,7 @@
-"""A Spark session with the settings that suit these jobs. Any other session works as well."""
+"""A Spark session with the settings that suit these jobs.
+
+Any other session gives the same results. Give it the adaptive settings too, for hot keys.
+"""
 
 from collections.abc import Mapping
 

@@ -1,48 +1,65 @@
-"""Reading a folder of delivered CSV files as the three delivery tables.
+"""Reading a folder of delivered CSV files as the delivery tables.
 
 The folder tells the layouts apart::
 
-    captures/**                     official catches          -> capture_feed
-    series/<layout>_<number>*.csv   local series              -> series_feed
-    <layout>/**                     everything else, by line  -> file_lines
+    captures/**          official catches          -> capture_feed
+    series/<layout>*     local series              -> series_feed
+    <layout>/**          everything else, by line  -> file_lines
+
+A record is one line. A catch or series line with broken quoting, or one that ends before its
+quantity, is no record: it goes to ``damaged_lines``. So do the pieces of a quoted line break.
 
 ``file_name`` is the path below the folder and ``sent_at`` the file's modification time.
-``row_id`` follows the files by time and name, and the rows in file order. Large files are read
-by many tasks, and no row is shuffled to number it.
+``row_id`` follows the files by time and name, and the rows in file order. Files are only listed
+here. A job scans just the layouts that it uses, and no row is copied or shuffled to number it.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
-from fnmatch import fnmatchcase
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoalbook.operators.joins import broadcast_if_few
-from shoalbook.operators.lineage import checkpoint
-from shoalbook.operators.numbering import consecutive_ids
+from shoalbook.functions.csv_lines import field_value, is_damaged, split_fields
+from shoalbook.operators.joins import BROADCAST_ROWS, broadcast_if_few
+from shoalbook.operators.numbering import consecutive_ids, place_in_partition
 from shoalbook.operators.rows import union_all
-from shoalbook.sources.folders import glob, literal
-from shoalbook.sources.layouts import CAPTURE_LAYOUT, LINE_LAYOUTS, SERIES_LAYOUTS
-from shoalbook.sources.schemas import SCHEMAS, Schema, ddl
+from shoalbook.sources.deliveries import with_fields
+from shoalbook.sources.folders import exists, glob, literal
+from shoalbook.sources.layouts import CAPTURE, CAPTURE_LAYOUT, LINE_LAYOUTS, SERIES_LAYOUTS
+from shoalbook.sources.schemas import SCHEMAS
 from shoalbook.sources.shapes import conform, empty_table
 
-# Per delivery table and layout: where the files lie, and their fields unless they stay lines.
-_FILES: dict[str, dict[str, tuple[str, Schema | None]]] = {
-    "capture_feed": {"captures": ("captures/*", CAPTURE_LAYOUT)},
-    "series_feed": {
-        layout: (f"series/{layout}_[0-9]*", fields) for layout, fields in SERIES_LAYOUTS.items()
-    },
-    "file_lines": {layout: (f"{layout}/*", None) for layout in LINE_LAYOUTS},
+SPLIT_BYTES = 128 * 2**20
+
+_FIELDS = {CAPTURE: CAPTURE_LAYOUT, **SERIES_LAYOUTS}
+# The folder of each layout, per table.
+_FOLDERS = {
+    "capture_feed": {CAPTURE: "captures"},
+    "series_feed": dict.fromkeys(SERIES_LAYOUTS, "series"),
+    "file_lines": {layout: layout for layout in LINE_LAYOUTS},
 }
-DELIVERY_TABLES = tuple(_FILES)
+_FOLDERS["damaged_lines"] = _FOLDERS["capture_feed"] | _FOLDERS["series_feed"]
 
 _ROWS_PER_SPLIT = 2**31
+_SPLIT = ["_path", "_split"]
+
 
+def has_delivered_files(
+    spark: SparkSession, folder: str, table: str, layout: str | None = None
+) -> bool:
+    """Whether there is a folder, even an empty one, for the table's files or one layout of them."""
+    names = {name for own, name in _FOLDERS.get(table, {}).items() if layout in (None, own)}
+    return any(exists(spark, f"{folder}/{name}") for name in names)
 
-def belongs_to(table: str, file_name: str) -> bool:
-    """Whether a file lies where the files of the delivery table do."""
-    return any(fnmatchcase(file_name, pattern) for pattern, _ in _FILES[table].values())
+
+def list_delivered_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The ``file_name`` and ``sent_at`` of each of a table's files. None is opened."""
+    paths = [path for found in _paths(spark, folder, table, None).values() for path in found]
+    files = _listing(spark, folder, paths) if paths else empty_table(spark, SCHEMAS[table])
+    return files.select("file_name", "sent_at")
 
 
 def read_delivered_files(
@@ -53,65 +70,102 @@ def read_delivered_files(
     after_row_id: int = 0,
 ) -> DataFrame:
     """The files of one delivery table, or those of them in ``file_names``, as untouched text."""
-    scans = []
-    for layout, (pattern, fields) in _FILES[table].items():
-        if file_names is None:
-            # Spark lists a folder in parallel, so it is given the folder and not each file.
-            paths = glob(spark, f"{folder}/{pattern.removesuffix('/*')}")
-        else:
-            paths = [f"{folder}/{name}" for name in file_names if fnmatchcase(name, pattern)]
-        if paths:
-            scans.append(_scan(spark, list(map(literal, paths)), layout, fields))
-    if not scans:
-        return empty_table(spark, SCHEMAS[table])
-    root = urlsplit(glob(spark, folder)[0]).path
-    return conform(_number_rows(union_all(scans), root, after_row_id), SCHEMAS[table])
-
-
-def _scan(spark: SparkSession, paths: list[str], layout: str, fields: Schema | None) -> DataFrame:
-    reader = spark.read.option("recursiveFileLookup", True)
-    if fields is None:
-        rows = reader.schema("line string").text(paths)
-    else:
-        as_text = ddl(dict.fromkeys(fields, "string"))
-        rows = reader.csv(paths, schema=as_text, header=True, escape='"')
-    return rows.withColumns(
-        {
-            "layout": F.lit(layout),
-            "sent_at": F.col("_metadata.file_modification_time"),
-            "_path": F.col("_metadata.file_path"),
-            "_split": F.col("_metadata.file_block_start"),
-            "_position": F.monotonically_increasing_id(),
-        }
+    parts = [empty_table(spark, SCHEMAS[table])]
+    if not (paths := _paths(spark, folder, table, file_names)):
+        return parts[0]
+    files = _listing(spark, folder, [path for found in paths.values() for path in found])
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(SPLIT_BYTES))
+    splits = files.withColumn("_split", F.explode(starts))
+    splits = consecutive_ids(splits, "_rank", 0, ["sent_at", "file_name", "_split"])
+    later_splits = splits.where("_split > 0").count()
+    splits = broadcast_if_few(splits)
+
+    rank = F.coalesce("_rank", F.raise_error(F.lit("A file changed while it was being listed.")))
+    row_id = rank * _ROWS_PER_SPLIT + F.col("_place") + after_row_id
+    for layout, found in paths.items():
+        lines = _scan(spark, found)
+        if "line_no" in SCHEMAS[table]:
+            lines = _with_line_numbers(lines, later_splits)
+        lines = lines.join(splits, [*_SPLIT, "_modified"], "left").withColumn("row_id", row_id)
+        rows = lines if table == "file_lines" else _parse(lines, layout, table == "damaged_lines")
+        parts.append(conform(rows.withColumn("layout", F.lit(layout)), SCHEMAS[table]))
+    return union_all(parts)
+
+
+def _paths(
+    spark: SparkSession, folder: str, table: str, names: Sequence[str] | None
+) -> dict[str, list[str]]:
+    """The patterns to read per layout. Spark lists a folder in parallel, so it gets whole ones."""
+    layouts = {name: layout for layout, name in _FOLDERS[table].items()}
+    if names is None:
+        names = [name for name in layouts if name != "series" and exists(spark, f"{folder}/{name}")]
+        series = glob(spark, f"{folder}/series/[^_.]*") if "series" in layouts else ()
+        names += [f"series/{path.rpartition('/')[2]}" for path in series]
+    paths = defaultdict(list)
+    for name in names:
+        top = name.partition("/")[0]
+        if top in layouts:
+            layout = _series_layout(name) if top == "series" else layouts[top]
+            paths[layout].append(literal(f"{folder}/{name}"))
+    return paths
+
+
+def _series_layout(name: str) -> str:
+    longest_first = "|".join(sorted(SERIES_LAYOUTS, key=len, reverse=True))
+    if found := re.match(f"series/({longest_first})(?![a-z])", name):
+        return found[1]
+    raise ValueError(f"The name of {name} must begin with its layout: {', '.join(SERIES_LAYOUTS)}.")
+
+
+def _listing(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+    root = urlsplit(glob(spark, folder)[0]).path.rstrip("/")
+    escaped = F.parse_url("_metadata.file_path", F.lit("PATH"))
+    path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).select(
+        F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("sent_at"),
+        F.col("modificationTime").alias("_modified"),
+        F.col("_metadata.file_path").alias("_path"),
+        "length",
     )
 
 
-def _number_rows(rows: DataFrame, root: str, after_row_id: int) -> DataFrame:
-    """Add file_name, line_no and row_id from the number of rows in each split.
+def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each line with its ``_place``, from 1, in a split of exactly :data:`SPLIT_BYTES`.
 
-    The files are scanned only once. Spark sizes splits by the cores that it has at the moment,
-    so a second scan could cut them elsewhere.
+    Spark would size splits by the cores that it has at the moment, and put small ones together.
+    A scan keeps the settings of the session that made it, so it gets a session of its own.
     """
-    rows = checkpoint(rows)
-    splits = rows.groupBy("sent_at", "_path", "_split").agg(
-        F.min("_position").alias("_first"), F.count("*").alias("_rows")
-    )
-    splits_above = (
-        Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    path = F.url_decode(F.replace(F.parse_url("_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    splits = splits.withColumns(
-        {
-            "file_name": F.substr(path, F.lit(len(root.rstrip("/")) + 2)),
-            "_above": F.coalesce(F.sum("_rows").over(splits_above), F.lit(0)),
-        }
-    )
-    splits = consecutive_ids(splits, "_rank", 0, ["sent_at", "file_name", "_split"]).drop("sent_at")
-
-    in_split = F.col("_position") - F.col("_first") + 1
-    return rows.join(broadcast_if_few(splits), ["_path", "_split"], "left").withColumns(
-        {
-            "line_no": F.col("_above") + in_split,
-            "row_id": F.col("_rank") * _ROWS_PER_SPLIT + in_split + after_row_id,
-        }
+    session = spark.newSession()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{setting}", SPLIT_BYTES)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session.read.text(paths, recursiveFileLookup=True).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("_modified"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        (place_in_partition() + 1).alias("_place"),
     )
+
+
+def _with_line_numbers(lines: DataFrame, later_splits: int) -> DataFrame:
+    """Lines need counting beforehand only if some file has more than one split."""
+    if not later_splits:
+        return lines.withColumn("line_no", F.col("_place"))
+    so_far = F.sum("count").over(Window.partitionBy("_path").orderBy("_split"))
+    above = lines.groupBy(*_SPLIT).count().withColumn("_above", so_far - F.col("count"))
+    above = above.where("_split > 0")
+    above = F.broadcast(above) if later_splits <= BROADCAST_ROWS else above
+    line_no = F.zeroifnull("_above") + F.col("_place")
+    return lines.join(above, _SPLIT, "left").withColumn("line_no", line_no)
+
+
+def _parse(lines: DataFrame, layout: str, damaged: bool) -> DataFrame:
+    """The records among a layout's lines, field by field, or else the lines that are damaged."""
+    line, names = F.col("line"), list(_FIELDS[layout])
+    body = lines.where("(_split > 0 OR _place > 1) AND line != ''")
+    split = with_fields(body, F.when(~is_damaged(line), split_fields(line)))
+    is_record = F.zeroifnull(F.array_size("fields")) > names.index("quantity")
+    fields = {name: field_value(F.col("fields"), at, "string") for at, name in enumerate(names)}
+    return split.where(~is_record) if damaged else split.where(is_record).withColumns(fields)

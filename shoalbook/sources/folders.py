@@ -7,9 +7,8 @@ from pyspark.sql import SparkSession
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a Hadoop glob pattern, sorted."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or ())
+    system, path = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
 def literal(path: str) -> str:
@@ -20,3 +19,20 @@ def literal(path: str) -> str:
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     return bool(glob(spark, path))
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    system, path = _resolve(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
+def mark(spark: SparkSession, marker: str) -> None:
+    """Create an empty file where there is none yet."""
+    system, path = _resolve(spark, marker)
+    system.create(path, False).close()
+
+
+def _resolve(spark: SparkSession, text: str) -> tuple:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(text)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,37 +1,57 @@
-"""Turning dropped CSV files into rows of the Parquet delivery tables."""
+"""Turning dropped CSV files into rows of the Parquet delivery tables.
 
-from collections.abc import Sequence
+A delivery is a file name with its stamp, so a file that is sent again under its name lands again.
+"""
+
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoalbook.operators.lineage import checkpoint
 from shoalbook.operators.rows import union_all
-from shoalbook.sources.csv_files import DELIVERY_TABLES, belongs_to, read_delivered_files
-from shoalbook.sources.store import Store
+from shoalbook.sources.csv_files import list_delivered_files, read_delivered_files
+from shoalbook.sources.folders import exists
+from shoalbook.sources.schemas import DELIVERY_TABLES, SCHEMAS, ddl
+from shoalbook.sources.shapes import empty_table
+
+_DELIVERY = ["file_name", "sent_at"]
+
+
+def land_new_files(spark: SparkSession, drop_dir: str, tables_dir: str, per_batch: int) -> None:
+    """Append the deliveries that their tables lack, oldest first and after all rows there."""
+    for table in DELIVERY_TABLES:
+        landed = _landed(spark, tables_dir, table).select(*_DELIVERY).distinct()
+        new = list_delivered_files(spark, drop_dir, table).join(landed, _DELIVERY, "left_anti")
+        oldest_first = checkpoint(new).orderBy("sent_at", "file_name").toLocalIterator()
+        for files in batched(oldest_first, per_batch):
+            land_files(spark, drop_dir, table, [file.file_name for file in files], tables_dir)
 
 
 def land_files(
-    spark: SparkSession, drop_dir: str, file_names: Sequence[str], tables_dir: str
+    spark: SparkSession, drop_dir: str, table: str, file_names: list[str], tables_dir: str
 ) -> None:
-    """Append the named files to their tables, after all rows there. Landed files are skipped."""
-    for table in DELIVERY_TABLES:
-        offered = {name for name in file_names if belongs_to(table, name)}
-        if not offered:
-            continue
-        named = F.when(F.col("file_name").isin(offered), F.col("file_name"))
-        stored = Store(spark, tables_dir).read(table)
-        last_row_id, landed = stored.agg(F.max("row_id"), F.collect_set(named)).first()
-        new = sorted(offered - set(landed))
-        if new:
-            rows = read_delivered_files(spark, drop_dir, table, new, last_row_id or 0)
-            rows.write.mode("append").parquet(f"{tables_dir}/{table}.parquet")
-
-
-def rows_per_landed_file(store: Store) -> DataFrame:
-    """The number of rows that each file has in its delivery table."""
+    """Append the named files to a table, and before that their damaged lines to theirs."""
+    if table != "file_lines":
+        damaged = read_delivered_files(spark, drop_dir, "damaged_lines", file_names)
+        unseen = damaged.join(_landed(spark, tables_dir, "damaged_lines"), _DELIVERY, "left_anti")
+        unseen.write.mode("append").parquet(f"{tables_dir}/damaged_lines.parquet")
+    last_row_id = _landed(spark, tables_dir, table).agg(F.max("row_id")).first()[0]
+    rows = read_delivered_files(spark, drop_dir, table, file_names, last_row_id or 0)
+    rows.write.mode("append").parquet(f"{tables_dir}/{table}.parquet")
+
+
+def rows_per_landed_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of rows that each file name has in each table."""
     return union_all(
-        store.read(table)
+        _landed(spark, tables_dir, table)
         .groupBy(F.lit(table).alias("table_name"), "file_name")
         .agg(F.count("*").alias("row_count"))
-        for table in DELIVERY_TABLES
+        for table in (*DELIVERY_TABLES, "damaged_lines")
     )
+
+
+def _landed(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    path = f"{tables_dir}/{table}.parquet"
+    reader = spark.read.schema(ddl(SCHEMAS[table]))
+    return reader.parquet(path) if exists(spark, path) else empty_table(spark, SCHEMAS[table])

@@ -16,6 +16,7 @@ def _series(*measures: str) -> Schema:
     return schema(f"stock_ref, scientific_name, common_name, year int, {numbers}location_code")
 
 
+CAPTURE = "capture"
 CAPTURE_LAYOUT = schema(
     "reporter, species_code, area_code, unit, year int, quantity double, qualifier"
 )

@@ -56,7 +56,21 @@ SCHEMAS: dict[str, Schema] = {
     "assessment": _ASSESSMENT,
     "assessment_history": _ASSESSMENT,
     "assessment_current": _ASSESSMENT,
-    "loaded_files": schema("table_name, file_name, run_id"),
+    "loaded_files": schema(
+        "table_name, layout, file_name, sent_at timestamp_ntz, run_id, streamed boolean"
+    ),
+    "delivery_log": schema(
+        """layout, file_name, sent_at timestamp_ntz, call_no int, delivered_rows bigint,
+        stored_rows bigint, no_species_rows bigint, new_locations bigint"""
+    ),
+    "corrections": schema(
+        "position int, table_name, match_column, match_values array<string>, set_column, new_value"
+    ),
+    "correction_log": schema("table_name, row_id bigint, column_name, old_value, new_value"),
+    "status_map": schema("label, status"),
+    "species_editions": schema("text, url, citation_id bigint"),
+    "merged_locations": schema("location_id bigint, kept_id bigint"),
+    "sql_catalog": schema("object_name, object_type, definition, input_dir"),
     "merged_series": schema(
         """location_id bigint, species_id bigint, year int, quantity double, effort double,
         index_value double, action"""
@@ -65,11 +79,10 @@ SCHEMAS: dict[str, Schema] = {
         """source, area_code, method, grade, run_year int, tier int, citation_id bigint,
         result_flag, registrations bigint"""
     ),
-    "source_imports": schema("source, run_id"),
     "source_results": schema(
         """source, line_no int, stock, scientific_name, variable, year int, mean double, sd double,
         status, area_code, method, grade, run_year int, tier int, citation_id bigint, result_flag,
-        run_id"""
+        source_key bigint"""
     ),
     "passed_observations": schema("location_key, year int, quantity double"),
     "catch_totals": schema(
@@ -85,7 +98,7 @@ SCHEMAS: dict[str, Schema] = {
     ),
     "latest_catches": schema(
         """reporter, species_code, area_code, unit, year int, quantity double, qualifier,
-        sent_at timestamp_ntz, row_id bigint"""
+        sent_at timestamp_ntz, row_id bigint, bucket int"""
     ),
     "capture_feed": schema(
         f"{_DELIVERED}, reporter, species_code, area_code, unit, year, quantity, qualifier"
@@ -95,6 +108,30 @@ SCHEMAS: dict[str, Schema] = {
         index_value, location_code"""
     ),
     "file_lines": schema(f"{_DELIVERED}, layout, line_no int, line"),
+    "damaged_lines": schema(f"{_DELIVERED}, layout, line_no int, line"),
+}
+SCHEMAS |= {f"new_{table}": SCHEMAS[table] for table in ("species_group", "citation")}
+
+STORED_TABLES = (
+    "fishing_area",
+    "species",
+    "species_alias",
+    "species_group",
+    "citation",
+    "area_species",
+    "stock_location",
+    "capture_fact",
+    "assessment",
+)
+DELIVERY_TABLES = ("capture_feed", "series_feed", "file_lines")
+
+# The whole-number column by which a large table's writes are split into folders.
+PARTITIONED_BY = {
+    "capture_fact": "area_id",
+    "assessment_history": "area_id",
+    "assessment_current": "area_id",
+    "source_results": "source_key",
+    "latest_catches": "bucket",
 }
 
 DELIVERY_NOTES = ("file_name", "layout", "location_code")
@@ -107,6 +144,8 @@ ID_USERS = {
     "fishing_area": ("capture_fact", "assessment", "area_species"),
     "species": ("capture_fact", "assessment", "area_species", "species_alias"),
     "stock_location": ("capture_fact", "assessment"),
+    "species_alias": ("capture_fact", "assessment", "area_species"),
+    "citation": ("capture_fact", "assessment"),
 }
 
 

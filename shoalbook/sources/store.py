@@ -3,35 +3,49 @@
 The input folder holds ``<table>.parquet`` and is never changed. Every write is an ordinary
 Parquet write to a new subfolder of ``<output folder>/<table>/``, and it counts from the moment
 that Spark leaves its ``_SUCCESS`` marker there. A table is its latest replacement, or else its
-input, plus the appends since. So an append copies nothing, a stopped job leaves the old table
-as it was, and nothing is ever deleted. One job at a time may write to a table.
+input, plus the appends and the rewritten partitions since. So a write costs only what it changes,
+a stopped job leaves the old table as it was, and nothing is ever deleted. One job at a time may
+write to a table.
 """
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cached_property
+from itertools import takewhile
 from typing import Literal, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalbook.operators.lineage import fresh_folder
 from shoalbook.operators.numbering import consecutive_ids, increasing_ids
 from shoalbook.operators.rows import union_all
-from shoalbook.sources.csv_files import DELIVERY_TABLES, read_delivered_files
-from shoalbook.sources.folders import exists, glob
-from shoalbook.sources.schemas import ASSESSMENT_KINDS, ID_USERS, SCHEMAS, ddl, id_column
+from shoalbook.sources.csv_files import has_delivered_files, read_delivered_files
+from shoalbook.sources.folders import exists, glob, mark
+from shoalbook.sources.schemas import (
+    ASSESSMENT_KINDS,
+    DELIVERY_TABLES,
+    ID_USERS,
+    PARTITIONED_BY,
+    SCHEMAS,
+    STORED_TABLES,
+    ddl,
+    id_column,
+)
 from shoalbook.sources.shapes import conform, empty_table
 
-Mode = Literal["append", "replace"]
+Mode = Literal["append", "replace", "rewrite"]
+Partition = int | None
+
+_GROUP = "group-"
 
 
 class Write(NamedTuple):
-    """A finished write, as its folder ``<number>.<mode>.<run id>.<attempt>`` describes it."""
+    """A finished write, as its folder ``write=<number>.<mode>.<run id>.<attempt>`` has it."""
 
     number: int
     mode: Mode
@@ -42,7 +56,7 @@ class Write(NamedTuple):
 class Store:
     """An input folder together with the changes that jobs have written to an output folder.
 
-    A run appends to a table once and replaces it once. Writes that the same ``run_id`` has
+    A run writes to a table once in each mode. Writes that the same ``run_id`` has
     already finished are skipped, so a stopped run can simply be started again under its id.
     Without an id every run is a new one, and without ``output_dir`` it writes to a new folder
     under ``spark.checkpoint.dir``.
@@ -64,6 +78,7 @@ class Store:
         self.run_id = run_id or uuid.uuid4().hex
         self._output_dir = None if output_dir is None else str(output_dir)
         self._inputs: dict[str, DataFrame] = {}
+        self._group: str | None = None
 
     @cached_property
     def output_dir(self) -> str:
@@ -73,19 +88,36 @@ class Store:
 
     def step(self, name: str | int) -> "Store":
         """The same store for one step of this run, which may write to the same tables again."""
-        return Store(self.spark, self.input_dir, self.output_dir, f"{self.run_id}-{name}")
+        step = Store(self.spark, self.input_dir, self.output_dir, f"{self.run_id}-{name}")
+        step._inputs = self._inputs
+        return step
+
+    def has(self, table: str, layout: str | None = None) -> bool:
+        """Whether the table was given or written. Of CSV files, one layout may be asked for."""
+        is_assessment = table == "assessment" or table in ASSESSMENT_KINDS
+        written = ASSESSMENT_KINDS if is_assessment else [table]
+        return self._has_input(table, layout) or any(map(self.writes, written))
 
     def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later writes do not show in the returned DataFrame."""
+        """The table as it is now. Later writes do not show in the returned DataFrame.
+
+        A stored table or a delivery that is missing is an error, and any other table is empty.
+        """
         if table == "assessment" and any(map(self.writes, ASSESSMENT_KINDS)):
             return union_all(map(self.read, ASSESSMENT_KINDS))
         live = self.live_writes(table)
         if not live:
+            is_required = table in (*STORED_TABLES, *ASSESSMENT_KINDS, *DELIVERY_TABLES)
+            if is_required and not self.has(table):
+                raise FileNotFoundError(f"The input folder {self.input_dir} has no {table}.")
             return self._input(table)
-        written = self.read_writes(table, live)
+        written = self.read_written(table)
         if live[0].mode == "replace" or table not in SCHEMAS:
             return written
-        return self._input(table).union(written)
+        given = self._input(table)
+        if rewritten := set().union(*map(self._rewritten, live)):
+            given = given.where(~in_partitions(table, rewritten))
+        return given.union(written)
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         """Several tables, in the order asked for."""
@@ -98,11 +130,10 @@ class Store:
 
     def read_written(self, table: str) -> DataFrame:
         """The rows of the table that lie in the output folder."""
-        return self.read_writes(table, self.live_writes(table))
-
-    def read_writes(self, table: str, writes: Sequence[Write]) -> DataFrame:
-        """The rows of some writes to the table, even of ones that have since been replaced."""
-        paths = [write.path for write in writes]
+        live = self.live_writes(table)
+        paths = [write.path for write in live]
+        if any(write.mode == "rewrite" for write in live[1:]):
+            paths = [path for folders in self.partitions(table).values() for path in folders]
         return self._parquet(table, *paths) if paths else empty_table(self.spark, SCHEMAS[table])
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
@@ -113,6 +144,23 @@ class Store:
         """Add the rows to the table, and return them as stored. Missing columns are null."""
         return self.finished(table, "append") or self._write(table, rows, "append")
 
+    def rewrite(self, table: str, rows: DataFrame, changes: DataFrame) -> None:
+        """Make the rows the whole table, writing only the partitions that ``changes`` has rows in.
+
+        So ``rows`` need not cover the other partitions. Without changes nothing is written.
+        """
+        if table == "assessment":
+            with self.together():
+                for part, kind in ASSESSMENT_KINDS.items():
+                    self.rewrite(part, *(t.where(F.col("kind") == kind) for t in (rows, changes)))
+        elif table not in PARTITIONED_BY:
+            if not changes.isEmpty():
+                self.replace(table, rows)
+        elif not self.finished(table, "rewrite"):
+            touched = [row[0] for row in changes.select(PARTITIONED_BY[table]).distinct().collect()]
+            if touched:
+                self._write(table, rows.where(in_partitions(table, touched)), "rewrite", touched)
+
     def insert(
         self, table: str, rows: DataFrame, order_by: Sequence[str] = (), mode: Mode = "append"
     ) -> DataFrame:
@@ -122,9 +170,22 @@ class Store:
         """
         number = consecutive_ids if table in ID_USERS else increasing_ids
         return self.finished(table, mode) or self._write(
-            table, number(rows, id_column(table), self._highest_id(table) + 1, order_by), mode
+            table, number(rows, id_column(table), self.highest_id(table) + 1, order_by), mode
         )
 
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Let the block's writes count, all at once, when it ends. Until then no read sees them."""
+        if self._group:
+            yield
+            return
+        self._group = f"{_GROUP}{uuid.uuid4().hex}"
+        try:
+            yield
+            mark(self.spark, f"{self.output_dir}/_groups/{self._group}")
+        finally:
+            self._group = None
+
     @contextmanager
     def alongside(self, **reports: DataFrame) -> Iterator[None]:
         """Replace the named tables while the block runs, so that reports do not hold up a load."""
@@ -143,10 +204,12 @@ class Store:
         if self._output_dir is None:
             return []
         found = []
-        for marker in glob(self.spark, f"{self._output_dir}/{table}/*/_SUCCESS"):
+        for marker in glob(self.spark, f"{self._output_dir}/{table}/write=*/_SUCCESS"):
             path = marker.rpartition("/")[0]
-            number, mode, run_id, _ = path.rpartition("/")[2].split(".")
-            found.append(Write(int(number), mode, run_id, path))
+            number, mode, run_id, attempt = path.rpartition("=")[2].split(".")
+            is_alone = not attempt.startswith(_GROUP)
+            if is_alone or exists(self.spark, f"{self._output_dir}/_groups/{attempt}"):
+                found.append(Write(int(number), mode, run_id, path))
         return sorted(found)
 
     def live_writes(self, table: str) -> list[Write]:
@@ -155,6 +218,44 @@ class Store:
         replacements = [index for index, write in enumerate(writes) if write.mode == "replace"]
         return writes[max(replacements, default=0) :]
 
+    def partitions(self, table: str) -> dict[Partition, list[str]]:
+        """The folders that now hold each written partition of the table, oldest first."""
+        folders: dict[Partition, list[str]] = {}
+        for write in self.live_writes(table):
+            for partition in self._rewritten(write):
+                folders.pop(partition, None)
+            for path in glob(self.spark, f"{write.path}/{PARTITIONED_BY[table]}=*"):
+                folders.setdefault(_partition_of(path), []).append(path)
+        return folders
+
+    def finished(self, table: str, mode: Mode) -> DataFrame | None:
+        """The rows that this run has already written to the table in that mode, if it has."""
+        for write in self.writes(table):
+            if (write.run_id, write.mode) == (self.run_id, mode):
+                return self._parquet(table, write.path)
+        return None
+
+    def highest_id(self, table: str) -> int:
+        """The highest id in use, found with as little scanning as the table allows."""
+        key = id_column(table)
+        holders = ["assessment" if table in ASSESSMENT_KINDS else table]
+        # New rows of a dimension skip dangling ids, or they would adopt old facts.
+        holders += ID_USERS.get(table, ())
+        if table in ("capture_fact", "stock_location"):
+            # Ids rise from append to append, so the newest one that has rows is enough.
+            for write in takewhile(lambda write: write.mode == "append", self.writes(table)[::-1]):
+                highest = self._parquet(table, write.path).agg(F.max(key)).first()[0]
+                if highest is not None:
+                    return highest
+        ids = [self.read(holder).select(key) for holder in holders if self.has(holder)]
+        return (union_all(ids).agg(F.max(key)).first()[0] or 0) if ids else 0
+
+    def _has_input(self, table: str, layout: str | None = None) -> bool:
+        name = "assessment" if table in ASSESSMENT_KINDS else table
+        return exists(self.spark, f"{self.input_dir}/{name}.parquet") or has_delivered_files(
+            self.spark, self.input_dir, table, layout
+        )
+
     def _input(self, table: str) -> DataFrame:
         """An input is listed once, so all steps of a job see the same files while more arrive."""
         if table not in self._inputs:
@@ -168,22 +269,27 @@ class Store:
             return self._input("assessment").where(F.col("kind") == ASSESSMENT_KINDS[table])
         path = f"{self.input_dir}/{table}.parquet"
         if exists(self.spark, path):
-            return self._parquet(table, path)
-        if table in DELIVERY_TABLES:
+            return self.spark.read.schema(ddl(SCHEMAS[table])).parquet(path)
+        if self._has_input(table):
             return read_delivered_files(self.spark, self.input_dir, table)
         return empty_table(self.spark, SCHEMAS[table])
 
     def _parquet(self, table: str, *paths: str) -> DataFrame:
-        reader = self.spark.read
-        return (reader.schema(ddl(SCHEMAS[table])) if table in SCHEMAS else reader).parquet(*paths)
-
-    def finished(self, table: str, mode: Mode) -> DataFrame | None:
-        for write in self.writes(table):
-            if (write.run_id, write.mode) == (self.run_id, mode):
-                return self._parquet(table, write.path)
-        return None
-
-    def _write(self, table: str, rows: DataFrame, mode: Mode) -> DataFrame:
+        if table not in SCHEMAS:
+            return self.spark.read.parquet(*paths)
+        reader = self.spark.read.schema(ddl(SCHEMAS[table]))
+        if table not in PARTITIONED_BY:
+            return reader.parquet(*paths)
+        reader = reader.option("basePath", f"{self.output_dir}/{table}")
+        return reader.parquet(*paths).selectExpr(*SCHEMAS[table])
+
+    def _rewritten(self, write: Write) -> set[Partition]:
+        markers = glob(self.spark, f"{write.path}/_rewrites.*") if write.mode == "rewrite" else ()
+        return set(map(_partition_of, markers))
+
+    def _write(
+        self, table: str, rows: DataFrame, mode: Mode, rewritten: Collection[Partition] = ()
+    ) -> DataFrame:
         if table == "assessment":
             raise ValueError(f"Write assessments to {' or '.join(ASSESSMENT_KINDS)}.")
         if table in ASSESSMENT_KINDS:
@@ -191,22 +297,27 @@ class Store:
         if table in SCHEMAS:
             rows = conform(rows, SCHEMAS[table])
         number = max((write.number for write in self.writes(table)), default=0) + 1
-        path = f"{self.output_dir}/{table}/{number:06}.{mode}.{self.run_id}.{uuid.uuid4().hex[:8]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        attempt = self._group or uuid.uuid4().hex[:8]
+        path = f"{self.output_dir}/{table}/write={number:06}.{mode}.{self.run_id}.{attempt}"
+        # A partition that a rewrite leaves empty gets no folder, so markers name them all.
+        for partition in rewritten:
+            mark(self.spark, f"{path}/_rewrites.{partition}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        # Every task writes its own files to the partitions, so a hot one needs no shuffle.
+        writer.parquet(path, mode="append", partitionBy=PARTITIONED_BY.get(table))
+        if table in SCHEMAS:
+            return self._parquet(table, path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _highest_id(self, table: str) -> int:
-        """The highest id in use, found with as little scanning as the table allows."""
-        key = id_column(table)
-        holders = ["assessment" if table in ASSESSMENT_KINDS else table]
-        if table in ID_USERS and self.read_written(table).isEmpty():
-            # The first new rows of a dimension skip dangling ids, or they would adopt old facts.
-            holders += ID_USERS[table]
-        if table == "capture_fact":
-            # Ids rise from write to write, so the newest write that has rows is enough.
-            for write in reversed(self.live_writes(table)):
-                highest = self._parquet(table, write.path).agg(F.max(key)).first()[0]
-                if highest is not None:
-                    return highest
-        ids = union_all(self.read(holder).select(key) for holder in holders)
-        return ids.agg(F.max(key)).first()[0] or 0
+
+def in_partitions(table: str, partitions: Collection[Partition]) -> Column:
+    """Whether a row of the table lies in one of the partitions; never null."""
+    column = PARTITIONED_BY[table]
+    numbers = ", ".join(str(partition) for partition in partitions if partition is not None)
+    listed = F.expr(f"{column} IS NOT NULL AND {column} IN ({numbers})" if numbers else "false")
+    return listed | F.col(column).isNull() if None in partitions else listed
+
+
+def _partition_of(path: str) -> Partition:
+    number = re.search(r"-?\d+$", path)
+    return int(number[0]) if number else None

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoalbook.audits.names import unmatched_names
 from shoalbook.functions.text import blank_to_null, match_key
 from shoalbook.operators.components import connected_groups
 from shoalbook.operators.joins import join_null_safe
@@ -10,22 +11,30 @@ from shoalbook.operators.lineage import checkpoint
 from shoalbook.operators.rows import filled
 from shoalbook.operators.similarity import join_nearest
 from shoalbook.species import lookups
+from shoalbook.species.new_aliases import is_generated
 
 
 def closest_species(
-    names: DataFrame, species: DataFrame, aliases: DataFrame, max_distance: int
+    series: DataFrame, species: DataFrame, aliases: DataFrame, max_distance: int
 ) -> DataFrame:
-    """The nearest known name for each distinct ``scientific_name``; null if none is near enough.
+    """The nearest known name for each unknown ``scientific_name``; null if none is near enough.
 
-    Ties go to the lowest species id, then to the smallest spelling.
+    Ties go to the lowest species id, then to the smallest spelling. ``contested`` says whether
+    another species is equally near. Aliases that jobs made are known, but are never suggested.
     """
-    wanted = names.select("scientific_name", match_key("scientific_name").alias("wanted"))
-    known = lookups.by_group(species, aliases).select(
+    wanted = (
+        unmatched_names(series, species, aliases)
+        .where((F.col("reason") == "unknown") & filled("scientific_name"))
+        .select("scientific_name", "feed_rows", match_key("scientific_name").alias("wanted"))
+    )
+    known = lookups.by_group(species, aliases.where(~is_generated())).select(
         "species_id",
         F.col("scientific_name").alias("suggested_name"),
         match_key("scientific_name").alias("known"),
     )
-    return join_nearest(wanted, "wanted", known, "known", max_distance).drop("wanted")
+    nearest = join_nearest(wanted, "wanted", known, "known", max_distance, last_tied="rival")
+    contested = F.col("rival.species_id") != F.col("species_id")
+    return nearest.withColumn("contested", contested).drop("wanted", "rival")
 
 
 def synonym_clusters(species: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoalbook.audits.names import unmatched_names
-from shoalbook.operators.rows import filled
+from shoalbook.functions.text import match_key
+from shoalbook.operators.lineage import checkpoint
 from shoalbook.sources.deliveries import series_rows
 from shoalbook.sources.store import Store
-from shoalbook.species import identities, lookups
+from shoalbook.species import identities, lookups, new_aliases
 
 
 def species_view(
@@ -17,7 +17,10 @@ def species_view(
     *,
     name: str = "species_view",
 ) -> DataFrame:
-    """Publish every species under its regional names and codes as a view for SQL users."""
+    """Publish every species under its regional names and codes as a view for SQL users.
+
+    The view lasts for the session. For later sessions, see :mod:`shoalbook.catalog`.
+    """
     store = Store(spark, input_dir, output_dir)
     lookups.regional_view(*store.read_all("species", "species_alias")).createOrReplaceTempView(name)
     return spark.table(name)
@@ -69,10 +72,33 @@ def suggest_species_matches(
     """Propose the closest species for each unknown name in the series, as a start for aliases."""
     store = Store(spark, input_dir, output_dir)
     feed, species, aliases = store.read_all("series_feed", "species", "species_alias")
-    unknown = unmatched_names(series_rows(feed), species, aliases).where(
-        (F.col("reason") == "unknown") & filled("scientific_name")
+    suggested = identities.closest_species(series_rows(feed), species, aliases, max_distance)
+    return suggested.drop("feed_rows", "contested")
+
+
+def accept_species_aliases(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, max_distance: int = 2
+) -> DataFrame:
+    """Store the clear suggestions for misspelt names as aliases, which the next load resolves.
+
+    Names with no near species, or with two, go to ``names_for_review``. The table
+    ``grown_matches`` reports the master codes and names that now match more lookup rows.
+    """
+    store = Store(spark, input_dir, output_dir)
+    feed, species, aliases = store.read_all("series_feed", "species", "species_alias")
+    suggested = identities.closest_species(series_rows(feed), species, aliases, max_distance)
+    suggested, is_clear = checkpoint(suggested), F.col("contested").eqNullSafe(False)
+    accepted = (
+        suggested.where(is_clear)
+        .groupBy(match_key("scientific_name").alias("key"), "species_id")
+        .agg(F.min("scientific_name").alias("scientific_name"), F.sum("feed_rows").alias("feed_rows"))
+        .join(species.select("species_id", "common_name", "group_id"), "species_id")
     )
-    return identities.closest_species(unknown, species, aliases, max_distance)
+    with store.alongside(names_for_review=suggested.where(~is_clear)):
+        added = new_aliases.append_aliases(store, accepted)
+    grown = new_aliases.grown_matches(species, aliases, store.read("species_alias"))
+    store.replace("grown_matches", grown)
+    return added.select(*aliases.drop("updated_at").columns, "feed_rows")
 
 
 def species_synonym_clusters(

@@ -90,3 +90,17 @@ STOCK_IDENTITIES = f"""
     SELECT node AS stock_ref, root AS stock_key, count(*) OVER (PARTITION BY root) AS ref_count,
         (sum(sum(n)) OVER (PARTITION BY root))::bigint AS feed_rows
     FROM roots JOIN holders USING (node) GROUP BY node, root"""
+
+ACCEPTED_ALIASES = f"""
+    WITH known AS MATERIALIZED (SELECT *, {key("scientific_name")} AS k FROM ({LOOKUP_BY_GROUP})),
+    winners AS MATERIALIZED (
+        SELECT *, {key("scientific_name")} AS k FROM ({SUGGESTED_MATCHES}) WHERE distance <= 2),
+    accepted AS (
+        SELECT k, species_id, min(scientific_name) AS scientific_name
+        FROM winners w ANTI JOIN known e ON length(e.k) BETWEEN length(w.k) - 2 AND length(w.k) + 2
+            AND e.species_id <> w.species_id AND levenshtein(w.k, e.k) = w.distance
+        GROUP BY ALL)
+    SELECT species_id, a.scientific_name, common_name, NULL::varchar AS area_code, group_id,
+        446::bigint AS citation_id,
+        (SELECT count(*) FROM {SERIES_ROWS} r WHERE {key("r.scientific_name")} = a.k) AS feed_rows
+    FROM accepted a JOIN species USING (species_id)"""

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from shoalbook.defaults import SERIES_CITATION
 from shoalbook.loads.captures import CAPTURE_DIMENSIONS, loaded_captures, resolve_captures
+from shoalbook.loads.ledger import claim_streamed_rows
 from shoalbook.operators.lineage import cached
 from shoalbook.operators.rows import filled, latest_per_key
 from shoalbook.sources.deliveries import SENT_ORDER, capture_rows, series_rows
-from shoalbook.sources.landing import land_files, rows_per_landed_file
+from shoalbook.sources.landing import land_new_files, rows_per_landed_file
 from shoalbook.sources.store import Store
 from shoalbook.streaming import summaries
-from shoalbook.streaming.runner import UpsertTable, arriving, arriving_file_names, run
+from shoalbook.streaming.runner import UpsertTable, arriving, run, ticks
 from shoalbook.upkeep.revisions import CATCH_KEY
 
 # A backlog is taken in batches of this size, so a stop never costs more than one of them.
@@ -26,7 +27,7 @@ FILES_PER_BATCH = 2000
 CATCH_TOTALS = UpsertTable("catch_totals", ("area_id", "species_id", "unit", "year"), ["row_count"])
 WEEKLY_UNMATCHED = UpsertTable("weekly_unmatched", ["week_start"], ["feed_rows"])
 SOURCE_COUNTS = UpsertTable("source_counts", ["source"], [*SENT_ORDER, "records"])
-LATEST_CATCHES = UpsertTable("latest_catches", CATCH_KEY, SENT_ORDER)
+LATEST_CATCHES = UpsertTable("latest_catches", CATCH_KEY, SENT_ORDER, buckets=16)
 
 
 def land_deliveries(
@@ -44,12 +45,15 @@ def land_deliveries(
     """
     store = Store(spark, input_dir, output_dir)
 
-    def land(step: Store, batch: DataFrame) -> None:
-        file_names = [row.file_name for row in batch.collect()]
-        land_files(step.spark, step.input_dir, file_names, step.output_dir)
+    def land(*_) -> None:
+        land_new_files(spark, store.input_dir, store.output_dir, files_per_batch)
 
-    run(store, "landing", arriving_file_names(store, files_per_batch), land, interval)
-    return rows_per_landed_file(Store(spark, output_dir))
+    # Spark's file source knows a file by its path alone, and would miss one that is sent again.
+    if interval:
+        run(store, "landing", ticks(store), land, interval)
+    else:
+        land()
+    return rows_per_landed_file(spark, store.output_dir)
 
 
 def stream_capture_import(
@@ -60,15 +64,14 @@ def stream_capture_import(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Append arriving catch files to the catch table, each row exactly once."""
+    """Append arriving catch files to the catch table, each row once, even beside batch loads."""
     store = Store(spark, input_dir, output_dir)
-    captures = capture_rows(arriving(store, "capture_feed", files_per_batch))
-    rows = resolve_captures(captures, *store.read_all(*CAPTURE_DIMENSIONS))
 
     def append(step: Store, batch: DataFrame) -> None:
-        step.insert("capture_fact", batch)
+        captures = capture_rows(claim_streamed_rows(step, "capture_fact", batch))
+        step.insert("capture_fact", resolve_captures(captures, *step.read_all(*CAPTURE_DIMENSIONS)))
 
-    run(store, "capture_import", rows, append, interval)
+    run(store, "capture_import", arriving(store, "capture_feed", files_per_batch), append, interval)
     return loaded_captures(store)
 
 

@@ -8,33 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shoalbook.operators.rows import latest_per_key
-from shoalbook.sources.folders import glob
+from shoalbook.sources.folders import size
 from shoalbook.sources.schemas import SCHEMAS, ddl
-from shoalbook.sources.store import Store
+from shoalbook.sources.store import Store, in_partitions
 
 
 def arriving(store: Store, table: str, files_per_batch: int) -> DataFrame:
     """The rows of a delivery table as a stream of its Parquet files."""
-    reader = _watcher(store, files_per_batch).schema(ddl(SCHEMAS[table]))
+    # Unless told otherwise, the file source ignores a file that is a week older than the newest.
+    reader = store.spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
     # As a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(f"{store.input_dir}/{{{table}.parquet}}")
-
+    return reader.schema(ddl(SCHEMAS[table])).parquet(f"{store.input_dir}/{{{table}.parquet}}")
 
-def arriving_file_names(store: Store, files_per_batch: int) -> DataFrame:
-    """The paths of new files, below the input folder, as a stream. No file is opened."""
-    (root,) = glob(store.spark, store.input_dir)
-    files = _watcher(store, files_per_batch).load(
-        store.input_dir,
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-    )
-    return files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_name"))
 
-
-def _watcher(store: Store, files_per_batch: int) -> DataStreamReader:
-    # Unless told otherwise, the file source ignores a file that is a week older than the newest.
-    return store.spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+def ticks(store: Store) -> DataFrame:
+    """A stream with one row in every batch, for work that looks for its own input."""
+    return store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
 
 def run(
@@ -74,24 +63,42 @@ class UpsertTable:
     """A stored table with one row per ``key``: the greatest in ``order``.
 
     An upsert only appends, so it costs as much as its batch and not as much as the table.
-    Readers resolve the keys, and every ``compact_after`` writes the resolved rows are stored.
+    Readers resolve the keys. A table whose keys grow with the data is stored in ``buckets`` by a
+    hash of the key, and a bucket is resolved and rewritten once its appends rival its base, so
+    every byte is rewritten about twice. A small table is rewritten every ``compact_after`` writes.
     """
 
     name: str
     key: Sequence[str]
     order: Sequence[str]
+    buckets: int | None = None
     compact_after: int = 32
 
     def upsert(self, store: Store, rows: DataFrame) -> None:
         """Add rows with distinct keys. Adding the same rows again changes nothing."""
         # A replayed batch is written anew, as Spark saves a stream's state only if it is consumed.
         attempt = Store(store.spark, store.input_dir, store.output_dir)
-        attempt.append(self.name, rows)
-        if len(attempt.live_writes(self.name)) > self.compact_after:
-            attempt.replace(self.name, self.read(attempt))
+        if self.buckets:
+            bucketed = rows.withColumn("bucket", F.pmod(F.hash(*self.key), F.lit(self.buckets)))
+            attempt.append(self.name, bucketed)
+            self._compact_buckets(attempt)
+        else:
+            attempt.append(self.name, rows)
+            if len(attempt.live_writes(self.name)) > self.compact_after:
+                attempt.replace(self.name, self.read(attempt))
 
     def read(self, store: Store) -> DataFrame:
         """The winning row of each key."""
-        writes = store.live_writes(self.name)
-        rows = store.read_writes(self.name, writes)
-        return latest_per_key(rows, self.key, self.order) if len(writes) > 1 else rows
+        rows = store.read_written(self.name).drop("bucket")
+        is_resolved = len(store.live_writes(self.name)) <= 1
+        return rows if is_resolved else latest_per_key(rows, self.key, self.order)
+
+    def _compact_buckets(self, store: Store) -> None:
+        due = [
+            bucket
+            for bucket, (base, *appends) in store.partitions(self.name).items()
+            if appends and sum(size(store.spark, path) for path in appends) >= size(store.spark, base)
+        ]
+        if due:
+            rows = store.read_written(self.name).where(in_partitions(self.name, due))
+            store.rewrite(self.name, latest_per_key(rows, self.key, self.order), rows)

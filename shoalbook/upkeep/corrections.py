@@ -39,12 +39,21 @@ CAPTURE_CORRECTIONS = (
 
 
 def corrected(rows: DataFrame, corrections: Sequence[Correction]) -> DataFrame:
-    """The rows after each correction in turn. ``changed`` marks those that really differ."""
+    """The rows after each correction in turn. ``changed`` marks those that really differ.
+
+    ``before`` holds the old values of the columns that are corrected.
+    """
     touched = F.struct(*sorted({name for correction in corrections for name in correction.values}))
-    rows = rows.withColumn("_before", touched)
+    rows = rows.withColumn("before", touched)
     for correction in corrections:
         rows = update_where(rows, correction.condition, **correction.values)
-    return rows.withColumn("changed", F.col("_before") != touched).drop("_before")
+    return rows.withColumn("changed", F.col("before") != touched)
+
+
+def old_and_new(rows: DataFrame) -> DataFrame:
+    """Each changed row of :func:`corrected` as it was and as it is, since it may change partition."""
+    new = rows.where("changed")
+    return new.union(new.withColumns({n: new.before[n] for n in new.select("before.*").columns}))
 
 
 def reloaded_rows(captures: DataFrame) -> DataFrame:
@@ -62,7 +71,7 @@ def reloaded_rows(captures: DataFrame) -> DataFrame:
     return (
         join_null_safe(series, repeated, content)
         .where(F.col("capture_id") != F.col("kept_id"))
-        .select("capture_id", "kept_id", "location_id", "year")
+        .select("capture_id", "kept_id", "location_id", "year", "area_id")
     )
 
 

@@ -1,20 +1,33 @@
-"""Jobs that maintain stored tables. Each replaces its table wholly or not at all."""
+"""Jobs that maintain stored tables.
+
+Each changes its tables wholly or not at all. Of the catches and assessments it writes only the
+areas in which a row changes, so a run that finds nothing to do copies nothing.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoalbook import defaults
 from shoalbook.analysis.points import POINT_KEY, series_points
-from shoalbook.loads.dimensions import species_records
+from shoalbook.functions.status import OTHER_SPELLINGS, STATUS_MAP, status_code
+from shoalbook.functions.text import match_key
+from shoalbook.loads.dimensions import require_unique_ids, species_records
+from shoalbook.loads.series import MEASURED_LAYOUTS, SeriesLoad
+from shoalbook.loads.status_map import stored_status_map
+from shoalbook.operators.joins import broadcast_if_few, mark_listed
 from shoalbook.operators.lineage import checkpoint
-from shoalbook.operators.rows import filled, union_all
-from shoalbook.sources.deliveries import capture_rows, series_rows
-from shoalbook.sources.schemas import DELIVERY_NOTES
+from shoalbook.operators.numbering import consecutive_ids
+from shoalbook.operators.rows import filled, union_all, update_where
+from shoalbook.sources.deliveries import capture_rows, records, series_rows
+from shoalbook.sources.schemas import DELIVERY_NOTES, SCHEMAS
+from shoalbook.sources.shapes import empty_table
 from shoalbook.sources.store import Store
-from shoalbook.upkeep import bridge, corrections, revisions
+from shoalbook.species.new_aliases import append_aliases
+from shoalbook.upkeep import bridge, correction_lists, corrections, duplicates, extensions, revisions
 from shoalbook.upkeep.citations import with_new_edition
 
 
@@ -52,8 +65,8 @@ def supersede_citation(
     output_dir: str | None = None,
     *,
     citation_id: int = defaults.SPECIES_REGISTER_CITATION,
-    text: str = "Species register, revised edition",
-    url: str = "https://register.invalid/species",
+    text: str = defaults.EDITION_TEXT,
+    url: str = defaults.EDITION_URL,
     run_id: str | None = None,
 ) -> DataFrame:
     """Replace a citation with a new edition, keep the old one on record, and return the table."""
@@ -72,7 +85,7 @@ def correct_stored_captures(
     """Apply hand corrections to the catch table in one pass, and return the rows that changed."""
     store = Store(spark, input_dir, output_dir)
     captures = corrections.corrected(store.read("capture_fact"), fixes)
-    store.replace("capture_fact", captures)
+    store.rewrite("capture_fact", captures, corrections.old_and_new(captures))
     shown = ["capture_id", "species_id", *(name for fix in fixes for name in fix.values)]
     return captures.where("changed").select(*dict.fromkeys(shown))
 
@@ -86,9 +99,12 @@ def remove_reloaded_series_rows(
     """
     store = Store(spark, input_dir, output_dir)
     captures = store.read("capture_fact")
-    removed = store.replace("removed_captures", corrections.reloaded_rows(captures))
-    store.replace("capture_fact", corrections.without_series_rows(captures, removed))
-    return removed
+    removed = checkpoint(corrections.reloaded_rows(captures))
+    if not removed.isEmpty():
+        with store.together():
+            store.append("removed_captures", removed)
+            store.rewrite("capture_fact", corrections.without_series_rows(captures, removed), removed)
+    return removed.drop("area_id")
 
 
 def compact_catch_table(
@@ -96,8 +112,8 @@ def compact_catch_table(
 ) -> DataFrame:
     """Rewrite the catch table and all its appends as evenly sized files, ordered by stock.
 
-    Reports on one area then skip the data of the others. The id is part of the order, so even a
-    single hot stock is spread over many files.
+    Reports on one area then skip the others' data in the original table too. The id is part of
+    the order, so even a single hot stock is spread over many files.
     """
     store = Store(spark, input_dir, output_dir)
     ordered = store.read("capture_fact").orderBy("area_id", "species_id", "capture_id")
@@ -111,7 +127,7 @@ def supersede_old_assessments(
     store = Store(spark, input_dir, output_dir)
     history = store.read("assessment_history")
     history = corrections.superseded(history, checkpoint(corrections.latest_rated_years(history)))
-    store.replace("assessment_history", history)
+    store.rewrite("assessment_history", history, history.where("changed"))
     return history.where("changed").select("assessment_id", "year", "latest_year")
 
 
@@ -173,6 +189,159 @@ def species_list_changes(
     return revisions.species_changes(delivered, store.read("species"))
 
 
+def adopt_species_edition(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    citation_id: int = defaults.SPECIES_REGISTER_CITATION,
+    text: str = defaults.EDITION_TEXT,
+    url: str = defaults.EDITION_URL,
+) -> DataFrame:
+    """Adopt the delivered species lists as a new edition, and return the whole master list.
+
+    Species are added and updated under the edition's citation, which supersedes the old one. A
+    replaced name stays as an alias. The same text and URL again mean the same edition.
+    """
+    store = Store(spark, input_dir, output_dir)
+    lines, species, aliases = store.read_all("file_lines", "species", "species_alias")
+    changes = checkpoint(revisions.species_changes(species_records(lines), species))
+    new = changes.where("change = 'new'").drop("change").withColumn("action", F.lit("added"))
+    added = consecutive_ids(new, "species_id", store.highest_id("species") + 1, ["code"])
+    adopted = union_all([revisions.with_changes_applied(species, changes, aliases), added])
+    is_changed = F.col("action") != "unchanged"
+    with store.together():
+        edition = _edition(store, citation_id, text, url)
+        adopted = checkpoint(update_where(adopted, is_changed, citation_id=edition))
+        store.rewrite("species", adopted, adopted.where(is_changed))
+        renamed = adopted.where(filled("former_name"))
+        append_aliases(store, renamed.withColumn("scientific_name", F.col("former_name")))
+    return adopted
+
+
+def apply_correction_list(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply the table ``corrections`` to any stored tables, and return every value that changed.
+
+    Without that table the agreed list is used. The changes are added to ``correction_log``.
+    """
+    store = Store(spark, input_dir, output_dir)
+    by_table = correction_lists.AGREED_CORRECTIONS
+    if store.has("corrections"):
+        by_table = correction_lists.read_corrections(store.read("corrections"))
+    log = [empty_table(spark, SCHEMAS["correction_log"])]
+    with store.together():
+        for table, fixes in by_table.items():
+            rows = corrections.corrected(store.read(table), fixes)
+            store.rewrite(table, rows, corrections.old_and_new(rows))
+            log.append(correction_lists.changed_values(table, rows))
+        return store.append("correction_log", union_all(log))
+
+
+def apply_status_map(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the map from status labels to codes, recode the assessments, and count all labels.
+
+    The map is the input folder's ``status_map``, or else the stored one, or else the usual
+    spellings. Later loads of current statuses use it.
+    """
+    store, given = Store(spark, input_dir, output_dir), Store(spark, input_dir)
+    source = given if given.has("status_map") else store
+    codes = stored_status_map(source, STATUS_MAP | OTHER_SPELLINGS)
+    entries = pa.table([pa.array(codes, "string"), pa.array(codes.values(), "string")], ["label", "status"])
+    assessments, lines = store.read_all("assessment", "file_lines")
+    recoded = assessments.withColumns({"label": F.col("status"), "status": status_code("status", codes)})
+    with store.together():
+        stored_map = store.replace("status_map", spark.createDataFrame(entries))
+        store.rewrite("assessment", recoded, recoded.where("status != label"))
+
+    origins = {"stored": assessments, "delivered": records(lines, "status", "status")}
+    labels = union_all(
+        rows.groupBy(F.lit(origin).alias("origin"), F.col("status").alias("label")).count()
+        for origin, rows in origins.items()
+    )
+    key = match_key("label")
+    return mark_listed(labels, stored_map.select(key.alias("key")), "mapped", key=key).select(
+        "origin",
+        "label",
+        status_code("label", codes).alias("status"),
+        "mapped",
+        F.col("count").alias("row_count"),
+    )
+
+
+def extend_groups_and_citations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add and return the citations and species groups that the store refers to but lacks.
+
+    The rows of the optional input tables ``new_citation`` and ``new_species_group`` are added too.
+    Nothing is written if one of them takes the id of another row.
+    """
+    store = Store(spark, input_dir, output_dir)
+    stored = {table: store.read(table) for table in ("citation", "species_group")}
+    supplied = {table: store.read(f"new_{table}").subtract(rows) for table, rows in stored.items()}
+    require_unique_ids({table: rows.union(supplied[table]) for table, rows in stored.items()})
+    lines, *facts = store.read_all("file_lines", "capture_fact", "assessment")
+    citations = extensions.new_citations(stored["citation"], supplied["citation"], lines, *facts)
+    groups = extensions.new_groups(stored["species_group"], supplied["species_group"], lines)
+
+    def add(table: str, rows: DataFrame, key: str, name: str) -> DataFrame:
+        rows = checkpoint(rows)
+        if not rows.isEmpty():
+            store.append(table, rows)
+        return rows.select(F.lit(table), key, name, "status", F.zeroifnull("referring_rows"))
+
+    with store.together():
+        added = add("citation", citations, "citation_id", "text")
+        added = added.union(add("species_group", groups, "group_id", "group_name"))
+    return added.toDF("table_name", "id", "name", "status", "referring_rows")
+
+
+def merge_duplicate_locations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, load_series: bool = True
+) -> DataFrame:
+    """Merge the locations whose codes match into the lowest id, and drop the doubled catches.
+
+    With ``load_series`` the waiting measured series are loaded first. The table
+    ``merged_locations`` maps removed ids to kept ones. Returns what each location had.
+    """
+    store = Store(spark, input_dir, output_dir)
+    if load_series:
+        SeriesLoad(store.step("series"), MEASURED_LAYOUTS, null_safe=True).run()
+    locations, captures, assessments = store.read_all("stock_location", "capture_fact", "assessment")
+    sets = broadcast_if_few(duplicates.location_sets(locations))
+    catches = checkpoint(duplicates.catches_in_sets(captures, sets))
+    ratings = checkpoint(assessments.join(sets, "location_id"))
+    is_removed = F.col("location_id") != F.col("kept_id")
+    removed = sets.where(is_removed)
+    if not removed.isEmpty():
+        with store.together():
+            store.append("merged_locations", removed)
+            store.replace("stock_location", locations.join(removed, "location_id", "left_anti"))
+            moved = duplicates.with_moved(captures, sets, catches.where("NOT is_double"))
+            store.rewrite("capture_fact", moved, catches.where(is_removed))
+            moved = duplicates.with_moved(assessments, sets, ratings)
+            store.rewrite("assessment", moved, ratings.where(is_removed))
+    return duplicates.rows_per_location(sets, catches, ratings)
+
+
+def _edition(store: Store, citation_id: int, text: str, url: str) -> int | None:
+    """The citation of an edition, which is made when the edition is first adopted."""
+    is_same = (F.col("text") == text) & (F.col("url") == url)
+    editions = store.read("species_editions").where(is_same)
+    if editions.isEmpty():
+        old = store.read("citation")
+        citations = with_new_edition(old, citation_id, text, url)
+        editions = citations.join(old, "citation_id", "left_anti")
+        if not editions.isEmpty():
+            store.replace("citation", citations)
+            editions = store.append("species_editions", editions)
+    return editions.agg(F.max("citation_id")).first()[0]
+
+
 def _rebuild_bridge(store: Store, require_alias: bool) -> DataFrame:
     captures, areas, species, aliases, lines = store.read_all(
         "capture_fact", "fishing_area", "species", "species_alias", "file_lines"

@@ -10,7 +10,7 @@ from shoalbook.functions.numbers import total
 from shoalbook.functions.text import match_key
 from shoalbook.loads.dimensions import SPECIES_DETAILS
 from shoalbook.loads.locations import ids_by_code
-from shoalbook.operators.joins import broadcast_if_small, join_null_safe, look_up
+from shoalbook.operators.joins import broadcast_if_small, join_null_safe, look_up, mark_listed
 from shoalbook.operators.ordered import value_versions
 from shoalbook.operators.rows import filled, latest_per_key
 from shoalbook.sources.deliveries import SENT_ORDER
@@ -103,3 +103,25 @@ def species_changes(delivered: DataFrame, species: DataFrame) -> DataFrame:
         .select("code", "species_id", change.alias("change"), *SPECIES_DETAILS)
         .where(F.col("change") != "")
     )
+
+
+def with_changes_applied(species: DataFrame, changes: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The stored species after :func:`species_changes`, in which a null replaces nothing.
+
+    ``action`` says whether a row was updated. ``former_name`` is a scientific name that the
+    species would otherwise no longer be found under.
+    """
+    delivered = changes.select("species_id", F.struct(*SPECIES_DETAILS).alias("new"))
+    old_name = F.col("old.scientific_name")
+    applied = (
+        species.withColumn("old", F.struct(*SPECIES_DETAILS))
+        .join(delivered, "species_id", "left")
+        .withColumns({name: F.coalesce(f"new.{name}", name) for name in SPECIES_DETAILS})
+    )
+    names = aliases.select(aliases.species_id.alias("owner"), match_key("scientific_name").alias("key"))
+    marked = mark_listed(applied, names, "is_alias", owner=F.col("species_id"), key=match_key(old_name))
+    is_lost = ~F.col("is_alias") & (match_key(old_name) != match_key("scientific_name"))
+    action = F.when(F.col("old") == F.struct(*SPECIES_DETAILS), "unchanged").otherwise("updated")
+    return marked.select(
+        *species.columns, action.alias("action"), F.when(is_lost, old_name).alias("former_name")
+    )

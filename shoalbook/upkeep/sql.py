@@ -1,8 +1,8 @@
 """What the upkeep jobs return, in DuckDB SQL. Tests compare the jobs with these statements."""
 
 from shoalbook.functions.sql import key
-from shoalbook.loads.sql import SPECIES_RECORDS
-from shoalbook.sources.sql import CAPTURE_ROWS, SERIES_ROWS, records
+from shoalbook.loads.sql import SPECIES_RECORDS, appended_series
+from shoalbook.sources.sql import CAPTURE_ROWS, SERIES_ROWS, STATUS_RECORDS, records
 from shoalbook.species.sql import LOOKUP_BY_NAME
 
 _WATCHED = f"""EXISTS (
@@ -136,3 +136,85 @@ SPECIES_CHANGES = f"""
               PARTITION BY {key("code")} ORDER BY sent_at DESC, row_id DESC) = 1) r
     LEFT JOIN species s ON {key("s.code")} = {key("r.code")}
     WHERE change <> ''"""
+
+ADOPTED_SPECIES = f"""
+    WITH changes AS MATERIALIZED ({SPECIES_CHANGES}),
+    applied AS (
+        SELECT s.species_id, coalesce(s.code, c.code) AS code, s AS old,
+            coalesce(c.scientific_name, s.scientific_name) AS scientific_name,
+            coalesce(c.common_name, s.common_name) AS common_name,
+            coalesce(c.group_id, s.group_id) AS group_id, coalesce(c.family, s.family) AS family
+        FROM species s FULL JOIN changes c ON c.species_id = s.species_id),
+    judged AS (
+        SELECT *, CASE WHEN species_id IS NULL THEN 'added'
+            WHEN (scientific_name, common_name, group_id, family) IS NOT DISTINCT FROM
+                (old.scientific_name, old.common_name, old.group_id, old.family) THEN 'unchanged'
+            ELSE 'updated' END AS action
+        FROM applied)
+    SELECT code, scientific_name, common_name, group_id, family,
+        CASE WHEN action = 'unchanged' THEN old.citation_id ELSE (
+            SELECT max(citation_id) + 1 FROM citation HAVING bool_or(citation_id = 446)
+        ) END AS citation_id, action,
+        CASE WHEN {key("old.scientific_name")} <> {key("scientific_name")} AND NOT EXISTS (
+            FROM species_alias a WHERE a.species_id = j.species_id
+                AND {key("a.scientific_name")} = {key("j.old.scientific_name")}
+        ) THEN old.scientific_name END AS former_name
+    FROM judged j"""
+
+CORRECTED_VALUES = f"""
+    SELECT 'capture_fact' AS table_name, capture_id AS row_id, 'species_id' AS column_name,
+        species_id::varchar AS old_value, '8140' AS new_value
+    FROM capture_fact WHERE species_id IN (20001, 20002, 20003)
+    UNION ALL SELECT 'assessment', assessment_id, 'status', status, NULL
+    FROM assessment WHERE {key("status")} IN ('unrated', '?')
+    UNION ALL SELECT 'assessment', assessment_id, 'citation_id', citation_id::varchar, '450'
+    FROM assessment WHERE citation_id BETWEEN 436 AND 439
+    UNION ALL SELECT 'assessment', assessment_id, 'result_flag', result_flag, 'superseded'
+    FROM assessment
+    WHERE citation_id IN (436, 437, 438, 439, 450) AND result_flag IS DISTINCT FROM 'superseded'
+    UNION ALL SELECT 'species_alias', alias_id, 'scientific_name', scientific_name, NULL
+    FROM species_alias WHERE {key("scientific_name")} = 'na'
+    UNION ALL SELECT 'species', species_id, 'citation_id', citation_id::varchar, '447'
+    FROM species WHERE species_id IN (155, 159, 170, 172, 174) AND citation_id IS DISTINCT FROM 447"""
+
+MAPPED_LABELS = f"""
+    SELECT origin, label, coalesce(code, label) AS status, code IS NOT NULL AS mapped,
+        count(*) AS row_count
+    FROM (SELECT 'stored' AS origin, status AS label FROM assessment
+          UNION ALL SELECT 'delivered', status FROM {STATUS_RECORDS})
+    LEFT JOIN (VALUES ('underfished', 'U'), ('u', 'U'), ('fully fished', 'F'), ('f', 'F'),
+        ('overfished', 'O'), ('o', 'O'), ('f-o', 'F-O'), ('f/o', 'F-O'), ('fo', 'F-O')
+    ) known(k, code) ON k = {key("label")}
+    GROUP BY ALL"""
+
+_RESULTS = records("results", group_name=3, citation_id=(10, "bigint"))
+
+MISSING_GROUPS_AND_CITATIONS = f"""
+    SELECT 'citation' AS table_name, citation_id AS id, 'Placeholder' AS name, 'current' AS status,
+        count(*) AS referring_rows
+    FROM (SELECT citation_id FROM capture_fact UNION ALL SELECT citation_id FROM assessment
+          UNION ALL SELECT citation_id FROM {_RESULTS}
+          UNION ALL SELECT citation_id FROM {records("sources", citation_id=(7, "bigint"))})
+    ANTI JOIN citation USING (citation_id) WHERE citation_id IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT 'species_group', (SELECT coalesce(max(group_id), 0) FROM species_group)
+            + row_number() OVER (ORDER BY min(r.group_name)), min(r.group_name), 'current', count(*)
+    FROM {_RESULTS} r ANTI JOIN species_group g ON {key("g.group_name")} = {key("r.group_name")}
+    WHERE r.group_name IS NOT NULL GROUP BY {key("r.group_name")}"""
+
+MERGED_LOCATIONS = f"""
+    WITH sets AS (
+        SELECT location_id, min(location_id) OVER same AS kept_id FROM stock_location
+        WHERE location_code <> '' WINDOW same AS (PARTITION BY {key("location_code")})
+        QUALIFY count(*) OVER same > 1),
+    catches AS MATERIALIZED (
+        SELECT location_id, location_id > min(location_id) OVER (
+            PARTITION BY kept_id, area_id, species_id, year, quantity, citation_id) AS is_double
+        FROM (FROM capture_fact UNION ALL BY NAME
+              FROM {appended_series("'effort', 'index', 'effort_index'", "IS NOT DISTINCT FROM")})
+        JOIN sets USING (location_id))
+    SELECT *, (SELECT count(*) FROM catches WHERE location_id = s.location_id) AS catch_rows,
+        (SELECT count(*) FROM catches WHERE location_id = s.location_id AND is_double)
+            AS dropped_rows,
+        (SELECT count(*) FROM assessment WHERE location_id = s.location_id) AS assessment_rows
+    FROM sets s"""

@@ -10,12 +10,12 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 
 def connect(folder) -> duckdb.DuckDBPyConnection:
-    """An in-process database with a view for each table in the folder."""
-    database = duckdb.connect()
+    """A DuckDB connection with a view for each table in the folder."""
+    connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-    return database
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+    return connection
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -47,8 +47,8 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder) -> None:
     """The DataFrame has the columns, types and rows that DuckDB computes."""
-    with connect(folder) as database:
-        answer = database.sql(sql)
+    with connect(folder) as connection:
+        answer = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in answer.types]
         assert frame.dtypes == list(zip(answer.columns, types))
         assert_same_rows(frame, answer.fetchall())

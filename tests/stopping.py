@@ -13,8 +13,8 @@ def stopped_after_writing(table: str):
     """Expect the block to die right after its first write to the table has finished."""
     write = Store._write
 
-    def write_then_stop(store, name, rows, mode):
-        stored = write(store, name, rows, mode)
+    def write_then_stop(store, name, *arguments):
+        stored = write(store, name, *arguments)
         if name == table:
             raise RuntimeError("stopped on purpose")
         return stored

@@ -81,7 +81,7 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write an input folder. The tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
-    for name in INPUT_TABLES:
+    for name in {*INPUT_TABLES, *tables}:
         add_file(folder, name, "first", tables.get(name, []))
     return str(folder)
 

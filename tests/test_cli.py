@@ -14,6 +14,7 @@ def test_options_come_from_the_job_signature():
     assert parse(["export_wide_matrix", "in", "out", "--monitoring", "1"]).monitoring == 1
     release = parse(["catch_release_as_of", "in", "--moment", "2024-03-01"])
     assert release.moment == datetime(2024, 3, 1)
+    assert parse(["load_named_deliveries", "in", "--file-names", "a", "b"]).file_names == ["a", "b"]
     with pytest.raises(SystemExit):
         parse(["land_deliveries", "in"])
 

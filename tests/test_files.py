@@ -8,21 +8,23 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
+from shoalbook.audits.jobs import validate_delivered_files
 from shoalbook.loads import jobs as loads
 from shoalbook.loads import sql as loads_sql
 from shoalbook.plans.jobs import refresh_catch_reports
 from shoalbook.plans.sql import CATCH_CYCLE_BALANCE
-from shoalbook.sources.csv_files import DELIVERY_TABLES, read_delivered_files
+from shoalbook.sources import csv_files, landing
+from shoalbook.sources.csv_files import read_delivered_files
 from shoalbook.sources.deliveries import capture_rows, series_rows
 from shoalbook.sources.exports import export_name, read_csv, write_csv
 from shoalbook.sources.landing import land_files
 from shoalbook.sources.layouts import CAPTURE_LAYOUT, SERIES_LAYOUTS
+from shoalbook.sources.schemas import DELIVERY_TABLES
 from shoalbook.sources.store import Store
 from shoalbook.streaming import jobs as streaming
 from tests.comparing import assert_matches_sql, rows_of
-from tests.tables import INPUT_TABLES, frame
+from tests.tables import INPUT_TABLES, add_file, frame
 
 
 def drop(folder: Path, name: str, text: str, modified: int = 1_704_067_200) -> None:
@@ -33,7 +35,7 @@ def drop(folder: Path, name: str, text: str, modified: int = 1_704_067_200) -> N
 
 
 def test_catch_files_are_read_by_position(spark, tmp_path):
-    body = ['1,AAA,4,t,2000, 1.5 ,"a ""note"", long"', "", "2,BBB ,37", "3,CCC,37,t,n/a,,E,extra"]
+    body = ['1,AAA,4,t,2000, 1.5 ,"a ""note"", long"', "", "2,BBB ,37,,,", "3,CCC,37,t,n/a,,E,extra"]
     drop(tmp_path, "captures/a b+c%.csv", "\r\n".join(["any,header,at,all", *body]))
     rows = capture_rows(read_delivered_files(spark, str(tmp_path), "capture_feed"))
     assert [row[1:] for row in rows_of(rows, "row_id", *CAPTURE_LAYOUT)] == [
@@ -58,9 +60,48 @@ def test_each_series_layout_puts_its_measures_in_place(spark, tmp_path):
     ]
 
 
-def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
+def test_a_series_file_is_loaded_or_refused_by_its_name(spark, tmp_path):
+    drop(tmp_path, "series/catch_gulf.csv", "header\ns,name,cod,2000,1,Area31_x\n")
+    assert rows_of(Store(spark, tmp_path).read("series_feed"), "layout") == [("catch",)]
+    drop(tmp_path, "series/gulf.csv", "header\n")
+    with pytest.raises(ValueError, match="series/gulf.csv"):
+        Store(spark, tmp_path).read("series_feed")
+
+
+def test_damaged_lines_are_quarantined_and_invent_no_rows(spark, tmp_path):
+    body = ["1,A,4,t,2000,1,", '2,B,4,t,2001,2,"a note', "over three", 'lines"', '3,"C"C,4,t,2002,3,']
+    drop(tmp_path, "in/captures/a.csv", "\n".join(["header", *body]))
+    for name in ("fishing_area", "species", "species_alias"):
+        add_file(tmp_path / "in", name, "first", [])
+    run = (spark, tmp_path / "in", tmp_path / "out")
+    assert rows_of(loads.import_captures(*run), "year", "quantity") == [(2000, 1.0)]
+    expected = [(3, "damaged"), (4, "too_few_fields"), (5, "damaged"), (6, "damaged")]
+    for listed in (Store(*run).read("quarantined_records"), validate_delivered_files(*run)):
+        assert rows_of(listed, "line_no", "problem") == expected
+
+
+def test_a_job_scans_its_own_layout_once(spark, tmp_path):
+    for layout in ("areas", "sheet", "status"):
+        drop(tmp_path, f"{layout}/a.csv", "header\nline")
+    lines = Store(spark, tmp_path).read("file_lines").where("layout = 'sheet'")
+    assert lines._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 1
+
+
+def test_a_missing_delivery_stops_a_load_before_it_replaces_anything(spark, tmp_path):
+    for name in set(INPUT_TABLES) - set(DELIVERY_TABLES):
+        add_file(tmp_path, name, "first", [])
+    run = (spark, tmp_path, tmp_path / "out")
+    with pytest.raises(FileNotFoundError, match="file_lines"):
+        loads.import_published_results(*run)
+    drop(tmp_path, "areas/a.csv", "header")
+    with pytest.raises(FileNotFoundError, match="status files"):
+        loads.import_current_status(*run)
+    assert not (tmp_path / "out").exists()
+
+
+def test_lines_keep_their_numbers_when_files_are_split(spark, tmp_path, monkeypatch):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    monkeypatch.setattr(csv_files, "SPLIT_BYTES", 700)
     texts = ["" if number % 50 == 0 else f"línea {number}" for number in range(1, 600)]
     drop(tmp_path, "sheet/a.csv", "\n".join(texts), modified=2000)
     drop(tmp_path, "status/2021Area37Deep/b.csv", "\r\n".join(texts) + "\r\n", modified=1000)
@@ -112,8 +153,8 @@ def test_loads_give_the_same_on_files_as_on_tables(spark, folders, as_files, job
 
 def test_landing_takes_each_file_once(spark, tmp_path):
     dropped, landed = tmp_path / "drop box", str(tmp_path / "landed")
-    drop(dropped, "captures/b [1]+%.csv", "header\n1,AAA\n")
-    drop(dropped, "series/effort_index_7.csv", "header\ns\n")
+    drop(dropped, "captures/b [1]+%.csv", "header\n1,AAA,,,,\ncut off\n")
+    drop(dropped, "series/effort_index_7.csv", "header\ns,,,,\n")
     drop(dropped, "status/2021Area37Deep/s.csv", "header\ns1\n")
     drop(dropped, "notes.txt", "belongs to no layout")
 
@@ -121,22 +162,33 @@ def test_landing_takes_each_file_once(spark, tmp_path):
         land_files(*arguments)
         raise RuntimeError("stopped on purpose")
 
-    with mock.patch.object(streaming, "land_files", land_then_stop):
-        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+    with mock.patch.object(landing, "land_files", land_then_stop):
+        with pytest.raises(RuntimeError, match="stopped on purpose"):
             streaming.land_deliveries(spark, dropped, landed)
 
-    drop(dropped, "captures/a.csv", "header\n2,BBB\n", modified=1)
+    drop(dropped, "captures/a.csv", "header\n2,BBB,,,,\n", modified=1)
     assert rows_of(streaming.land_deliveries(spark, dropped, landed)) == [
         ("capture_feed", "captures/a.csv", 1),
         ("capture_feed", "captures/b [1]+%.csv", 1),
+        ("damaged_lines", "captures/b [1]+%.csv", 1),
         ("file_lines", "status/2021Area37Deep/s.csv", 2),
         ("series_feed", "series/effort_index_7.csv", 1),
     ]
     feed = rows_of(Store(spark, landed).read("capture_feed"), "row_id", "species_code")
     assert [code for _, code in feed] == ["AAA", "BBB"]
+    for name in ("fishing_area", "species", "species_alias"):
+        add_file(landed, name, "first", [])
     assert streaming.stream_capture_import(spark, landed).count() == 2
 
 
+def test_a_file_sent_again_under_its_name_lands_again(spark, tmp_path):
+    for stamp, result in ((1000, "old"), (2000, "new"), (2000, "new")):
+        drop(tmp_path, "drop/status/source/current.csv", f"header\n{result}", stamp)
+        streaming.land_deliveries(spark, tmp_path / "drop", tmp_path / "landed")
+    lines = rows_of(Store(spark, tmp_path / "landed").read("file_lines"), "row_id", "line")
+    assert [line for _, line in lines] == ["header", "old", "header", "new"]
+
+
 def test_an_export_keeps_every_value(spark, tmp_path):
     texts = [None, "", " ", " a ", "NA", r"\N", r"\\N", "\\", '"', '""', '","', "#é"]
     texts += ["a\nb", "a\r\nb"]

@@ -73,7 +73,7 @@ def test_damaged_lines(evaluate):
     assert evaluate(csv_lines.is_damaged, cases) == cases
 
 
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text('a é,"\\', max_size=5), min_size=3, max_size=3), min_size=40))
 def test_fields_survive_a_csv_writer(evaluate, rows):
     def line(fields):

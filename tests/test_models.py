@@ -15,7 +15,7 @@ from shoalbook.operators.rows import update_where
 from shoalbook.reports.jobs import export_status_summary
 from shoalbook.sources.store import Store
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.tables import numbered, table, write_tables
+from tests.tables import named, numbered, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -33,9 +33,9 @@ def test_a_hot_species_gets_the_same_index_when_shared_out(spark, folders):
 
 @pytest.fixture(scope="module")
 def status_model(spark, sample, tmp_path_factory):
-    """The folder of a saved model, and the scores that it gave."""
-    folder = str(tmp_path_factory.mktemp("models") / "overfishing")
-    return folder, jobs.predict_stock_status(spark, sample, model_dir=folder)
+    """An output folder with a saved model, and the scores that it gave."""
+    folder = str(tmp_path_factory.mktemp("models"))
+    return folder, jobs.predict_stock_status(spark, sample, folder)
 
 
 def test_overfished_stocks_score_higher(sample, status_model):
@@ -59,17 +59,34 @@ def test_scores_do_not_look_ahead(spark, sample, status_model, tmp_path):
     assert_same_rows(after, before)
 
 
-def test_a_saved_model_scores_the_stocks_never_rated(spark, sample, status_model, tmp_path):
+def test_a_saved_model_scores_the_stocks_never_rated(spark, sample, status_model):
     folder, scores = status_model
-    store = Store(spark, sample, tmp_path)
-    store.replace("assessment_history", store.read("assessment_history").limit(0))
-    unrated = jobs.score_unassessed_stocks(spark, sample, tmp_path, model_dir=folder).toPandas()
+    store = Store(spark, sample, folder)
+    for kind in ("assessment_history", "assessment_current"):
+        store.replace(kind, store.read(kind).limit(0))
+    unrated = jobs.score_unassessed_stocks(spark, sample, folder).toPandas()
     assert not unrated.duplicated(["location_id", "species_id"]).any()
 
     both = unrated.merge(scores.toPandas(), on=list(POINT_KEY))
     assert len(both) > 10 and np.allclose(both.score_x, both.score_y)
 
 
+def test_any_status_of_any_kind_counts_as_a_rating(spark, tmp_path):
+    stocks = {(1, 1): 6, (2, 1): 6, (3, 8140): 6, (4, 1): 6, (5, 1): 2}
+    points = [(*stock, 2000 + year) for stock, years in stocks.items() for year in range(years)]
+    ratings = [(1, 1, "current", "U"), (2, 1, "history", "F-O"), (3, 8140, "history", "O")]
+    ratings += [(4, 1, "history", ""), (4, 1, "history", None)]
+    folder = write_tables(
+        tmp_path,
+        capture_fact=numbered("capture_id", named(", ".join(POINT_KEY), *points), quantity=1.0),
+        assessment=numbered("assessment_id", named("location_id, species_id, kind, status", *ratings)),
+    )
+    assert_same_rows(
+        jobs.score_unassessed_stocks(spark, folder),
+        [(4, 1, 2005, 6, 0.5, None), (5, 1, 2001, 2, None, "too_few_catches")],
+    )
+
+
 def test_the_forecast_beats_the_last_catch_without_seeing_the_answer(spark, sample):
     forecasts = jobs.forecast_series_catch(spark, sample)
     assert_matches_sql(forecasts.drop("forecast"), sql.HELD_OUT_CATCHES, sample)
@@ -162,7 +179,7 @@ def test_production_models_recover_known_stocks(spark):
     del stocks[2][30]
     rows = numbered("capture_id", [row for stock in stocks for row in stock], species_id=1)
 
-    fits = fit_production(series_points(table(spark, "capture_fact", rows)), 1).toPandas()
+    fits = fit_production(series_points(table(spark, "capture_fact", rows))).toPandas()
     assert len(fits) == 120
     assert fits.groupby("location_id").method.first().tolist() == ["index", "effort", "index"]
     both = fits.merge(pd.DataFrame(rows), on=list(POINT_KEY))
@@ -186,17 +203,35 @@ def test_model_results_reach_the_status_summary(spark, tmp_path):
         capture_fact=[*stock[:-1], stock[-1] | {"area_id": None}, *short],
         fishing_area=[{"area_id": 3, "area_code": "37"}],
         species=[{"species_id": 1, "group_id": 32}],
+        assessment=named(
+            "assessment_id, kind, area_id, species_id, status, citation_id",
+            (1, "history", 3, 1, "U", 7),
+        ),
     )
-    added = jobs.import_model_results(spark, folder, tmp_path / "out")
-    assert rows_of(added, "area_id", "location_id", "group_id", "tier") == [(3, 1, 32, 2)] * 40
-
-    summary = export_status_summary(spark, folder, tmp_path / "out").first()
-    truly_overfished = 100 * np.mean([row["true_bbmsy"] < 0.8 for row in stock])
-    assert summary.totals == 40 and summary.overfished == pytest.approx(truly_overfished, abs=5)
+    truly_overfished = 100 * np.mean([row["true_bbmsy"] < 0.8 for row in stock + short])
+    for _ in range(2):
+        added = jobs.import_model_results(spark, folder, tmp_path / "out")
+        stored = rows_of(added, "area_id", "location_id", "group_id", "tier", "citation_id")
+        assert stored == [(3, 1, 32, 2, 8)] * 40 + [(3, 2, 32, 2, 8)] * 9
+        summary = export_status_summary(spark, folder, tmp_path / "out").first()
+        assert summary.totals == 50 and summary.overfished == pytest.approx(truly_overfished, abs=5)
+
+
+def test_points_that_cannot_be_fitted_say_why(spark):
+    points = [(1, 2000, 5.0), (2, 2000, 0.0), (3, 1066, 1.0), (3, 2004, None)]
+    points += [(3, year, 1.0) for year in (2000, 2001, 2003)]
+    rows = numbered("capture_id", named("location_id, year, quantity", *points), species_id=1)
+    fits = fit_production(series_points(table(spark, "capture_fact", rows)))
+    assert rows_of(fits.where("status IS NULL AND bbmsy IS NULL"), "year", "unfitted") == [
+        (1066, "year_out_of_range"),
+        *[(2000, "too_few_catches")] * 2,
+        (2004, "beyond_the_catches"),
+    ]
+    assert rows_of(fits.where("unfitted IS NULL"), "year") == [(2000 + year,) for year in range(4)]
 
 
 def test_production_models_stay_finite_on_nonsense(spark, folders):
-    fits = jobs.fit_production_models(spark, folders["awkward"]).toPandas()
+    fits = jobs.fit_production_models(spark, folders["awkward"]).where("unfitted IS NULL").toPandas()
     assert len(fits) and np.isfinite(fits[["biomass", "ffmsy", "msy"]]).all(axis=None)
     assert fits.bbmsy.between(0, 2.1).all() and (fits.ffmsy >= 0).all()
     assert jobs.fit_production_models(spark, folders["empty"]).isEmpty()

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from shoalbook.analysis import jobs as analysis
 from shoalbook.audits import jobs as audits
 from shoalbook.cli import all_jobs
+from shoalbook.loads import jobs as loads
 from shoalbook.loads.captures import CAPTURE_DIMENSIONS, resolve_captures
 from shoalbook.operators import joins
 from shoalbook.reports.catch_matrix import MATRIX_TABLES, matrix_cells
 from shoalbook.sources.deliveries import capture_rows, records
 from shoalbook.sources.store import Store
 from tests.comparing import assert_same_rows
+from tests.tables import add_file, day, delivered, lines, named, write_tables
 
 
 def plan_of(frame) -> str:
@@ -84,3 +86,41 @@ def test_a_join_with_its_own_summary_can_be_split(session):
     later = joins.join_null_safe(rows, summary, ["key"]).where("id > first + 98000")
     assert len(later.collect()) == 999
     assert "skew=true" in plan_of(later)
+
+
+@pytest.mark.parametrize(
+    "job, table, key",
+    [
+        (loads.import_source_series, "source_results", "file_name"),
+        (loads.import_effort_series, "capture_fact", "location_key"),
+    ],
+)
+def test_real_loads_split_a_hot_file_and_a_hot_location(session, tmp_path, job, table, key):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    folder = write_tables(
+        tmp_path,
+        file_lines=delivered(lines("sources", "\n".join(map(str, range(20))))),
+        stock_location=named("location_id, location_code", *((n, str(n)) for n in range(20))),
+    )
+    for part in range(1, 5):
+        rows = [
+            {"row_id": 10_000 * part + n, "sent_at": day(1), "line_no": n + 2, "year": str(n)}
+            | {"file_name": f"{min(n, 19)}/s.csv", "location_code": str(min(n, 19)), "line": "x"}
+            for n in range(3000)
+        ]
+        add_file(folder, "file_lines", str(part), [row | {"layout": "status"} for row in rows])
+        add_file(folder, "series_feed", str(part), [row | {"layout": "effort"} for row in rows])
+
+    plans, write = {}, Store._write
+
+    def note_plan(store, name, rows, *arguments):
+        if name == table:
+            plans[len(rows.collect())] = plan_of(rows)
+        return write(store, name, rows, *arguments)
+
+    with mock.patch.object(joins, "BROADCAST_INPUT_BYTES", 0):
+        with mock.patch.object(Store, "_write", note_plan):
+            job(session, folder)
+    assert re.search(rf"skew=true\) \[{key}", plans[12_000])

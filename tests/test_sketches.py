@@ -16,8 +16,8 @@ def folder(request, folders, sample_root):
 
 
 def exact(folder: str, statement: str) -> list[tuple]:
-    with connect(folder) as database:
-        return ordered(database.sql(statement).fetchall())
+    with connect(folder) as connection:
+        return ordered(connection.sql(statement).fetchall())
 
 
 def test_quantiles_are_values_near_the_true_rank(spark, folder):

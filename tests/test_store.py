@@ -44,6 +44,31 @@ def test_a_table_is_its_last_replacement_and_the_appends_since(spark, store):
     assert codes(Store(spark, store.input_dir)) == ["04"]
 
 
+def test_a_rewrite_takes_the_place_of_only_the_partitions_that_change(spark, store):
+    def catches(*rows):
+        return frame(spark, "capture_id bigint, area_id bigint", *rows)
+
+    store.step(1).append("capture_fact", catches((11, 7), (12, -8), (13, None), (14, 9)))
+    store.step(2).rewrite("capture_fact", catches((15, 7), (16, 9)), catches((0, 7), (0, None)))
+    store.step(3).rewrite("capture_fact", catches(), catches())
+    store.step(4).append("capture_fact", catches((17, 7), (18, None)))
+    stored = store.read("capture_fact").select("capture_id", "area_id")
+    assert rows_of(stored) == [(12, -8), (14, 9), (15, 7), (17, 7), (18, None)]
+    assert len(store.writes("capture_fact")) == 3
+    plan = stored.where("area_id = 9")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(area_id" in plan
+
+
+def test_writes_made_together_count_all_or_none(spark, store):
+    with pytest.raises(RuntimeError), store.together():
+        store.append("fishing_area", frame(spark, "area_code", ("lost",)))
+        raise RuntimeError("stopped on purpose")
+    with store.together():
+        store.append("fishing_area", frame(spark, "area_code", ("05",)))
+        assert store.read("fishing_area").count() == 1
+    assert rows_of(store.read("fishing_area"), "area_code") == [("04",), ("05",)]
+
+
 def test_a_failed_write_is_invisible_and_can_be_retried(spark, store):
     with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
         store.replace("fishing_area", failing(spark))

@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from shoalbook.loads.jobs import import_captures
+from shoalbook.plans.jobs import resume_capture_import
 from shoalbook.sources.store import Store
 from shoalbook.streaming import jobs, sql
 from shoalbook.streaming.runner import UpsertTable
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tests.stopping import stopped_after_writing
-from tests.tables import add_file, delivered, frame, named, write_tables
+from tests.tables import add_file, day, delivered, frame, named, write_tables
 
 STREAMS = {
     jobs.stream_capture_import: ("capture_feed", "capture_fact", sql.STREAMED_CAPTURES),
@@ -60,3 +62,26 @@ def test_compaction_keeps_the_winners(spark, folders, tmp_path):
         table.upsert(store, frame(spark, "key, sent int", (key, sent)))
     assert [write.mode for write in store.live_writes("figures")] == ["replace", "append"]
     assert rows_of(table.read(store)) == [("a", 2), ("b", 3)]
+
+
+def test_only_a_bucket_whose_appends_rival_it_is_compacted(spark, folders, tmp_path):
+    def figures(*rows):
+        return frame(spark, "year int, row_id bigint", *rows)
+
+    store = Store(spark, folders["empty"], tmp_path)
+    table = UpsertTable("latest_catches", ["year"], ["row_id"], buckets=64)
+    table.upsert(store, figures((2000, 1), (2001, 2)))
+    table.upsert(store, figures((2001, 3)))
+    folders = [folder for [folder] in store.partitions(table.name).values()]
+    assert sorted(".rewrite." in folder for folder in folders) == [False, True]
+    assert rows_of(table.read(store), "year", "row_id") == [(2000, 1), (2001, 3)]
+
+
+def test_streams_and_batch_loads_share_out_the_deliveries(spark, tmp_path):
+    run = (spark, write_tables(tmp_path / "in"), str(tmp_path / "out"))
+    routes = [jobs.stream_capture_import, resume_capture_import, jobs.stream_capture_import]
+    for number, route in enumerate([import_captures, *routes], start=1):
+        resent = {"row_id": number, "file_name": "same.csv", "sent_at": day(number)}
+        add_file(run[1], "capture_feed", str(number), [resent | {"year": str(number)}])
+        route(*run)
+    assert rows_of(Store(*run).read("capture_fact"), "year") == [(1,), (2,), (3,), (4,)]
