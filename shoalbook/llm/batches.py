@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 
 class Parts(NamedTuple):
@@ -52,6 +52,11 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def listed(values: pa.Array) -> list[bytes]:
+    """Strings or binaries as Python bytes, several times faster than ``to_pylist``."""
+    return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 def as_parts(values: pa.Array, bounds: np.ndarray) -> Parts:
     """The values, with equal ones kept once."""
     encoded = values.dictionary_encode()

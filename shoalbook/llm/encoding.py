@@ -7,6 +7,9 @@ little-endian unsigned 32-bit integers.
 """
 
 import os
+import re
+import struct
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -17,20 +20,23 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shoalbook.llm.batches import Parts, as_parts, binaries, bytes_of, is_blank
+from shoalbook.llm.batches import Parts, as_parts, binaries, bytes_of, is_blank, listed
 
 ID = np.dtype("<u4")
 CACHE_ENTRIES = 400_000
 
 _LONGEST_CACHED = 48
 _MARKS = ".,;:!?)#$%&*"
+# Latin, Greek and Cyrillic.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 _WIDE_SPACES = [chr(code) for code in range(0x80, 0x3001) if chr(code).isspace() or code == 0x180E]
 # Every kind of place at which texts are cut, or must not be.
 _PROBE = (
     " It's  a\ttest:\r\n\n 12 345 é e\u0301 ΟΔΟΣ 漢字 ▁ x▁ y <s> <|endoftext|> "
     + "".join(f"the{mark}{mark} End{mark}s{mark}'s " for mark in _MARKS)
     + "".join(f"a{space} {space}b{space}  c\n" for space in _WIDE_SPACES)
-    + "of the end "
+    + " ".join(f"{letter}n{letter}" for letter in _LETTERS)
+    + " of the end "
 )
 
 
@@ -65,18 +71,15 @@ class Encoder:
             raise ValueError(f"A tokenizer file ends in .json or .model, not in {suffix!r}.")
         self._codec = _TokenizersCodec(model) if suffix == ".json" else _PieceCodec(model)
         self.vocabulary_size = self._codec.vocabulary_size
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-        self._cuts_are_safe = self._codec.keeps_words_apart()
-        if self.encode(pa.array([_PROBE])).to_pylist() != self._codec.encode_texts([_PROBE]):
-            self._cuts_are_safe = False
-        self._recent.clear()
+        self._cuts_are_safe, self._cache = True, _Cache(self._codec.encode_pre_token)
+        probed = np.frombuffer(self.encode(pa.array([_PROBE]))[0].as_py(), ID).tolist()
+        if probed != self._codec.encode_text(_PROBE) or not self._codec.keeps_words_apart():
+            self._cuts_are_safe, self._cache = False, _Cache(self._codec.encode_text)
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """The ids of each text, without any added token."""
         parts = self.pre_tokens(texts)
-        ids = pa.array(self.ids_of(parts.distinct.to_pylist()), pa.large_binary())
-        data, offsets = bytes_of(ids.take(parts.codes))
+        data, offsets = bytes_of(self.ids_of(parts.distinct).take(parts.codes))
         return binaries(data, offsets[parts.bounds])
 
     def pre_tokens(self, texts: pa.Array) -> Parts:
@@ -90,36 +93,39 @@ class Encoder:
         cuts = np.flatnonzero(cut)
         return as_parts(binaries(data, cuts), np.searchsorted(cuts, offsets))
 
-    def ids_of(self, pre_tokens: list[bytes]) -> list[bytes]:
-        """The ids of each pre-token. What two generations of the cache lack is encoded now."""
-        if len(self._recent) >= CACHE_ENTRIES:
-            self._older, self._recent = self._recent, {}
-        found = list(map(self._recent.get, pre_tokens))
-        stale = [at for at, ids in enumerate(found) if ids is None]
-        for at in stale:
-            found[at] = self._older.pop(pre_tokens[at], None)
-        missing = [at for at in stale if found[at] is None]
-        encode = self._codec.encode_pre_tokens if self._cuts_are_safe else self._codec.encode_texts
-        fresh = encode([pre_tokens[at].decode(errors="replace") for at in missing])
-        for at, ids in zip(missing, fresh, strict=True):
-            found[at] = ids
-        self._recent.update(
-            (pre_tokens[at], found[at]) for at in stale if len(pre_tokens[at]) <= _LONGEST_CACHED
-        )
-        return found
+    def ids_of(self, pre_tokens: pa.Array) -> pa.LargeBinaryArray:
+        """The ids of each pre-token."""
+        return pa.array(list(map(self._cache.__getitem__, listed(pre_tokens))), pa.large_binary())
+
+
+class _Cache(dict):
+    """Two generations of ids. What is not asked for while the younger one fills up is forgotten."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self._encode = encode
+        self._older: dict[bytes, bytes] = {}
+
+    def __missing__(self, text: bytes) -> bytes:
+        if (packed := self._older.get(text)) is None:
+            ids = self._encode(text.decode(errors="replace"))
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(text) <= _LONGEST_CACHED:
+            if len(self) >= CACHE_ENTRIES:
+                self._older = self.copy()
+                self.clear()
+            self[text] = packed
+        return packed
 
 
 class _TokenizersCodec:
     """A tokenizer that splits by a pattern: white space, and marks after letters, start anew."""
 
-    _WORDS_PER_CALL = 256
-
     def __init__(self, model: bytes):
         self._tokenizer = Tokenizer.from_buffer(model)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._added = self._tokenizer.get_added_tokens_decoder()
 
         every = np.arange(256, dtype=np.uint8)
         is_letter = np.array([bytes([code]).isalpha() for code in range(256)])
@@ -130,10 +136,24 @@ class _TokenizersCodec:
         self._ends_space = np.zeros(2**16, bool)
         self._ends_space[[int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]] = True
 
+        # How the model gets to see a leading space, and each letter that it sees alike everywhere.
+        a = "".join(self._splits("a"))
+        forms = {letter: "".join(self._splits(letter)) for letter in _LETTERS}
+        letters = "".join(
+            letter
+            for letter, form in forms.items()
+            if form and self._splits(f"{letter}a{letter}{letter}") == [f"{form}{a}{form}{form}"]
+        )
+        self._forms = str.maketrans({" ": "".join(self._splits(" a")).removesuffix(a), **forms})
+        self._is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
+
     def keeps_words_apart(self) -> bool:
         return not any(
-            token.rstrip or token.single_word or set(token.content[1:]) & set(_MARKS + " \t\r\n")
-            for token in self._added.values()
+            token.rstrip
+            or token.single_word
+            or token.content.strip().isalpha()
+            or set(token.content[1:]) & set(_MARKS + " \t\r\n")
+            for token in self._tokenizer.get_added_tokens_decoder().values()
         )
 
     def prepare(self, texts: pa.Array) -> pa.Array:
@@ -145,25 +165,19 @@ class _TokenizersCodec:
         cut[wide] = ~self._ends_space[_pairs(earlier[wide], before[wide])]
         return cut
 
-    def encode_texts(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID).tobytes() for encoding in encodings]
+    def encode_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode_pre_tokens(self, pre_tokens: list[str]) -> list[bytes]:
-        step = self._WORDS_PER_CALL
-        runs = (pre_tokens[start : start + step] for start in range(0, len(pre_tokens), step))
-        return [ids for run in runs for ids in self._encode_together(run)]
+    def encode_pre_token(self, text: str) -> list[int]:
+        """A plain word goes straight to the model, as the steps before cost more than it does."""
+        if self._is_plain(text):
+            return [token.id for token in self._model.tokenize(text.translate(self._forms))]
+        return self.encode_text(text)
 
-    def _encode_together(self, pre_tokens: list[str]) -> list[bytes]:
-        """A call costs more than a word, so words go as one text with an added token between."""
-        if self._added:
-            fence_id, fence = next(iter(self._added.items()))
-            [ids] = self.encode_texts([fence.content.join(pre_tokens) + fence.content])
-            ends = (np.flatnonzero(np.frombuffer(ids, ID) == fence_id) * ID.itemsize).tolist()
-            if len(ends) == len(pre_tokens):
-                starts = [0, *(end + ID.itemsize for end in ends)]
-                return [ids[start:end] for start, end in zip(starts, ends)]
-        return self.encode_texts(pre_tokens)
+    def _splits(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
 
 
 class _PieceCodec:
@@ -172,7 +186,6 @@ class _PieceCodec:
     def __init__(self, model: bytes):
         self._model = SentencePieceProcessor(model_proto=model)
         self.vocabulary_size = self._model.get_piece_size()
-        self._space = np.array([self._model.piece_to_id("▁")], ID).tobytes()
 
     def keeps_words_apart(self) -> bool:
         pieces = self._model.id_to_piece(list(range(self.vocabulary_size)))
@@ -186,11 +199,11 @@ class _PieceCodec:
         after_space_sign = _pairs(earlier, before) == int.from_bytes("▁".encode()[-2:])
         return (after == 0x20) & (before != 0x20) & ~after_space_sign
 
-    def encode_texts(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, ID).tobytes() for ids in self._model.encode(texts, num_threads=1)]
+    def encode_text(self, text: str) -> list[int]:
+        return self._model.encode(text)
 
-    def encode_pre_tokens(self, pre_tokens: list[str]) -> list[bytes]:
-        return [ids or self._space for ids in self.encode_texts([text[1:] for text in pre_tokens])]
+    def encode_pre_token(self, text: str) -> list[int]:
+        return self._model.encode(text[1:]) or [self._model.piece_to_id("▁")]
 
 
 def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:

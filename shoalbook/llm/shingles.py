@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from shoalbook.llm.batches import words_of
+from shoalbook.llm.batches import listed, words_of
 
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -20,7 +20,7 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 def hashed_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Each text's set as sorted 64-bit hashes."""
     words = words_of(pc.ascii_lower(texts))
-    hashes = np.fromiter(map(xxh3_64_intdigest, words.distinct.to_pylist()), np.uint64)[words.codes]
+    hashes = np.fromiter(map(xxh3_64_intdigest, listed(words.distinct)), np.uint64)[words.codes]
     runs = _hashed_runs(hashes, size)
     sets = []
     for start, stop in pairwise(words.bounds.tolist()):

@@ -119,7 +119,7 @@ def _home_slots(keys: np.ndarray, size: int) -> np.ndarray:
 
 
 def _lengths(encoder: Encoder, pre_tokens: pa.Array) -> np.ndarray:
-    return np.fromiter(map(len, encoder.ids_of(pre_tokens.to_pylist())), np.int64) // ID.itemsize
+    return np.diff(bytes_of(encoder.ids_of(pre_tokens))[1]) // ID.itemsize
 
 
 def _tallies(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.Table]:
