@@ -27,7 +27,9 @@ from shoalbook.operators.joins import broadcast_if_few
 
 _ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def write_packages(
@@ -73,7 +75,8 @@ def write_packages(
             yield pa.record_batch({"file": [name], "n_records": [count]})
 
     marked = pages.join(broadcast_if_few(repeated), "content_key", "left")
-    manifest = files.commit_manifest(marked.mapInArrow(write, "file string, n_records long"), folder)
+    written = marked.mapInArrow(write, "file string, n_records long")
+    manifest = files.commit_manifest(written, folder)
     return manifest.select(F.concat(F.lit(f"{folder}/"), "file").alias("package"), "n_records")
 
 

@@ -163,7 +163,7 @@ def _nearest(parts: list[_Part], others: list[_Part], reach: int) -> Iterator[tu
     for part in parts:
         before = bisect_right(by_end, part.start, key=lambda other: other.end)
         after = bisect_left(others, (part.end,))
-        gaps = [(part.start - other.end, other.start) for other in by_end[max(before - 1, 0) : before]]
+        gaps = [(part.start - other.end, other.start) for other in by_end[before - 1 : before]]
         gaps += [(other.start - part.end, other.start) for other in others[after : after + 1]]
         if gaps and min(gaps)[0] <= reach:
             yield part, min(gaps)[1]

@@ -103,9 +103,7 @@ def parse_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
 
     constants = F.greatest(F.lit(1), F.ceil(F.round(F.size("fields") * rules.constant_share, 6)))
     level = F.element_at(F.sort_array("fields.support", asc=False), constants.cast("int"))
-    # Exploding one value or none drops the other lines without working a template out twice.
-    found = F.explode(F.array_compact(F.array(let(level, template))))
-    parsed = lines.select(*_LINE, "holder", found.alias("template"))
+    parsed = lines.select(*_LINE, "holder", _unless_null(let(level, template)).alias("template"))
     return parsed.withColumn("template_key", _key("template"))
 
 
@@ -120,7 +118,7 @@ def _lines_of_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
         id_and_text(docs)
         .withColumn("text_key", _key("text"))
         .select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("*", F.explode(F.array_compact(F.array(let(_tokens("line"), leaf_of)))).alias("leaf"))
+        .select("*", _unless_null(let(_tokens("line"), leaf_of)).alias("leaf"))
     )
     busy = lines.groupBy("leaf").count().where(F.col("count") >= rules.min_documents)
     return (
@@ -132,13 +130,19 @@ def _lines_of_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
 
 def _recurring(lines: DataFrame, key: str, rules: TemplateRules) -> DataFrame:
     holders = lines.select(key, "holder", "text_key").distinct()
+    first = F.min(F.struct("holder", "text_key"))
     return (
         holders.groupBy(key)
-        .agg(F.count("*").alias("n_documents"), F.min(F.struct("holder", "text_key")).alias("first"))
+        .agg(F.count("*").alias("n_documents"), first.alias("first"))
         .where(F.col("n_documents") >= rules.min_documents)
     )
 
 
+def _unless_null(value: Column) -> Column:
+    """The value, dropping the rows where it is null. A filter would work it out a second time."""
+    return F.explode(F.array_compact(F.array(value)))
+
+
 def _tokens(line: str) -> Column:
     return F.regexp_extract_all(line, F.lit(WORD), 0)
 

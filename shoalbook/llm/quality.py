@@ -136,8 +136,8 @@ def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in small_batches(batches):
         found = measure(batch["text"])
         hashes = [xxh3_64_digest(line) for line in found.lines.to_pylist()]
-        runs = []
-        for doc, (start, stop) in zip(batch.drop_columns("text").to_pylist(), pairwise(found.bounds)):
+        docs, runs = batch.drop_columns("text").to_pylist(), []
+        for doc, (start, stop) in zip(docs, pairwise(found.bounds)):
             for first in range(start, stop, _CHAIN_LINES):
                 run = slice(first, min(first + _CHAIN_LINES, stop))
                 runs.append(

@@ -31,7 +31,7 @@ class Chains:
     length: int = 3
     """The content words in a chain; fewer at the end of a text."""
     distance: int = 1
-    """Every so-manieth content word is taken."""
+    """The step from one word of a chain to the next, in content words."""
     anchors: Collection[str] = ANCHORS
     stop_words: Collection[str] = STOP_WORDS
     """The words that chains skip, besides the anchors."""
@@ -52,7 +52,8 @@ def signatures(text: Column | str, chains: Chains = Chains()) -> Column:
     def anchored(words: Column, content: Column) -> Column:
         def chain(place: Column, skipped_before: Column) -> Column:
             first = place - skipped_before
-            has_chain = words[place].isin(sorted(chains.anchors)) & (first + steps[0] < F.size(content))
+            is_anchor = words[place].isin(sorted(chains.anchors))
+            has_chain = is_anchor & (first + steps[0] < F.size(content))
             links = (F.get(content, first + step) for step in steps)
             return F.when(has_chain, F.xxhash64(words[place], *links))
 
@@ -188,8 +189,9 @@ def _pruned_index(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _pairs_across_classes(index: DataFrame, threshold: Fraction) -> DataFrame:
     """The members of a list that are in different classes and can still overlap enough."""
-    classes = index.select(*_LIST, F.col("class_id").alias("other_class")).distinct()
-    others = index.select(*_LIST, F.col("class_id").alias("other_class"), F.struct("*").alias("other"))
+    other_class = F.col("class_id").alias("other_class")
+    classes = index.select(*_LIST, other_class).distinct()
+    others = index.select(*_LIST, other_class, F.struct("*").alias("other"))
     overlap = F.least("rest", "other.rest")
     union = F.col("size") + F.col("other.size") - overlap
     return (

@@ -10,10 +10,11 @@ BASE_QUALITY_COUNTS = rf"""
         FROM documents),
     places AS (SELECT n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
     windows AS (
-        SELECT n, place, word, lead(word) OVER reading AS second, lead(word, 2) OVER reading AS third
-        FROM places WINDOW reading AS (PARTITION BY n ORDER BY place)),
+        SELECT n, place, word, lead(word) OVER text AS second, lead(word, 2) OVER text AS third
+        FROM places WINDOW text AS (PARTITION BY n ORDER BY place)),
     repeated AS (
-        SELECT n, place FROM windows QUALIFY count(*) OVER (PARTITION BY n, word, second, third) > 1),
+        SELECT n, place FROM windows
+        QUALIFY count(*) OVER (PARTITION BY n, word, second, third) > 1),
     covered AS (
         SELECT n, count(DISTINCT place) AS repeats
         FROM (SELECT n, unnest([place, place + 1, place + 2]) AS place FROM repeated) GROUP BY n)

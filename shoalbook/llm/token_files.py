@@ -169,12 +169,12 @@ class _ShardWriter:
     def _write(self, sequences: int) -> None:
         size = sequences * self._length
         ids = self._ids[:size]
-        padding = (0, size - len(ids))
+        mask = np.arange(size) < len(ids)
         bounds = np.searchsorted(self._doc_starts, np.arange(sequences + 1) * self._length)
         begun = bounds[-1]
         columns = [
-            pa.FixedSizeListArray.from_arrays(np.pad(ids, padding), self._length),
-            pa.FixedSizeListArray.from_arrays(np.pad(np.ones(len(ids), bool), padding), self._length),
+            pa.FixedSizeListArray.from_arrays(np.pad(ids, (0, size - len(ids))), self._length),
+            pa.FixedSizeListArray.from_arrays(mask, self._length),
             pa.ListArray.from_arrays(bounds, self._doc_ids[:begun]),
             pa.ListArray.from_arrays(bounds, self._doc_starts[:begun] % self._length),
         ]

@@ -64,8 +64,8 @@ def members(source: pa.NativeFile) -> Iterator[Member]:
         if flags & _IS_ENCRYPTED:
             raise ValueError(f"The member {name} is encrypted.")
         wide = _wide_values(directory[extra_at : extra_at + lengths[1]])
-        _, stored, header = (next(wide, n) if n == _OVERFLOW else n for n in (plain, stored, header))
-        yield Member(name, method, stored, header)
+        numbers = [next(wide, n) if n == _OVERFLOW else n for n in (plain, stored, header)]
+        yield Member(name, method, *numbers[1:])
         at = name_at + sum(lengths)
 
 

@@ -34,7 +34,8 @@ CLASHING = """row start length offset count leaf line token text_key dropped rat
 def words(seed: int, count: int) -> list[str]:
     """Invented words, a third of them common English ones."""
     chance = random.Random(seed)
-    invented = ("".join(chance.choices("aeioulmnrst", k=chance.randint(3, 8))) for _ in range(count))
+    lengths = (chance.randint(3, 8) for _ in range(count))
+    invented = ("".join(chance.choices("aeioulmnrst", k=length)) for length in lengths)
     return [chance.choice(COMMON) if chance.random() < 1 / 3 else word for word in invented]
 
 

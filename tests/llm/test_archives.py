@@ -41,7 +41,8 @@ def digest(html: str | None) -> str:
 @pytest.mark.parametrize("limit", [zipfile.ZIP64_LIMIT, 100], ids=["plain", "zip64"])
 def test_members_are_found_by_range_reads(monkeypatch, limit):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", limit)
-    contents, file = {"a": b"", "ü/b": prose(1, 30_000).encode(), "c": b"x" * 999, "d": b"d"}, io.BytesIO()
+    contents = {"a": b"", "ü/b": prose(1, 30_000).encode(), "c": b"x" * 999, "d": b"d"}
+    file = io.BytesIO()
     with zipfile.ZipFile(file, "w") as package:
         package.comment = b"PK\x05\x06 is not where the directory ends"
         for name, content in contents.items():
@@ -101,7 +102,8 @@ def test_a_package_of_another_writer_is_read(spark, tmp_path):
         return frame(spark, "package", (package.filename,), (package.filename,), (None,))
 
     records = read_records(read_index(package_with(zipfile.ZIP_STORED)))
-    assert rows_of(records, "record_type", "payload") == [("resource", b"hi"), ("response", b"hello")]
+    payloads = rows_of(records, "record_type", "payload")
+    assert payloads == [("resource", b"hi"), ("response", b"hello")]
     with pytest.raises(PythonException, match="8.zip.*stored as they are"):
         read_index(package_with(zipfile.ZIP_DEFLATED)).collect()
 

@@ -29,10 +29,10 @@ CASES = {
         ("secret", "h4x"),
         ("endpoint", "db.invalid"),
     ],
-    "https://api.invalid/v1 API_KEY: 'abcd1234'": [("endpoint", "api.invalid"), ("assign", "abcd1234")],
+    "https://a.invalid/ API_KEY: 'abcd1234'": [("endpoint", "a.invalid"), ("assign", "abcd1234")],
     f"token={'0f' * 16}": [("assign", "0f" * 16), ("hex", "0f" * 16)],
     "token=secret: abcdefghij": [],
-    "toKen=abcdefghij": [],
+    "to\N{KELVIN SIGN}en=abcdefghij": [],
 }
 
 
@@ -53,7 +53,7 @@ def test_weak_parts_need_a_partner_in_reach_and_scope(spark):
 
 def test_strong_spans_equal_those_of_plain_searches(spark, tmp_path):
     chance = random.Random(1)
-    parts = [*"=:\"' \né", "Token", "api_key=", "passwd:", "AKIA", "A1B2C3", "0123456789abcdef", "x"]
+    parts = [*"=:\"' \néx", "Token", "api_key=", "passwd:", "AKIA", "A1B2C3", "0123456789abcdef"]
     rows = [(100 + n, "".join(chance.choices(parts, k=60))) for n in range(1500)]
     rows += [*odd_rows(), (99, f"user=ann {ACCESS} password=abcdefgh " * 5000)]
     expected = []
@@ -74,5 +74,6 @@ def test_strong_spans_equal_those_of_plain_searches(spark, tmp_path):
 def test_redaction_covers_overlapping_spans_once(spark):
     docs = documents(spark, [(1, f"😀 token={'0f' * 16}, {ACCESS}."), (2, "clean"), (3, None)])
     spans = credentials.scan(docs).withColumnRenamed("spans", "found")
-    redacted = docs.join(spans, "doc_id").select("doc_id", credentials.redact(docs.text, spans.found))
+    masked = credentials.redact(docs.text, spans.found)
+    redacted = docs.join(spans, "doc_id").select("doc_id", masked)
     assert rows_of(redacted) == [(1, "😀 token=[REDACTED], [REDACTED]."), (2, "clean"), (3, None)]

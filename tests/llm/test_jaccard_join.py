@@ -49,7 +49,8 @@ def test_allowances_avoid_the_lists_of_a_common_part():
     chance, bands = np.random.default_rng(1), Bands(Fraction(17, 20))
     # All sets agree on the lowest third of the universe, which is more than can be passed over.
     common = chance.integers(0, 2**64 // 3, 100, np.uint64)
-    sets = [np.union1d(common, chance.integers(2**64 // 3, 2**64, 200, np.uint64)) for _ in range(50)]
+    own_parts = chance.integers(2**64 // 3, 2**64, (50, 200), np.uint64)
+    sets = [np.union1d(common, own) for own in own_parts]
     assert SegmentIndex(bands, bands.home(300), sets).candidates(sets[0]).sum() == 1
 
 

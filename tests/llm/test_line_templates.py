@@ -63,7 +63,8 @@ def test_only_lines_that_recur_across_different_texts_go(spark, pages):
 
 def test_the_first_text_and_its_copies_can_keep_a_template(spark, pages):
     docs = documents(spark, [*pages, (500, pages[0][1])])
-    dropped = rows_of(drop_template_lines(docs, RULES, keep_first=True), "doc_id", "n_dropped_lines")
+    result = drop_template_lines(docs, RULES, keep_first=True)
+    dropped = rows_of(result, "doc_id", "n_dropped_lines")
     assert dropped == [(100, 0), *((100 + number, 3) for number in range(1, 8)), (500, 0)]
 
 

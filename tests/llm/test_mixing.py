@@ -20,8 +20,9 @@ def docs(spark):
 
 def test_the_quantile_inverts_the_distribution(spark):
     def plain(probability, mean):
-        terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in itertools.count())
-        return next(k for k, total in enumerate(itertools.accumulate(terms)) if total >= probability)
+        logs = (k * math.log(mean) - mean - math.lgamma(k + 1) for k in itertools.count())
+        totals = itertools.accumulate(map(math.exp, logs))
+        return next(k for k, total in enumerate(totals) if total >= probability)
 
     cases = list(itertools.product([1e-12, 0.1, 0.5, 0.9, 1 - 1e-9], [0.01, 1.0, 3.7, 2000.0]))
     rows = spark.createDataFrame([*cases, (0.999, 0.0)], "p double, mean double")
@@ -46,7 +47,8 @@ def test_the_mix_meets_its_weights_in_an_order_that_only_the_seed_changes(docs):
     assert shares.to_dict() == pytest.approx({"web": 0.5, "books": 0.3, "null": 0.2}, abs=0.02)
     books = np.bincount(mixed.doc_id)[9000:9900]
     assert books.var() == pytest.approx(books.mean(), rel=0.15)
-    assert (mixed.groupby("doc_id").copy_no.nunique() == mixed.groupby("doc_id").n_copies.max()).all()
+    copies = mixed.groupby("doc_id")
+    assert (copies.copy_no.nunique() == copies.n_copies.max()).all()
     assert mixed.shuffle_key.is_monotonic_increasing and abs(mixed.doc_id.autocorr()) < 0.05
 
     assert mix(docs.repartition(5), rates).toPandas().equals(mixed)

@@ -23,8 +23,9 @@ def test_the_stages_build_on_each_other(spark, tmp_path):
     folder, output = str(tmp_path / "in"), str(tmp_path / "out")
     for name in ("documents", "labels"):
         rows = with_clashes(jobs.read_table(spark, plain, name))
-        outputs = dict.fromkeys(["kept", "n_dropped_lines", "component_id", "copy_no"], F.lit("mine"))
-        rows.withColumns(outputs).write.parquet(f"{folder}/{name}.parquet")
+        outputs = ["kept", "n_dropped_lines", "component_id", "copy_no"]
+        rows = rows.withColumns(dict.fromkeys(outputs, F.lit("mine")))
+        rows.write.parquet(f"{folder}/{name}.parquet")
 
     pieces = corpus_pipeline.run(spark, folder, output, run_id="first")
     store = Store(spark, folder, output)

@@ -83,7 +83,8 @@ def test_training_learns_a_kind_of_junk_that_the_prior_lets_through(spark):
 
 
 def test_held_out_labels_are_met(spark, sample_root):
-    docs, labels = (jobs.read_table(spark, sample_root / "sf0.01", n) for n in ("documents", "labels"))
+    folder = sample_root / "sf0.01"
+    docs, labels = (jobs.read_table(spark, folder, name) for name in ("documents", "labels"))
     judged = quality.assess(docs, quality.train(docs, labels.where("doc_id % 2 = 0")))
-    cases = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed").toPandas()
+    cases = judged.join(labels, "doc_id").where("doc_id % 2 = 1 AND NOT base_failed").toPandas()
     assert (cases.quality == 0).sum() > 5 and (cases.kept == (cases.quality == 1)).mean() > 0.98

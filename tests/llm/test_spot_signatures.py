@@ -28,7 +28,8 @@ def plain_signatures(text: str | None, length: int = 3, distance: int = 1) -> se
 @pytest.mark.parametrize("length, distance", [(3, 1), (2, 2)])
 def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, length, distance):
     pairs = [(text, edited(text or "", 1, 4)) for _, text in odd_rows()]
-    pairs += [("The cat sat on a mat.", "Home | Login\nthe CAT, sat by a mat"), (None, ""), ("!", "?")]
+    pairs += [("The cat sat on a mat.", "Home | Login\nthe CAT, sat by a mat")]
+    pairs += [(None, ""), ("!", "?")]
     chains = spot.Chains(length, distance)
     sets = frame(spark, "a, b", *pairs).select(*(spot.signatures(c, chains).alias(c) for c in "ab"))
     found = sets.select(
