@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoalbook.operators.joins import join_null_safe
+from shoalbook.operators.joins import are_few, broadcast_if_few, join_null_safe
 from shoalbook.operators.lineage import checkpoint
 
 
@@ -30,7 +30,7 @@ def links_by_key(holders: DataFrame, node: str, key: str) -> DataFrame:
         .agg(F.min("a").alias("b"), F.max("a").alias("_largest"))
         .where(F.col("b") != F.col("_largest"))
     )
-    return join_null_safe(held, hubs, [key]).select("a", "b")
+    return join_null_safe(held, broadcast_if_few(hubs), [key]).select("a", "b")
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -43,6 +43,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             break
         merges = checkpoint(_merges(links, number))
         passes.append(merges)
+        merges = F.broadcast(merges) if are_few(merges) else merges
         links = (
             links.join(merges.toDF("a", "to_a"), "a")
             .join(merges.toDF("b", "to_b"), "b")
@@ -51,12 +52,12 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     members = passes.pop() if passes else links.toDF("node", "to")
     for merges in reversed(passes):
-        members = merges.join(members.toDF("to", "later"), "to", "left").select(
+        members = merges.join(broadcast_if_few(members.toDF("to", "later")), "to", "left").select(
             "node", F.coalesce("later", "to").alias("to")
         )
     members = checkpoint(members)
     roots = members.groupBy("to").agg(F.min("node").alias("root"))
-    return join_null_safe(members, roots, ["to"]).select("node", "root")
+    return join_null_safe(members, broadcast_if_few(roots), ["to"]).select("node", "root")
 
 
 def _merges(links: DataFrame, number: int) -> DataFrame:

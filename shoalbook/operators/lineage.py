@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoalbook.sources.folders import size
+
 _SETTING = "spark.checkpoint.dir"
+_TASK_BYTES = 4 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,9 +32,17 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from a copy in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once and continue, in any order, from a copy in the shared folder.
+
+    A checkpoint would keep the partitions of the query before it, however little that left. So it
+    is read by no more tasks than its size calls for.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    tasks = max(spark.sparkContext.defaultParallelism, size(spark, folder) // _TASK_BYTES)
+    return stored.coalesce(tasks)
 
 
 @contextmanager
