@@ -67,8 +67,8 @@ def similar_components(
     )
     tied = residents.where("is_tied").select("doc_id", "leader_id")
     copies = links_by_key(profiles, "doc_id", "set_key")
-    roots = smallest_reachable(verified.union(tied).union(copies)).toDF("doc_id", "root")
-    return profiles.join(roots, "doc_id", "left").select(
+    roots = smallest_reachable(checkpoint(verified).union(tied).union(copies))
+    return profiles.join(broadcast_if_few(roots.toDF("doc_id", "root")), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
     )
 
@@ -92,7 +92,7 @@ def keep_one_per_component(docs: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _screen(docs: DataFrame, profiles: DataFrame, tasks: Tasks) -> DataFrame:
-    """The members that may have a partner, with their shared ``signatures``, costliest first."""
+    """The members that may have a partner, with the ``lists`` that they share, longest first."""
     total = profiles.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scatter = partial(tasks.scatter, buckets=max(partitions, total // _SHINGLES_PER_BUCKET))
@@ -107,24 +107,25 @@ def _screen(docs: DataFrame, profiles: DataFrame, tasks: Tasks) -> DataFrame:
     held = join_null_safe(shared, lists, ["signature"]).groupBy("member").agg(entries.alias("lists"))
     sets = first_per_key(profiles.dropna(subset=["doc_id", "set_key"]), ["set_key"], _TEXT)
 
-    # The lists of about the median length are those that a member shares with its near copies.
-    def typical(median: Column) -> Column:
-        return F.filter("lists", lambda entry: entry["cost"].between(median / 2, median * 2))
+    # A member's very longest lists are those of empty segments and stock phrases. The next ones
+    # are those that it shares with all its near copies, and their first member names the cell.
+    def typical(cost: Column) -> Column:
+        return F.filter("lists", lambda entry: entry["cost"].between(cost / 2, cost * 2))
 
     band = F.pmod("member", F.lit(2**BAND_BITS)).cast("int")
-    median = F.col("lists")[F.shiftright(F.size("lists"), 1)]["cost"]
+    upper_eighth = F.col("lists")[F.shiftright(F.size("lists") + 4, 3)]["cost"]
     return (
         held.withColumn("set_id", F.shiftright("member", BAND_BITS))
         .join(sets, "set_id")
         .where(F.size("lists") >= F.get("equal_segments", band - F.col("home")))
-        .withColumn("typical", let(median, typical))
+        .withColumn("typical", let(upper_eighth, typical))
         .select(
             *_TEXT,
             "n_shingles",
             band.alias("band"),
             F.array_min("typical.hub").alias("cell"),
             F.size("typical").alias("centrality"),
-            F.col("lists.signature").alias("signatures"),
+            "lists",
             F.when(band == F.col("home"), F.col("spare_segments")).alias("spare_segments"),
         )
     )
@@ -149,7 +150,7 @@ def _seat(members: DataFrame, texts: DataFrame, tasks: Tasks, block_shingles: in
         .select(*_TEXT, "band", F.lit(True).alias("is_tied"), "text", "leader_text")
         .mapInArrow(tasks.tie, "doc_id long, text_hash long, band int, is_tied boolean")
     )
-    return members.join(tied, [*_TEXT, "band"], "left").withColumns(
+    return members.join(broadcast_if_few(tied), [*_TEXT, "band"], "left").withColumns(
         {
             "is_tied": F.col("is_tied").isNotNull(),
             "slot": F.zeroifnull(F.pmod("text_hash", "slots")),
@@ -161,19 +162,26 @@ def _route(residents: DataFrame) -> DataFrame:
     """A seat for every member in its own block, and one in each block that it must visit."""
     seat = [*_TEXT, "n_shingles", *BLOCK]
     postings = residents.select(
-        *seat, "spare_segments", F.posexplode("signatures").alias("costlier", "signature")
-    )
-    # Lists name cells and not members, so a group of any size is a single entry.
+        *seat, "slots", "spare_segments", F.posexplode("lists").alias("costlier", "list")
+    ).withColumn("signature", F.col("list.signature"))
+    # Lists name blocks and not members. A list that is long enough to reach about every slot of a
+    # cell names their range, so a group of any size is a single entry.
     hosts = postings.groupBy(
-        "signature", F.col("cell").alias("host_cell"), F.col("is_tied").alias("host_is_tied")
+        "signature",
+        F.col("cell").alias("host_cell"),
+        F.col("is_tied").alias("host_is_tied"),
+        F.when(F.col("list.cost") < 2 * F.col("slots"), F.col("slot")).alias("named_slot"),
     ).agg(F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
     probes = postings.where(F.col("costlier") >= F.col("spare_segments"))
     is_own = (F.col("cell") == F.col("host_cell")) & (F.col("is_tied") == F.col("host_is_tied"))
+    stays = F.col("is_tied") | F.expr("first_slot = slot AND last_slot = slot")
+    ranges = F.collect_set(F.array("first_slot", "last_slot"))
+    slots = F.flatten(F.transform(ranges, lambda ends: F.sequence(ends[0], ends[1])))
     visits = (
         join_null_safe(probes, hosts, ["signature"])
-        .where(~(is_own & (F.col("is_tied") | (F.col("first_slot") == F.col("last_slot")))))
+        .where(~(is_own & stays))
         .groupBy(*seat, "host_cell", "host_is_tied")
-        .agg(F.sequence(F.min("first_slot"), F.max("last_slot")).alias("host_slots"))
+        .agg(F.array_distinct(slots).alias("host_slots"))
         .withColumn("host_slot", F.explode("host_slots"))
         .where(~(is_own & (F.col("slot") == F.col("host_slot"))))
         .select(*_TEXT, "n_shingles", "band", "host_cell", "host_is_tied", "host_slot", F.lit(True))
