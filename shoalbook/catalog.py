@@ -45,7 +45,8 @@ def open_catalog(spark: SparkSession, output_dir: str) -> DataFrame:
         raise LookupError(f"No catalog has been published in {output_dir}.")
     counts = []
     for name, kind, definition, input_dir in objects:
-        rows = spark.sql(definition) if definition else Store(spark, input_dir, output_dir).read(name)
+        store = Store(spark, input_dir, output_dir)
+        rows = spark.sql(definition) if definition else store.read(name)
         rows = rows.drop(*DELIVERY_NOTES) if name == "capture_fact" else rows
         rows.createOrReplaceTempView(name)
         labels = F.lit(name).alias("object_name"), F.lit(kind).alias("object_type")

@@ -28,7 +28,9 @@ def loaded_files(store: Store, table: str) -> DataFrame:
     return store.read(LEDGER).where((F.col("table_name") == table) & F.col("run_id").isin(finished))
 
 
-def enter_files(store: Store, table: str, delivered: DataFrame, streamed: bool = False) -> DataFrame:
+def enter_files(
+    store: Store, table: str, delivered: DataFrame, streamed: bool = False
+) -> DataFrame:
     """Enter all deliveries that have rows here. The same run must then append to the table."""
     entries = with_layout(delivered).select(*DELIVERY).distinct()
     values = {"table_name": table, "run_id": store.run_id, "streamed": streamed}

@@ -70,8 +70,8 @@ class SeriesLoad:
 
     def run(self) -> DataFrame:
         """Take both steps and return the appended rows, reporting ``unmatched_series_names``."""
-        unmatched = unmatched_names(self.rows, *self.species)
-        with self.store.alongside(unmatched_series_names=unmatched, **quarantine_report(self.store)):
+        reports = {"unmatched_series_names": unmatched_names(self.rows, *self.species)}
+        with self.store.alongside(**reports, **quarantine_report(self.store)):
             self.register_locations()
             return self.append_rows()
 

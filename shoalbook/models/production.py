@@ -42,8 +42,9 @@ _HIGHEST_HARVEST = 0.9
 _SEARCH_STEPS = 8
 _SERIES_AT_ONCE = 512
 
-_FIT_SCHEMA = """location_id bigint, species_id bigint, method string, caught bigint, first_year int,
-    catches array<double>, shares array<double>, growth_rate double, msy double, fit_error double"""
+_FIT_SCHEMA = """location_id bigint, species_id bigint, method string, caught bigint,
+    first_year int, catches array<double>, shares array<double>, growth_rate double, msy double,
+    fit_error double"""
 
 
 def fit_production(points: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ _RATIOS = ("bbmsy", "ffmsy")
 
 
 def refit_and_store(store: Store) -> DataFrame:
-    """Fit all series, put the estimates in the history in place of earlier ones, and return them."""
+    """Fit all series, store the estimates in place of earlier ones, and return them."""
     captures, species, history = store.read_all("capture_fact", "species", "assessment_history")
     citation_id = _own_citation(store)
     results = as_assessments(fit_production(series_points(captures)), captures, species)
@@ -29,7 +29,8 @@ def refit_and_store(store: Store) -> DataFrame:
         store.append("assessment_history", results)
     elif not store.finished("assessment_history", "append"):
         changes = union_all([history.where(is_earlier), results])
-        store.rewrite("assessment_history", union_all([history.where(~is_earlier), results]), changes)
+        rows = union_all([history.where(~is_earlier), results])
+        store.rewrite("assessment_history", rows, changes)
     return results.drop("assessment_id")
 
 

@@ -31,7 +31,7 @@ def join_nearest(
     details = F.struct(*(column for column in dictionary.columns if column != entry))
     index = (
         dictionary.groupBy(entry)
-        .agg(F.min(details).alias("_details"))
+        .agg(F.min(details).alias("_details"), F.max(details).alias("_last"))
         .withColumn("_length", F.length(entry))
         .withColumn("_segment", F.explode(F.lit(list(range(segments)))))
         .withColumn("_piece", _piece(entry, segments, F.lit(0)))
@@ -42,8 +42,8 @@ def join_nearest(
         .withColumn("_piece", _piece(text, segments, F.col("_shift")))
     )
     near = F.when(F.col("distance") >= 0, F.struct("distance", "_details"))
-    tied = F.when(F.col("distance") >= 0, F.struct(-F.col("distance"), "_details"))
-    more = [F.col("_tied._details").alias(last_tied)] if last_tied else []
+    tied = F.when(F.col("distance") >= 0, F.struct(-F.col("distance"), "_last"))
+    more = [F.col("_tied._last").alias(last_tied)] if last_tied else []
     return (
         probes.join(broadcast_if_small(index), _SIGNATURE, "left")
         .withColumn("distance", F.levenshtein(text, entry, max_distance))

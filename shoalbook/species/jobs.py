@@ -91,7 +91,8 @@ def accept_species_aliases(
     accepted = (
         suggested.where(is_clear)
         .groupBy(match_key("scientific_name").alias("key"), "species_id")
-        .agg(F.min("scientific_name").alias("scientific_name"), F.sum("feed_rows").alias("feed_rows"))
+        .agg(F.min("scientific_name"), F.sum("feed_rows"))
+        .toDF("key", "species_id", "scientific_name", "feed_rows")
         .join(species.select("species_id", "common_name", "group_id"), "species_id")
     )
     with store.alongside(names_for_review=suggested.where(~is_clear)):

@@ -22,7 +22,7 @@ def is_generated() -> Column:
 
 
 def append_aliases(store: Store, names: DataFrame) -> DataFrame:
-    """Store an alias per row of ``species_id``, both names and ``group_id``, and return the rows."""
+    """Store an alias per row of ``species_id``, both names and ``group_id``, and return them."""
     number = F.regexp_extract(match_key("code"), rf"^{_PREFIX}(\d{{1,18}})$", 1).try_cast("long")
     highest_in_codes = store.read("species_alias").agg(F.max(number)).first()[0] or 0
     first_id = max(store.highest_id("species_alias"), highest_in_codes) + 1

@@ -94,11 +94,11 @@ class UpsertTable:
         return rows if is_resolved else latest_per_key(rows, self.key, self.order)
 
     def _compact_buckets(self, store: Store) -> None:
-        due = [
-            bucket
-            for bucket, (base, *appends) in store.partitions(self.name).items()
-            if appends and sum(size(store.spark, path) for path in appends) >= size(store.spark, base)
-        ]
+        due = []
+        for bucket, folders in store.partitions(self.name).items():
+            base, *appends = (size(store.spark, folder) for folder in folders)
+            if sum(appends) >= base:
+                due.append(bucket)
         if due:
             rows = store.read_written(self.name).where(in_partitions(self.name, due))
             store.rewrite(self.name, latest_per_key(rows, self.key, self.order), rows)

@@ -51,7 +51,7 @@ def corrected(rows: DataFrame, corrections: Sequence[Correction]) -> DataFrame:
 
 
 def old_and_new(rows: DataFrame) -> DataFrame:
-    """Each changed row of :func:`corrected` as it was and as it is, since it may change partition."""
+    """Each changed row of :func:`corrected` before and after, since it may change partition."""
     new = rows.where("changed")
     return new.union(new.withColumns({n: new.before[n] for n in new.select("before.*").columns}))
 

@@ -18,7 +18,7 @@ def location_sets(locations: DataFrame) -> DataFrame:
 
 
 def catches_in_sets(captures: DataFrame, sets: DataFrame) -> DataFrame:
-    """The catches of those locations. ``is_double`` marks the ones that a lower location has too."""
+    """The catches of those locations. ``is_double`` marks those that a lower one has too."""
     members = captures.join(sets, "location_id")
     lowest = members.groupBy(*_SAME_CATCH).agg(F.min("location_id").alias("lowest_id"))
     is_double = F.col("location_id") > F.col("lowest_id")

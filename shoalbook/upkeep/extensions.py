@@ -32,7 +32,8 @@ def new_groups(stored: DataFrame, supplied: DataFrame, file_lines: DataFrame) ->
     uses = spellings.groupBy(key).agg(
         F.min("group_name").alias("group_name"), F.sum("count").alias("referring_rows")
     )
-    unknown = uses.join(known.select(key), "key", "left_anti").withColumn("status", F.lit("current"))
+    unknown = uses.join(known.select(key), "key", "left_anti")
+    unknown = unknown.withColumn("status", F.lit("current"))
     first_id = (known.agg(F.max("group_id")).first()[0] or 0) + 1
     return union_all(
         [

@@ -27,7 +27,14 @@ from shoalbook.sources.schemas import DELIVERY_NOTES, SCHEMAS
 from shoalbook.sources.shapes import empty_table
 from shoalbook.sources.store import Store
 from shoalbook.species.new_aliases import append_aliases
-from shoalbook.upkeep import bridge, correction_lists, corrections, duplicates, extensions, revisions
+from shoalbook.upkeep import (
+    bridge,
+    correction_lists,
+    corrections,
+    duplicates,
+    extensions,
+    revisions,
+)
 from shoalbook.upkeep.citations import with_new_edition
 
 
@@ -103,7 +110,8 @@ def remove_reloaded_series_rows(
     if not removed.isEmpty():
         with store.together():
             store.append("removed_captures", removed)
-            store.rewrite("capture_fact", corrections.without_series_rows(captures, removed), removed)
+            kept = corrections.without_series_rows(captures, removed)
+            store.rewrite("capture_fact", kept, removed)
     return removed.drop("area_id")
 
 
@@ -250,11 +258,14 @@ def apply_status_map(
     store, given = Store(spark, input_dir, output_dir), Store(spark, input_dir)
     source = given if given.has("status_map") else store
     codes = stored_status_map(source, STATUS_MAP | OTHER_SPELLINGS)
-    entries = pa.table([pa.array(codes, "string"), pa.array(codes.values(), "string")], ["label", "status"])
+    columns = [pa.array(list(texts), pa.string()) for texts in (codes, codes.values())]
+    entries = spark.createDataFrame(pa.table(columns, list(SCHEMAS["status_map"])))
     assessments, lines = store.read_all("assessment", "file_lines")
-    recoded = assessments.withColumns({"label": F.col("status"), "status": status_code("status", codes)})
+    recoded = assessments.withColumns(
+        {"label": F.col("status"), "status": status_code("status", codes)}
+    )
     with store.together():
-        stored_map = store.replace("status_map", spark.createDataFrame(entries))
+        stored_map = store.replace("status_map", entries)
         store.rewrite("assessment", recoded, recoded.where("status != label"))
 
     origins = {"stored": assessments, "delivered": records(lines, "status", "status")}
@@ -311,7 +322,8 @@ def merge_duplicate_locations(
     store = Store(spark, input_dir, output_dir)
     if load_series:
         SeriesLoad(store.step("series"), MEASURED_LAYOUTS, null_safe=True).run()
-    locations, captures, assessments = store.read_all("stock_location", "capture_fact", "assessment")
+    locations = store.read("stock_location")
+    captures, assessments = store.read_all("capture_fact", "assessment")
     sets = broadcast_if_few(duplicates.location_sets(locations))
     catches = checkpoint(duplicates.catches_in_sets(captures, sets))
     ratings = checkpoint(assessments.join(sets, "location_id"))

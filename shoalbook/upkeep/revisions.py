@@ -118,9 +118,10 @@ def with_changes_applied(species: DataFrame, changes: DataFrame, aliases: DataFr
         .join(delivered, "species_id", "left")
         .withColumns({name: F.coalesce(f"new.{name}", name) for name in SPECIES_DETAILS})
     )
-    names = aliases.select(aliases.species_id.alias("owner"), match_key("scientific_name").alias("key"))
-    marked = mark_listed(applied, names, "is_alias", owner=F.col("species_id"), key=match_key(old_name))
-    is_lost = ~F.col("is_alias") & (match_key(old_name) != match_key("scientific_name"))
+    key, old_key = match_key("scientific_name"), match_key(old_name)
+    names = aliases.select("species_id", key).toDF("owner", "key")
+    marked = mark_listed(applied, names, "is_alias", owner=F.col("species_id"), key=old_key)
+    is_lost = ~F.col("is_alias") & (old_key != key)
     action = F.when(F.col("old") == F.struct(*SPECIES_DETAILS), "unchanged").otherwise("updated")
     return marked.select(
         *species.columns, action.alias("action"), F.when(is_lost, old_name).alias("former_name")

@@ -175,7 +175,8 @@ CORRECTED_VALUES = f"""
     UNION ALL SELECT 'species_alias', alias_id, 'scientific_name', scientific_name, NULL
     FROM species_alias WHERE {key("scientific_name")} = 'na'
     UNION ALL SELECT 'species', species_id, 'citation_id', citation_id::varchar, '447'
-    FROM species WHERE species_id IN (155, 159, 170, 172, 174) AND citation_id IS DISTINCT FROM 447"""
+    FROM species
+    WHERE species_id IN (155, 159, 170, 172, 174) AND citation_id IS DISTINCT FROM 447"""
 
 MAPPED_LABELS = f"""
     SELECT origin, label, coalesce(code, label) AS status, code IS NOT NULL AS mapped,

@@ -35,7 +35,7 @@ def drop(folder: Path, name: str, text: str, modified: int = 1_704_067_200) -> N
 
 
 def test_catch_files_are_read_by_position(spark, tmp_path):
-    body = ['1,AAA,4,t,2000, 1.5 ,"a ""note"", long"', "", "2,BBB ,37,,,", "3,CCC,37,t,n/a,,E,extra"]
+    body = ['1,AAA,4,t,2000, 1.5 ,"a ""note"", long"', "", "2,BBB ,37,,,", "3,CCC,37,t,n/a,,E,more"]
     drop(tmp_path, "captures/a b+c%.csv", "\r\n".join(["any,header,at,all", *body]))
     rows = capture_rows(read_delivered_files(spark, str(tmp_path), "capture_feed"))
     assert [row[1:] for row in rows_of(rows, "row_id", *CAPTURE_LAYOUT)] == [
@@ -69,7 +69,7 @@ def test_a_series_file_is_loaded_or_refused_by_its_name(spark, tmp_path):
 
 
 def test_damaged_lines_are_quarantined_and_invent_no_rows(spark, tmp_path):
-    body = ["1,A,4,t,2000,1,", '2,B,4,t,2001,2,"a note', "over three", 'lines"', '3,"C"C,4,t,2002,3,']
+    body = ["1,A,4,t,2000,1,", '2,B,4,t,2001,2,"note', "of three", 'lines"', '3,"C"C,4,t,2002,3,']
     drop(tmp_path, "in/captures/a.csv", "\n".join(["header", *body]))
     for name in ("fishing_area", "species", "species_alias"):
         add_file(tmp_path / "in", name, "first", [])

@@ -156,7 +156,7 @@ def test_supplied_rows_come_before_placeholders(given):
 def test_merging_locations_drops_only_what_a_lower_one_has(given):
     catches = [(1, 2000), (1, 2000), (2, 2000), (2, 2001), (2, 2001), (3, 2000), (None, 2000)]
     run = given(
-        stock_location=named("location_id, location_code", (1, "Bay"), (2, "BÄY"), (3, ""), (4, "")),
+        stock_location=named("location_id, location_code", *enumerate(["Bay", "BÄY", "", ""], 1)),
         capture_fact=numbered("capture_id", named("location_id, year", *catches)),
         assessment=named("assessment_id, kind, location_id", (1, "history", 2), (2, "current", 2)),
     )
@@ -210,7 +210,7 @@ def test_the_series_cycle_survives_a_stop_and_a_repeat(given):
         plans.refresh_series_assessments(*run)
     old, *new = rows_of(plans.refresh_series_assessments(*run))
     assert old == (7, None, 2, 1999, 1.0, 1, 1, None, None, 0.5, None)
-    assert [row[:7] for row in new] == [(None, "bay", 1, 2000 + year, 5.0, 3, 0) for year in range(3)]
+    assert [row[:7] for row in new] == [(None, "bay", 1, 2000 + n, 5.0, 3, 0) for n in range(3)]
     stored = Store(*run).read("assessment").select("location_id", "bbmsy")
     assert_same_rows(stored, [(7, 0.5), *((8, row[7]) for row in new)])
 

@@ -79,7 +79,7 @@ def test_any_status_of_any_kind_counts_as_a_rating(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         capture_fact=numbered("capture_id", named(", ".join(POINT_KEY), *points), quantity=1.0),
-        assessment=numbered("assessment_id", named("location_id, species_id, kind, status", *ratings)),
+        assessment=named("location_id, species_id, kind, status", *ratings),
     )
     assert_same_rows(
         jobs.score_unassessed_stocks(spark, folder),
@@ -231,7 +231,8 @@ def test_points_that_cannot_be_fitted_say_why(spark):
 
 
 def test_production_models_stay_finite_on_nonsense(spark, folders):
-    fits = jobs.fit_production_models(spark, folders["awkward"]).where("unfitted IS NULL").toPandas()
+    fits = jobs.fit_production_models(spark, folders["awkward"])
+    fits = fits.where("unfitted IS NULL").toPandas()
     assert len(fits) and np.isfinite(fits[["biomass", "ffmsy", "msy"]]).all(axis=None)
     assert fits.bbmsy.between(0, 2.1).all() and (fits.ffmsy >= 0).all()
     assert jobs.fit_production_models(spark, folders["empty"]).isEmpty()
