@@ -48,7 +48,7 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """The inverse of :func:`bytes_of`."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.asarray(offsets, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 

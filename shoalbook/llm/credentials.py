@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoalbook.llm.batches import small_batches
-from shoalbook.llm.frames import id_and_text, let
+from shoalbook.llm.frames import for_tasks, let
 
 
 class Rule(NamedTuple):
@@ -107,7 +107,7 @@ def scan(docs: DataFrame, reach: int = 200) -> DataFrame:
                 spans[row] = _linked(text, _parts(text, np.flatnonzero(hits[:, row])), reach)
             yield pa.record_batch([batch["doc_id"], spans], _FINDINGS)
 
-    return id_and_text(docs).mapInArrow(scan_partition, from_arrow_schema(_FINDINGS))
+    return for_tasks(docs).mapInArrow(scan_partition, from_arrow_schema(_FINDINGS))
 
 
 def redact(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:

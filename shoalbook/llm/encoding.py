@@ -8,7 +8,7 @@ little-endian unsigned 32-bit integers.
 
 import os
 import re
-import struct
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -21,11 +21,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shoalbook.llm.batches import Parts, as_parts, binaries, bytes_of, is_blank, listed
+from shoalbook.llm.key_table import KeyTable
 
 ID = np.dtype("<u4")
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 1_500_000
 
-_LONGEST_CACHED = 48
+_IDS_PER_ENTRY = 6
 _MARKS = ".,;:!?)#$%&*"
 # Latin, Greek and Cyrillic.
 _LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
@@ -33,7 +34,7 @@ _WIDE_SPACES = [chr(code) for code in range(0x80, 0x3001) if chr(code).isspace()
 # Every kind of place at which texts are cut, or must not be.
 _PROBE = (
     " It's  a\ttest:\r\n\n 12 345 é e\u0301 ΟΔΟΣ 漢字 ▁ x▁ y <s> <|endoftext|> "
-    + "".join(f"the{mark}{mark} End{mark}s{mark}'s " for mark in _MARKS)
+    + "".join(f"thé{mark}{mark}\nEnd{mark}s{mark}'s " for mark in _MARKS)
     + "".join(f"a{space} {space}b{space}  c\n" for space in _WIDE_SPACES)
     + " ".join(f"{letter}n{letter}" for letter in _LETTERS)
     + " of the end "
@@ -61,7 +62,7 @@ def worker_encoder(tokenizer: Broadcast) -> "Encoder":
 
 
 class Encoder:
-    """A tokenizer behind a cache of at most twice :data:`CACHE_ENTRIES` short pre-tokens.
+    """A tokenizer behind a cache of :data:`CACHE_ENTRIES` pre-tokens, which is about 100 MB.
 
     A tokenizer that turns out to merge across the cuts is given whole texts instead.
     """
@@ -79,7 +80,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """The ids of each text, without any added token."""
         parts = self.pre_tokens(texts)
-        data, offsets = bytes_of(self.ids_of(parts.distinct).take(parts.codes))
+        data, offsets = bytes_of(self._cache.ids_of(parts.distinct).take(parts.codes))
         return binaries(data, offsets[parts.bounds])
 
     def pre_tokens(self, texts: pa.Array) -> Parts:
@@ -93,28 +94,35 @@ class Encoder:
         cuts = np.flatnonzero(cut)
         return as_parts(binaries(data, cuts), np.searchsorted(cuts, offsets))
 
-    def ids_of(self, pre_tokens: pa.Array) -> pa.LargeBinaryArray:
-        """The ids of each pre-token."""
-        return pa.array(list(map(self._cache.__getitem__, listed(pre_tokens))), pa.large_binary())
+    def lengths_of(self, pre_tokens: pa.Array) -> np.ndarray:
+        """The number of ids of each of some distinct pre-tokens."""
+        return np.diff(bytes_of(self._cache.ids_of(pre_tokens))[1]) // ID.itemsize
 
 
-class _Cache(dict):
-    """Two generations of ids. What is not asked for while the younger one fills up is forgotten."""
+class _Cache:
+    """The ids of the pre-tokens seen so far, end to end. When it is full it starts anew."""
 
     def __init__(self, encode: Callable[[str], list[int]]):
         self._encode = encode
-        self._older: dict[bytes, bytes] = {}
-
-    def __missing__(self, text: bytes) -> bytes:
-        if (packed := self._older.get(text)) is None:
-            ids = self._encode(text.decode(errors="replace"))
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(text) <= _LONGEST_CACHED:
-            if len(self) >= CACHE_ENTRIES:
-                self._older = self.copy()
-                self.clear()
-            self[text] = packed
-        return packed
+        self._start_anew(CACHE_ENTRIES)
+
+    def ids_of(self, distinct: pa.Array) -> pa.LargeBinaryArray:
+        is_full = len(self._ends) + len(distinct) > len(self._table.keys)
+        if is_full or len(self._ids) > _IDS_PER_ENTRY * CACHE_ENTRIES:
+            self._start_anew(max(CACHE_ENTRIES, len(distinct)))
+        numbers = self._table.find(distinct)
+        missing = np.flatnonzero(numbers == 0)
+        new, ids, ends = distinct.take(missing), self._ids, self._ends
+        numbers[missing] = len(ends) - 1 + np.arange(len(new))
+        for text in listed(new):
+            ids.fromlist(self._encode(text.decode(errors="replace")))
+            ends.append(len(ids) * ids.itemsize)
+        self._table.add(new, numbers[missing])
+        return binaries(np.asarray(ids, ID), np.asarray(ends)).take(numbers)
+
+    def _start_anew(self, capacity: int) -> None:
+        self._table = KeyTable.with_room(capacity)
+        self._ids, self._ends = array("I"), array("q", [0, 0])
 
 
 class _TokenizersCodec:
@@ -127,14 +135,7 @@ class _TokenizersCodec:
         self._model = self._tokenizer.model
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
-        every = np.arange(256, dtype=np.uint8)
-        is_letter = np.array([bytes([code]).isalpha() for code in range(256)])
-        self._cut_between = (
-            np.outer(every > 0x20, is_blank(every))
-            | np.outer(is_letter, np.isin(every, list(_MARKS.encode())))
-        ).ravel()
-        self._ends_space = np.zeros(2**16, bool)
-        self._ends_space[[int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]] = True
+        self._ends, self._starts = _cut_tables()
 
         # How the model gets to see a leading space, and each letter that it sees alike everywhere.
         a = "".join(self._splits("a"))
@@ -160,10 +161,7 @@ class _TokenizersCodec:
         return texts
 
     def may_cut(self, earlier: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        cut = self._cut_between[_pairs(before, after)]
-        wide = np.flatnonzero(cut & (before >= 0x80))
-        cut[wide] = ~self._ends_space[_pairs(earlier[wide], before[wide])]
-        return cut
+        return self._ends.take(_pairs(earlier, before)) & self._starts.take(after)
 
     def encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -206,5 +204,25 @@ class _PieceCodec:
         return self._model.encode(text[1:]) or [self._model.piece_to_id("▁")]
 
 
+def _cut_tables() -> tuple[np.ndarray, np.ndarray]:
+    """A bit per kind of cut: whether two bytes may come before it, and whether one may follow."""
+    ends, starts = np.zeros((256, 256), np.uint8), np.zeros(256, np.uint8)
+    latin = [letter.encode() for letter in _LETTERS if ord(letter) < 0x100]
+
+    def ending(character: bytes) -> tuple:
+        return (..., *character[-2:])
+
+    before_space, before_mark, after_line_end = 1, 2, 4
+    ends[:, 0x21:] = starts[is_blank(np.arange(256))] = before_space
+    for space in _WIDE_SPACES:
+        ends[ending(space.encode())] = 0
+    starts[list(_MARKS.encode())] = before_mark
+    ends[0x21:0x7F, ord("\n")] = after_line_end
+    for letter in latin:
+        ends[ending(letter)] |= before_mark
+        starts[letter[0]] = after_line_end if letter[0] != 0xC2 else 0
+    return ends.ravel(), starts
+
+
 def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first.astype(np.uint16) << 8) | second

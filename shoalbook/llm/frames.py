@@ -5,9 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoalbook.llm.batches import SLICE_BYTES
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with the empty one in place of null."""
@@ -19,6 +23,18 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
 
 
+def for_tasks(docs: DataFrame) -> DataFrame:
+    """:func:`id_and_text` for Python tasks, which get the texts in batches of a few megabytes.
+
+    Spark holds several copies of a batch outside its heap, so its default size is lowered. A size
+    that was chosen for the session stays.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, SLICE_BYTES * 15 // 16)
+    return id_and_text(docs)
+
+
 def whole_row() -> Column:
     """All columns packed into ``row``, where they are safe from an operator's own names."""
     return F.struct("*").alias("row")

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoalbook.llm.batches import small_batches
 from shoalbook.llm.encoding import ID, Encoder, share_tokenizer, worker_encoder
-from shoalbook.llm.frames import id_and_text
+from shoalbook.llm.frames import for_tasks
 from shoalbook.operators.lineage import checkpoint
 
 # A sequence id is a partition's number, a bit that marks merged leftovers, and a serial number.
@@ -86,7 +86,7 @@ def pack(
 
     # Placement depends on the order of rows, so it is stored before anything builds on it.
     schema = from_arrow_schema(_PLACED)
-    placed = checkpoint(id_and_text(docs).mapInArrow(pack_partition, schema))
+    placed = checkpoint(for_tasks(docs).mapInArrow(pack_partition, schema))
     neighbours = F.floor(F.shiftright("sequence_id", _SERIAL_BITS + 1) / merged_partitions)
     merged = placed.where("is_leftover").groupBy(neighbours).applyInArrow(merge_leftovers, schema)
     return placed.where("NOT is_leftover").union(merged).drop("is_leftover")

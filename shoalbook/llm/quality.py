@@ -18,7 +18,7 @@ from xxhash import xxh3_64_digest
 
 from shoalbook.llm import crf
 from shoalbook.llm.batches import running_total, slices, small_batches, sums_between
-from shoalbook.llm.frames import id_and_text, or_empty
+from shoalbook.llm.frames import for_tasks, or_empty
 from shoalbook.llm.line_features import COUNTS, PRIOR_WEIGHTS, measure
 
 UNTRAINED = crf.Crf(tuple(PRIOR_WEIGHTS.values()), (0.5, -0.5, -0.5, 0.5))
@@ -97,7 +97,7 @@ def assess(
     Null ids and repeated rows are carried along, other columns are ignored, and no documents give
     no rows.
     """
-    judged = id_and_text(docs).withColumn("verdict", verdict("text", model, min_content_share))
+    judged = for_tasks(docs).withColumn("verdict", verdict("text", model, min_content_share))
     return judged.select("doc_id", "verdict.*")
 
 
@@ -118,7 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, max_chains: int = 4000) -> crf.Crf
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_chains)
     )
-    sample = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    sample = for_tasks(docs).join(F.broadcast(chosen), "doc_id")
     runs = sample.mapInArrow(_runs_of_lines, from_arrow_schema(_CHAIN))
     order = F.xxhash64("doc_id", "first_line", "line_hashes")
     rows = runs.orderBy(order).limit(max_chains).toArrow().to_pylist()

@@ -10,17 +10,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoalbook.llm.batches import bytes_of, small_batches, sums_between
-from shoalbook.llm.encoding import ID, Encoder, share_tokenizer, worker_encoder
-from shoalbook.llm.frames import id_and_text
+from shoalbook.llm.encoding import Encoder, share_tokenizer, worker_encoder
+from shoalbook.llm.frames import for_tasks
+from shoalbook.llm.key_table import LONGEST_KEY, KeyTable
 
-# A key is the pre-token itself, padded, and its size in the last byte. So lookups are exact.
-_KEY_BYTES = 16
-_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _SUMMARY = "pre_tokens array<binary>, counts array<long>"
 _TALLY = pa.schema({"pre_token": pa.binary(), "count": pa.int64()})
 
@@ -31,7 +28,7 @@ def count_tokens(
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every whole text, with no token added.
 
     The counts are the tokenizer's own whatever the table holds; ``n_pre_tokens`` and
-    ``n_table_hits`` show how well it served. The broadcast takes at most 68 bytes for each of
+    ``n_table_hits`` show how well it served. The broadcast takes at most 42 bytes for each of
     ``table_entries``, and no task or driver merges more than ``fan_in`` lists of that many.
 
     A null or empty text has 0 tokens. Every row is counted, even a repeated one or one with a
@@ -40,7 +37,7 @@ def count_tokens(
     if table_entries < 1 or fan_in < 2:
         raise ValueError("The table needs an entry, and a merge at least two lists.")
     spark = docs.sparkSession
-    docs = id_and_text(docs)
+    docs = for_tasks(docs)
     tokenizer = share_tokenizer(spark, tokenizer_path)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,16 +52,15 @@ def count_tokens(
         remaining = math.ceil(remaining / fan_in)
         summaries = summaries.repartition(remaining).mapInArrow(merge, _SUMMARY)
     frequent = next(merge(summaries.toArrow().to_batches()))["pre_tokens"].flatten()
-    lengths = _lengths(worker_encoder(tokenizer), frequent)
-    table = spark.sparkContext.broadcast(build_table(frequent, lengths))
+    table = spark.sparkContext.broadcast(_length_table(frequent, worker_encoder(tokenizer)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer)
+        encoder, (keys, slots, lengths) = worker_encoder(tokenizer), table.value
         for batch in small_batches(batches):
             parts = encoder.pre_tokens(batch["text"])
-            found = look_up(table.value, parts.distinct)
-            is_hit = found >= 0
-            found[~is_hit] = _lengths(encoder, parts.distinct.filter(~is_hit))
+            numbers = KeyTable(keys, slots).find(parts.distinct)
+            found, is_hit = lengths[numbers].astype(np.int64), numbers > 0
+            found[~is_hit] = encoder.lengths_of(parts.distinct.filter(~is_hit))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -80,52 +76,17 @@ def count_tokens(
     )
 
 
-def build_table(pre_tokens: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and lengths of distinct short pre-tokens, by linear probing. Free slots hold -1."""
-    size = 2 << max(len(pre_tokens) - 1, 1).bit_length()
-    keys, values = np.zeros((size, 2), np.uint64), np.full(size, -1, np.int8)
-    new_keys = _keys(pre_tokens)
-    for key, length, slot in zip(new_keys, lengths, _home_slots(new_keys, size).tolist()):
-        while values[slot] >= 0:
-            slot = (slot + 1) % size
-        keys[slot], values[slot] = key, length
-    return keys, values
-
-
-def look_up(table: tuple[np.ndarray, np.ndarray], pre_tokens: pa.Array) -> np.ndarray:
-    """The length that the table holds for each pre-token, or -1."""
-    keys, values = table
-    wanted = _keys(pre_tokens)
-    found = np.full(len(wanted), -1)
-    searching, slots = np.arange(len(wanted)), _home_slots(wanted, len(values))
-    while len(searching):
-        is_over = (values[slots] < 0) | (keys[slots] == wanted[searching]).all(axis=1)
-        found[searching[is_over]] = values[slots[is_over]]
-        searching, slots = searching[~is_over], (slots[~is_over] + 1) % len(values)
-    return found
-
-
-def _keys(pre_tokens: pa.Array) -> np.ndarray:
-    data, offsets = bytes_of(pre_tokens)
-    sizes = np.minimum(np.diff(offsets), _KEY_BYTES).astype(np.uint8)
-    keys = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[offsets[:-1]]
-    keys *= np.arange(_KEY_BYTES, dtype=np.uint8) < sizes[:, None]
-    keys[:, -1] = sizes
-    return keys.view(np.uint64)
-
-
-def _home_slots(keys: np.ndarray, size: int) -> np.ndarray:
-    return ((keys * _MULTIPLIERS).sum(axis=1) >> (65 - size.bit_length())).astype(np.int64)
-
-
-def _lengths(encoder: Encoder, pre_tokens: pa.Array) -> np.ndarray:
-    return np.diff(bytes_of(encoder.ids_of(pre_tokens))[1]) // ID.itemsize
+def _length_table(pre_tokens: pa.Array, encoder: Encoder) -> tuple[np.ndarray, ...]:
+    """The arrays of a table of the pre-tokens, and the length that goes with each number."""
+    table = KeyTable.with_room(len(pre_tokens))
+    table.add(pre_tokens, np.arange(len(pre_tokens)) + 1)
+    return *table, np.append(0, encoder.lengths_of(pre_tokens)).astype(np.int16)
 
 
 def _tallies(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.Table]:
     for batch in small_batches(batches):
         parts = encoder.pre_tokens(batch["text"])
-        fits = np.diff(bytes_of(parts.distinct)[1]) < _KEY_BYTES
+        fits = np.diff(bytes_of(parts.distinct)[1]) <= LONGEST_KEY
         yield pa.table([parts.distinct.filter(fits), np.bincount(parts.codes)[fits]], _TALLY)
 
 

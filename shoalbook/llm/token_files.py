@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shoalbook.llm import files
 from shoalbook.llm.batches import bytes_of, small_batches
 from shoalbook.llm.encoding import ID, share_tokenizer, worker_encoder
-from shoalbook.llm.frames import id_and_text
+from shoalbook.llm.frames import for_tasks
 from shoalbook.operators.lineage import checkpoint
 
 _SHARDS_PER_BLOCK = 4096
@@ -83,7 +83,7 @@ def write_token_files(
         yield pa.RecordBatch.from_pylist([shard], _SHARD)
 
     order = ["doc_id", F.xxhash64("text")]
-    ranges = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = for_tasks(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     shards = checkpoint(ranges.mapInArrow(write_shard, from_arrow_schema(_SHARD)))
     return files.commit_manifest(_with_positions(shards), folder)
 

@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from tokenizers import Tokenizer, models
 
 from shoalbook.llm import encoding, files, jobs, packing, token_counts, token_files
+from shoalbook.llm.key_table import KeyTable
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import (
     documents,
@@ -27,7 +28,7 @@ from tests.llm.corpus import (
 )
 
 TOKENIZERS = [jobs.PACKING_TOKENIZER, jobs.COUNTING_TOKENIZER, jobs.FILE_TOKENIZER]
-FRAGMENTS = [*" \n\r\t\x0b\x1c\x00\x85\xa0 ▁aB1éΣİ漢😀́.,!)'", " ", "the", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\r\t\x0b\x1c\x00\x85\xa0 ▁aB1é×ªΣİ漢😀́.,!)'", " ", "the", "'s", "<|endoftext|>"]
 
 
 @cache
@@ -47,7 +48,7 @@ def test_encoding_by_pre_tokens_equals_encoding_whole_texts(name, texts):
 
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_a_cache_that_overflows_changes_no_id(name, monkeypatch):
-    monkeypatch.setattr(encoding, "CACHE_ENTRIES", 50)
+    monkeypatch.setattr(encoding, "CACHE_ENTRIES", 150)
     encoder, library = encoders(name)
     for text in map(prose, [1, 2, 1, 3, 2, 1]):
         assert len(encoder.pre_tokens(pa.array([text])).codes) > 100
@@ -61,10 +62,11 @@ def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():
 
 
 def test_the_table_finds_exactly_its_own_keys():
-    held = [b"a", b"a\0", b"x" * 15, *(b"w%d" % number for number in range(500))]
-    table = token_counts.build_table(pa.array(held), np.arange(len(held)) % 15)
-    found = token_counts.look_up(table, pa.array([*held, b"a\0\0", b"x" * 16, b"x" * 15 + b"\x0f"]))
-    assert found.tolist() == [number % 15 for number in range(len(held))] + [-1] * 3
+    held = [b"", b"a", b"a\0", b"x" * 23, *(b"w%d" % number for number in range(500))]
+    table = KeyTable.with_room(len(held) + 1)
+    table.add(pa.array([*held, b"x" * 24]), np.arange(len(held) + 1) + 1)
+    found = table.find(pa.array([*held, b"a\0\0", b"x" * 24, b"x" * 23 + b"\x17"]))
+    assert found.tolist() == [*range(1, len(held) + 1), 0, 0, 0]
 
 
 @pytest.mark.parametrize("name, entries", [(TOKENIZERS[1], 20), (TOKENIZERS[2], 5000)])
