@@ -51,6 +51,6 @@ def one_per_task(files: DataFrame) -> DataFrame:
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     if urlsplit(location).scheme not in ("", "file"):
-        return fs.FileSystem.from_uri(location)
+        return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
     path = location.removeprefix("file://").removeprefix("file:")
     return fs.LocalFileSystem(), os.path.abspath(path)

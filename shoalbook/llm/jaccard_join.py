@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shoalbook.llm.frames import id_and_text, let, unpack_row, whole_row
+from shoalbook.llm.frames import for_tasks, let, unpack_row, whole_row
 from shoalbook.llm.jaccard_tasks import BAND_BITS, BLOCK, LINK, PROFILE, Tasks
 from shoalbook.operators.components import links_by_key, smallest_reachable
 from shoalbook.operators.joins import broadcast_if_few, join_null_safe
@@ -44,13 +44,13 @@ def similar_components(
 
     Documents are linked if the Jaccard similarity of their :mod:`~shoalbook.llm.shingles` is at
     least the threshold, compared in whole numbers. A task indexes about ``block_shingles`` shingles
-    at a time, or one longer text.
+    at a time, or one longer text. ``docs`` is scanned three times, so it should be a stored table.
 
     A null or empty text has no shingles and no links. Rows that share an id are in one component,
     and a row with a null id is in none. Other columns are ignored, and no documents give no rows.
     """
     tasks = Tasks(shingle_words, threshold)
-    docs = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
+    docs = for_tasks(docs).withColumn("text_hash", F.xxhash64("text"))
     profiles = checkpoint(docs.mapInArrow(tasks.profile, from_arrow_schema(PROFILE)))
     docs = docs.where(F.col("doc_id").isNotNull())
 
@@ -102,9 +102,12 @@ def _screen(docs: DataFrame, profiles: DataFrame, tasks: Tasks) -> DataFrame:
         .groupBy("bucket")
         .applyInArrow(lambda bucket: tasks.gather(bucket), "signature long, member long")
     )
-    lists = shared.groupBy("signature").agg(F.count("*").alias("cost"), F.min("member").alias("hub"))
+    lists = shared.groupBy("signature").agg(
+        F.count("*").alias("cost"), F.min("member").alias("hub")
+    )
     entries = F.sort_array(F.collect_set(F.struct("cost", "signature", "hub")), asc=False)
-    held = join_null_safe(shared, lists, ["signature"]).groupBy("member").agg(entries.alias("lists"))
+    listed = join_null_safe(shared, lists, ["signature"])
+    held = listed.groupBy("member").agg(entries.alias("lists"))
     sets = first_per_key(profiles.dropna(subset=["doc_id", "set_key"]), ["set_key"], _TEXT)
 
     # A member's very longest lists are those of empty segments and stock phrases. The next ones
