@@ -34,7 +34,7 @@ def links_by_key(holders: DataFrame, node: str, key: str) -> DataFrame:
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """Every ``node`` that the two columns link to another, with the smallest ``root`` it reaches."""
+    """Every ``node`` that the two columns link to another, with the least ``root`` it reaches."""
     links = links.toDF("a", "b")
     passes = []
     for number in count():
