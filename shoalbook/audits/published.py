@@ -11,6 +11,7 @@ from shoalbook.sources.deliveries import is_body_line, layout_field, split_lines
 from shoalbook.sources.layouts import LINE_LAYOUTS
 
 _STOCK = ["area_key", "name_key"]
+_DELIVERY = ["file_name", "sent_at"]
 
 
 def published_cells(file_lines: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def published_cells(file_lines: DataFrame) -> DataFrame:
     year = read_number(F.get("header", "pos"), "int")
     return (
         split_lines(file_lines.where(is_body_line()), "matrix")
-        .join(headers.select("file_name", F.col("fields").alias("header")), "file_name")
+        .join(headers.select(*_DELIVERY, F.col("fields").alias("header")), _DELIVERY)
         .withColumns(
             {
                 "area_code": pad_area_code(layout_field("matrix", "area_code")),

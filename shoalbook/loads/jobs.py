@@ -280,7 +280,7 @@ def flatten_tier1_sheets(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the table ``staged_sheets`` with the status sheets as flat rows."""
-    return _stage_sheets(Store(spark, input_dir, output_dir)).drop("row_id")
+    return _stage_sheets(Store(spark, input_dir, output_dir)).drop("row_id", "layout", "sent_at")
 
 
 def import_tier1_status(

@@ -23,19 +23,23 @@ def flatten_sheets(file_lines: DataFrame) -> DataFrame:
     """One row per sheet record, with the group of its heading and the species of its label.
 
     An empty label continues the species above, even across a heading. Nothing carries over from
-    one file to the next.
+    one file to the next, or to the same file sent again.
     """
     heading = is_heading("label")
     lines = records(file_lines, "sheet").withColumns(
         {"heading": F.when(heading, F.col("label")), "label": F.when(~heading, F.col("label"))}
     )
-    lines = lines.withColumn("is_data", F.col("heading").isNull())
+    lines = lines.withColumns(
+        {"is_data": F.col("heading").isNull(), "delivery": F.struct("file_name", "sent_at")}
+    )
     return (
-        fill_down(lines, "file_name", "line_no", ["heading", "label"])
+        fill_down(lines, "delivery", "line_no", ["heading", "label"])
         .where("is_data")
         .select(
             "row_id",
+            "layout",
             "file_name",
+            "sent_at",
             "line_no",
             heading_group_id("heading").alias("group_id"),
             label_common_name("label").alias("common_name"),

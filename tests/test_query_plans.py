@@ -113,14 +113,15 @@ def test_real_loads_split_a_hot_file_and_a_hot_location(session, tmp_path, job,
         add_file(folder, "file_lines", str(part), [row | {"layout": "status"} for row in rows])
         add_file(folder, "series_feed", str(part), [row | {"layout": "effort"} for row in rows])
 
-    plans, write = {}, Store._write
+    plans, write = [], Store._write
 
     def note_plan(store, name, rows, *arguments):
         if name == table:
-            plans[len(rows.collect())] = plan_of(rows)
+            assert len(rows.collect()) == 12_000
+            plans.append(plan_of(rows))
         return write(store, name, rows, *arguments)
 
     with mock.patch.object(joins, "BROADCAST_INPUT_BYTES", 0):
         with mock.patch.object(Store, "_write", note_plan):
             job(session, folder)
-    assert re.search(rf"skew=true\) \[{key}", plans[12_000])
+    assert re.search(rf"skew=true\) \[{key}", plans[0])
