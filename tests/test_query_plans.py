@@ -99,6 +99,7 @@ def test_real_loads_split_a_hot_file_and_a_hot_location(session, tmp_path, job,
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     folder = write_tables(
         tmp_path,
         file_lines=delivered(lines("sources", "\n".join(map(str, range(20))))),
@@ -108,6 +109,7 @@ def test_real_loads_split_a_hot_file_and_a_hot_location(session, tmp_path, job,
         rows = [
             {"row_id": 10_000 * part + n, "sent_at": day(1), "line_no": n + 2, "year": str(n)}
             | {"file_name": f"{min(n, 19)}/s.csv", "location_code": str(min(n, 19)), "line": "x"}
+            | {"scientific_name": str(n)}
             for n in range(3000)
         ]
         add_file(folder, "file_lines", str(part), [row | {"layout": "status"} for row in rows])
