@@ -74,35 +74,39 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
 def parse_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``template`` of each line of each distinct text, as far as it can recur at all.
 
-    A token's *support* is the number of texts that have it in its place in its leaf. A line's
+    A token's *support* is the number of those lines that have it in its place in its leaf. A line's
     level is the support that the constant share of its tokens reach, and tokens below half of that
     become wildcards. Lines below the level of a recurring template are left out.
     """
-    tokens = checkpoint(_lines_of_busy_leaves(docs, rules)).select(
-        *_LINE, "holder", "leaf", F.posexplode(_tokens("line")).alias("place", "token")
-    )
-    tokens = tokens.withColumn("token", _masked(F.col("token")))
-    tokens = tokens.withColumn("node", F.xxhash64("leaf", "place", "token")).drop("leaf")
-    supports = (
-        tokens.groupBy("node")
-        .agg(F.count_distinct("text_key").alias("support"))
-        .where(F.col("support") >= rules.min_documents)
-    )
-    field = F.struct("place", "token", F.zeroifnull("support").alias("support"))
-    lines = (
-        join_null_safe(tokens, supports, ["node"], "left")
-        .groupBy(*_LINE, "holder")
-        .agg(F.sort_array(F.collect_list(field)).alias("fields"))
+    line = [*_LINE, "holder", "n_tokens"]
+    tokens = (
+        checkpoint(_lines_of_busy_leaves(docs, rules))
+        .withColumn("tokens", _unless_null(_tokens("line")))
+        .withColumn("n_tokens", F.size("tokens"))
+        .select(*line, "leaf", F.posexplode("tokens").alias("place", "token"))
+        .withColumn("token", _masked(F.col("token")))
+        .withColumn("node", F.xxhash64("leaf", "place", "token"))
     )
+    supports = tokens.groupBy("node").agg(F.count("*").alias("support"))
+    supports = broadcast_if_few(supports.where(F.col("support") >= rules.min_documents))
+    fields = F.sort_array(F.collect_list(F.struct("place", "token", "support")))
+    lines = tokens.join(supports, "node").groupBy(*line).agg(fields.alias("fields"))
 
-    def template(level: Column) -> Column:
-        def shown(field: Column) -> Column:
-            return F.when(2 * field["support"] >= level, field["token"]).otherwise(WILDCARD)
+    def with_wildcards(constants: Column) -> Column:
+        def up_to_next(field: Column, number: Column) -> Column:
+            following = F.coalesce(F.get(constants, number + 1)["place"], "n_tokens")
+            gap = F.repeat(F.lit(f" {WILDCARD}"), following - field["place"] - 1)
+            return F.concat(field["token"], gap)
+
+        before = F.repeat(F.lit(f"{WILDCARD} "), constants[0]["place"])
+        return F.concat(before, F.array_join(F.transform(constants, up_to_next), " "))
 
-        return F.when(level > 0, F.array_join(F.transform("fields", shown), " "))
+    def template(level: Column) -> Column:
+        constants = F.filter("fields", lambda field: 2 * field["support"] >= level)
+        return F.when(level.isNotNull(), let(constants, with_wildcards))
 
-    constants = F.greatest(F.lit(1), F.ceil(F.round(F.size("fields") * rules.constant_share, 6)))
-    level = F.element_at(F.sort_array("fields.support", asc=False), constants.cast("int"))
+    needed = F.greatest(F.lit(1), F.ceil(F.round(F.col("n_tokens") * rules.constant_share, 6)))
+    level = F.try_element_at(F.sort_array("fields.support", asc=False), needed.cast("int"))
     parsed = lines.select(*_LINE, "holder", _unless_null(let(level, template)).alias("template"))
     return parsed.withColumn("template_key", _key("template"))
 
