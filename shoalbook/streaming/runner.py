@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from shoalbook.operators.rows import latest_per_key
 from shoalbook.sources.folders import size

@@ -8,6 +8,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shoalbook.audits.jobs import validate_delivered_files
 from shoalbook.loads import jobs as loads
@@ -163,8 +164,8 @@ def test_landing_takes_each_file_once(spark, tmp_path):
         raise RuntimeError("stopped on purpose")
 
     with mock.patch.object(landing, "land_files", land_then_stop):
-        with pytest.raises(RuntimeError, match="stopped on purpose"):
-            streaming.land_deliveries(spark, dropped, landed)
+        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            streaming.land_deliveries(spark, dropped, landed, interval="1 second")
 
     drop(dropped, "captures/a.csv", "header\n2,BBB,,,,\n", modified=1)
     assert rows_of(streaming.land_deliveries(spark, dropped, landed)) == [

@@ -6,14 +6,16 @@ import pytest
 
 from shoalbook.catalog import open_catalog
 from shoalbook.loads import jobs as loads
+from shoalbook.loads.sql import appended_series, new_locations
 from shoalbook.plans import jobs as plans
 from shoalbook.sources.schemas import STORED_TABLES
+from shoalbook.sources.sql import SERIES_ROWS
 from shoalbook.sources.store import Store
 from shoalbook.species import jobs as species
 from shoalbook.species.sql import ACCEPTED_ALIASES
 from shoalbook.upkeep import jobs as upkeep
 from shoalbook.upkeep.sql import ADOPTED_SPECIES
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.stopping import stopped_after_writing
 from tests.tables import add_file, day, delivered, lines, named, numbered, write_tables
 
@@ -198,6 +200,27 @@ def test_named_files_are_loaded_as_if_one_by_one(given):
     assert Store(*run).read("capture_fact").count() == 6
 
 
+def test_loading_all_files_equals_loading_each_in_sql(spark, folders):
+    log = plans.load_named_deliveries(spark, folders["sample"]).collect()
+    with connect(folders["sample"]) as sql:
+        for table in ("stock_location", "capture_fact", "series_feed"):
+            sql.execute(f"CREATE TABLE all_{table} AS FROM {table}")
+            sql.execute(f"CREATE OR REPLACE VIEW {table} AS FROM all_{table}")
+        firsts = sql.sql("SELECT file_name, min(row_id) FROM series_feed GROUP BY ALL").fetchall()
+        turns = [(r.call_no, n, r) for name, n in firsts for r in log if r.file_name == name]
+        assert len(turns) == len(firsts) > 4
+        for *_, (layout, name, _, _, _, *counts) in sorted(turns):
+            only_this = f"FROM all_series_feed WHERE file_name = '{name}'"
+            sql.execute(f"CREATE OR REPLACE VIEW series_feed AS {only_this}")
+            sql.execute(f"CREATE OR REPLACE TABLE added AS FROM {appended_series(repr(layout))}")
+            sql.execute(f"CREATE OR REPLACE TABLE places AS {new_locations(SERIES_ROWS)}")
+            tally = "count(*), count(*) - count(species_id), (SELECT count(*) FROM places)"
+            assert sql.sql(f"SELECT {tally} FROM added").fetchall() == [tuple(counts)]
+            sql.execute("INSERT INTO all_stock_location BY NAME FROM places")
+            stored = "SELECT * EXCLUDE (layout, location_code) FROM added"
+            sql.execute(f"INSERT INTO all_capture_fact BY NAME {stored}")
+
+
 def test_the_series_cycle_survives_a_stop_and_a_repeat(given):
     feed = [("f", "catch", "Alpha prima", str(2000 + year), "5", "bay") for year in range(3)]
     point = {"location_id": 7, "species_id": 2, "year": 1999}
