@@ -29,7 +29,7 @@ def count_tokens(
 
     The counts are the tokenizer's own whatever the table holds; ``n_pre_tokens`` and
     ``n_table_hits`` show how well it served. The broadcast takes at most 42 bytes for each of
-    ``table_entries``, and no task or driver merges more than ``fan_in`` lists of that many.
+    ``table_entries``, and no process merges more than ``fan_in`` lists of that many.
 
     A null or empty text has 0 tokens. Every row is counted, even a repeated one or one with a
     null ``doc_id``; other columns are ignored, and no documents give no rows.
