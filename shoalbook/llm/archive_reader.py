@@ -99,6 +99,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         records.where(F.col("record_type") == "response")
         .groupBy(F.col("record_id").alias("refers_to_record"))
         .agg(F.max(F.struct("page_id", *measures)).alias("response"))
+        # Spark takes the records to be as small as the list of packages, and would broadcast them.
+        .hint("merge")
     )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = join_null_safe(records.where(is_revisit), responses, ["refers_to_record"], "left")
