@@ -74,7 +74,7 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
 def parse_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``template`` of each line of each distinct text, as far as it can recur at all.
 
-    A token's *support* is the number of those lines that have it in its place in its leaf. A line's
+    A token's *support* is the number of texts that have it in its place in its leaf. A line's
     level is the support that the constant share of its tokens reach, and tokens below half of that
     become wildcards. Lines below the level of a recurring template are left out.
     """
@@ -87,7 +87,7 @@ def parse_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
         .withColumn("token", _masked(F.col("token")))
         .withColumn("node", F.xxhash64("leaf", "place", "token"))
     )
-    supports = tokens.groupBy("node").agg(F.count("*").alias("support"))
+    supports = tokens.groupBy("node").agg(F.count_distinct("text_key").alias("support"))
     supports = broadcast_if_few(supports.where(F.col("support") >= rules.min_documents))
     fields = F.sort_array(F.collect_list(F.struct("place", "token", "support")))
     lines = tokens.join(supports, "node").groupBy(*line).agg(fields.alias("fields"))

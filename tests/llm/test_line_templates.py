@@ -73,3 +73,16 @@ def test_a_long_shared_passage_goes_despite_a_changed_word(spark):
     rows = [(number, f"{name} alone\n{passage} {name}") for number, name in enumerate(NAMES[:4])]
     texts = rows_of(drop_template_lines(documents(spark, rows), RULES), "text")
     assert texts == [(f"{name} alone",) for name in NAMES[:4]]
+
+
+@pytest.mark.parametrize("count", [10, 50])
+def test_a_field_value_that_one_text_repeats_is_still_a_wildcard(spark, count):
+    # Made-up bylines: a thread with 60 posts by one author, and texts with one post each.
+    def byline(author: str, day: int) -> str:
+        return f"Posted by {author} on 2024-01-{day % 28 + 1:02} in News"
+
+    thread = "\n".join(byline("ann", day) for day in range(60))
+    docs = documents(spark, [(0, thread), *((n, byline("x" * n, n)) for n in range(1, count))])
+    assert rows_of(recurring_templates(docs)) == [("Posted by <*> on <*> in News", count, 0)]
+    dropped = rows_of(drop_template_lines(docs), "doc_id", "n_dropped_lines")
+    assert dropped == [(0, 60), *((n, 1) for n in range(1, count))]
