@@ -24,10 +24,12 @@ def keep_quality_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut recurring lines from all but the first text that has them, and count ``n_chars`` anew.
 
-    A document that is left with nothing but white space goes; one that had no words stays.
+    A document that is left with nothing but white space goes; one that had no words stays. A near
+    copy keeps the long lines of its original, as the next stage would not recognise its remains.
     """
     rows = docs.select(whole_row(), "doc_id", "text")
-    cut = line_templates.drop_template_lines(rows, keep_first=True)
+    near_copies = line_templates.NearCopies()
+    cut = line_templates.drop_template_lines(rows, keep_first=True, spare=near_copies)
     is_whole = F.col("n_dropped_lines") == 0
     n_chars = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))
     left = cut.where(is_whole | F.col("text").rlike(r"\S"))

@@ -5,20 +5,25 @@ first level is the number of tokens, and the next ones are the leading tokens. T
 an ``@`` or a ``://`` are wildcards from the start. Within a leaf, a token stays constant if other
 documents have it in the same place about as often as the rest of the line, and otherwise it is a
 variable field. Unlike a tree that grows line by line, this does not depend on the order of rows.
+
+A long line is not repeated by chance, so it recurs as soon as two texts have it verbatim.
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoalbook.llm.frames import WORD, id_and_text, let, or_empty, unpack_row, whole_row
-from shoalbook.operators.joins import broadcast_if_few, join_null_safe
+from shoalbook.operators.joins import broadcast_if_few, join_null_safe, narrow_if_few
 from shoalbook.operators.lineage import checkpoint
 
 WILDCARD = "<*>"
 
 _VARIABLE = r"[0-9@]|://"
+_SPACES = " \t\v\f\r"
 _LINE = ["text_key", "line_no"]
 
 
@@ -32,42 +37,53 @@ class TemplateRules:
     """The levels of the tree below the token count."""
     constant_share: float = 0.6
     """The share of its tokens that must be constant, or wildcards from the start."""
+    long_tokens: int = 5
+    """From this many tokens on, a line also recurs if just two different texts have it verbatim."""
+
+
+@dataclass(frozen=True)
+class NearCopies:
+    """Texts whose sets of word shingles reach a Jaccard similarity."""
+
+    shingle_words: int = 5
+    threshold: Fraction = Fraction(4, 5)
 
 
 def drop_template_lines(
-    docs: DataFrame, rules: TemplateRules = TemplateRules(), keep_first: bool = False
+    docs: DataFrame,
+    rules: TemplateRules = TemplateRules(),
+    keep_first: bool = False,
+    spare: NearCopies | None = None,
 ) -> DataFrame:
     """Every row with its recurring lines cut from ``text``, and their number: ``n_dropped_lines``.
 
     Lines end at ``\\n``, and those without a token always stay. With ``keep_first`` a template
-    stays in the text with the smallest ``doc_id`` that has it, so nothing leaves the corpus.
+    stays in the text with the smallest ``doc_id`` that has it, so nothing leaves the corpus. So
+    does a long verbatim line. With ``spare``, one that is too rare to be a template stays in that
+    text and its near copies, which a later step can then still recognise and remove whole.
 
     A null text stays null, and a text that loses all lines becomes empty. Equal texts fare alike,
     whatever their ids, null or repeated. Other columns are unchanged, but one that is named
     ``n_dropped_lines`` is replaced. No documents give no rows.
     """
     lines = checkpoint(parse_lines(docs, rules).select(*_LINE, "holder", "template_key"))
-    recurring = join_null_safe(lines, _recurring(lines, "template_key", rules), ["template_key"])
-    if keep_first:
-        recurring = recurring.where(F.col("text_key") != F.col("first.text_key"))
-    dropped = recurring.groupBy("text_key").agg(F.collect_list("line_no").alias("dropped"))
 
-    def without_dropped(all_lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")
-        return F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
+    def instances(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
+        found = join_null_safe(lines, _recurring(lines, key, min_documents), [key])
+        found = found.select(*_LINE, F.col("first.text_key").alias("first_key"))
+        return found.where(F.col("text_key") != F.col("first_key")) if keep_first else found
 
-    rows = docs.select(whole_row(), _key(or_empty("text")).alias("text_key"))
-    cleaned = let(F.split("row.text", "\n"), without_dropped)
-    return unpack_row(
-        join_null_safe(rows, dropped, ["text_key"], "left"),
-        text=F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(cleaned),
-        n_dropped_lines=F.zeroifnull(F.array_size("dropped")).cast("long"),
-    )
+    templated = instances(lines, "template_key", rules.min_documents)
+    verbatim = instances(checkpoint(_long_lines(docs, rules)), "line_key", 2)
+    if spare:
+        templated, verbatim = checkpoint(templated), checkpoint(verbatim)
+        verbatim = _outside_near_copies(verbatim, templated, docs, spare)
+    return _without_lines(docs, templated.unionByName(verbatim))
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """What :func:`drop_template_lines` cuts: ``template``, ``n_documents`` and ``first_doc_id``."""
-    templates = _recurring(parse_lines(docs, rules), "template", rules)
+    """Each ``template`` that enough texts have, with ``n_documents`` and ``first_doc_id``."""
+    templates = _recurring(parse_lines(docs, rules), "template", rules.min_documents)
     return templates.select("template", "n_documents", F.col("first.holder").alias("first_doc_id"))
 
 
@@ -118,12 +134,7 @@ def _lines_of_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
         leading = F.transform(F.slice(tokens, 1, rules.leading_tokens), _masked)
         return F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), leading))
 
-    lines = (
-        id_and_text(docs)
-        .withColumn("text_key", _key("text"))
-        .select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("*", _unless_null(let(_tokens("line"), leaf_of)).alias("leaf"))
-    )
+    lines = _lines(docs).select("*", _unless_null(let(_tokens("line"), leaf_of)).alias("leaf"))
     busy = lines.groupBy("leaf").count().where(F.col("count") >= rules.min_documents)
     return (
         lines.join(broadcast_if_few(busy.select("leaf")), "leaf")
@@ -132,13 +143,84 @@ def _lines_of_busy_leaves(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     )
 
 
-def _recurring(lines: DataFrame, key: str, rules: TemplateRules) -> DataFrame:
-    holders = lines.select(key, "holder", "text_key").distinct()
+def _long_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+    """A hash of every long line. White space at its ends does not count."""
+    line = F.btrim("line", F.lit(_SPACES))
+    n_tokens = F.size(F.split(line, f"[{_SPACES}]+", rules.long_tokens))
+    return (
+        _lines(docs)
+        .where((line != "") & (n_tokens >= rules.long_tokens))
+        .select(*_LINE, F.col("doc_id").alias("holder"), _key(line).alias("line_key"))
+    )
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    return (
+        id_and_text(docs)
+        .withColumn("text_key", _key("text"))
+        .select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    )
+
+
+def _outside_near_copies(
+    verbatim: DataFrame, templated: DataFrame, docs: DataFrame, near: NearCopies
+) -> DataFrame:
+    """The lines whose text, once the templates are cut, is unlike the first text that has them."""
+    pair = ["text_key", "first_key"]
+    pairs = checkpoint(verbatim.join(templated, _LINE, "left_anti").select(*pair).distinct())
+    paired = pairs.select(F.explode(F.array(*pair)).alias("text_key")).distinct()
+    texts = id_and_text(docs).select("text", _key("text").alias("text_key"))
+    texts = _without_lines(narrow_if_few(texts, paired).distinct(), templated)
+    texts = checkpoint(texts.select("text_key", "text"))
+
+    def are_unlike(sets: Column) -> Column:
+        shared = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
+        union = F.size(sets[0]).cast("long") + F.size(sets[1]) - shared
+        return shared * near.threshold.denominator < union * near.threshold.numerator
+
+    both = F.array(*(_shingles(text, near.shingle_words) for text in ("text", "first_text")))
+    unlike = (
+        pairs.join(texts, "text_key")
+        .join(texts.toDF("first_key", "first_text"), "first_key")
+        .where(let(both, are_unlike))
+    )
+    return verbatim.join(unlike.select(*pair), pair, "left_semi")
+
+
+def _shingles(text: str, size: int) -> Column:
+    """A text's set as hashes, by the rules of :mod:`~shoalbook.llm.shingles`."""
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - size + 1))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, size)))
+
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.array_distinct(let(_tokens(lowered), runs))
+
+
+def _without_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    dropped = lines.groupBy("text_key").agg(F.collect_set("line_no").alias("dropped"))
+
+    def without_dropped(all_lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")
+        return F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
+
+    rows = docs.select(whole_row(), _key(or_empty("text")).alias("text_key"))
+    cleaned = let(F.split("row.text", "\n"), without_dropped)
+    return unpack_row(
+        join_null_safe(rows, dropped, ["text_key"], "left"),
+        text=F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(cleaned),
+        n_dropped_lines=F.zeroifnull(F.array_size("dropped")).cast("long"),
+    )
+
+
+def _recurring(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
+    holders = lines.groupBy(key, "text_key").agg(F.min("holder").alias("holder"))
     first = F.min(F.struct("holder", "text_key"))
     return (
         holders.groupBy(key)
         .agg(F.count("*").alias("n_documents"), first.alias("first"))
-        .where(F.col("n_documents") >= rules.min_documents)
+        .where(F.col("n_documents") >= min_documents)
     )
 
 
@@ -147,7 +229,7 @@ def _unless_null(value: Column) -> Column:
     return F.explode(F.array_compact(F.array(value)))
 
 
-def _tokens(line: str) -> Column:
+def _tokens(line: Column | str) -> Column:
     return F.regexp_extract_all(line, F.lit(WORD), 0)
 
 

@@ -4,7 +4,12 @@ import re
 
 import pytest
 
-from shoalbook.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
+from shoalbook.llm.line_templates import (
+    NearCopies,
+    TemplateRules,
+    drop_template_lines,
+    recurring_templates,
+)
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import CLASHING, documents, odd_rows, plan_of, prose
 
@@ -86,3 +91,21 @@ def test_a_field_value_that_one_text_repeats_is_still_a_wildcard(spark, count):
     assert rows_of(recurring_templates(docs)) == [("Posted by <*> on <*> in News", count, 0)]
     dropped = rows_of(drop_template_lines(docs), "doc_id", "n_dropped_lines")
     assert dropped == [(0, 60), *((n, 1) for n in range(1, count))]
+
+
+def test_a_long_verbatim_line_goes_from_two_texts_on(spark):
+    passage, five, four = prose(8, 60).replace("\n", " "), "five words are long enough", "a b c d"
+    copies = [(4, prose(9)), (5, prose(9))]
+    rows = [(1, f"one\n{passage}"), (2, f"{passage}\r\n{five}\n{four}"), (3, f"{four}\n{five}")]
+    result = drop_template_lines(documents(spark, [*rows, rows[0], *copies]))
+    assert_same_rows(
+        result.select("doc_id", "text", "n_dropped_lines"),
+        [(1, "one", 1), (1, "one", 1), (2, four, 2), (3, four, 1), *((*row, 0) for row in copies)],
+    )
+
+
+def test_near_copies_can_be_spared_while_quotations_go(spark):
+    original, other = prose(10, 200), prose(11, 200)
+    rows = [(1, original), (2, f"{original} Indeed."), (3, f"{other}\n{original.splitlines()[1]}")]
+    result = drop_template_lines(documents(spark, rows), keep_first=True, spare=NearCopies())
+    assert rows_of(result, "doc_id", "text") == [*rows[:2], (3, other)]
