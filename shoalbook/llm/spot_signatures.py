@@ -35,12 +35,16 @@ class Chains:
     anchors: Collection[str] = ANCHORS
     stop_words: Collection[str] = STOP_WORDS
     """The words that chains skip, besides the anchors."""
+    max_gap: int = 24
+    """The most words that one anchor stands for."""
 
 
 def signatures(text: Column | str, chains: Chains = Chains()) -> Column:
     """The sorted set of a text's signatures, as 64-bit hashes. Case and punctuation do not count.
 
-    In a text where no anchor has a chain, every word starts one. A text without letters or digits
+    Every word starts a chain in a stretch without an anchor that exceeds ``max_gap`` words or half
+    of the text, so lists, tables and other languages count too. So does every word of a text with
+    less than one distinct anchored chain per ``max_gap`` words. A text without letters or digits
     has itself as its only signature, and so has the empty or null text. No set is empty.
     """
     skipped = sorted({*chains.anchors, *chains.stop_words})
@@ -58,21 +62,33 @@ def signatures(text: Column | str, chains: Chains = Chains()) -> Column:
             return F.when(has_chain, F.xxhash64(words[place], *links))
 
         stops = F.filter(places(words), lambda place: words[place].isin(skipped))
-        return F.array_compact(F.transform(stops, chain))
+        return F.array_distinct(F.array_compact(F.transform(stops, chain)))
+
+    def in_long_stretches(words: Column) -> Column:
+        longest = F.least(F.lit(chains.max_gap), F.size(words) / 2)
+
+        def before(ends: Column) -> Column:
+            def stretch(end: Column, number: Column) -> Column:
+                start = F.when(number == 0, 0).otherwise(ends[number - 1] + 1)
+                return F.when(end - start > longest, F.sequence(start, end - 1))
+
+            return F.flatten(F.array_compact(F.transform(ends, stretch)))
+
+        anchors = F.filter(places(words), lambda place: words[place].isin(sorted(chains.anchors)))
+        return let(F.array_append(anchors, F.size(words)), before)
 
     def of_words(words: Column) -> Column:
-        def or_fallback(found: Column) -> Column:
-            everywhere = F.transform(
-                places(words), lambda place: F.xxhash64(F.slice(words, place + 1, chains.length))
-            )
-            return (
-                F.when(F.size(found) > 0, found)
-                .when(F.size(words) > 0, everywhere)
-                .otherwise(F.array(F.xxhash64(or_empty(text))))
+        def with_unanchored(found: Column) -> Column:
+            are_few = F.size(found) < F.size(words) / chains.max_gap
+            starts = F.when(are_few, places(words)).otherwise(in_long_stretches(words))
+            unanchored = F.transform(
+                starts, lambda place: F.xxhash64(F.slice(words, place + 1, chains.length))
             )
+            itself = F.array(F.xxhash64(or_empty(text)))
+            return F.when(F.size(words) > 0, F.concat(found, unanchored)).otherwise(itself)
 
         content = F.filter(words, lambda word: ~word.isin(skipped))
-        return let(let(content, lambda bound: anchored(words, bound)), or_fallback)
+        return let(let(content, lambda bound: anchored(words, bound)), with_unanchored)
 
     words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0)
     return F.sort_array(F.array_distinct(let(words, of_words)))

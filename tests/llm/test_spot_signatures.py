@@ -2,6 +2,7 @@
 
 import re
 from fractions import Fraction
+from itertools import groupby
 
 import pytest
 import regex
@@ -22,7 +23,12 @@ def plain_signatures(text: str | None, length: int = 3, distance: int = 1) -> se
             content = [later for later in words[at : at + 100] if later not in STOP_WORDS]
             if chain := content[distance - 1 :: distance][:length]:
                 found.add((word, *chain))
-    return found or {tuple(words[at : at + length]) for at in range(len(words))} or {text or ""}
+    are_few = 24 * len(found) < len(words)
+    for is_anchor, run in groupby(range(len(words)), lambda at: words[at] in ANCHORS):
+        stretch = list(run)
+        if are_few or (not is_anchor and len(stretch) > min(24, len(words) / 2)):
+            found |= {tuple(words[at : at + length]) for at in stretch}
+    return found or {text or ""}
 
 
 @pytest.mark.parametrize("length, distance", [(3, 1), (2, 2)])
@@ -51,6 +57,19 @@ def test_fingerprints_follow_the_prose_and_not_its_frame(spark):
     assert plan_of(result).count("regexp_extract_all") == 1
 
 
+@pytest.mark.parametrize("prose_words, items", [(0, 12), (0, 300), (400, 100)])
+def test_words_far_from_any_anchor_count(spark, prose_words, items):
+    # A made-up licence line, above lists that have no anchor.
+    def page(stem: str) -> str:
+        listed = " ".join(f"{stem}{number}" for number in range(items))
+        return f"{prose(3, prose_words)}\nThis list is licensed for free use.\n{listed}"
+
+    texts = frame(spark, "a, b, c", (page("cod"), page("eel"), f"{page('cod')} more"))
+    sets = texts.select(*(spot.signatures(c).alias(c) for c in "abc"))
+    other, near = sets.select(spot.likeness(sets.a, sets.b), spot.likeness(sets.a, sets.c)).first()
+    assert other < 0.5 and 0.7 < near < 1
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
 def test_classes_equal_those_of_all_pairs(spark, threshold):
     texts = [edited(prose(n % 12, 20 + 25 * (n % 12)), n, n % 17) for n in range(240)]
