@@ -38,7 +38,7 @@ CASES = {
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     assigned = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assigned, text) if len(m[2]) >= 8]
+    spans = [("assign", *m.span()) for m in re.finditer(assigned, text) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -71,6 +71,16 @@ def test_strong_spans_equal_those_of_plain_searches(spark, tmp_path):
     assert_same_rows([(*row[:-1], strong(row[-1])) for row in found], expected)
 
 
+def test_a_listed_assignment_begins_at_its_keyword(spark, tmp_path):
+    rows = [(1, f"é😀 Token = '{'0f' * 16}'"), (2, "user=token=abcdefgh")]
+    found = jobs.scan_for_secrets(spark, write_corpus(tmp_path, rows))
+    first, second = "assign:3:44,hex:12:44", "assign:5:19"
+    assert rows_of(found) == [
+        (1, 1, 0, 1, hashlib.sha256(first.encode()).hexdigest(), first),
+        (2, 1, 0, 0, hashlib.sha256(second.encode()).hexdigest(), f"{second},identifier:5:10"),
+    ]
+
+
 def test_redaction_covers_overlapping_spans_once(spark):
     docs = documents(spark, [(1, f"😀 token={'0f' * 16}, {ACCESS}."), (2, "clean"), (3, None)])
     spans = credentials.scan(docs).withColumnRenamed("spans", "found")
