@@ -18,7 +18,7 @@ from itertools import takewhile
 from typing import Literal, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shoalbook.operators.lineage import fresh_folder
@@ -43,6 +43,11 @@ Partition = int | None
 
 _GROUP = "group-"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# More files than there are fishing areas. Each holds one row group in memory while it is open.
+_OPEN_FILES = 64
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 class Write(NamedTuple):
     """A finished write, as its folder ``write=<number>.<mode>.<run id>.<attempt>`` has it."""
@@ -302,9 +307,9 @@ class Store:
         # A partition that a rewrite leaves empty gets no folder, so markers name them all.
         for partition in rewritten:
             mark(self.spark, f"{path}/_rewrites.{partition}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        # Every task writes its own files to the partitions, so a hot one needs no shuffle.
-        writer.parquet(path, mode="append", partitionBy=PARTITIONED_BY.get(table))
+        writer = _by_partition(rows, table) if table in PARTITIONED_BY else rows.write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(path, mode="append")
         if table in SCHEMAS:
             return self._parquet(table, path)
         return self.spark.read.schema(rows.schema).parquet(path)
@@ -318,6 +323,21 @@ def in_partitions(table: str, partitions: Collection[Partition]) -> Column:
     return listed | F.col(column).isNull() if None in partitions else listed
 
 
+def _by_partition(rows: DataFrame, table: str) -> DataFrameWriter:
+    """A writer whose tasks pass each row straight on to their own file in its partition.
+
+    So a hot partition needs no shuffle, and a task does not hold all its rows to sort them by
+    partition, as it would by default. Only one that runs out of open files sorts its remaining
+    rows. A number of open files that was chosen for the session stays.
+    """
+    settings = rows.sparkSession.conf
+    # Never set back: a write in another thread may already be planned without its sort.
+    if settings.get(_OPEN_FILES_SETTING, None) is None:
+        settings.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    writer = rows.write.partitionBy(PARTITIONED_BY[table])
+    return writer.option("parquet.block.size", _ROW_GROUP_BYTES)
+
+
 def _partition_of(path: str) -> Partition:
     number = re.search(r"-?\d+$", path)
     return int(number[0]) if number else None
