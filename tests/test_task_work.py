@@ -59,3 +59,13 @@ def test_a_task_may_write_more_partitions_than_it_keeps_open(spark, tmp_path):
     rows = spark.range(210, numPartitions=1).selectExpr("id AS capture_id", "id % 70 AS area_id")
     stored = rows_of(store.append("capture_fact", rows), "capture_id", "area_id")
     assert stored == [(n, n % 70) for n in range(210)]
+
+
+def test_corrected_catches_are_written_without_holding_the_rows(spark, tmp_path):
+    catches = [row | {"unit": "tonnes"} for row in CATCHES]
+    run = spark.newSession(), write_tables(tmp_path / "in", capture_fact=catches), tmp_path / "out"
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        upkeep.correct_stored_captures(*run)
+    assert memory_of_writers(tasks) == {0}
+    stored = rows_of(Store(*run).read("capture_fact"), "capture_id", "area_id", "unit")
+    assert stored == [(row["capture_id"], row["area_id"], "t") for row in catches]
