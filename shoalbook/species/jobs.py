@@ -22,8 +22,9 @@ def species_view(
     The view lasts for the session. For later sessions, see :mod:`shoalbook.catalog`.
     """
     store = Store(spark, input_dir, output_dir)
-    lookups.regional_view(*store.read_all("species", "species_alias")).createOrReplaceTempView(name)
-    return spark.table(name)
+    view = lookups.regional_view(*store.read_all("species", "species_alias"))
+    view.createOrReplaceTempView(name)
+    return view
 
 
 def species_dictionary(
