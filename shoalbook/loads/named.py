@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoalbook.areas import resolve_area
 from shoalbook.audits import names
+from shoalbook.functions.csv_lines import is_damaged
 from shoalbook.functions.text import match_key
 from shoalbook.loads.assessments import published_results
 from shoalbook.loads.captures import CAPTURE_DIMENSIONS, resolve_captures
@@ -18,8 +19,9 @@ from shoalbook.loads.ledger import DELIVERY, LEDGER, loaded_files, with_layout
 from shoalbook.loads.series import STORED_KEY, SeriesLoad
 from shoalbook.operators.joins import broadcast_if_few, join_null_safe
 from shoalbook.operators.lineage import checkpoint
+from shoalbook.operators.numbering import increasing_ids
 from shoalbook.operators.rows import filled, union_all
-from shoalbook.sources.deliveries import capture_rows, records, series_rows
+from shoalbook.sources.deliveries import capture_rows, is_body_line, series_rows
 from shoalbook.sources.layouts import SERIES_LAYOUTS
 from shoalbook.sources.schemas import DELIVERY_TABLES, SCHEMAS
 from shoalbook.sources.shapes import empty_table
@@ -27,7 +29,7 @@ from shoalbook.sources.store import Store
 
 LOG = "delivery_log"
 
-_COUNTS = ("delivered_rows", "stored_rows", "no_species_rows", "new_locations")
+_COUNTS = ("stored_rows", "no_species_rows", "new_locations")
 
 
 class NamedLoad:
@@ -44,8 +46,15 @@ class NamedLoad:
             series_rows(series, *SERIES_LAYOUTS),
             lines.where(F.col("layout") == "results"),
         )
-        rows = union_all(feed.select(*DELIVERY, "row_id") for feed in self.feeds)
-        self.deliveries = checkpoint(rows.groupBy(*DELIVERY).agg(F.min("row_id").alias("turn")))
+        is_record = is_body_line() & ~is_damaged(F.col("line"))
+        rows = union_all(
+            feed.select(*DELIVERY, "row_id", F.lit(is_counted).alias("is_counted"))
+            for feed, is_counted in zip(self.feeds, (True, True, is_record))
+        )
+        deliveries = rows.groupBy(*DELIVERY).agg(
+            F.min("row_id").alias("turn"), F.count_if("is_counted").alias("delivered_rows")
+        )
+        self.deliveries = checkpoint(increasing_ids(deliveries, "delivery_no", 0))
 
     def first_names(self) -> list[str]:
         """The smallest file name of each layout."""
@@ -81,8 +90,7 @@ class NamedLoad:
             table = F.when(F.col("layout") == "results", "assessment_history")
             entry = {"table_name": table.otherwise("capture_fact"), "run_id": F.lit(store.run_id)}
             store.append(LEDGER, pending.withColumns({**entry, "streamed": F.lit(False)}))
-            delivered = [captures, series, records(lines, "results")]
-            counts = _counts(pending, delivered, [official, local, results], registrations)
+            counts = _counts(pending, [official, local, results], registrations)
             store.append(LOG, counts.withColumn("call_no", F.lit(call_no)))
 
     def _pending(self, file_names: Sequence[str] | None) -> DataFrame:
@@ -101,31 +109,40 @@ def _load_series(store: Store, series: DataFrame) -> tuple[DataFrame, DataFrame]
     """Store the new locations. Returns the delivery of each of them, and the rows to append."""
     load = SeriesLoad(store, SERIES_LAYOUTS)
     key = match_key("location_code").alias("key")
-    spellings = series.select(*DELIVERY, "turn", "location_code", "common_name", key).distinct()
-    introductions = _of_earliest_turn(checkpoint(spellings), ["key"])
+    spellings = series.select("delivery_no", "turn", "layout", "location_code", "common_name")
+    spellings = checkpoint(spellings.distinct().select("*", key))
+    earliest = spellings.groupBy("key").agg(F.min("turn").alias("turn"))
+    introductions = join_null_safe(spellings, earliest, ["key", "turn"], "left_semi")
     added = load.register_locations(introductions)
-    registrations = introductions.join(added.select(key), "key").select(*DELIVERY, "key").distinct()
+    registrations = introductions.join(added.select(key), "key").select("delivery_no", "key")
+
+    unseen = load.unseen_rows(series, store.read("stock_location").union(added), spellings)
+    stored = (name for name in unseen.columns if name in SCHEMAS["capture_fact"])
+    unseen = checkpoint(unseen.select("delivery_no", "turn", "row_id", *stored))
+    return registrations.distinct(), _not_brought_earlier(unseen)
 
-    unseen = checkpoint(load.unseen_rows(series, store.read("stock_location").union(added)))
-    is_keyed = filled(*STORED_KEY)
-    rows = [_of_earliest_turn(unseen.where(is_keyed), STORED_KEY), unseen.where(~is_keyed)]
-    return registrations, union_all(rows)
 
+def _not_brought_earlier(rows: DataFrame) -> DataFrame:
+    """The series rows whose key no earlier delivery has. A key with a null is always new.
 
-def _of_earliest_turn(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    earliest = rows.groupBy(*keys).agg(F.min("turn").alias("turn"))
-    return join_null_safe(rows, earliest, [*keys, "turn"], "left_semi")
+    Only the keys that several deliveries bring are joined, so the rows are not shuffled for a few.
+    """
+    shared = (
+        rows.where(filled(*STORED_KEY))
+        .groupBy(*STORED_KEY)
+        .agg(F.min("turn").alias("first_turn"), F.max("turn").alias("last_turn"))
+        .where("first_turn < last_turn")
+    )
+    marked = join_null_safe(rows, broadcast_if_few(shared.drop("last_turn")), STORED_KEY, "left")
+    return marked.where("first_turn IS NULL OR turn = first_turn").drop("first_turn")
 
 
-def _counts(
-    deliveries: DataFrame, delivered: list[DataFrame], stored: list[DataFrame], locations: DataFrame
-) -> DataFrame:
+def _counts(deliveries: DataFrame, stored: list[DataFrame], locations: DataFrame) -> DataFrame:
     unresolved = "int(species_id IS NULL) AS no_species_rows"
     tallies = [
-        deliveries.select(*DELIVERY),
-        *(rows.selectExpr(*DELIVERY, "1 AS delivered_rows") for rows in delivered),
-        *(rows.selectExpr(*DELIVERY, "1 AS stored_rows", unresolved) for rows in stored),
-        locations.selectExpr(*DELIVERY, "1 AS new_locations"),
+        *(rows.selectExpr("delivery_no", "1 AS stored_rows", unresolved) for rows in stored),
+        locations.selectExpr("delivery_no", "1 AS new_locations"),
+        deliveries.select("delivery_no"),
     ]
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS)
-    return union_all(tallies).groupBy(*DELIVERY).agg(*totals)
+    return union_all(tallies).groupBy("delivery_no").agg(*totals).join(deliveries, "delivery_no")

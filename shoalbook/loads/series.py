@@ -28,9 +28,10 @@ def resolve_series(
 ) -> DataFrame:
     """Each row once per location of its code and species of its name. It needs a location."""
     names = lookups.keyed_by(lookups.by_name(species, aliases), "scientific_name")
+    # Without the generator, Spark would compute each key a second time to test it for null.
     return (
         look_up(series, names, key=match_key("scientific_name"))
-        .withColumn("location_key", match_key("location_code"))
+        .withColumn("location_key", F.explode(F.array(match_key("location_code"))))
         .join(locations.ids_by_code(stock_locations), "location_key")
         .drop("location_key")
     )
@@ -87,8 +88,13 @@ class SeriesLoad:
         unseen = self.unseen_rows(self.rows, self.store.read("stock_location"))
         return self.store.insert("capture_fact", unseen, order_by=["row_id"])
 
-    def unseen_rows(self, delivered: DataFrame, known: DataFrame) -> DataFrame:
-        """Delivered rows as the catches, at the known locations, that the store lacks."""
+    def unseen_rows(
+        self, delivered: DataFrame, known: DataFrame, spellings: DataFrame | None = None
+    ) -> DataFrame:
+        """Delivered rows as the catches, at the known locations, that the store lacks.
+
+        ``spellings``, a smaller table with every delivered ``location_code``, saves a pass.
+        """
         areas, captures = self.store.read_all("fishing_area", "capture_fact")
         rows = resolve_series(delivered, known, *self.species).withColumns(
             {
@@ -99,5 +105,7 @@ class SeriesLoad:
             }
         )
         stored = captures.where((F.col("citation_id") == self.citation_id) & filled("location_id"))
-        touched = narrow_if_few(stored, rows.select("location_id").distinct())
+        codes = (spellings or delivered).select(match_key("location_code").alias("location_key"))
+        used = locations.ids_by_code(known).join(codes.distinct(), "location_key")
+        touched = narrow_if_few(stored, used.select("location_id").distinct())
         return not_stored(rows, touched, self.null_safe)

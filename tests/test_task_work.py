@@ -7,10 +7,11 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from shoalbook.plans import jobs as plans
 from shoalbook.sources.store import Store
 from shoalbook.upkeep import jobs as upkeep
 from tests.comparing import rows_of
-from tests.tables import numbered, write_tables
+from tests.tables import delivered, numbered, write_tables
 
 CATCHES = numbered("capture_id", [{"area_id": n % 27 or None} for n in range(2000)])
 
@@ -69,3 +70,15 @@ def test_corrected_catches_are_written_without_holding_the_rows(spark, tmp_path)
     assert memory_of_writers(tasks) == {0}
     stored = rows_of(Store(*run).read("capture_fact"), "capture_id", "area_id", "unit")
     assert stored == [(row["capture_id"], row["area_id"], "t") for row in catches]
+
+
+def test_a_named_load_does_not_read_its_feeds_again_to_count_their_rows(spark, tmp_path):
+    rows = [{"year": str(n), "layout": "catch", "location_code": "bay"} for n in range(1000)]
+    folder = write_tables(
+        tmp_path / "in", capture_feed=delivered(rows, "c"), series_feed=delivered(rows, "s")
+    )
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        log = plans.load_named_deliveries(spark, folder, file_names=["c", "s"])
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 4.1 * 2000
+    counts = rows_of(log, "file_name", "delivered_rows", "stored_rows", "new_locations")
+    assert counts == [("c", 1000, 1000, 0), ("s", 1000, 1000, 1)]
