@@ -47,6 +47,8 @@ _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # More files than there are fishing areas. Each holds one row group in memory while it is open.
 _OPEN_FILES = 64
 _ROW_GROUP_BYTES = 8 * 2**20
+# The most that Spark shuffles to without buffering a task's rows. A rebalance splits them by size.
+_SHUFFLE_PARTITIONS = 200
 
 
 class Write(NamedTuple):
@@ -164,7 +166,7 @@ class Store:
         elif not self.finished(table, "rewrite"):
             touched = [row[0] for row in changes.select(PARTITIONED_BY[table]).distinct().collect()]
             if touched:
-                self._write(table, rows.where(in_partitions(table, touched)), "rewrite", touched)
+                self._write(table, _rows_to_rewrite(rows, table, touched), "rewrite", touched)
 
     def insert(
         self, table: str, rows: DataFrame, order_by: Sequence[str] = (), mode: Mode = "append"
@@ -323,21 +325,43 @@ def in_partitions(table: str, partitions: Collection[Partition]) -> Column:
     return listed | F.col(column).isNull() if None in partitions else listed
 
 
+def _rows_to_rewrite(rows: DataFrame, table: str, partitions: Collection[Partition]) -> DataFrame:
+    """The rows of the partitions, shuffled by partition only if a task could run out of open files.
+
+    That task would hold and sort all that it reads. After the shuffle, which splits a hot
+    partition, a task has either few partitions or no more than the advisory partition size.
+    """
+    rows = rows.where(in_partitions(table, partitions))
+    # Spark begins to sort as soon as the last file is opened, not when one more is needed.
+    if len(partitions) < _allow_open_files(rows.sparkSession):
+        return rows
+    return rows.hint("rebalance", _SHUFFLE_PARTITIONS, PARTITIONED_BY[table])
+
+
 def _by_partition(rows: DataFrame, table: str) -> DataFrameWriter:
     """A writer whose tasks pass each row straight on to their own file in its partition.
 
     So a hot partition needs no shuffle, and a task does not hold all its rows to sort them by
     partition, as it would by default. Only one that runs out of open files sorts its remaining
-    rows. A number of open files that was chosen for the session stays.
+    rows.
     """
-    settings = rows.sparkSession.conf
-    # Never set back: a write in another thread may already be planned without its sort.
-    if settings.get(_OPEN_FILES_SETTING, None) is None:
-        settings.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    _allow_open_files(rows.sparkSession)
     writer = rows.write.partitionBy(PARTITIONED_BY[table])
     return writer.option("parquet.block.size", _ROW_GROUP_BYTES)
 
 
+def _allow_open_files(spark: SparkSession) -> int:
+    """Let the session's tasks keep several files open, and return how many.
+
+    A positive number that was chosen for the session stays. Spark's default of 0 is raised even
+    where it is spelled out, as it is after settings have been saved and restored.
+    """
+    # Never set back: a write in another thread may already be planned without its sort.
+    if int(spark.conf.get(_OPEN_FILES_SETTING)) <= 0:
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    return int(spark.conf.get(_OPEN_FILES_SETTING))
+
+
 def _partition_of(path: str) -> Partition:
     number = re.search(r"-?\d+$", path)
     return int(number[0]) if number else None

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pytest
 from pyspark.sql import SparkSession
 
 from shoalbook.plans import jobs as plans
@@ -14,6 +15,7 @@ from tests.comparing import rows_of
 from tests.tables import delivered, numbered, write_tables
 
 CATCHES = numbered("capture_id", [{"area_id": n % 27 or None} for n in range(2000)])
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @contextmanager
@@ -42,7 +44,17 @@ def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
 
 def memory_of_writers(tasks: list[dict]) -> set[int]:
     writers = (task for task in tasks if task["Output Metrics"]["Records Written"])
-    return {task["Peak Execution Memory"] for task in writers}
+    # Only the second figure shows the sort of a task that has run out of open files.
+    figures = "Peak Execution Memory", "Peak On Heap Execution Memory"
+    return {task[figure] for task in writers for figure in figures}
+
+
+def session_with_small_tasks(spark: SparkSession) -> SparkSession:
+    """A session that deals out a few thousand shuffled rows as it would a large table."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    return session
 
 
 def test_listed_corrections_are_written_without_holding_the_rows(spark, tmp_path):
@@ -72,6 +84,39 @@ def test_corrected_catches_are_written_without_holding_the_rows(spark, tmp_path)
     assert stored == [(row["capture_id"], row["area_id"], "t") for row in catches]
 
 
+@pytest.mark.parametrize("areas, open_files", [(27, 0), (27, 16), (64, None), (200, None)])
+def test_corrections_hold_no_rows_whatever_the_areas_and_open_files(
+    spark, tmp_path, areas, open_files
+):
+    session = session_with_small_tasks(spark)
+    if open_files is not None:
+        session.conf.set(OPEN_FILES, open_files)
+    catches = [row | {"area_id": n % areas or None} for n, row in enumerate(CATCHES)]
+    folder = write_tables(tmp_path / "in", capture_fact=[r | {"unit": "tonnes"} for r in catches])
+    run = session, folder, tmp_path / "out"
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        changed = upkeep.correct_stored_captures(*run)
+    assert memory_of_writers(tasks) == {0}
+    assert int(session.conf.get(OPEN_FILES)) == (open_files or 64)
+    assert rows_of(changed, "capture_id", "unit") == [(row["capture_id"], "t") for row in catches]
+    stored = rows_of(Store(*run).read("capture_fact"), "capture_id", "area_id", "unit")
+    assert stored == [(row["capture_id"], row["area_id"], "t") for row in catches]
+
+
+def test_a_rewrite_of_many_areas_shares_out_a_hot_one(spark, tmp_path):
+    store = Store(session_with_small_tasks(spark), write_tables(tmp_path / "in"), tmp_path / "out")
+    store.spark.conf.set("spark.sql.shuffle.partitions", 300)
+    rows = store.spark.range(8000, numPartitions=8)
+    rows = rows.selectExpr("id AS capture_id", "if(id % 2 = 0, 0, id % 71) AS area_id")
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        store.rewrite("capture_fact", rows, rows)
+    assert memory_of_writers(tasks) == {0}
+    senders = [t for t in tasks if t["Shuffle Write Metrics"]["Shuffle Records Written"] == 1000]
+    assert [task["Peak Execution Memory"] for task in senders] == [0] * 8
+    assert max(task["Output Metrics"]["Records Written"] for task in tasks) < 2000
+    assert rows_of(store.read("capture_fact"), "capture_id", "area_id") == rows_of(rows)
+
+
 def test_a_named_load_does_not_read_its_feeds_again_to_count_their_rows(spark, tmp_path):
     rows = [{"year": str(n), "layout": "catch", "location_code": "bay"} for n in range(1000)]
     folder = write_tables(
