profile_capture_files: hold fewer lines in each task

Symptom: Profiling a large catch feed spilled to disk.
Evidence: Lines seldom repeat, so grouping them before the shuffle turned 6,784,848 rows into 6,752,251 while each task held all that it read, up to 168 MB on both sides of the shuffle.
Fix: Lines go straight to partitions by series, whose number follows the row count, and repeats are marked there. A first pass over four columns counts the rows and finds hot series, which are still grouped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 660 -> 452 s, shuffle 2.83 -> 1.36 GB, spill 1.39 -> 0.00 GB, read 0.30 -> 0.35 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 885 -> 109 MB; at 6 GB of input CPU 2807 -> 1716 s, shuffle 18.12 -> 8.10 GB, spill 8.25 -> 0.00 GB, read 1.79 -> 2.08 GB, longest task 60 -> 10 s, peak JVM execution memory of a task 973 -> 470 MB; with hot keys, at 1 GB of input CPU 631 -> 475 s, shuffle 2.80 -> 1.51 GB, spill 1.46 -> 0.00 GB, read 0.31 -> 0.39 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 885 -> 109 MB.

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoalbook.areas import mark_known_area
@@ -11,6 +11,7 @@ from shoalbook.functions.csv_lines import is_damaged, split_fields
 from shoalbook.functions.names import is_heading
 from shoalbook.functions.numbers import NUMBER_TYPES, read_number, total
 from shoalbook.functions.text import blank_to_null, pad_area_code
+from shoalbook.operators.skew import count_and_find_hot_keys, partitions_for
 from shoalbook.sources.deliveries import is_body_line, with_fields
 from shoalbook.sources.layouts import (
     CAPTURE_LAYOUT,
@@ -20,6 +21,9 @@ from shoalbook.sources.layouts import (
 )
 from shoalbook.sources.store import Store
 
+# What the yearly lines of one series in a catch file share. The most varied field sorts first.
+_SERIES = ("reporter", "species_code", "area_code", "file_name")
+
 
 def rows_per_area_code(staged: DataFrame) -> DataFrame:
     """The number of staged rows under each distinct area code, and in one total row."""
@@ -32,20 +36,19 @@ def rows_per_area_code(staged: DataFrame) -> DataFrame:
 def capture_file_profiles(capture_feed: DataFrame, areas: DataFrame) -> DataFrame:
     """Size, areas, years, unreadable numbers and repeated lines of each catch file.
 
-    Lines are counted by their whole content first, which spreads even one huge file over all
-    tasks. The later steps work on a row per file and area code.
+    Lines are compared by their whole content first, series by series, which spreads even one huge
+    file over all tasks. The later steps work on a row per file and area code.
     """
-    copies, year = F.col("count"), read_number("year", "int")
-    lines = capture_feed.groupBy(
-        "file_name", *(blank_to_null(field).alias(field) for field in CAPTURE_LAYOUT)
-    ).count()
+    copies, year = F.col("copies"), read_number("year", "int")
+    fields = (blank_to_null(field).alias(field) for field in CAPTURE_LAYOUT)
+    lines = _count_repeats(capture_feed.select("file_name", *fields))
     per_area = lines.groupBy("file_name", pad_area_code("area_code").alias("area_code")).agg(
         F.sum(copies).alias("row_count"),
         total(F.when(_unreadable(F.col("year"), "int"), copies)).alias("bad_years"),
         total(F.when(_unreadable(F.col("quantity"), "double"), copies)).alias("bad_quantities"),
         F.min(year).alias("first_year"),
         F.max(year).alias("last_year"),
-        F.sum(copies - 1).alias("repeated_rows"),
+        F.sum("repeats").alias("repeated_rows"),
     )
     return (
         mark_known_area(per_area, areas)
@@ -106,6 +109,25 @@ def quarantine_report(store: Store) -> dict[str, DataFrame]:
     return {"quarantined_records": broken_records(store.read("damaged_lines"))}
 
 
+def _count_repeats(lines: DataFrame) -> DataFrame:
+    """Rows that each stand for ``copies`` equal lines, of which ``repeats`` are not the first.
+
+    Lines seldom repeat, so grouping them would make a task hold all that it reads, on both sides
+    of the shuffle. They are passed straight on instead, and sorted in small partitions. Only a
+    series too large for one task, such as a flood of blank lines, is grouped.
+    """
+    row_count, hot = count_and_find_hot_keys(lines, _SERIES)
+    others = (name for name in lines.columns if name not in _SERIES)
+    is_repeat = F.row_number().over(Window.partitionBy(*_SERIES, *others).orderBy(F.lit(0))) > 1
+    ordinary = lines if hot is None else lines.where(~hot)
+    ordinary = ordinary.repartition(partitions_for(lines.sparkSession, row_count), *_SERIES)
+    marked = ordinary.withColumns({"copies": F.lit(1), "repeats": is_repeat.cast("int")})
+    if hot is None:
+        return marked
+    grouped = lines.where(hot).groupBy(*lines.columns).agg(F.count("*").alias("copies"))
+    return marked.unionByName(grouped.withColumn("repeats", F.col("copies") - 1))
+
+
 def _has_bad_number(fields: Column, types: Column) -> Column:
     def is_bad(text: Column, expected: Column) -> Column:
         checks = ((expected == kind) & _unreadable(text, kind) for kind in NUMBER_TYPES)

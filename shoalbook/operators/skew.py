@@ -1,14 +1,18 @@
-"""Finding the keys that are too large for one task."""
+"""Sizing tasks, and finding the keys that are too large for one."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 20_000
+TASK_ROWS = 250_000
 
 _BUCKETS = 4096
 _TIMES_AVERAGE = 8
+# The most partitions that Spark shuffles to without buffering the sending task's rows.
+_UNBUFFERED_PARTITIONS = 200
+_MOST_TASK_ROWS = 10 * TASK_ROWS
 
 
 def find_hot_keys(
@@ -20,9 +24,29 @@ def find_hot_keys(
     and at most 512 buckets can stand out. The condition also holds for the ordinary keys in a
     hot bucket: use it to choose between two exact ways, never to drop rows.
     """
+    return count_and_find_hot_keys(rows, keys, min_rows)[1]
+
+
+def count_and_find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS
+) -> tuple[int, Column | None]:
+    """The number of rows and the result of :func:`find_hot_keys`, from one pass over the keys."""
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-    sizes = rows.groupBy(bucket).count()
-    average = sizes.select(F.sum("count") / _BUCKETS).scalar()
-    large = sizes.where(F.col("count") > F.greatest(F.lit(min_rows), _TIMES_AVERAGE * average))
-    hot = [number for number, _ in large.collect()]
-    return bucket.isin(hot) if hot else None
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    row_count = sum(sizes.values())
+    limit = max(min_rows, _TIMES_AVERAGE * row_count / _BUCKETS)
+    hot = [number for number, size in sizes.items() if size > limit]
+    return row_count, bucket.isin(hot) if hot else None
+
+
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """The number of partitions in which so many short rows can be sorted in memory.
+
+    Where the session's shuffles do not buffer, partitions grow up to tenfold before this one
+    does: a task that buffers holds a whole input split, which is usually more than that.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, row_count // TASK_ROWS + 1)
+    unbuffered = int(spark.conf.get("spark.sql.shuffle.partitions")) <= _UNBUFFERED_PARTITIONS
+    if unbuffered and row_count <= _UNBUFFERED_PARTITIONS * _MOST_TASK_ROWS:
+        return min(wanted, _UNBUFFERED_PARTITIONS)
+    return wanted

@@ -4,14 +4,18 @@ import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
 
+from shoalbook.audits import jobs as audits
+from shoalbook.audits.sql import CAPTURE_FILE_PROFILES
+from shoalbook.operators import skew
 from shoalbook.plans import jobs as plans
 from shoalbook.sources.store import Store
 from shoalbook.upkeep import jobs as upkeep
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 from tests.tables import delivered, numbered, write_tables
 
 CATCHES = numbered("capture_id", [{"area_id": n % 27 or None} for n in range(2000)])
@@ -127,3 +131,57 @@ def test_a_named_load_does_not_read_its_feeds_again_to_count_their_rows(spark, t
     assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 4.1 * 2000
     counts = rows_of(log, "file_name", "delivered_rows", "stored_rows", "new_locations")
     assert counts == [("c", 1000, 1000, 0), ("s", 1000, 1000, 1)]
+
+
+def test_a_file_profile_passes_lines_on_without_holding_them(spark, tmp_path):
+    rows = [{"reporter": str(n // 10), "year": str(2000 + n % 10)} for n in range(5000)]
+    folder = write_tables(tmp_path / "in", capture_feed=delivered(rows))
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        assert_matches_sql(
+            audits.profile_capture_files(spark, folder), CAPTURE_FILE_PROFILES, folder
+        )
+    senders = [t for t in tasks if t["Shuffle Write Metrics"]["Shuffle Records Written"] == 5000]
+    assert [task["Peak Execution Memory"] for task in senders] == [0]
+
+
+def test_a_file_profile_shares_out_a_large_file_and_a_hot_line(spark, tmp_path):
+    rows = [{"reporter": str(n // 10), "year": str(2000 + n % 9)} for n in range(40_000)]
+    blank = [{"unit": "" if n % 2 else None} for n in range(skew.HOT_KEY_ROWS + 1)]
+    folder = write_tables(tmp_path / "in", capture_feed=delivered([*rows, *blank, {"year": "x"}]))
+    with mock.patch.object(skew, "TASK_ROWS", 1000):
+        profiles = audits.profile_capture_files(spark, folder)
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        assert_matches_sql(profiles, CAPTURE_FILE_PROFILES, folder)
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 2000
+
+
+def test_a_file_profile_compares_odd_lines_exactly(spark, tmp_path):
+    # Faulty catch lines, made up for the test. Each comes twice under its row id.
+    rows = delivered(
+        [
+            {},
+            {"reporter": "", "qualifier": ""},
+            {"reporter": "a"},
+            {"reporter": "A"},
+            {"species_code": "a"},
+            {"area_code": "4", "year": "2001", "quantity": "1"},
+            {"area_code": "04", "year": "2001", "quantity": "1"},
+            {"area_code": "04", "year": "2001", "quantity": "1.0"},
+            {"file_name": None},
+            {"file_name": None, "year": "1998/99", "quantity": "NA"},
+        ]
+    )
+    folder = write_tables(tmp_path, capture_feed=rows * 2)
+    assert rows_of(audits.profile_capture_files(spark, folder)) == [
+        ("first.csv", 16, "04", 16, 0, 0, 2001, 2001, 9),
+        (None, 4, None, 4, 2, 2, None, None, 2),
+    ]
+
+
+@pytest.mark.parametrize(
+    "setting, row_count, partitions", [(8, 10**8, 200), (400, 10**8, 401), (8, 10**10, 40_001)]
+)
+def test_partitions_follow_the_rows(spark, setting, row_count, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", setting)
+    assert skew.partitions_for(session, row_count) == partitions
