@@ -42,6 +42,8 @@ Mode = Literal["append", "replace", "rewrite"]
 Partition = int | None
 
 _GROUP = "group-"
+# The tables whose appends are numbered above all ids in use, so that older rows need no reading.
+_RISING_IDS = ("capture_fact", "stock_location", *ASSESSMENT_KINDS)
 
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # More files than there are fishing areas. Each holds one row group in memory while it is open.
@@ -244,18 +246,27 @@ class Store:
 
     def highest_id(self, table: str) -> int:
         """The highest id in use, found with as little scanning as the table allows."""
-        key = id_column(table)
-        holders = ["assessment" if table in ASSESSMENT_KINDS else table]
-        # New rows of a dimension skip dangling ids, or they would adopt old facts.
-        holders += ID_USERS.get(table, ())
-        if table in ("capture_fact", "stock_location"):
-            # Ids rise from append to append, so the newest one that has rows is enough.
-            for write in takewhile(lambda write: write.mode == "append", self.writes(table)[::-1]):
-                highest = self._parquet(table, write.path).agg(F.max(key)).first()[0]
-                if highest is not None:
-                    return highest
-        ids = [self.read(holder).select(key) for holder in holders if self.has(holder)]
-        return (union_all(ids).agg(F.max(key)).first()[0] or 0) if ids else 0
+        key, is_assessment = id_column(table), table in ASSESSMENT_KINDS
+        parts = ASSESSMENT_KINDS if is_assessment else [table]
+        appended = {part: self._highest_appended(part) for part in parts if part in _RISING_IDS}
+        highest = max((found for found in appended.values() if found is not None), default=None)
+        if highest is not None:
+            # Both kinds of assessment share their ids, and the other may have been written since.
+            others = [self.read_written(p) for p in parts if appended[p] is None and self.writes(p)]
+        else:
+            own = "assessment" if is_assessment else table
+            highest = _highest_in([self.read(own)], key) if self.has(own) else None
+            # New rows of a dimension skip dangling ids, or they would adopt old facts.
+            others = [self.read(user) for user in ID_USERS.get(table, ()) if self.has(user)]
+        return _highest_in(others, key, known=highest) or 0
+
+    def _highest_appended(self, table: str) -> int | None:
+        """The highest id of the newest append that has rows, unless they were overwritten since."""
+        for write in takewhile(lambda write: write.mode == "append", self.writes(table)[::-1]):
+            highest = _highest_in([self._parquet(table, write.path)], id_column(table))
+            if highest is not None:
+                return highest
+        return None
 
     def _has_input(self, table: str, layout: str | None = None) -> bool:
         name = "assessment" if table in ASSESSMENT_KINDS else table
@@ -325,6 +336,16 @@ def in_partitions(table: str, partitions: Collection[Partition]) -> Column:
     return listed | F.col(column).isNull() if None in partitions else listed
 
 
+def _highest_in(tables: Sequence[DataFrame], key: str, known: int | None = None) -> int | None:
+    """The highest of the tables' ids and a known one, which lets scans skip lower row groups."""
+    if not tables:
+        return known
+    ids = union_all(table.select(key) for table in tables)
+    higher = ids if known is None else ids.where(F.col(key) > known)
+    highest = higher.agg(F.max(key)).first()[0]
+    return known if highest is None else highest
+
+
 def _rows_to_rewrite(rows: DataFrame, table: str, partitions: Collection[Partition]) -> DataFrame:
     """The rows of the partitions, shuffled by partition only if a task could run out of open files.
 

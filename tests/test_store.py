@@ -118,6 +118,39 @@ def test_replacing_current_assessments_leaves_the_history(spark, store):
     assert not store.writes("assessment_history")
 
 
+@pytest.mark.parametrize(
+    "own, used, highest",
+    [([], [], 0), ([], [4], 4), ([None], [None], 0), ([3, 3], [None, 2], 3), ([-2], [0, -5], 0)],
+)
+def test_the_highest_id_allows_for_null_repeated_and_missing_ones(
+    spark, tmp_path, own, used, highest
+):
+    tables = {"stock_location": own, "assessment": used}
+    rows = {name: [{"location_id": number} for number in ids] for name, ids in tables.items()}
+    assert Store(spark, write_tables(tmp_path, **rows)).highest_id("stock_location") == highest
+
+
+def test_both_kinds_of_assessment_share_their_ids_whatever_was_written_last(spark, store):
+    row = frame(spark, "assessment_id bigint, area_id bigint", (2**40, None))
+    history, current = "assessment_history", "assessment_current"
+    writes = [
+        lambda step: step.insert(history, row.limit(0)),
+        lambda step: step.insert(history, row),
+        lambda step: step.insert(current, row, mode="replace"),
+        lambda step: step.insert(current, row),
+        lambda step: step.insert(history, row),
+        lambda step: step.insert(history, row.limit(0)),
+        lambda step: step.rewrite(history, row, row),
+        lambda step: step.insert(current, row),
+        lambda step: step.replace(current, row.limit(0)),
+    ]
+    for number, write in enumerate(writes):
+        write(store.step(number))
+        ids = [found for (found,) in rows_of(store.read("assessment"), "assessment_id")]
+        assert len(ids) == len(set(ids))
+        assert store.highest_id(history) == max(ids)
+
+
 def test_sql_sees_the_input_and_the_appends(spark, store):
     store.append("fishing_area", frame(spark, "area_code", ("05",)))
     store.create_views("fishing_area")

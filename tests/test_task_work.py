@@ -16,7 +16,7 @@ from shoalbook.plans import jobs as plans
 from shoalbook.sources.store import Store
 from shoalbook.upkeep import jobs as upkeep
 from tests.comparing import assert_matches_sql, rows_of
-from tests.tables import delivered, numbered, write_tables
+from tests.tables import delivered, frame, numbered, write_tables
 
 CATCHES = numbered("capture_id", [{"area_id": n % 27 or None} for n in range(2000)])
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -185,3 +185,23 @@ def test_partitions_follow_the_rows(spark, setting, row_count, partitions):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", setting)
     assert skew.partitions_for(session, row_count) == partitions
+
+
+def rows_read(tasks: list[dict]) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def test_new_ids_take_one_reading_of_the_assessments_and_none_of_the_catches(spark, tmp_path):
+    facts = [{"kind": "history", "location_id": 1}] * 1000
+    folder = write_tables(
+        tmp_path / "in",
+        assessment=numbered("assessment_id", facts),
+        capture_fact=numbered("capture_id", facts),
+        stock_location=facts[:1],
+    )
+    store, row = Store(spark, folder, tmp_path / "out"), frame(spark, "area_id bigint", (7,))
+    tables = "assessment_history", "stock_location", "assessment_history", "assessment_current"
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        added = [store.step(number).insert(table, row) for number, table in enumerate(tables)]
+    assert rows_read(tasks) < 1100
+    assert [rows.first()[0] for rows in added] == [1001, 2, 1002, 1003]
