@@ -21,7 +21,7 @@ from shoalbook.loads.series import MEASURED_LAYOUTS, SeriesLoad
 from shoalbook.models.results import beside_stored, refit_and_store
 from shoalbook.operators.rows import union_all
 from shoalbook.reports.jobs import ALL_AREAS, export_capture_matrix
-from shoalbook.reports.status_summary import SUMMARY_LABELS, reported_ratings, summaries_by_area
+from shoalbook.reports.status_summary import SUMMARY_LABELS, all_summaries
 from shoalbook.sources.deliveries import capture_rows
 from shoalbook.sources.exports import export
 from shoalbook.sources.layouts import SERIES_LAYOUTS
@@ -85,8 +85,8 @@ def refresh_status_reports(
 
     assessments, areas = store.read_all("assessment", "fishing_area")
     summaries = []
-    for report, label in SUMMARY_LABELS.items():
-        summary = summaries_by_area(reported_ratings(assessments, report), areas)
+    for report, summary in all_summaries(assessments, areas).items():
+        label = SUMMARY_LABELS[report]
         exported = export(store, label + ALL_AREAS, summary).withColumn("report", F.lit(report))
         summaries.append(exported.select("area_code", "report", *summary.columns[1:]))
     return union_all(summaries)

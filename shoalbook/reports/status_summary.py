@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoalbook.defaults import EXCLUDED_SPECIES_ID
 from shoalbook.functions.numbers import total
 from shoalbook.functions.status import FULL_CREDIT, STATUS_COLUMNS, status_credit
+from shoalbook.operators.lineage import checkpoint
 
 # The summaries, with the labels of their exported files.
 SUMMARY_LABELS = {"history": "overall_results_", "current": "current_overall_results_"}
@@ -23,11 +24,9 @@ def reported_ratings(
     """The rows behind a summary. Rows without a species never count.
 
     The ``history`` summary takes the whole history. The ``current`` one takes its tier 1 and
-    all current rows.
+    all current rows. ``either`` gives the rows that at least one of them takes.
     """
-    history, current = F.col("kind") == "history", F.col("kind") == "current"
-    chosen = {"history": history, "current": current | (history & (F.col("tier") == 1))}[report]
-    return assessments.where(chosen & (F.col("species_id") != excluded_species_id))
+    return assessments.where(_is_in(report) & (F.col("species_id") != excluded_species_id))
 
 
 def status_shares(
@@ -35,11 +34,13 @@ def status_shares(
     by: Sequence[str] = (),
     tier1_adjustment: float | None = None,
     tier2_adjustment: float | None = None,
+    counted: bool = False,
 ) -> DataFrame:
     """The three percentages and the number of rated rows, per group or else in a single row.
 
     An adjustment scales the credit of its tier; None means 1. Rows are counted per status text
-    first, so each distinct text is weighed only once.
+    first, so each distinct text is weighed only once. Ratings that are already ``counted`` bring
+    that number in the column ``rated``.
     """
     factors = {
         tier: 1.0 if adjustment is None else float(adjustment)
@@ -56,18 +57,37 @@ def status_shares(
         return F.try_divide(earned * 100, rated.cast("double") * FULL_CREDIT)
 
     shares = (share(letter).alias(name) for letter, name in STATUS_COLUMNS.items())
-    return (
-        ratings.groupBy(*by, "tier", "status")
-        .agg(F.count("status").alias("rated"))
-        .groupBy(*by)
-        .agg(*shares, rated.alias("totals"))
-    )
+    counts = ratings if counted else _count_ratings(ratings, by)
+    return counts.groupBy(*by).agg(*shares, rated.alias("totals"))
 
 
-def summaries_by_area(ratings: DataFrame, areas: DataFrame) -> DataFrame:
+def summaries_by_area(ratings: DataFrame, areas: DataFrame, counted: bool = False) -> DataFrame:
     """The unadjusted summary of every area, including those without ratings."""
     return (
-        areas.join(status_shares(ratings, ["area_id"]), "area_id", "left")
+        areas.join(status_shares(ratings, ["area_id"], counted=counted), "area_id", "left")
         .select("area_code", *STATUS_COLUMNS.values(), "totals")
         .fillna(0, ["totals"])
     )
+
+
+def all_summaries(assessments: DataFrame, areas: DataFrame) -> dict[str, DataFrame]:
+    """:func:`summaries_by_area` for each report, from one pass over the assessments."""
+    ratings = reported_ratings(assessments, "either")
+    counts = checkpoint(_count_ratings(ratings, ["kind", "area_id"]))
+    return {
+        report: summaries_by_area(counts.where(_is_in(report)), areas, counted=True)
+        for report in SUMMARY_LABELS
+    }
+
+
+def _is_in(report: str) -> Column:
+    history, current = F.col("kind") == "history", F.col("kind") == "current"
+    return {
+        "history": history,
+        "current": current | (history & (F.col("tier") == 1)),
+        "either": history | current,
+    }[report]
+
+
+def _count_ratings(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
+    return ratings.groupBy(*by, "tier", "status").agg(F.count("status").alias("rated"))

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import product
 from pathlib import Path
 from unittest import mock
 
@@ -13,10 +14,11 @@ from shoalbook.audits import jobs as audits
 from shoalbook.audits.sql import CAPTURE_FILE_PROFILES
 from shoalbook.operators import skew
 from shoalbook.plans import jobs as plans
+from shoalbook.plans.sql import STATUS_CYCLE_SUMMARIES
 from shoalbook.sources.store import Store
 from shoalbook.upkeep import jobs as upkeep
 from tests.comparing import assert_matches_sql, rows_of
-from tests.tables import delivered, frame, numbered, write_tables
+from tests.tables import delivered, frame, named, numbered, write_tables
 
 CATCHES = numbered("capture_id", [{"area_id": n % 27 or None} for n in range(2000)])
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -205,3 +207,20 @@ def test_new_ids_take_one_reading_of_the_assessments_and_none_of_the_catches(spa
         added = [store.step(number).insert(table, row) for number, table in enumerate(tables)]
     assert rows_read(tasks) < 1100
     assert [rows.first()[0] for rows in added] == [1001, 2, 1002, 1003]
+
+
+def test_both_status_summaries_come_from_one_pass_over_odd_ratings(spark, tmp_path):
+    kinds, statuses = ["history", "current", "other", None], ["U", "F-O", "", None]
+    ratings = named(
+        "kind, area_id, species_id, tier, status",
+        *product(kinds, [1, 9, None], [5, 8140, None], [1, 2, None], statuses),
+    )
+    stored = numbered("assessment_id", ratings) * 5
+    areas = named("area_id, area_code", (1, "04"), (2, "05"))
+    folder = write_tables(tmp_path / "in", assessment=stored, fishing_area=areas)
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        summaries = plans.refresh_status_reports(spark, folder)
+    assert_matches_sql(summaries, STATUS_CYCLE_SUMMARIES, folder)
+    # A search for the highest id sends on a single row, and a count of ratings sends several.
+    counting = [t for t in tasks if t["Shuffle Write Metrics"]["Shuffle Records Written"] > 1]
+    assert len(stored) <= rows_read(counting) < 1.5 * len(stored)
